@@ -1,0 +1,30 @@
+"""Handing a group's values back to its rows when a few groups hold most of them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Any key outside this many largest ones holds less than a thousandth of the rows.
+_HOT_KEYS = 1000
+_ROWS_PER_SALT = 1000
+_MOST_SALTS = 1024
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per key and tells in ``size`` about how many rows have that key.
+
+    The rows of the largest keys are salted, and only those keys' group rows are repeated. ``groups`` is scanned more
+    than once, so it should be stored. Salts follow from a row's content, so a retried task assigns the same ones.
+    """
+    salts = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    hot_keys = groups.where(salts > 1).orderBy(F.desc(size), *keys).limit(_HOT_KEYS).select(*keys, salts.alias("_salts"))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), list(keys), "left").fillna({"_salts": 1})
+
+    salted_rows = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    repeated_groups = with_salts(groups).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted_rows.join(repeated_groups, [*keys, "_salt"], how).drop("_salt", "_salts")
