@@ -33,4 +33,6 @@ def nearest_tenth(value: Column) -> Column:
     error = size * 2 - (tenths - size * 8)
     fraction = tenths % 1
     goes_up = (fraction > 0.5) | ((fraction == 0.5) & (error >= 0))
-    return F.signum(value) * (tenths - fraction + goes_up.cast("int")) / 10
+    nearest = (tenths - fraction + goes_up.cast("int")) / 10
+    # Subtracting from zero, unlike negating, never gives -0.0.
+    return F.when(value < 0, 0 - nearest).otherwise(nearest)

@@ -23,12 +23,12 @@ def feed_to_dashboard(feed: FeedCapture, lookup: DataFrame, warehouse: Warehouse
     save their progress, so the next run takes up only the lines captured since.
     """
     spark = warehouse.spark
-    log, lookup_path, exports = FolderLog(f"{folder}/log"), f"{folder}/lookup", f"{folder}/exports"
+    log, exports = FolderLog(f"{folder}/log"), f"{folder}/exports"
 
     warehouse.create()
-    publish_lookup(lookup, lookup_path)
+    published_lookup = publish_lookup(lookup, f"{folder}/lookup")
     FeedIngest(spark, feed, log, f"{folder}/progress", BACKLOG).run()
-    WarehouseCounts(warehouse, log, lookup_path, BACKLOG).run()
+    WarehouseCounts(warehouse, log, published_lookup, BACKLOG).run()
     export_id = export_snapshots(spark, warehouse.histories(), exports)
     files = read_export_files(spark, exports, export_id)
     return publish_reports(files, read_fallback_files(spark, None), f"{folder}/report", exports_folder=exports)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.times import MICROSECOND, WINDOW, shifted, utc_day, utc_now
 from changefeed.model import Histories, Series
-from changefeed.plans.activity.counts import window_counts
+from changefeed.plans.activity.counts import count_by_window, summed
 from changefeed.plans.history import totals
 from changefeed.plans.history.current import current_rows
 from changefeed.session import side_by_side
@@ -46,22 +47,28 @@ def restate(wiki_history: DataFrame, family_history: DataFrame, lookup: DataFram
 
 
 def backfill(
-    table: BatchTable, series: Series, events: DataFrame, window: timedelta = WINDOW, now: datetime | None = None
-) -> DataFrame:
-    """Recount ``events`` and append the full count of every key that the table shows differently or lacks.
+    tables: Mapping[Series, BatchTable], events: DataFrame, window: timedelta = WINDOW, now: datetime | None = None
+) -> Histories:
+    """Recount ``events`` and append the full count of every key that its table shows differently or lacks.
 
-    This restores what a stream has dropped as late. The corrections get a write time after all stored ones, whatever
-    the clock says, and are returned with the ``stored_count`` that they supersede. A stream that goes on running will
-    still supersede corrections to windows it has open.
+    This restores what a stream has dropped as late. The events are read once for all tables. The corrections get a
+    write time after all stored ones, whatever the clock says, and are returned with the ``stored_count`` that they
+    supersede. A stream that goes on running will in turn supersede corrections to the windows it still has open.
     """
-    history = table.read()
-    after_stored = history.select(shifted(F.max("batch_written_at"), MICROSECOND)).scalar()
-    written_at = F.greatest(F.lit(now or utc_now()), after_stored)
-    needed = totals.corrections(history, window_counts(events, series, window), series)
-    corrections = materialize(needed.withColumn("batch_written_at", written_at))
-    if not corrections.isEmpty():
-        table.append(corrections.select(*series.columns), f"backfill-{uuid.uuid4().hex}")
-    return corrections
+    names = [name for series in tables for name in series.name_columns]
+    finest = materialize(count_by_window(events, names, window))
+
+    def correct(series: Series, table: BatchTable) -> DataFrame:
+        history = table.read()
+        recount = finest.groupBy(*series.key, "window_end").agg(*summed(*series.count_columns))
+        after_stored = history.select(shifted(F.max("batch_written_at"), MICROSECOND)).scalar()
+        written_at = F.greatest(F.lit(now or utc_now()), after_stored)
+        corrections = materialize(totals.corrections(history, recount, series).withColumn("batch_written_at", written_at))
+        if not corrections.isEmpty():
+            table.append(corrections.select(*series.columns), f"backfill-{uuid.uuid4().hex}")
+        return corrections
+
+    return {series: correct(series, table) for series, table in tables.items()}
 
 
 class CurrentCounts:

@@ -102,6 +102,6 @@ def current_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream per-wiki counts by half-days, then repair them from the whole log; give the corrections."""
     on_time = replay_counts(read_table(spark, data_dir, "message_log"), BY_WIKI)
-    corrections = maintenance.backfill(on_time.table, BY_WIKI, stored_events(spark, data_dir))
+    corrections = maintenance.backfill({BY_WIKI: on_time.table}, stored_events(spark, data_dir, "bot"))[BY_WIKI]
     recovered = F.col("edit_count") - F.col("stored_count")
     return corrections.select("window_start", "wiki", "stored_count", "edit_count", recovered.alias("recovered_events"))

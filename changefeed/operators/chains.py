@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.operators.skew import join_groups
 from changefeed.operators.stacking import stack
 from changefeed.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "label",
             F.col("steps").alias("further_steps"),
         )
-        joined = current.where(is_open).drop("label").join(ahead, "successor")
+        joined = join_groups(current.where(is_open).drop("label"), ahead, ["successor"])
         steps = F.col("steps") + F.col("further_steps")
         current = materialize(joined.select("node", F.col("beyond").alias("successor"), "label", steps.alias("steps")))
     raise ValueError("the links hold a cycle")

@@ -11,16 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.operators.joins import join_groups
+from changefeed.operators.skew import join_groups
 from changefeed.sources.scratch import materialize
 
+# While the hash stays the same, merged nodes keep drawing in their neighbours, which finishes dense parts sooner.
+_PASSES_PER_HASH = 4
+
+
+def first_node(name: str) -> Column:
+    """Aggregate nodes to the one that :func:`connected_components` merges into first, which makes it the best hub."""
+    return F.min(_ranked(name, seed=0))["node"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` with an edge to another the ``group`` of all nodes it can reach, named after one of them.
 
-    In each pass every node merges into its neighbour with the least hash (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The graph shrinks by a constant factor whatever its shape, so even a long path
-    takes a logarithmic number of passes.
+    In each pass every node picks the neighbour with the least hash, and merges into that one's pick. With a new hash the
+    graph shrinks by a constant factor whatever its shape, so even a long path takes a logarithmic number of passes
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
 
     def simplified(graph: DataFrame) -> DataFrame:
@@ -29,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = simplified(edges)
     merges: list[DataFrame] = []
     while not remaining.isEmpty():
-        merges.append(materialize(_least_neighbours(remaining, seed=len(merges))))
+        picks = materialize(_least_neighbours(remaining, seed=len(merges) // _PASSES_PER_HASH))
+        merges.append(materialize(_replaced(picks, "target", picks)))
         remaining = simplified(_merged(remaining, merges[-1]))
     return _final_groups(edges, merges)
 
@@ -53,46 +62,42 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     return _final_groups(edges, merges)
 
 
+def _ranked(name: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
+
+
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Map every ``node`` to the ``target`` with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("one", "other")]
-    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"), F.count("*").alias("degree"))
+    offer = F.least(_ranked("one", seed), _ranked("other", seed))
+    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), offer.alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
 def _gainful_merges(edges: DataFrame, total_weight: float) -> DataFrame:
     """Map every ``node`` to a ``target``: its favourite neighbour if that one is larger and stays, or else itself.
 
-    The two ends of the best edge are each other's favourite, so some node moves as long as any merge gains.
+    The two ends of the best edge are each other's favourite, so some node moves as long as any merge gains. The gain is
+    damped by the size of the two, since otherwise the largest nodes would be everybody's favourite.
     """
-    nodes = (
+    strengths = (
         edges.select(F.explode(F.array("one", "other")).alias("node"), "weight")
         .groupBy("node")
-        .agg(F.sum("weight").cast("double").alias("strength"), F.count("*").alias("degree"))
+        .agg(F.struct(F.sum("weight").cast("double").alias("strength"), "node"))
     )
-    strengths = nodes.drop("degree")
-    product = F.col("one_strength") * F.col("other_strength")
-    gain = (F.col("weight") - F.try_divide(product, F.lit(2 * total_weight))) / F.sqrt(product)
-
-    def choice(node: str, target: str) -> Column:
-        sizes = [F.struct(F.col(f"{end}_strength").alias("strength"), F.col(end).alias("name")) for end in (node, target)]
-        offer = F.struct("gain", "one", "other", F.col(target).alias("target"), (sizes[0] < sizes[1]).alias("moves"))
-        return F.struct(F.col(node).alias("node"), offer.alias("offer"))
-
-    movers = (
-        edges.where(F.col("one") != F.col("other"))
-        .join(strengths.toDF("one", "one_strength"), "one")
-        .join(strengths.toDF("other", "other_strength"), "other")
-        .withColumn("gain", gain)
-        .where(F.col("gain") > 0)
-        .select(F.inline(F.array(choice("one", "other"), choice("other", "one"))))
-        .groupBy("node")
-        .agg(F.max("offer").alias("favourite"))
-        .where("favourite.moves")
-        .select("node", "favourite.target")
+    near, far = F.col("near"), F.col("far")
+    product = near["strength"] * far["strength"]
+    gain = (F.col("weight") - product / (2 * total_weight)) / product**0.25
+    offer = F.when((gain > 0) & (near != far), F.struct(gain, "one", "other", F.greatest(near, far)["node"].alias("to")))
+    wishes = (
+        edges.join(strengths.toDF("one", "one_end"), "one")
+        .join(strengths.toDF("other", "other_end"), "other")
+        .select("*", F.stack(F.lit(2), "one_end", "other_end", "other_end", "one_end").alias("near", "far"))
+        .groupBy(near["node"].alias("node"))
+        .agg(F.max(offer)["to"].alias("wish"))
+        .withColumn("wish", F.coalesce("wish", "node"))
     )
-    moves = movers.join(movers.select(F.col("node").alias("target")), "target", "left_anti")
-    return nodes.join(moves, "node", "left").select("node", F.coalesce("target", "node").alias("target"), "degree")
+    hosts = wishes.where(F.col("node") == F.col("wish")).select("wish", F.col("node").alias("host"))
+    return wishes.join(hosts, "wish", "left").select("node", F.coalesce("host", "node").alias("target"))
 
 
 def _sorted_ends() -> list[Column]:
@@ -100,11 +105,13 @@ def _sorted_ends() -> list[Column]:
 
 
 def _merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Replace both ends of every edge by their targets."""
-    for end in ("one", "other"):
-        joined = join_groups(edges.withColumnRenamed(end, "node"), merge, ["node"], "degree")
-        edges = joined.drop("node", "degree").withColumnRenamed("target", end)
-    return edges
+    return _replaced(_replaced(edges, "one", merge), "other", merge)
+
+
+def _replaced(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their targets."""
+    joined = join_groups(rows, merge.toDF(column, "replacement"), [column])
+    return joined.withColumn(column, F.col("replacement")).select(*rows.columns)
 
 
 def _final_groups(edges: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:

@@ -1,59 +1,90 @@
-"""Weighted PageRank by repeated joins."""
+"""Weighted PageRank by repeated joins, sped up by extrapolation.
+
+Restarts and the score of nodes without outgoing links are both spread evenly. Scores are therefore proportional to the
+solution of ``score = 1 + damping * inflow``, and one step toward it is a join and a sum with no global total.
+
+Plain steps approach the solution slowly where a few nodes only link to each other. After every pass of several steps,
+the steps' results are therefore mixed in the proportions under which their changes cancel best (reduced rank
+extrapolation; Sidi, "Vector extrapolation methods with applications to solution of large systems of equations and to
+PageRank computations", 2008). Only the small matrix of the changes' products leaves the cluster.
+"""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.operators.skew import is_small
 from changefeed.operators.stacking import stack
 from changefeed.sources.scratch import materialize
 
-# The steps that run as one Spark job before the scores are stored and checked.
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 8
+_MOST_PASSES = 100
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Give every ``node`` its ``score``. Scores add up to 1, and their errors to less than ``tolerance``.
 
-    ``links`` has one row per ``source`` and ``target``, with a positive ``weight``. Restarts and the score of nodes
-    without outgoing links are both spread evenly. Scores are therefore proportional to the solution of
-    ``score = base + damping * inflow`` for any constant base, and a step is one join and one sum with no global total.
+    ``links`` has one row per ``source`` and ``target``, with a positive ``weight``.
     """
     transitions = materialize(_transitions(nodes, links))
-    node_count = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-    if not node_count:
-        return scores
-
-    shrinkage = damping**_STEPS_PER_PASS
-    base = (1 - damping) / node_count
-    while True:
-        earlier = scores
-        for _ in range(_STEPS_PER_PASS):
-            inflow = F.sum(F.col("score") * F.col("share"))
-            flows = transitions.join(scores.withColumnRenamed("node", "source"), "source")
-            scores = flows.groupBy(F.col("target").alias("node")).agg((base + damping * inflow).alias("score"))
-        scores = materialize(scores)
-        passed_on = transitions.groupBy(F.col("source").alias("node")).agg(F.sum("share").alias("passed_on"))
-        total, flowing, change = (
-            scores.join(earlier.toDF("node", "earlier"), "node")
-            .join(passed_on, "node")
-            .agg(
-                F.sum("score"),
-                F.sum(F.col("score") * F.col("passed_on")),
-                F.sum(F.abs(F.col("score") - F.col("earlier"))),
-            )
-            .first()
-        )
-        if 2 * change / total * shrinkage / (1 - shrinkage) < tolerance:
-            return scores.withColumn("score", F.col("score") / total)
-        # The base that keeps the total where it is leaves only the proportions to settle.
-        base = (total - damping * flowing) / node_count
+    if is_small(transitions):
+        transitions = F.broadcast(transitions)
+    scores = nodes.withColumn("score", F.lit(1.0))
+    for _ in range(_MOST_PASSES):
+        trails = materialize(_walk(scores, transitions, damping))
+        mix, residual = _best_mix(trails)
+        mixed = sum(F.col("trail")[step] * float(part) for step, part in enumerate(mix, 1))
+        # No true score is below 1, so raising a mixed one to that only brings it closer.
+        scores = trails.select("node", F.greatest(mixed, F.lit(1.0)).alias("score"))
+        if 2 * residual / (1 - damping) < tolerance:
+            return scores.withColumn("score", F.col("score") / scores.select(F.sum("score")).scalar())
+    raise RuntimeError(f"PageRank didn't come within {tolerance} in {_MOST_PASSES * _STEPS_PER_PASS} steps")
 
 
 def _transitions(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each link's ``share`` of its source's weight. A loop with no share keeps every node in the sums."""
+    """The ``share`` of a ``node``'s weight that goes to each ``target``. Loops with no share keep all nodes in the sums."""
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = links.join(totals, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    return stack([shares, loops])
+    share = F.col("weight") / F.col("total")
+    shares = links.join(totals, "source").select(F.col("source").alias("node"), "target", share.alias("share"))
+    return stack([shares, nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))])
+
+
+def _walk(scores: DataFrame, transitions: DataFrame, damping: float) -> DataFrame:
+    """Take the steps of one pass. A node's ``trail`` lists its score before them and after each."""
+    trail, target = F.col("trail"), F.col("target")
+    own_trail = F.any_value(F.when(F.col("share") == 0, trail), ignoreNulls=True)
+    longer_trail = F.array_append(own_trail, 1 + damping * F.sum(F.element_at(trail, -1) * F.col("share")))
+    trails = scores.select("node", F.array("score").alias("trail"))
+    for _ in range(_STEPS_PER_PASS):
+        trails = trails.join(transitions, "node").groupBy(target).agg(longer_trail).toDF("node", "trail")
+    return trails
+
+
+def _best_mix(trails: DataFrame) -> tuple[np.ndarray, float]:
+    """The proportions, adding up to 1, in which the steps' changes cancel best, and the change that is left.
+
+    Changes are weighed against their node's score. What is left bounds the sum of all changes, as a part of all scores.
+    """
+    trail, score = F.col("trail"), F.element_at("trail", -1)
+    changes = F.transform(F.slice(trail, 2, _STEPS_PER_PASS), lambda after, step: after - trail[step])
+    cells = (
+        trails.select(score.alias("score"), changes.alias("changes"))
+        .select("*", F.posexplode("changes").alias("row", "one"))
+        .select("*", F.posexplode("changes").alias("column", "other"))
+        .groupBy("row", "column")
+        .agg(F.sum(F.col("one") * F.col("other") / F.col("score")) / F.sum("score"))
+    )
+    products = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
+    for row, column, product in cells.collect():
+        products[row, column] = product
+
+    sizes = np.sqrt(np.diag(products))
+    if not sizes.all():
+        return np.eye(_STEPS_PER_PASS)[-1], float(sizes[-1])
+    # Later changes are nearly parallel, so the matrix is scaled and slightly regularized before it is solved.
+    mix = np.linalg.solve(products / np.outer(sizes, sizes) + 1e-13 * np.eye(_STEPS_PER_PASS), 1 / sizes) / sizes
+    return mix / mix.sum(), math.sqrt(1 / mix.sum())

@@ -13,40 +13,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefeed.operators.ranking import Order
+from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
 from changefeed.sources.scratch import materialize
 
 _SLICE = "_slice"
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-
-
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: str, names: Sequence[str]) -> DataFrame:
     """Add the ``value`` of the key's previous row as ``names[0]``, that of the row before as ``names[1]``, and so on.
 
-    ``order`` must tell a key's rows apart. The input is scanned twice, first to choose the cuts, so it should be cheap
-    to read again.
+    ``order`` must tell a key's rows apart. Only hot keys are sliced; the others take a single shuffle. The input is
+    scanned more than once, so it should be cheap to read again.
     """
-    depth = len(names)
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    marked = _in_slices(rows, keys, order).select(
-        "*",
-        *(F.lag(value, steps).over(in_slice).alias(name) for steps, name in enumerate(names, 1)),
-        F.lag(_SLICE, depth).over(in_slice).isNull().alias("_opens_slice"),
-        F.lead(_SLICE, depth).over(in_slice).isNull().alias("_closes_slice"),
-    )
-
-    # The first rows of a slice find their predecessors among the rows at the cuts. All others stay with their slice.
-    at_cut = F.col("_opens_slice") | F.col("_closes_slice")
-    across_cuts = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    mended = {
-        name: F.when(F.col("_opens_slice"), F.lag(value, steps).over(across_cuts)).otherwise(F.col(name))
-        for steps, name in enumerate(names, 1)
-    }
-    regrouped = marked.withColumn(_SLICE, F.when(~at_cut, F.col(_SLICE)))
-    return regrouped.withColumns(mended).select(*rows.columns, *names)
+    whole_key = Window.partitionBy(*keys).orderBy(*order)
+    previous = {name: F.lag(value, steps).over(whole_key) for steps, name in enumerate(names, 1)}
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.withColumns(previous)
+    ordinary = rows.join(hot, list(keys), "left_anti").withColumns(previous)
+    sliced = _with_previous_in_slices(rows.join(hot, list(keys), "left_semi"), keys, order, value, names)
+    return stack([ordinary, sliced]).select(*rows.columns, *names)
 
 
 def with_running(
@@ -74,3 +61,23 @@ def with_running(
     earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, -1)
     running = {name: fold(source).over(earlier_rows) for name, source in columns.items()}
     return both.withColumns(running).where("_own").select(*rows.columns, *columns)
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _with_previous_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: str, names: Sequence[str]
+) -> DataFrame:
+    """Look back within each slice, then bring the rows at the cuts together so that they can look across."""
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    previous = {name: F.lag(value, steps).over(in_slice) for steps, name in enumerate(names, 1)}
+    opens_slice = F.lag(_SLICE, len(names)).over(in_slice).isNull()
+    closes_slice = F.lead(_SLICE, len(names)).over(in_slice).isNull()
+    # The rows at the cuts leave their slices for a common one, numbered null.
+    new_slice = F.when(~opens_slice & ~closes_slice, F.col(_SLICE))
+    regrouped = _in_slices(rows, keys, order).withColumns({**previous, "_opens_slice": opens_slice, _SLICE: new_slice})
+    return regrouped.withColumns(
+        {name: F.when(F.col("_opens_slice"), previous[name]).otherwise(F.col(name)) for name in names}
+    )

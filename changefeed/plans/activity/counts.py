@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,17 +33,24 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
-def window_counts(
-    events: DataFrame, series: Series, window: timedelta = WINDOW, slide: timedelta | None = None
+def count_by_window(
+    events: DataFrame, keys: Sequence[str], window: timedelta = WINDOW, slide: timedelta | None = None
 ) -> DataFrame:
-    """Count a series per epoch-aligned window of event time. Works on batches and streams.
+    """Count all events and bot events per epoch-aligned window of event time and key. Works on batches and streams.
 
     A window includes its start and not its end, and an empty one gives no row. With ``slide``, windows overlap.
     """
-    counts = [edit_count(), bot_edit_count()] if series.counts_bots else [edit_count()]
     windows = F.window("event_ts", interval_text(window), interval_text(slide or window))
-    counted = events.groupBy(windows, *series.name_columns).agg(*counts)
-    return counted.select(*window_bounds(), *series.name_columns, *series.count_columns)
+    counted = events.groupBy(windows, *keys).agg(edit_count(), bot_edit_count())
+    return counted.select(*window_bounds(), *keys, "edit_count", "bot_edit_count")
+
+
+def window_counts(
+    events: DataFrame, series: Series, window: timedelta = WINDOW, slide: timedelta | None = None
+) -> DataFrame:
+    """:func:`count_by_window` in the shape of a series' history, less the write time."""
+    counts = count_by_window(events, series.name_columns, window, slide)
+    return counts.select("window_start", "window_end", *series.name_columns, *series.count_columns)
 
 
 def hourly_breakdown(events: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -21,12 +21,12 @@ def window_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_count_by_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 5-minute window and wiki."""
-    return counts.window_counts(stored_events(spark, data_dir), BY_WIKI)
+    return counts.window_counts(stored_events(spark, data_dir, "bot"), BY_WIKI)
 
 
 def window_count_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 5-minute window and project family."""
-    events = enrich(stored_events(spark, data_dir), read_table(spark, data_dir, "wiki_lookup"))
+    events = enrich(stored_events(spark, data_dir, "bot"), read_table(spark, data_dir, "wiki_lookup"))
     return counts.window_counts(events, BY_FAMILY)
 
 

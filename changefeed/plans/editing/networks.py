@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.text import is_filled
-from changefeed.operators.contraction import connected_components, modularity_communities
-from changefeed.operators.joins import join_groups
+from changefeed.operators.contraction import connected_components, first_node, modularity_communities
+from changefeed.operators.skew import join_groups
 from changefeed.operators.overlap import shared_members
 from changefeed.operators.pagerank import page_rank
 from changefeed.operators.sequences import with_previous
@@ -57,13 +57,13 @@ def editor_groups(events: DataFrame) -> DataFrame:
     contributions = materialize(events.where(by_human_editor() & is_filled("title")).select(*PAGE, "user").distinct())
     hubs = materialize(
         contributions.groupBy(*PAGE)
-        .agg(F.min("user").alias("other"), F.count("*").alias("editors"))
+        .agg(first_node("user").alias("other"), F.count("*").alias("editors"))
         .where(F.col("editors") > 1)
     )
-    edges = join_groups(contributions, hubs, PAGE, "editors").select(F.col("user").alias("one"), "other")
+    edges = join_groups(contributions, hubs, PAGE).select(F.col("user").alias("one"), "other")
     members = _with_group(contributions.select(F.col("user").alias("node")).distinct(), connected_components(edges))
     groups = materialize(members.groupBy("group").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")))
-    described = join_groups(members, groups, ["group"], "group_size")
+    described = join_groups(members, groups, ["group"])
     return described.select(F.col("node").alias("editor"), "group_id", "group_size")
 
 

@@ -68,9 +68,12 @@ def hot_pages(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     less than a third of that share, which is also how far a listed page can fall short of it.
     """
     counters = F.lit(math.ceil(10 / min_share))
-    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array("wiki", "title")), counters)
+    # The sketch takes plain text. A hex-coded wiki holds no colon, so the first one parts it from the title.
+    page = F.concat(F.hex("wiki"), F.lit(":"), "title")
+    wiki = F.unhex(F.substring_index("item", ":", 1)).cast("string")
+    title = F.substr("item", F.instr("item", ":") + 1)
+    sketch = F.call_function("approx_top_k_accumulate", page, counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    page = F.from_json("item", "array<string>")
     return (
         events.where(is_filled("title"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
@@ -81,5 +84,5 @@ def hot_pages(events: DataFrame, min_share: float = 0.001) -> DataFrame:
         .agg(merged.alias("sketch"), F.sum("edit_count").alias("total_events"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), counters)), "total_events")
         .where(F.col("count") / F.col("total_events") >= min_share)
-        .select(page[0].alias("wiki"), page[1].alias("title"), F.col("count").alias("edit_estimate"), "total_events")
+        .select(wiki.alias("wiki"), title.alias("title"), F.col("count").alias("edit_estimate"), "total_events")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefeed.model import DIMENSION_DEFAULTS, MESSAGE_FIELDS
 from changefeed.plans.messages import audits, codec, delays, enrichment, routing
 from changefeed.plans.messages.stored import stored_events
-from changefeed.sources.lookup import publish_lookup, read_lookup
+from changefeed.sources.lookup import publish_lookup
 from changefeed.sources.scratch import scratch_path
 from changefeed.sources.tables import read_table
 
@@ -26,9 +26,8 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lookup as CSV and load it back with one row per wiki."""
-    folder = scratch_path(spark, "lookup")
-    publish_lookup(read_table(spark, data_dir, "wiki_lookup"), folder)
-    return enrichment.one_row_per_wiki(read_lookup(spark, folder))
+    published = publish_lookup(read_table(spark, data_dir, "wiki_lookup"), scratch_path(spark, "lookup"))
+    return enrichment.one_row_per_wiki(published)
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,85 +4,70 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.times import HOUR, MINUTE, period_number
-from changefeed.operators.joins import join_groups
+from changefeed.operators.skew import join_groups
 from changefeed.plans.activity.counts import summed
+from changefeed.sources import storage
 from changefeed.sources.scratch import materialize
 
 # The message fields that the features are made from, and the flag that serves as the label.
 INPUT_FIELDS = ("user", "comment", "event_type", "namespace_id", "minor", "bot")
 
-_NUMERIC_FEATURES = ["track_record", "volume", "pace", "minor_share"]
+UNDECIDED = 0.5
+
 _FOLDS = (0, 1)
+_BOT_NAME = r"(?i)bot(?![a-z])"
+_ADDRESS_NAME = r"\A(?:[0-9.]+|[0-9a-fA-F]*:[0-9a-fA-F:]+)\z"
 
 
-def features(events: DataFrame, labelled_until: datetime) -> DataFrame:
-    """Describe every event for the model. Only an event logged by ``labelled_until`` has its flag as ``label``.
+def examples(events: DataFrame, labelled_until: datetime) -> DataFrame:
+    """Describe every event by its ``measures``. Only an event logged by ``labelled_until`` has its flag as ``label``.
 
-    The others are marked ``is_later``, and their flags are set aside as ``withheld`` before anything is computed. An
-    account's track record, the log odds of its flags, is taken from the odd hours for a training event in an even hour
-    and the other way about, so that no event is explained by its own label.
+    The others are marked ``is_later``, and their flags are set aside as ``withheld`` before anything is computed.
     """
     flag, is_known = F.col("bot").cast("double"), F.col("logged_at") <= F.lit(labelled_until)
-    examples = materialize(
+    traits = _event_traits()
+    described = materialize(
         events.select(
             "message_id",
             F.coalesce("user", F.lit("")).alias("user"),
-            F.coalesce("comment", F.lit("")).alias("comment"),
-            "event_type",
-            "namespace_id",
-            "minor",
             period_number("event_ts", MINUTE).alias("minute"),
             F.when(is_known, F.pmod(period_number("logged_at", HOUR), F.lit(len(_FOLDS)))).alias("fold"),
             F.when(is_known, flag).alias("label"),
             F.when(~is_known, flag).alias("withheld"),
+            *(F.coalesce(trait.cast("double"), F.lit(0.0)).alias(name) for name, trait in traits.items()),
         )
     )
-
-    def outside_fold(kind: str) -> Column:
-        return sum(F.when(F.col("fold") == fold, 0).otherwise(F.col(f"{kind}_{fold}")) for fold in _FOLDS)
-
-    habits = {
-        "track_record": F.log((outside_fold("bots") + 0.5) / (outside_fold("humans") + 0.5)),
-        "volume": F.log("events"),
-        "pace": F.log(F.col("events") / F.col("active_minutes")),
-        "minor_share": F.col("minor_events") / F.col("events"),
-    }
-    return join_groups(examples, materialize(_accounts(examples)), ["user"], "events").select(
-        "message_id",
-        "label",
-        F.col("fold").isNull().alias("is_later"),
-        "withheld",
-        _tokens().alias("tokens"),
-        *(F.when(F.col("user") != "", habits[name]).otherwise(0.0).alias(name) for name in _NUMERIC_FEATURES),
+    accounts = materialize(_accounts(described, list(traits)))
+    habits = [_track_record(), *map(F.col, ("volume", "pace", "has_bot_name", "is_address"))]
+    habits += [F.col(f"usual_{name}") for name in traits]
+    # Events without a user don't come from one account, so their common habits say nothing.
+    has_user = (F.col("user") != "").cast("double")
+    measures = F.array(*traits, *(habit * has_user for habit in habits))
+    return join_groups(described, accounts, ["user"]).select(
+        "message_id", "label", F.col("fold").isNull().alias("is_later"), "withheld", measures.alias("measures")
     )
 
 
-def train(examples: DataFrame, model_path: str) -> None:
-    """Fit the model to the labelled :func:`features` and save it. Without both classes it has no classifier."""
-    labelled = examples.where(F.col("label").isNotNull())
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="hashed_tokens", numFeatures=1 << 14, binary=True),
-        VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "hashed_tokens"], outputCol="features"),
-    ]
+def train(described: DataFrame, model_path: str) -> None:
+    """Fit the model to the labelled :func:`examples` and save it. Without both classes there is nothing to learn."""
+    labelled = materialize(described.where(F.col("label").isNotNull()).select("label", "measures"))
     if _has_both_classes(labelled, "label"):
-        stages.append(LogisticRegression(regParam=0.001, standardization=False, maxIter=25))
-    Pipeline(stages=stages).fit(labelled).save(model_path)
+        LogisticRegression(regParam=0.001, tol=1e-3).fit(_with_vector(labelled)).save(model_path)
 
 
-def score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``bot_score`` from 0 to 1. A model without a classifier is undecided about every event."""
-    scored = PipelineModel.load(model_path).transform(examples)
-    probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.lit(0.5)
-    return scored.select(*examples.columns, probability.alias("bot_score"))
+def score(described: DataFrame, model_path: str) -> DataFrame:
+    """Add the saved model's ``bot_score`` from 0 to 1. If no model could be trained, every event is ``UNDECIDED``."""
+    if not storage.exists(described.sparkSession, model_path):
+        return described.withColumn("bot_score", F.lit(UNDECIDED))
+    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(described))
+    return scored.select(*described.columns, vector_to_array(F.col("probability"))[1].alias("bot_score"))
 
 
 def withheld_auc(scored: DataFrame) -> float | None:
@@ -93,27 +78,57 @@ def withheld_auc(scored: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(rawPredictionCol="bot_score", labelCol="withheld").evaluate(flagged)
 
 
-def _accounts(examples: DataFrame) -> DataFrame:
-    """Each account's volume, active minutes and, per fold, its numbers of known bot and human flags."""
-    counts = {"events": F.count("*"), "minor_events": F.count_if("minor")}
-    for fold in _FOLDS:
-        counts[f"bots_{fold}"] = F.count_if((F.col("fold") == fold) & (F.col("label") == 1))
-        counts[f"humans_{fold}"] = F.count_if((F.col("fold") == fold) & (F.col("label") == 0))
+def _event_traits() -> dict[str, Column]:
+    comment = F.col("comment")
+    return {
+        "is_minor": F.col("minor"),
+        "is_edit": F.col("event_type") == "edit",
+        "is_creation": F.col("event_type") == "new",
+        "is_article": F.col("namespace_id") == 0,
+        "comment_size": F.log1p(F.length(comment)),
+        "comment_has_number": comment.rlike("[0-9]"),
+        "comment_has_heading": comment.contains(":"),
+    }
+
+
+def _accounts(described: DataFrame, traits: list[str]) -> DataFrame:
+    """Each account's volume, events per active minute, kind of name, usual traits and known flags per fold."""
+    flags = {
+        f"{kind}_{fold}": F.count_if((F.col("fold") == fold) & (F.col("label") == label))
+        for fold in _FOLDS
+        for kind, label in (("bots", 1), ("humans", 0))
+    }
+    events = F.sum("events")
     return (
-        examples.groupBy("user", "minute")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        described.groupBy("user", "minute")
+        .agg(F.count("*").alias("events"), *summed(*traits), *(count.alias(name) for name, count in flags.items()))
         .groupBy("user")
-        .agg(F.count("*").alias("active_minutes"), *summed(*counts))
+        .agg(
+            *summed(*flags),
+            F.log(events).alias("volume"),
+            F.log(F.avg("events")).alias("pace"),
+            F.col("user").rlike(_BOT_NAME).cast("double").alias("has_bot_name"),
+            F.col("user").rlike(_ADDRESS_NAME).cast("double").alias("is_address"),
+            *((F.sum(name) / events).alias(f"usual_{name}") for name in traits),
+        )
     )
 
 
-def _tokens() -> Column:
-    """The event's kind, the letter triples of the account's name, and the words and signs of the comment."""
-    kind = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in ("event_type", "namespace_id", "minor")]
-    name, comment = (F.regexp_replace(F.lower(text), r"\d+", "0") for text in ("user", "comment"))
-    triples = F.regexp_extract_all(F.concat(F.lit("<"), name, F.lit(">")), F.lit("(?s)(?=(...))."), 1)
-    words = F.regexp_extract_all(comment, F.lit(r"(?U)\w+|[^\w\s]"), 0)
-    return F.concat(F.array(*kind), triples, words)
+def _track_record() -> Column:
+    """The log odds of the account's known flags.
+
+    A training event in an even hour gets those of the odd hours and the other way about, so that no event is explained
+    by its own label. Later events get all of them.
+    """
+
+    def outside_own_fold(kind: str) -> Column:
+        return sum(F.when(F.col("fold") == fold, 0).otherwise(F.col(f"{kind}_{fold}")) for fold in _FOLDS)
+
+    return F.log((outside_own_fold("bots") + 0.5) / (outside_own_fold("humans") + 0.5))
+
+
+def _with_vector(described: DataFrame) -> DataFrame:
+    return described.withColumn("features", array_to_vector(F.col("measures")))
 
 
 def _has_both_classes(rows: DataFrame, label: str) -> bool:

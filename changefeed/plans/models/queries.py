@@ -27,7 +27,7 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a bot model, and score the events of the last twelve hours with it, blind to their flags."""
     folder = scratch_path(spark, "bot-classifier")
     cut = logged_span(spark, data_dir)[1] - WITHHELD_HOURS * HOUR
-    examples = bots.features(stored_events(spark, data_dir, *bots.INPUT_FIELDS), cut)
+    examples = bots.examples(stored_events(spark, data_dir, *bots.INPUT_FIELDS), cut)
     bots.train(examples, f"{folder}/model")
     scored = bots.score(examples.where("is_later"), f"{folder}/model")
     scores = materialize(scored.select("message_id", "bot_score", "withheld"))

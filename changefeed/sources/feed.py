@@ -5,22 +5,47 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changefeed.functions.text import utf8_text
 from changefeed.model import FEED_SCHEMA
 from changefeed.sources.file_streams import file_stream
 
+# The Spark format and schema with which each kind of capture is read.
+_READERS = {
+    "parquet": ("parquet", FEED_SCHEMA),
+    "text": ("binaryFile", "path string, modificationTime timestamp, length bigint, content binary"),
+}
+CAPTURE_FORMATS = tuple(_READERS)
+
 
 @dataclass(frozen=True)
 class FeedCapture:
-    """Parquet files with one row per line of the feed, as its reader received them."""
+    """The feed's lines as its reader received them.
+
+    A ``parquet`` capture has one row per line. A ``text`` capture is the feed's own text, cut into small files at line
+    ends. Each such file counts as a connection, and its modification time as the time of receipt.
+    """
 
     path: str
+    file_format: str = "parquet"
     max_batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the lines captured so far."""
-        return spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+        return self._lines(spark.read.load(self.path, *_READERS[self.file_format], recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream the lines from the beginning of the capture."""
-        return file_stream(spark, self.path, "parquet", FEED_SCHEMA, self.max_batch_bytes)
+        return self._lines(file_stream(spark, self.path, *_READERS[self.file_format], self.max_batch_bytes))
+
+    def _lines(self, stored: DataFrame) -> DataFrame:
+        if self.file_format == "parquet":
+            return stored
+        connection = F.shiftrightunsigned(F.xxhash64("path"), 2)
+        return stored.select("*", F.posexplode(F.split(utf8_text(F.col("content")), "\n")).alias("index", "line")).select(
+            (connection + F.col("index")).alias("line_id"),
+            connection.alias("connection_id"),
+            F.col("modificationTime").alias("received_at"),
+            F.col("line").cast("binary").alias("raw_line"),
+        )

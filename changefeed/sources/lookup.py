@@ -9,10 +9,11 @@ from changefeed.sources.csv_files import read_csv, write_csv
 from changefeed.sources.versions import VersionedFolder
 
 
-def publish_lookup(lookup: DataFrame, folder: str) -> None:
-    """Publish all lookup rows as CSV, in the place of whatever was published in ``folder`` before."""
+def publish_lookup(lookup: DataFrame, folder: str) -> DataFrame:
+    """Publish all lookup rows as CSV, in the place of what ``folder`` offered before, and return a scan of the CSV."""
     with VersionedFolder(lookup.sparkSession, folder).publish() as version:
         write_csv(lookup.select(*LOOKUP_COLUMNS), version.path)
+    return read_csv(lookup.sparkSession, version.path, LOOKUP_COLUMNS)
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:

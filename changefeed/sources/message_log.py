@@ -99,10 +99,10 @@ class KafkaLog:
         return self._records(spark.read.format("kafka").options(**self._reader_options("earliest")).load())
 
     def stream(self, spark: SparkSession, start: str, progress: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._reader_options(start))
+        options = self._reader_options(start)
         if self.max_batch_records:
-            reader = reader.option("maxOffsetsPerTrigger", self.max_batch_records)
-        return self._records(reader.load())
+            options["maxOffsetsPerTrigger"] = str(self.max_batch_records)
+        return self._records(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> None:
         messages.select("key", "value").write.format("kafka").options(**self._writer_options()).mode("append").save()

@@ -37,7 +37,7 @@ class Warehouse:
         self._own_generation: storage.OwnFolder | None = None
         self._owns_database = False
 
-    def create(self) -> None:
+    def create(self) -> Warehouse:
         """Create whatever is absent of the folders, the database and the tables. Stored rows aren't touched."""
         if not self._generations.newest_number():
             self._start_generation()
@@ -49,6 +49,13 @@ class Warehouse:
             self._owns_database = True
         for series in ALL_SERIES:
             self._create_table(series, home)
+        return self
+
+    def open(self) -> Warehouse:
+        """Make an existing warehouse known to the session's catalog. A location that holds none is an error."""
+        if not self._generations.newest_number():
+            raise FileNotFoundError(f"there is no warehouse in {self._generations.root}")
+        return self.create()
 
     def reset(self) -> str | None:
         """Drop the tables and the saved progress, and set up an empty warehouse in their place.

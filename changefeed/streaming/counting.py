@@ -21,7 +21,6 @@ from changefeed.plans.activity.counts import edit_count, summed, window_bounds,
 from changefeed.plans.history.current import current_rows
 from changefeed.plans.messages.enrichment import enrich
 from changefeed.sources.batch_table import BatchTable
-from changefeed.sources.lookup import read_lookup
 from changefeed.sources.message_log import MessageLog
 from changefeed.sources.warehouse import Warehouse
 from changefeed.streaming.runner import LIVE, FolderJob, StreamJob, StreamSettings
@@ -39,16 +38,16 @@ class WarehouseCounts(StreamJob):
     Each series is a query of its own, with its own progress and its own write times.
     """
 
-    def __init__(self, warehouse: Warehouse, log: MessageLog, lookup_path: str, settings: StreamSettings = LIVE) -> None:
+    def __init__(self, warehouse: Warehouse, log: MessageLog, lookup: DataFrame, settings: StreamSettings = LIVE) -> None:
         super().__init__(warehouse.spark, log, warehouse.progress_folder(), settings)
         self._warehouse = warehouse
-        self._lookup_path = lookup_path
+        self._lookup = lookup
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events, lookup = self.timely_events("bot"), read_lookup(self.spark, self._lookup_path)
+        events = self.timely_events("bot")
 
         def writer(series: Series) -> DataStreamWriter:
-            counts = window_counts(_named_for(series, events, lookup), series, self.settings.window)
+            counts = window_counts(_named_for(series, events, self._lookup), series, self.settings.window)
             return _on_change(counts, HistorySink(series, self._warehouse.table(series), self.settings.clock))
 
         return {series.name: writer(series) for series in ALL_SERIES}

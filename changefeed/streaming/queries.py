@@ -213,10 +213,8 @@ def _stored_log(data_dir: str) -> FolderLog:
     return FolderLog(table_path(data_dir, "message_log"))
 
 
-def _published_lookup(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "lookup")
-    publish_lookup(read_table(spark, data_dir, "wiki_lookup"), folder)
-    return folder
+def _published_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_lookup(read_table(spark, data_dir, "wiki_lookup"), scratch_path(spark, "lookup"))
 
 
 def _split_after_first_day(spark: SparkSession, data_dir: str) -> Replay:

@@ -31,9 +31,8 @@ def rows_of(result: DataFrame | pyarrow.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: pyarrow.Table) -> None:
+def assert_same(found: pyarrow.Table, expected: pyarrow.Table) -> None:
     """Check that columns, types and rows agree, in any row order. Doubles may differ in their last digits."""
-    found = actual.toArrow()
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = rows_of(found), rows_of(expected)
     for found_row, expected_row in zip(found_rows, expected_rows):
