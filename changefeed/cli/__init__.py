@@ -15,8 +15,8 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result has the chosen command's function as ``run``."""
     parser = argparse.ArgumentParser(prog="changefeed", description="Analytics for wiki change feeds on Apache Spark.")
     parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit, or this machine")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING"], help="for the jobs' own log")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING"], help="for the jobs' own log")
     choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for command in COMMANDS:
         chosen = choices.add_parser(

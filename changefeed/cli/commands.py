@@ -79,10 +79,10 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish the captured feed's events to the message log."""
     job = FeedIngest(
         spark,
-        given.feed(options),
         given.log(options),
+        given.feed(options),
         options.progress,
-        given.pace(options),
+        settings=given.pace(options),
         source=options.source,
         comment_limit=options.comment_limit,
     )
@@ -108,11 +108,17 @@ def setup(spark: SparkSession, options: Namespace) -> None:
     column_profile(warehouse.histories()).show(truncate=False)
 
 
-@_command(given.add_stream, given.add_lookup, given.add_warehouse)
+@_command(
+    given.add_stream,
+    given.add_lookup,
+    given.add_warehouse,
+    option("--separate-queries", action="store_true", help="let each series read the log by itself"),
+)
 def count(spark: SparkSession, options: Namespace) -> None:
     """Stream the message log into the three summary tables."""
     warehouse = given.warehouse(spark, options).create()
-    counting.WarehouseCounts(warehouse, given.log(options), given.lookup(spark, options), given.stream(options)).run()
+    log, lookup, settings = given.log(options), given.lookup(spark, options), given.stream(options)
+    counting.WarehouseCounts(spark, log, warehouse, lookup, options.separate_queries, settings=settings).run()
 
 
 @_command(given.add_warehouse, option("--yes", action="store_true", required=True, help="confirm the reset"))
@@ -134,13 +140,13 @@ def status(spark: SparkSession, options: Namespace) -> None:
 @_command(given.add_stream, _PROGRESS)
 def preview(spark: SparkSession, options: Namespace) -> None:
     """Print each batch's overall and per-wiki counts, without a lookup or tables."""
-    counting.ConsolePreview(spark, given.log(options), options.progress, given.stream(options)).run()
+    counting.ConsolePreview(spark, given.log(options), options.progress, settings=given.stream(options)).run()
 
 
 @_command(option("job", choices=_FOLDER_JOBS), given.add_stream, _OUTPUT)
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the further stream jobs, keeping its progress and results in one folder."""
-    _FOLDER_JOBS[options.job](spark, given.log(options), options.output, given.stream(options)).run()
+    _FOLDER_JOBS[options.job](spark, given.log(options), options.output, settings=given.stream(options)).run()
 
 
 @_command(
@@ -156,7 +162,7 @@ def sliding(spark: SparkSession, options: Namespace) -> None:
         spark,
         given.log(options),
         options.output,
-        settings,
+        settings=settings,
         series=counting.FAMILIES_WITH_BOTS,
         lookup=given.lookup(spark, options),
         slide=options.window,

@@ -56,7 +56,7 @@ def feed(options: Namespace) -> FeedCapture:
 def add_log(parser: ArgumentParser) -> None:
     """Where the message log is."""
     parser.add_argument("--log", required=True, help="the message log: a folder, or kafka://BROKERS/TOPIC")
-    parser.add_argument("--max-batch", type=int, help="the most that a batch takes: bytes of a folder, records of a topic")
+    parser.add_argument("--max-batch", type=int, help="a batch's limit: bytes of a folder, or records of a topic")
     parser.add_argument("--read-tasks", type=int, help="the least number of tasks that share a topic's partitions")
 
 
@@ -85,13 +85,19 @@ def add_stream(parser: ArgumentParser) -> None:
     add_pace(parser)
     parser.add_argument("--start", choices=START_POSITIONS, default=LIVE.start, help="where a first start begins")
     parser.add_argument("--window", type=duration, default=LIVE.window, help="the width of the counting windows")
-    parser.add_argument("--lateness", type=duration, default=LIVE.lateness, help="how long windows wait for late events")
+    parser.add_argument("--lateness", type=duration, default=LIVE.lateness, help="how long to wait for late events")
     parser.add_argument("--state-partitions", type=int, help="the number of state partitions, fixed at the first start")
 
 
 def stream(options: Namespace) -> StreamSettings:
     """The settings that :func:`add_stream` describes."""
-    return StreamSettings(options.window, options.lateness, pace(options).trigger, options.start, options.state_partitions)
+    return StreamSettings(
+        window=options.window,
+        lateness=options.lateness,
+        trigger=pace(options).trigger,
+        start=options.start,
+        state_partitions=options.state_partitions,
+    )
 
 
 def add_database(parser: ArgumentParser) -> None:

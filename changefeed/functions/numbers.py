@@ -28,11 +28,8 @@ def nearest_tenth(value: Column) -> Column:
     the shortest decimal spelling and gives 0.2. Multiplying by ten can itself land on a false tie, so the product is
     formed as 8x + 2x, whose terms are exact and whose error can therefore be recovered.
     """
-    size = F.abs(value)
-    tenths = size * 8 + size * 2
-    error = size * 2 - (tenths - size * 8)
-    fraction = tenths % 1
-    goes_up = (fraction > 0.5) | ((fraction == 0.5) & (error >= 0))
-    nearest = (tenths - fraction + goes_up.cast("int")) / 10
-    # Subtracting from zero, unlike negating, never gives -0.0.
-    return F.when(value < 0, 0 - nearest).otherwise(nearest)
+    eights, twos = value * 8, value * 2
+    tenths = eights + twos
+    falls_short = (twos - (tenths - eights)) * value < 0
+    # Where the sum overstates the product, shrinking it by its last binary digit puts it back on the near side.
+    return F.round(tenths * F.when(falls_short, 1 - 2**-53).otherwise(1.0)) / 10

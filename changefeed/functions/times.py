@@ -97,5 +97,6 @@ def iso_text(time: Column | str) -> Column:
 
 def iso_millis_text(time: Column | str) -> Column:
     """Write a time like ``2025-01-02T03:04:05.600Z``: UTC, cut to milliseconds."""
-    millis = F.pmod(period_number(time, MILLISECOND), F.lit(1000)).cast("string")
-    return F.concat(F.substring(iso_text(time), 1, 19), F.lit("."), F.lpad(millis, 3, "0"), F.lit("Z"))
+    # One microsecond past the millisecond, a time is written with all six fraction digits.
+    in_full = iso_text(shifted(period_start(time, MILLISECOND), MICROSECOND))
+    return F.concat(F.substring(in_full, 1, 23), F.lit("Z"))

@@ -27,8 +27,8 @@ def feed_to_dashboard(feed: FeedCapture, lookup: DataFrame, warehouse: Warehouse
 
     warehouse.create()
     published_lookup = publish_lookup(lookup, f"{folder}/lookup")
-    FeedIngest(spark, feed, log, f"{folder}/progress", BACKLOG).run()
-    WarehouseCounts(warehouse, log, published_lookup, BACKLOG).run()
+    FeedIngest(spark, log, feed, f"{folder}/progress", settings=BACKLOG).run()
+    WarehouseCounts(spark, log, warehouse, published_lookup, settings=BACKLOG).run()
     export_id = export_snapshots(spark, warehouse.histories(), exports)
     files = read_export_files(spark, exports, export_id)
     return publish_reports(files, read_fallback_files(spark, None), f"{folder}/report", exports_folder=exports)

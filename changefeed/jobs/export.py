@@ -50,4 +50,4 @@ def read_dump(spark: SparkSession, series: Series, folder: str) -> DataFrame:
 
 
 def _with_times_as_text(history: DataFrame, series: Series) -> DataFrame:
-    return history.select(*(iso_text(name).alias(name) if name in HISTORY_TIME_COLUMNS else name for name in series.columns))
+    return history.select(*series.columns).withColumns({name: iso_text(name) for name in HISTORY_TIME_COLUMNS})

@@ -33,7 +33,7 @@ def load_histories(warehouse: Warehouse, histories: Histories, batch: str = "imp
 
 
 def compact(spark: SparkSession, histories: Histories, folder: str) -> Histories:
-    """Publish every history's current rows, with the number of ``stored_rows`` behind each, and return scans of them."""
+    """Publish every history's current rows, with the number of ``stored_rows`` behind each, and return scans."""
     stored_rows = F.count("*").alias("stored_rows")
     tables = {HISTORY_TABLES[series]: current_rows(rows, series, stored_rows) for series, rows in histories.items()}
     published = publish_tables(spark, folder, tables)
@@ -63,7 +63,8 @@ def backfill(
         recount = finest.groupBy(*series.key, "window_end").agg(*summed(*series.count_columns))
         after_stored = history.select(shifted(F.max("batch_written_at"), MICROSECOND)).scalar()
         written_at = F.greatest(F.lit(now or utc_now()), after_stored)
-        corrections = materialize(totals.corrections(history, recount, series).withColumn("batch_written_at", written_at))
+        needed = totals.corrections(history, recount, series)
+        corrections = materialize(needed.withColumn("batch_written_at", written_at))
         if not corrections.isEmpty():
             table.append(corrections.select(*series.columns), f"backfill-{uuid.uuid4().hex}")
         return corrections

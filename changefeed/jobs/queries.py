@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changefeed.jobs import export, maintenance
 from changefeed.jobs.end_to_end import feed_to_dashboard
 from changefeed.jobs.report import publish_reports
-from changefeed.model import ALL_SERIES, BY_WIKI
+from changefeed.model import ALL_SERIES, BY_WIKI, THROUGHPUT
 from changefeed.operators.spans import time_span
 from changefeed.plans.dashboard.document import list_entries
 from changefeed.plans.dashboard.snapshots import csv_records
@@ -35,7 +35,7 @@ def warehouse_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the newest rows of the three histories as CSV snapshots, and give the files' lines; the header is line 0."""
+    """Export the histories' newest rows as CSV snapshots, and give the files' lines; the header is line 0."""
     folder = scratch_path(spark, "exports")
     files = read_export_files(spark, folder, export.export_snapshots(spark, read_histories(spark, data_dir), folder))
     return files.select(
@@ -71,9 +71,9 @@ def history_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the three histories to tables with one current row per key, which are safe to sum."""
-    compacted = stack_series(maintenance.compact(spark, read_histories(spark, data_dir), scratch_path(spark, "compact")))
-    return compacted.select(
-        "series", "window_start", "name", "window_end", "edit_count", "bot_edit_count", "batch_written_at", "stored_rows"
+    compacted = maintenance.compact(spark, read_histories(spark, data_dir), scratch_path(spark, "compact"))
+    return stack_series(compacted).select(
+        "series", "window_start", "name", "window_end", *THROUGHPUT.count_columns, "batch_written_at", "stored_rows"
     )
 
 

@@ -7,13 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from changefeed.functions.times import utc_now
-from changefeed.model import ALL_SERIES
 from changefeed.plans.dashboard import document, snapshots
-from changefeed.session import side_by_side
+from changefeed.sources import storage
 from changefeed.sources.versions import VersionedFolder
 
-DOCUMENTS = "dashboard"
-
 
 def publish_reports(
     snapshot_files: DataFrame,
@@ -26,8 +23,8 @@ def publish_reports(
 ) -> DataFrame:
     """Publish one JSON document per export as the next version of ``folder``, and return a scan of the documents.
 
-    The version's ``dashboard`` folder has the whole documents, one per line. A folder per series offers that list alone
-    with its source.
+    The version's ``view=dashboard`` folder has the whole documents, one per line. A folder ``view=SERIES`` offers that
+    series' list alone, with its source.
 
     Args:
         exports_folder: where the snapshot files lie, as the documents should state it.
@@ -37,17 +34,7 @@ def publish_reports(
     sources = snapshots.choose_sources(snapshot_files, fallback_files, exports_folder)
     rows = snapshots.snapshot_rows(sources, snapshot_files, fallback_files, quoted=quoted)
     reports = document.documents(sources, rows, exports_folder, generated_at or utc_now())
-    reader = spark.read.schema(reports.schema)
     with VersionedFolder(spark, folder).publish() as version:
-        _write_json(reports, f"{version.path}/{DOCUMENTS}")
-        written = reader.json(f"{version.path}/{DOCUMENTS}")
-        side_by_side(
-            spark,
-            lambda series: _write_json(document.single_list(written, series), f"{version.path}/{series.name}"),
-            ALL_SERIES,
-        )
-    return reader.json(f"{version.path}/{DOCUMENTS}")
-
-
-def _write_json(rows: DataFrame, folder: str) -> None:
-    rows.write.json(folder, ignoreNullFields=False)
+        storage.make_folder(spark, f"{version.path}/view={document.WHOLE_VIEW}")
+        document.json_views(reports).write.mode("append").partitionBy("view").text(version.path)
+    return spark.read.schema(reports.schema).json(f"{version.path}/view={document.WHOLE_VIEW}", mode="FAILFAST")

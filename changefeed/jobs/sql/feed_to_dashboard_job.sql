@@ -15,6 +15,7 @@ WITH events AS (
     QUALIFY line_no <= CASE series WHEN 'throughput' THEN 100 ELSE 25 END
 )
 SELECT series,
-       row_number() OVER (PARTITION BY series ORDER BY if(series = 'throughput', -line_no, line_no))::INTEGER AS position,
+       row_number() OVER (
+           PARTITION BY series ORDER BY if(series = 'throughput', -line_no, line_no))::INTEGER AS position,
        window_start, name, edit_count, bot_edit_count, edit_count - bot_edit_count AS human_edit_count
 FROM exported

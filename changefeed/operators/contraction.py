@@ -26,7 +26,7 @@ def first_node(name: str) -> Column:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` with an edge to another the ``group`` of all nodes it can reach, named after one of them.
 
-    In each pass every node picks the neighbour with the least hash, and merges into that one's pick. With a new hash the
+    In each pass every node picks the neighbour with the least hash and merges into that one's pick. With a new hash the
     graph shrinks by a constant factor whatever its shape, so even a long path takes a logarithmic number of passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
@@ -87,7 +87,8 @@ def _gainful_merges(edges: DataFrame, total_weight: float) -> DataFrame:
     near, far = F.col("near"), F.col("far")
     product = near["strength"] * far["strength"]
     gain = (F.col("weight") - product / (2 * total_weight)) / product**0.25
-    offer = F.when((gain > 0) & (near != far), F.struct(gain, "one", "other", F.greatest(near, far)["node"].alias("to")))
+    larger = F.greatest(near, far)["node"]
+    offer = F.when((gain > 0) & (near != far), F.struct(gain, "one", "other", larger.alias("to")))
     wishes = (
         edges.join(strengths.toDF("one", "one_end"), "one")
         .join(strengths.toDF("other", "other_end"), "other")

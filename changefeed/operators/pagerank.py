@@ -46,7 +46,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
 
 def _transitions(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``share`` of a ``node``'s weight that goes to each ``target``. Loops with no share keep all nodes in the sums."""
+    """The ``share`` of a ``node``'s weight that goes to each ``target``. Loops with no share keep all nodes in play."""
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = F.col("weight") / F.col("total")
     shares = links.join(totals, "source").select(F.col("source").alias("node"), "target", share.alias("share"))

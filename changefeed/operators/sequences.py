@@ -13,22 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefeed.operators.ranking import Order
-from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
 from changefeed.sources.scratch import materialize
 
 _SLICE = "_slice"
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: str, names: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: str, names: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
     """Add the ``value`` of the key's previous row as ``names[0]``, that of the row before as ``names[1]``, and so on.
 
-    ``order`` must tell a key's rows apart. Only hot keys are sliced; the others take a single shuffle. The input is
-    scanned more than once, so it should be cheap to read again.
+    ``order`` must tell a key's rows apart. Only the ``hot`` keys, as found by ``skew.hot_keys``, are sliced; the others
+    take a single shuffle. If there are hot keys the input is scanned more than once, so it should be stored.
     """
     whole_key = Window.partitionBy(*keys).orderBy(*order)
     previous = {name: F.lag(value, steps).over(whole_key) for steps, name in enumerate(names, 1)}
-    hot = hot_keys(rows, keys)
     if hot is None:
         return rows.withColumns(previous)
     ordinary = rows.join(hot, list(keys), "left_anti").withColumns(previous)

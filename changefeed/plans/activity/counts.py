@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.times import HOUR, WINDOW, interval_text, period_start
 from changefeed.model import DIMENSION_DEFAULTS, Series
+from changefeed.plans.history.current import series_label
 from changefeed.plans.messages.enrichment import enrich
 
 
@@ -53,6 +54,14 @@ def window_counts(
     return counts.select("window_start", "window_end", *series.name_columns, *series.count_columns)
 
 
+def series_counts(
+    events: DataFrame, group: Sequence[Series], window: timedelta = WINDOW, slide: timedelta | None = None
+) -> DataFrame:
+    """:func:`count_by_window` for several series in a single aggregation, keyed by ``series`` and ``name``."""
+    labels = F.inline(F.array(*(F.struct(*series_label(series)) for series in group)))
+    return count_by_window(events.select("event_ts", "bot", labels), ["series", "name"], window, slide)
+
+
 def hourly_breakdown(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Count each hour's events by project family, by language and by region, with each value's share of the hour.
 

@@ -1,6 +1,7 @@
 -- uses: enriched_events
 WITH named AS (
-    SELECT date_trunc('hour', event_ts) AS hour_start, bot, unnest(['project_family', 'language', 'region']) AS dimension,
+    SELECT date_trunc('hour', event_ts) AS hour_start, bot,
+           unnest(['project_family', 'language', 'region']) AS dimension,
            unnest([project_family, language, region]) AS name
     FROM enriched_events
 )

@@ -1,6 +1,7 @@
 -- uses: valid_events
 WITH period AS (
-    SELECT generate_series(date_trunc('hour', min(logged_at)), max(logged_at), INTERVAL 1 HOUR) AS hours FROM log_records
+    SELECT generate_series(date_trunc('hour', min(logged_at)), max(logged_at), INTERVAL 1 HOUR) AS hours
+    FROM log_records
 ), counts AS (
     SELECT wiki, date_trunc('hour', event_ts) AS hour_start, count(*) AS events
     FROM valid_events WHERE date_trunc('hour', event_ts) IN (SELECT unnest(hours) FROM period) GROUP BY ALL

@@ -37,7 +37,7 @@ def moving_average(events: DataFrame, windows: int = WINDOWS_PER_HOUR) -> DataFr
 
 
 def spikes(events: DataFrame, min_events: int = 10, factor: int = 3, windows: int = WINDOWS_PER_HOUR) -> DataFrame:
-    """The windows in which a wiki has ``min_events`` or more, and over ``factor`` times its mean of the windows before."""
+    """The windows in which a wiki has at least ``min_events`` and over ``factor`` times its mean of those before."""
     before = Window.partitionBy("wiki").orderBy("window_number").rangeBetween(-windows, -1)
     count = F.col("edit_count")
     return (

@@ -13,6 +13,8 @@ from changefeed.plans.dashboard.headlines import headline_columns
 from changefeed.plans.dashboard.snapshots import export_folder
 from changefeed.plans.history.current import stack_series
 
+WHOLE_VIEW = "dashboard"
+
 
 def documents(sources: DataFrame, rows: DataFrame, exports_folder: str, generated_at: datetime) -> DataFrame:
     """One document per export, from its chosen sources and their snapshot rows.
@@ -41,10 +43,14 @@ def documents(sources: DataFrame, rows: DataFrame, exports_folder: str, generate
     )
 
 
-def single_list(reports: DataFrame, series: Series) -> DataFrame:
-    """One list of every document on its own: its ``rows`` and their ``source``."""
-    source = F.col("sources")[series.name]
-    return reports.select("export_id", F.col(series.name).alias("rows"), source.alias("source"))
+def json_views(reports: DataFrame) -> DataFrame:
+    """Four ``json`` texts per document, each named by its ``view``: the whole, and every list alone with its source."""
+    contents = {WHOLE_VIEW: F.struct(*reports.columns)} | {
+        name: F.struct("export_id", F.col(name).alias("rows"), F.col("sources")[name].alias("source"))
+        for name in (series.name for series in ALL_SERIES)
+    }
+    texts = F.array(*(F.to_json(content, {"ignoreNullFields": "false"}) for content in contents.values()))
+    return reports.select(F.explode(F.map_from_arrays(F.lit(list(contents)), texts)).alias("view", "json"))
 
 
 def list_entries(reports: DataFrame) -> DataFrame:

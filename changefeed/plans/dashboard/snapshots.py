@@ -64,14 +64,10 @@ def snapshot_rows(
     Cells are bound by header name. Times stay text, and are null if the header lacks them; a count that isn't a plain
     integer is 0. Unless ``quoted``, every comma splits and quotes are ordinary characters.
     """
-
-    def texts(chosen: DataFrame, files: DataFrame) -> DataFrame:
-        return chosen.join(files.select("file_path", "file_text"), "file_path")
-
-    found = sources.where(F.col("updated_at").isNotNull())
-    own = texts(found.where(~F.col("using_fallback")), snapshot_files)
-    borrowed = texts(found.where("using_fallback"), fallback_files)
-    return _parse(stack([own, borrowed]), quoted)
+    own = _with_series(snapshot_files, SNAPSHOT_SUFFIX)
+    # There is at most one sample per series, and Spark broadcasts them once it has checked their size.
+    borrowed = sources.where("using_fallback").join(_with_series(fallback_files, FALLBACK_SUFFIX), "series")
+    return _parse(stack(files.select("export_id", "series", "file_text") for files in (own, borrowed)), quoted)
 
 
 def csv_records(file_text: Column) -> Column:
@@ -93,10 +89,16 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 
 def _file_named(name: str) -> Column:
-    """Aggregate files to the one with this name; should a name be listed twice, to the newer."""
+    """Aggregate a folder's files to the one with this name, or to null."""
     return F.max(F.when(F.col("file_name") == name, F.struct("modified_at", "file_path")))
 
 
+def _with_series(files: DataFrame, suffix: str) -> DataFrame:
+    """Keep the files that are named after a series, and add that ``series``."""
+    named = files.where(F.col("file_name").isin([name + suffix for name in _SERIES_NAMES]))
+    return named.withColumn("series", F.replace("file_name", F.lit(suffix)))
+
+
 def _parse(files: DataFrame, quoted: bool) -> DataFrame:
     lines, is_throughput = F.col("lines"), F.col("series") == THROUGHPUT.name
     name_header = F.coalesce(*(F.when(F.col("series") == one.name, F.lit(one.name_column)) for one in ALL_SERIES))

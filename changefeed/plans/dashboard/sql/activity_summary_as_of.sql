@@ -4,7 +4,8 @@ WITH writes AS (
     QUALIFY row_number() OVER (PARTITION BY batch_written_at ORDER BY window_start, edit_count DESC) = 1
 ), leaders AS (
     SELECT * FROM stored_counts
-    QUALIFY row_number() OVER (PARTITION BY series, batch_written_at ORDER BY edit_count DESC, window_start DESC, name) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY series, batch_written_at ORDER BY edit_count DESC, window_start DESC, name) = 1
 )
 SELECT t.batch_written_at AS as_of, t.window_start AS latest_window_start, t.edit_count AS latest_edit_count,
        w.name AS top_wiki, coalesce(w.edit_count, 0) AS top_wiki_edit_count,

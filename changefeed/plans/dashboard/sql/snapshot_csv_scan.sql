@@ -11,7 +11,8 @@ WITH files AS (
            regexp_replace(unnest(header), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS heading
     FROM records
 ), bound AS (
-    SELECT *, coalesce(cells[place], '') AS text, try_cast(regexp_extract(text, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS number
+    SELECT *, coalesce(cells[place], '') AS text,
+           try_cast(regexp_extract(text, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS number
     FROM cells QUALIFY place = max(place) OVER (PARTITION BY export_id, series, heading)
 )
 SELECT export_id, series, row_no, max(text) FILTER (heading = 'window_start') AS window_start,
@@ -19,7 +20,8 @@ SELECT export_id, series, row_no, max(text) FILTER (heading = 'window_start') AS
        CASE series WHEN 'throughput' THEN 'all' WHEN 'by_wiki' THEN max(text) FILTER (heading = 'wiki')
                    ELSE max(text) FILTER (heading = 'project_family') END AS name,
        coalesce(max(number) FILTER (heading = 'edit_count'), 0) AS edit_count,
-       CASE series WHEN 'throughput' THEN coalesce(max(number) FILTER (heading = 'bot_edit_count'), 0) END AS bot_edit_count,
+       CASE series WHEN 'throughput' THEN coalesce(max(number) FILTER (heading = 'bot_edit_count'), 0)
+       END AS bot_edit_count,
        CASE series WHEN 'throughput' THEN greatest(edit_count - bot_edit_count, 0) END AS human_edit_count,
        max(text) FILTER (heading = 'batch_written_at') AS batch_written_at
 FROM bound

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.text import is_filled
 from changefeed.operators.contraction import connected_components, first_node, modularity_communities
-from changefeed.operators.skew import join_groups
 from changefeed.operators.overlap import shared_members
 from changefeed.operators.pagerank import page_rank
 from changefeed.operators.sequences import with_previous
+from changefeed.operators.skew import hot_keys, join_groups
 from changefeed.plans.editing.pages import PAGE
 from changefeed.plans.messages.validation import by_human_editor
 from changefeed.sources.scratch import materialize
@@ -62,7 +62,9 @@ def editor_groups(events: DataFrame) -> DataFrame:
     )
     edges = join_groups(contributions, hubs, PAGE).select(F.col("user").alias("one"), "other")
     members = _with_group(contributions.select(F.col("user").alias("node")).distinct(), connected_components(edges))
-    groups = materialize(members.groupBy("group").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")))
+    groups = materialize(
+        members.groupBy("group").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    )
     described = join_groups(members, groups, ["group"])
     return described.select(F.col("node").alias("editor"), "group_id", "group_size")
 
@@ -73,7 +75,7 @@ def flow_rank(events: DataFrame) -> DataFrame:
     visits = materialize(events.where(by_human_editor()).select("user", *order, "wiki"))
     # A visit that follows no other wiki is kept with a null source, so that every wiki is accounted for.
     moves = materialize(
-        with_previous(visits, ["user"], order, "wiki", ["previous_wiki"])
+        with_previous(visits, ["user"], order, "wiki", ["previous_wiki"], hot_keys(visits, ["user"]))
         .groupBy(F.nullif("previous_wiki", "wiki").alias("source"), F.col("wiki").alias("target"))
         .agg(F.count_if(F.col("previous_wiki") != F.col("wiki")).alias("weight"))
     )

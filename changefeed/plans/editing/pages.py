@@ -10,8 +10,10 @@ from changefeed.functions.times import utc_day
 from changefeed.operators.chains import chain_ends
 from changefeed.operators.ranking import first_rows_per_group
 from changefeed.operators.sequences import with_previous, with_running
+from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
 from changefeed.plans.activity.counts import edit_count
+from changefeed.plans.messages.codec import may_mention
 from changefeed.plans.messages.validation import by_human_editor
 from changefeed.sources.scratch import materialize
 
@@ -39,8 +41,9 @@ def most_changed(events: DataFrame, limit: int = 10) -> DataFrame:
 def contested(events: DataFrame, min_comebacks: int = 3) -> DataFrame:
     """The pages on which people take turns. A comeback is an edit by A straight after edits by A and then B."""
     order = ["event_ts", "message_id"]
-    edits = events.where((F.col("event_type") == "edit") & is_filled("title") & by_human_editor())
-    turns = with_previous(materialize(edits.select(*PAGE, *order, "user")), PAGE, order, "user", ["rival", "earlier"])
+    is_kept = (F.col("event_type") == "edit") & is_filled("title") & by_human_editor()
+    edits = materialize(events.where(is_kept).select(*PAGE, *order, "user"))
+    turns = with_previous(edits, PAGE, order, "user", ["rival", "earlier"], hot_keys(edits, PAGE))
     is_comeback = (F.col("user") != F.col("rival")) & (F.col("user") == F.col("earlier"))
     return (
         turns.groupBy(*PAGE)
@@ -57,7 +60,7 @@ def contested(events: DataFrame, min_comebacks: int = 3) -> DataFrame:
 def rename_chains(events: DataFrame) -> DataFrame:
     """Every rename with the title that its page has after all later renames, and their number."""
     renames = materialize(
-        events.where((F.col("event_type") == "log") & is_filled("title"))
+        events.where(may_mention("renamed") & (F.col("event_type") == "log") & is_filled("title"))
         .withColumn("new_title", F.regexp_extract("comment", _RENAME_COMMENT, 1))
         .where(is_filled("new_title"))
         .select("message_id", "wiki", F.col("title").alias("old_title"), "new_title", "event_ts")

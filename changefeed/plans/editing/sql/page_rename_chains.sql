@@ -7,7 +7,8 @@ WITH RECURSIVE renames AS (
                WHERE n.wiki = r.wiki AND n.old_title = r.new_title AND n.event_ts > r.event_ts) AS successor
     FROM renames r
 ), walks AS (
-    SELECT message_id, wiki, old_title, new_title, new_title AS final_title, 0::BIGINT AS later_renames, successor FROM links
+    SELECT message_id, wiki, old_title, new_title, new_title AS final_title, 0::BIGINT AS later_renames, successor
+    FROM links
     UNION ALL
     SELECT w.message_id, w.wiki, w.old_title, w.new_title, n.new_title, w.later_renames + 1, n.successor
     FROM walks w JOIN links n ON n.message_id = w.successor

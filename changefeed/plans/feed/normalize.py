@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions import variants
-from changefeed.functions.text import shorten, strip
+from changefeed.functions.text import is_filled, shorten, strip
 from changefeed.functions.times import from_epoch_seconds, iso_millis_text
 from changefeed.model import MESSAGE_FIELDS, SCHEMA_VERSION
 
@@ -49,19 +49,16 @@ def with_event_time(events: DataFrame) -> DataFrame:
     A stated time (``meta.dt``) comes first, and once there is one the epoch (``timestamp``) isn't consulted. The time
     of receipt is the last resort. An epoch outside the years 1 to 9999, as one in milliseconds would be, gives null.
     """
-    stated, epoch = F.col("stated_time"), F.col("epoch")
-    candidates = events.select(
-        "*",
-        strip(variants.string_or_null(variants.member(F.col("event"), "meta.dt"))).alias("stated_time"),
-        variants.member(F.col("event"), "timestamp").alias("epoch"),
-    )
-    stated_text = _marked_as_utc(stated)
-    uses_epoch = (stated.isNull() | (stated == "")) & _is_epoch(epoch)
-    epoch_text = iso_millis_text(from_epoch_seconds(epoch.try_cast("decimal(30, 15)")))
-    computed_text = F.when(uses_epoch, epoch_text).otherwise(iso_millis_text("received_at"))
-    source = F.when(stated_text.isNotNull(), "dt").when(uses_epoch, "epoch").otherwise("clock")
-    return candidates.select(
-        *events.columns, F.coalesce(stated_text, computed_text).alias("event_time"), source.alias("time_source")
+    stated, epoch, marked = F.col("stated"), F.col("epoch"), F.col("marked")
+    uses_epoch = ~is_filled("stated") & _is_epoch(epoch)
+    source = F.when(marked.isNotNull(), "dt").when(uses_epoch, "epoch").otherwise("clock")
+    from_epoch = F.when(F.col("time_source") == "epoch", from_epoch_seconds(epoch.try_cast("decimal(30, 15)")))
+    return (
+        events.withColumn("stated", strip(variants.string_or_null(variants.member(F.col("event"), "meta.dt"))))
+        .withColumns({"marked": _marked_as_utc(stated), "epoch": variants.member(F.col("event"), "timestamp")})
+        .withColumn("time_source", source)
+        .withColumn("computed", from_epoch.otherwise(F.col("received_at")))
+        .select(*events.columns, F.coalesce(marked, iso_millis_text("computed")).alias("event_time"), "time_source")
     )
 
 

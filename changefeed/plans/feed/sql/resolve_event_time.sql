@@ -2,7 +2,8 @@
 WITH candidates AS (
     SELECT line_id, received_at,
            CASE WHEN json_type(event_json, '$.meta.dt') = 'VARCHAR' THEN nullif(replace(
-               regexp_replace(event_json ->> '$.meta.dt', '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'), ' ', 'T'), '')
+               regexp_replace(event_json ->> '$.meta.dt', '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'),
+               ' ', 'T'), '')
            END AS stated,
            CASE WHEN json_type(event_json, '$.timestamp') = 'BOOLEAN'
                     THEN (event_json ->> '$.timestamp')::BOOLEAN::INTEGER::VARCHAR

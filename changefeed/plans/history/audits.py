@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.times import MINUTE, WINDOW, millis_between, shifted
 from changefeed.model import BY_FAMILY, BY_WIKI, THROUGHPUT, Histories, Series
-from changefeed.operators.sequences import with_previous
+from changefeed.operators.sequences import with_previous, with_running
+from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
 from changefeed.plans.history.current import all_current_rows, stack_series
 
@@ -73,13 +74,12 @@ def suspicious_versions(histories: Histories) -> DataFrame:
     """The keys with doubled rows, or with a count that stood still (a replay) or fell (lost state) between writes."""
     key = ["series", "window_start", "name"]
     count, previous = F.col("edit_count"), F.col("previous_count")
-    versions = (
-        stack_series(histories)
-        .groupBy(*key, "batch_written_at")
-        .agg(F.max(count).alias("edit_count"), F.count("*").alias("stored_rows"))
+    stored = stack_series(histories)
+    versions = stored.groupBy(*key, "batch_written_at").agg(
+        F.max(count).alias("edit_count"), F.count("*").alias("stored_rows")
     )
     return (
-        with_previous(versions, key, ["batch_written_at"], "edit_count", ["previous_count"])
+        with_previous(versions, key, ["batch_written_at"], "edit_count", ["previous_count"], hot_keys(stored, key))
         .groupBy(*key)
         .agg(
             F.count("*").alias("versions"),
@@ -102,7 +102,7 @@ def stalls(histories: Histories, longer_than: timedelta = 2 * MINUTE) -> DataFra
     )
     gap = millis_between("stalled_from", "resumed_at").alias("gap_ms")
     return (
-        with_previous(writes, ["series"], ["resumed_at"], "resumed_at", ["stalled_from"])
+        with_running(writes, ["series"], ["resumed_at"], F.max, {"stalled_from": "resumed_at"})
         .where(F.col("resumed_at") > shifted("stalled_from", longer_than))
         .select("series", "stalled_from", "resumed_at", gap, "catch_up_rows")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.times import DAY, HOUR, period_start
-from changefeed.model import BY_FAMILY, BY_WIKI
+from changefeed.model import BY_FAMILY, BY_WIKI, Series
 from changefeed.operators.ranking import first_rows_per_group
 from changefeed.operators.stacking import stack
+from changefeed.plans.activity.counts import summed
 from changefeed.plans.history.current import current_rows
 from changefeed.plans.messages.enrichment import enrich
 
@@ -29,18 +30,20 @@ def busiest_per_window(wiki_history: DataFrame, limit: int = 15) -> DataFrame:
 def period_totals(wiki_history: DataFrame) -> DataFrame:
     """Each wiki's totals per hour and per day, with its busiest window; of equally busy ones, the earliest."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("window_start", length).alias("period_start"))
+        F.struct(F.lit(grain).alias("grain"), period_start("hour_start", length).alias("period_start"))
         for grain, length in _GRAINS.items()
     ]
+    peak = F.min(F.struct(F.bitwise_not("edit_count"), "window_start", "edit_count"))
     return (
         current_rows(wiki_history, BY_WIKI)
+        .groupBy(period_start("window_start", HOUR).alias("hour_start"), "wiki")
+        .agg(*summed("edit_count"), F.count("*").alias("window_count"), peak.alias("peak"))
         .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start", "wiki")
         .agg(
-            F.sum("edit_count").alias("edit_count"),
-            F.count("*").alias("window_count"),
-            F.max("edit_count").alias("peak_count"),
-            F.min(F.struct(-F.col("edit_count"), "window_start"))["window_start"].alias("peak_window_start"),
+            *summed("edit_count", "window_count"),
+            F.min("peak")["edit_count"].alias("peak_count"),
+            F.min("peak")["window_start"].alias("peak_window_start"),
         )
     )
 

@@ -109,7 +109,7 @@ def _partition_load(records: DataFrame) -> DataFrame:
 
 
 def _offset_coverage(records: DataFrame) -> DataFrame:
-    """Count each partition's distinct ``offsets`` and their unbroken ``runs`` in a bitmap, so that nothing is sorted."""
+    """Count each partition's distinct ``offsets`` and their unbroken ``runs`` in a bitmap, without sorting."""
     offset, bits = F.col("log_offset"), F.col("bits")
     words = F.sequence(floor_div(offset, _OFFSETS_PER_WORD), floor_div(offset + 1, _OFFSETS_PER_WORD))
     place = (offset + 1 - F.col("word") * _OFFSETS_PER_WORD).cast("int")

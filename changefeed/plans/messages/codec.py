@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.evaluation import fields_once
@@ -26,3 +28,13 @@ def decode(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFr
     """
     message = F.from_json(F.col("payload").cast("string"), schema_text(MESSAGE_FIELDS, fields))
     return records.select("*", fields_once(message))
+
+
+def may_mention(word: str) -> Column:
+    """Whether a record's payload can hold a word of ASCII letters, judged from its bytes without parsing them.
+
+    As an extra filter on events, this is moved ahead of the parser and spares it most records. It is never false for a
+    payload that holds the word, even with letters written as ``\\u`` escapes.
+    """
+    escapes = sorted({f"\\u{ord(letter) >> 4:03x}" for letter in word})
+    return reduce(operator.or_, (F.col("payload").cast("string").contains(sign) for sign in (word, *escapes)))

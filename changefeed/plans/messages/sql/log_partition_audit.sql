@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, log_offset - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset) AS step FROM message_log
+    SELECT *, log_offset - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset) AS step
+    FROM message_log
 ), partitions AS (
     SELECT log_partition, count(*) AS record_count, sum(coalesce(octet_length(payload), 0))::BIGINT AS payload_bytes,
            min(log_offset) AS first_offset, max(log_offset) AS last_offset,

@@ -4,7 +4,8 @@ WITH fields AS (
                            'event_type', 'user', 'bot', 'minor', 'comment', 'meta_uri']) AS field
     FROM log_records WHERE object IS NOT NULL
 ), checked AS (
-    SELECT coalesce(object ->> 'schema_version', '') AS schema_version, field, json_type(object, '$.' || field) AS found,
+    SELECT coalesce(object ->> 'schema_version', '') AS schema_version, field,
+           json_type(object, '$.' || field) AS found,
            CASE WHEN field = 'namespace_id'
                     THEN found IN ('BIGINT', 'UBIGINT') AND try_cast(object ->> 'namespace_id' AS INTEGER) IS NOT NULL
                 WHEN field IN ('bot', 'minor') THEN found = 'BOOLEAN'

@@ -50,6 +50,7 @@ def learn_norms(windows: DataFrame, first: datetime, last: datetime) -> DataFram
     """
     exposure = _windows_by_hour(first, last)
     total, hour = F.col("edit_count"), hour_of_day("window_start")
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", total)))
     overall = windows.agg(F.struct(*((F.sum(part) / F.sum(total)).alias(part) for part in _PARTS))).scalar()
 
     def rate(at: Column) -> Column:
@@ -65,7 +66,7 @@ def learn_norms(windows: DataFrame, first: datetime, last: datetime) -> DataFram
         windows.groupBy("wiki", hour.alias("hour"))
         .agg(*summed("edit_count", *_PARTS))
         .groupBy("wiki")
-        .agg(*summed("edit_count", *_PARTS), F.map_from_entries(F.collect_list(F.struct("hour", total))).alias("by_hour"))
+        .agg(*summed("edit_count", *_PARTS), by_hour.alias("by_hour"))
         .withColumns({"overall": overall, "exposure": F.lit(exposure)})
         .select(
             "wiki",

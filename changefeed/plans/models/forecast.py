@@ -2,7 +2,7 @@
 
 The model is ``sqrt(count) = level + a * cos(hour) + b * sin(hour)``, fitted per wiki by weighted least squares. The
 square root keeps a single bot run from lifting the whole curve, and makes the forecast a typical hour and not a mean.
-All wikis are observed over the same hours, so they share one 3 x 3 normal matrix, and fitting takes three sums per wiki.
+All wikis are observed over the same hours, so they share one 3 x 3 normal matrix and each needs only three sums.
 """
 
 from __future__ import annotations

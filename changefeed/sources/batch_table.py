@@ -37,6 +37,10 @@ class BatchTable:
             self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS PARTITION ({BATCH_COLUMN}='{batch}')")
         return is_new
 
+    def holds(self, prefix: str) -> bool:
+        """Whether any stored batch has a name that starts with ``prefix``."""
+        return any(name.startswith(f"{BATCH_COLUMN}={prefix}") for name in storage.list_names(self._spark, self.path))
+
     def read(self) -> DataFrame:
         """Scan the batches stored so far."""
         if self._catalog_name:

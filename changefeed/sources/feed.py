@@ -43,7 +43,8 @@ class FeedCapture:
         if self.file_format == "parquet":
             return stored
         connection = F.shiftrightunsigned(F.xxhash64("path"), 2)
-        return stored.select("*", F.posexplode(F.split(utf8_text(F.col("content")), "\n")).alias("index", "line")).select(
+        lines = F.posexplode(F.split(utf8_text(F.col("content")), "\n"))
+        return stored.select("*", lines.alias("index", "line")).select(
             (connection + F.col("index")).alias("line_id"),
             connection.alias("connection_id"),
             F.col("modificationTime").alias("received_at"),

@@ -34,6 +34,9 @@ class MessageLog(Protocol):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Prepare to publish a stream of messages."""
 
+    def holds_batches(self, spark: SparkSession) -> bool:
+        """Whether the log remembers a publishing stream's batch numbers, and would skip them if they came again."""
+
 
 @dataclass(frozen=True)
 class FolderLog:
@@ -61,6 +64,9 @@ class FolderLog:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._records(messages).writeStream.format("parquet").option("path", self.path)
 
+    def holds_batches(self, spark: SparkSession) -> bool:
+        return bool(storage.list_names(spark, f"{self.path}/_spark_metadata"))
+
     def _records(self, messages: DataFrame) -> DataFrame:
         """Place messages in the log. Positions come from the feed line, so a retried task repeats them exactly."""
         return messages.select(
@@ -110,6 +116,9 @@ class KafkaLog:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select("key", "value").writeStream.format("kafka").options(**self._writer_options())
 
+    def holds_batches(self, spark: SparkSession) -> bool:
+        return False
+
     def _reader_options(self, start: str) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.brokers,

@@ -7,110 +7,102 @@ its state partition as one row per task and window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changefeed.functions.times import interval_text
-from changefeed.model import ALL_SERIES, BY_WIKI, DIMENSION_DEFAULTS, THROUGHPUT, Series
-from changefeed.plans.activity.counts import edit_count, summed, window_bounds, window_counts
-from changefeed.plans.history.current import current_rows
+from changefeed.model import ALL_SERIES, BY_WIKI, THROUGHPUT, Series
+from changefeed.plans.activity.counts import edit_count, series_counts, summed, window_bounds, window_counts
+from changefeed.plans.history.current import current_rows, stack_series
 from changefeed.plans.messages.enrichment import enrich
 from changefeed.sources.batch_table import BatchTable
-from changefeed.sources.message_log import MessageLog
 from changefeed.sources.warehouse import Warehouse
-from changefeed.streaming.runner import LIVE, FolderJob, StreamJob, StreamSettings
-from changefeed.streaming.sinks import HistorySink, Preview
+from changefeed.streaming.runner import FolderJob, StreamJob
+from changefeed.streaming.sinks import STREAM_BATCH, HistorySink, Preview, PreviewSink
 
 WIKIS_WITH_BOTS = Series("wikis_with_bots", "wiki", counts_bots=True)
 FAMILIES_WITH_BOTS = Series("families_with_bots", "project_family", counts_bots=True)
+PREVIEWED_SERIES = (THROUGHPUT, BY_WIKI)
 
-PREVIEW_ROWS = 20
+# Together with the event time, these fields tell one change from another.
+_CHANGE_FIELDS = ("wiki", "title", "user", "event_type")
 
 
+@dataclass
 class WarehouseCounts(StreamJob):
-    """The main job: appends the changed counts of every series to its warehouse table.
+    """The main job: appends the changed counts of all three series to their warehouse tables.
 
-    Each series is a query of its own, with its own progress and its own write times.
+    One query reads and parses the log for all series. They thus drop the same late events and agree in every window,
+    and each table keeps track of the batches that it holds. With ``separate_queries``, each series also has its own
+    read position and state, so that a slow table delays no other; the log is then read three times.
     """
 
-    def __init__(self, warehouse: Warehouse, log: MessageLog, lookup: DataFrame, settings: StreamSettings = LIVE) -> None:
-        super().__init__(warehouse.spark, log, warehouse.progress_folder(), settings)
-        self._warehouse = warehouse
-        self._lookup = lookup
+    warehouse: Warehouse
+    lookup: DataFrame
+    separate_queries: bool = False
+
+    @property
+    def progress(self) -> str:
+        return self.warehouse.progress_folder()
+
+    def has_output(self) -> bool:
+        return any(self.warehouse.table(series).holds(STREAM_BATCH) for series in ALL_SERIES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = self.timely_events("bot")
+        events = enrich(self.timely_events("bot"), self.lookup)
 
-        def writer(series: Series) -> DataStreamWriter:
-            counts = window_counts(_named_for(series, events, self._lookup), series, self.settings.window)
-            return _on_change(counts, HistorySink(series, self._warehouse.table(series), self.settings.clock))
+        def writer(group: Sequence[Series]) -> DataStreamWriter:
+            sink = HistorySink({series: self.warehouse.table(series) for series in group}, self.settings.clock)
+            return _on_change(series_counts(events, group, self.settings.window), sink)
 
-        return {series.name: writer(series) for series in ALL_SERIES}
+        if self.separate_queries:
+            return {series.name: writer([series]) for series in ALL_SERIES}
+        return {"all_series": writer(ALL_SERIES)}
 
 
+@dataclass
 class SeriesCounts(FolderJob):
-    """Keeps the history of a single series in a folder. With ``slide``, its windows overlap."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        log: MessageLog,
-        folder: str,
-        settings: StreamSettings = LIVE,
-        *,
-        series: Series,
-        lookup: DataFrame | None = None,
-        slide: timedelta | None = None,
-    ) -> None:
-        super().__init__(spark, log, folder, settings)
-        self.table = BatchTable(spark, self.output, series.schema)
-        self._series = series
-        self._lookup = lookup
-        self._slide = slide
+    """Keeps the history of a single series in a folder. With ``slide``, its windows overlap.
+
+    Only a series that is split by one of the lookup's attributes needs a ``lookup``.
+    """
+
+    series: Series
+    lookup: DataFrame | None = None
+    slide: timedelta | None = None
+
+    @property
+    def table(self) -> BatchTable:
+        """The stored history."""
+        return BatchTable(self.spark, self.output, self.series.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = _named_for(self._series, self.timely_events("bot"), self._lookup)
-        counts = window_counts(events, self._series, self.settings.window, self._slide)
-        return {self._series.name: _on_change(counts, HistorySink(self._series, self.table, self.settings.clock))}
+        events = self.timely_events("bot")
+        if self.lookup is not None:
+            events = enrich(events, self.lookup)
+        counts = series_counts(events, [self.series], self.settings.window, self.slide)
+        return {self.series.name: _on_change(counts, HistorySink({self.series: self.table}, self.settings.clock))}
 
     def read(self) -> DataFrame:
         """The current count of every key, open windows included."""
-        return current_rows(self.table.read(), self._series).drop("batch_written_at")
+        return current_rows(self.table.read(), self.series).drop("batch_written_at")
 
 
+@dataclass
 class ConsolePreview(StreamJob):
     """Shows the overall and per-wiki counts that each batch changed. It needs no lookup and writes no table."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        log: MessageLog,
-        progress: str,
-        settings: StreamSettings = LIVE,
-        *,
-        show: Callable[[Preview], None] = print,
-    ) -> None:
-        super().__init__(spark, log, progress, settings)
-        self._show = show
+    progress: str
+    show: Callable[[Preview], None] = print
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = self.timely_events("bot")
-        return {
-            f"preview_{series.name}": _on_change(
-                window_counts(events, series, self.settings.window), partial(self._preview, series)
-            )
-            for series in (THROUGHPUT, BY_WIKI)
-        }
-
-    def _preview(self, series: Series, batch: DataFrame, batch_id: int) -> None:
-        if series == THROUGHPUT:
-            batch = batch.withColumn("batch_written_at", F.lit(self.settings.clock()))
-        self._show(Preview.of(batch, series, batch_id, PREVIEW_ROWS))
+        counts = series_counts(self.timely_events("bot"), PREVIEWED_SERIES, self.settings.window)
+        return {"preview": _on_change(counts, PreviewSink(PREVIEWED_SERIES, self.settings.clock, self.show))}
 
 
 class ClosedWindows(FolderJob):
@@ -132,20 +124,18 @@ class DistinctChanges(FolderJob):
     ``dropDuplicates``, merges copies before the shuffle; a flood of one message thus doesn't land on a single task.
     """
 
-    _IDENTITY = ("wiki", "title", "user", "event_type")
-
     @property
     def table(self) -> BatchTable:
         """Per batch, window and wiki, the number of changes that the batch was the first to bring."""
         return BatchTable(self.spark, self.output, BY_WIKI.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        # In a stream, the current time is that of the batch. It is saved with the progress, so a replay repeats it.
         window = F.window("event_ts", interval_text(self.settings.window))
         changes = (
-            self.timely_events(*self._IDENTITY)
+            self.timely_events(*_CHANGE_FIELDS)
+            # In a stream this is the time of the batch. It is saved with the progress, so a replay repeats it.
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(window, F.unix_millis("event_ts").alias("instant"), *self._IDENTITY)
+            .groupBy(window, F.unix_millis("event_ts").alias("instant"), *_CHANGE_FIELDS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
         return {"distinct_changes": _on_change(changes, self._store_new)}
@@ -156,16 +146,7 @@ class DistinctChanges(FolderJob):
 
     def _store_new(self, changes: DataFrame, batch_id: int) -> None:
         counts = changes.where("is_new").groupBy(*window_bounds(), "wiki").agg(edit_count())
-        HistorySink(BY_WIKI, self.table, self.settings.clock)(counts, batch_id)
-
-
-def _named_for(series: Series, events: DataFrame, lookup: DataFrame | None) -> DataFrame:
-    """Enrich the events only if the series is split by one of the lookup's attributes."""
-    if series.name_column not in DIMENSION_DEFAULTS:
-        return events
-    if lookup is None:
-        raise ValueError(f"counting by {series.name_column} needs a lookup")
-    return enrich(events, lookup)
+        HistorySink({BY_WIKI: self.table}, self.settings.clock)(stack_series({BY_WIKI: counts}), batch_id)
 
 
 def _on_change(counts: DataFrame, sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -2,43 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefeed.plans.feed.lines import feed_events
+from changefeed.plans.feed.lines import feed_events, parse_lines
 from changefeed.plans.feed.normalize import COMMENT_LIMIT, SOURCE_TAG, to_messages
 from changefeed.plans.messages.codec import encode
 from changefeed.sources.feed import FeedCapture
-from changefeed.sources.message_log import MessageLog
-from changefeed.streaming.runner import LIVE, StreamJob, StreamSettings
+from changefeed.streaming.runner import StreamJob
 
 
+@dataclass
 class FeedIngest(StreamJob):
-    """Publishes one keyed message per feed event, from the beginning of the capture. Other lines are passed over."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        feed: FeedCapture,
-        log: MessageLog,
-        progress: str,
-        settings: StreamSettings = LIVE,
-        *,
-        source: str = SOURCE_TAG,
-        comment_limit: int = COMMENT_LIMIT,
-    ) -> None:
-        super().__init__(spark, log, progress, settings)
-        self._feed = feed
-        self._source = source
-        self._comment_limit = comment_limit
+    """Publishes one keyed message to ``log`` per event in ``feed``, from the beginning of the capture."""
+
+    feed: FeedCapture
+    progress: str
+    source: str = SOURCE_TAG
+    comment_limit: int = COMMENT_LIMIT
+
+    def has_output(self) -> bool:
+        return self.log.holds_batches(self.spark)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"ingest": self.log.stream_writer(self._messages(feed_events(self._feed.stream(self.spark))))}
+        return {"ingest": self.log.stream_writer(self._messages(feed_events(self.feed.stream(self.spark))))}
 
     def publish_first(self, limit: int) -> None:
         """Publish only the first ``limit`` events in order of receipt, as a trial of the path. No progress is saved."""
-        events = feed_events(self._feed.read(self.spark))
-        self.log.append(self._messages(events.orderBy("received_at", "line_id").limit(limit)))
+        lines = self.feed.read(self.spark)
+        first_lines = feed_events(lines).select(*lines.columns).orderBy("received_at", "line_id").limit(limit)
+        self.log.append(self._messages(parse_lines(first_lines)))
 
     def _messages(self, events: DataFrame) -> DataFrame:
-        return encode(to_messages(events, self._source, self._comment_limit))
+        return encode(to_messages(events, self.source, self.comment_limit))

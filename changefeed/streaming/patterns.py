@@ -12,6 +12,7 @@ from changefeed.functions.text import is_filled
 from changefeed.functions.times import HOUR, MICROSECOND, MINUTE, interval_text, millis_between, period_number, shifted
 from changefeed.operators.stacking import stack
 from changefeed.plans.activity.counts import bot_edit_count, edit_count
+from changefeed.plans.messages.codec import may_mention
 from changefeed.sources import storage
 from changefeed.streaming.runner import FolderJob
 
@@ -58,7 +59,8 @@ class _Spells(FolderJob):
     @property
     def _schema(self) -> str:
         keys = ", ".join(f"{key} string" for key in self.keys)
-        return f"session_window struct<start timestamp, end timestamp>, {keys}, edit_count bigint, bot_edit_count bigint"
+        window = "session_window struct<start timestamp, end timestamp>"
+        return f"{window}, {keys}, edit_count bigint, bot_edit_count bigint"
 
     def _open_spells(self) -> list[DataFrame]:
         progress = f"{self.progress}/{self._QUERY}"
@@ -120,18 +122,17 @@ class NewPageFollowups(FolderJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         events = self.timely_events("event_type", "title", "user").where(is_filled("title") & is_filled("user"))
         period = period_number("event_ts", self.within)
-
-        def of_type(event_type: str) -> DataFrame:
-            chosen = events.where(F.col("event_type") == event_type)
-            return chosen.select("message_id", "wiki", "title", "user", "event_ts")
-
         creations = (
-            of_type("new")
+            events.where(may_mention("new") & (F.col("event_type") == "new"))
             .withColumn("period", F.explode(F.array(period, period + 1)))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
             .alias("creation")
         )
-        edits = of_type("edit").withColumns({"period": period, "salt": F.pmod(F.hash("message_id"), F.lit(self.salts))})
+        edits = (
+            events.where(F.col("event_type") == "edit")
+            .withColumns({"period": period, "salt": F.pmod(F.hash("message_id"), F.lit(self.salts))})
+            .alias("edit")
+        )
         created_at, edited_at = F.col("creation.event_ts"), F.col("edit.event_ts")
         matches = [
             *(F.col(f"creation.{key}") == F.col(f"edit.{key}") for key in ("wiki", "title", "period", "salt")),
@@ -139,7 +140,7 @@ class NewPageFollowups(FolderJob):
             edited_at > created_at,
             edited_at <= created_at + self.within,
         ]
-        pairs = creations.join(edits.alias("edit"), matches).select(
+        pairs = creations.join(edits, matches).select(
             F.col("creation.message_id").alias("creation_id"),
             F.col("edit.message_id").alias("edit_id"),
             "edit.wiki",

@@ -28,6 +28,7 @@ from changefeed.sources.warehouse import Warehouse, scratch_warehouse
 from changefeed.streaming.archiving import DailyTotals, EventArchive
 from changefeed.streaming.counting import (
     FAMILIES_WITH_BOTS,
+    PREVIEWED_SERIES,
     ClosedWindows,
     ConsolePreview,
     DistinctChanges,
@@ -62,30 +63,28 @@ def bounded_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the three summary tables, and give every key's current count."""
-    warehouse = scratch_warehouse(spark)
-    WarehouseCounts(warehouse, _stored_log(data_dir), _published_lookup(spark, data_dir), BACKLOG).run()
+    warehouse, lookup = scratch_warehouse(spark), _published_lookup(spark, data_dir)
+    WarehouseCounts(spark, _stored_log(data_dir), warehouse, lookup, settings=BACKLOG).run()
     return _current_counts(warehouse)
 
 
 def warehouse_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the log's first day, stop, and resume with the rest. Windows closed by the first run stay closed."""
     warehouse, replay = scratch_warehouse(spark), _split_after_first_day(spark, data_dir)
-    job = WarehouseCounts(warehouse, replay.log, _published_lookup(spark, data_dir), BACKLOG)
-    for delivery in replay.waiting():
-        replay.deliver(delivery)
-        job.run()
+    job = WarehouseCounts(spark, replay.log, warehouse, _published_lookup(spark, data_dir), settings=BACKLOG)
+    replay.play_with_restarts(job)
     return _current_counts(warehouse)
 
 
 def warehouse_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count only the log's last day, reset the warehouse and replay the whole log; give the totals per series and day."""
+    """Count only the log's last day, reset the warehouse and replay the whole log; give each series' daily totals."""
     warehouse, lookup = scratch_warehouse(spark), _published_lookup(spark, data_dir)
     last_day = _midnight(logged_span(spark, data_dir)[1])
     replay = Replay(read_table(spark, data_dir, "message_log").where(F.col("logged_at") >= F.lit(last_day)), F.lit(0))
     replay.deliver(0)
-    WarehouseCounts(warehouse, replay.log, lookup, BACKLOG).run()
+    WarehouseCounts(spark, replay.log, warehouse, lookup, settings=BACKLOG).run()
     warehouse.reset()
-    WarehouseCounts(warehouse, _stored_log(data_dir), lookup, BACKLOG).run()
+    WarehouseCounts(spark, _stored_log(data_dir), warehouse, lookup, settings=BACKLOG).run()
     return (
         _current_counts(warehouse)
         .groupBy("series", utc_day("window_start").alias("window_day"))
@@ -105,14 +104,14 @@ def console_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
         print(preview)
         first_previews.setdefault(preview.series, preview)
 
-    ConsolePreview(spark, _stored_log(data_dir), scratch_path(spark, "preview"), BACKLOG, show=show).run()
+    ConsolePreview(spark, _stored_log(data_dir), scratch_path(spark, "preview"), show, settings=BACKLOG).run()
 
     def printed(series: Series) -> DataFrame:
         if series in first_previews:
             return spark.createDataFrame(first_previews[series].rows)
         return spark.createDataFrame([], f"position int, {series.schema}")
 
-    previews = stack_series({series: printed(series) for series in (THROUGHPUT, BY_WIKI)})
+    previews = stack_series({series: printed(series) for series in PREVIEWED_SERIES})
     return previews.select("series", "position", *_SERIES_COUNTS)
 
 
@@ -120,10 +119,8 @@ def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start counting when the log already holds its first day, and count only what arrives afterwards."""
     replay = _split_after_first_day(spark, data_dir)
     settings = dataclasses.replace(BACKLOG, start="latest")
-    job = SeriesCounts(spark, replay.log, scratch_path(spark, "from-latest"), settings, series=THROUGHPUT)
-    for delivery in replay.waiting():
-        replay.deliver(delivery)
-        job.run()
+    job = SeriesCounts(spark, replay.log, scratch_path(spark, "from-latest"), THROUGHPUT, settings=settings)
+    replay.play_with_restarts(job)
     return job.read()
 
 
@@ -144,7 +141,7 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         _stored_log(data_dir),
         scratch_path(spark, "sliding"),
-        dataclasses.replace(BACKLOG, window=3 * WINDOW),
+        settings=dataclasses.replace(BACKLOG, window=3 * WINDOW),
         series=FAMILIES_WITH_BOTS,
         lookup=read_table(spark, data_dir, "wiki_lookup"),
         slide=WINDOW,
@@ -167,10 +164,8 @@ def stream_current_counts_upsert(spark: SparkSession, data_dir: str) -> DataFram
     """Daily per-wiki totals, upserted from the log in two batches: the first and second half of its time span."""
     first, last = logged_span(spark, data_dir)
     replay = Replay.split_at(read_table(spark, data_dir, "message_log"), last - (last - first) / 2)
-    job = DailyTotals(spark, replay.log, scratch_path(spark, "daily-totals"), BACKLOG)
-    for delivery in replay.waiting():
-        replay.deliver(delivery)
-        job.run()
+    job = DailyTotals(spark, replay.log, scratch_path(spark, "daily-totals"), settings=BACKLOG)
+    replay.play_with_restarts(job)
     return job.read()
 
 
@@ -199,14 +194,14 @@ def stream_wiki_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(job_type: type[FolderJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = job_type(spark, _stored_log(data_dir), scratch_path(spark, job_type.__name__), BACKLOG)
+    job = job_type(spark, _stored_log(data_dir), scratch_path(spark, job_type.__name__), settings=BACKLOG)
     job.run()
     return job.read()
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> FeedIngest:
     feed, folder = FeedCapture(table_path(data_dir, "feed_lines")), scratch_path(spark, "ingest")
-    return FeedIngest(spark, feed, FolderLog(f"{folder}/log"), f"{folder}/progress", BACKLOG)
+    return FeedIngest(spark, FolderLog(f"{folder}/log"), feed, f"{folder}/progress", settings=BACKLOG)
 
 
 def _stored_log(data_dir: str) -> FolderLog:

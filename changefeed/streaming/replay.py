@@ -13,7 +13,7 @@ from changefeed.sources import storage
 from changefeed.sources.message_log import FolderLog
 from changefeed.sources.scratch import scratch_path
 from changefeed.streaming.counting import SeriesCounts
-from changefeed.streaming.runner import StreamSettings
+from changefeed.streaming.runner import StreamJob, StreamSettings
 
 
 class Replay:
@@ -46,19 +46,25 @@ class Replay:
         if storage.exists(self._spark, folder):
             storage.move(self._spark, folder, f"{self.log.path}/{number}")
 
+    def play_with_restarts(self, job: StreamJob) -> None:
+        """After each delivery, start a job that is set to work off this log's backlog and wait for it to stop."""
+        for number in self.waiting():
+            self.deliver(number)
+            job.run()
+
 
 def replay_counts(
     records: DataFrame, series: Series, lookup: DataFrame | None = None, period: timedelta = 12 * HOUR
 ) -> SeriesCounts:
     """Count a series as a stream would have that takes one batch per ``period`` of arrival; return the finished job.
 
-    Each batch is finished, and the windows that it closes are closed, before the next. Its write time is the period's end.
+    Each batch has closed its windows before the next one begins. Its write time is the end of its period.
     """
     spark = records.sparkSession
     replay = Replay(records, period_number("logged_at", period))
     period_end = EPOCH
     settings = StreamSettings(trigger=timedelta(0), start="earliest", clock=lambda: period_end)
-    job = SeriesCounts(spark, replay.log, scratch_path(spark, series.name), settings, series=series, lookup=lookup)
+    job = SeriesCounts(spark, replay.log, scratch_path(spark, series.name), series, lookup, settings=settings)
     with job.running() as (query,):
         for number in replay.waiting():
             period_end = EPOCH + (number + 1) * period

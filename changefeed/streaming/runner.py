@@ -6,7 +6,7 @@ import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from changefeed.functions.times import LATENESS, WINDOW, interval_text, utc_now
 from changefeed.plans.messages.validation import valid_events
 from changefeed.session import session_settings
+from changefeed.sources import storage
 from changefeed.sources.message_log import START_POSITIONS, MessageLog
 
 Clock = Callable[[], datetime]
@@ -28,6 +29,9 @@ _SQL_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local or mounted disk, Spark's default way of saving progress starts several processes for every file.
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -59,30 +63,37 @@ LIVE = StreamSettings()
 BACKLOG = StreamSettings(trigger=None, start="earliest")
 
 
+@dataclass
 class StreamJob(ABC):
-    """One or more streaming queries that start and stop together. Each saves its progress in a folder of its own."""
+    """One or more streaming queries that start and stop together.
+
+    A job also has ``progress``, the folder below which each of its queries saves its read position and state.
+    """
 
-    def __init__(self, spark: SparkSession, log: MessageLog, progress: str, settings: StreamSettings = LIVE) -> None:
-        self.spark = spark
-        self.log = log
-        self.progress = progress
-        self.settings = settings
+    spark: SparkSession
+    log: MessageLog
+    settings: StreamSettings = field(default=LIVE, kw_only=True)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready to be started."""
 
+    def has_output(self) -> bool:
+        """Whether the job's output holds numbered batches from an earlier run."""
+        return False
+
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
         """Start the queries, and stop all of them when the block ends for whatever reason."""
-        sql_settings = dict(_SQL_SETTINGS)
-        if self.settings.state_partitions:
-            sql_settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+        progress, writers = self.progress, self.writers()
+        # Without its progress a query numbers its batches from 0 again, and they would be skipped as known.
+        if not all(storage.exists(self.spark, f"{progress}/{name}") for name in writers) and self.has_output():
+            raise FileNotFoundError(f"the job has written output, but its progress is missing from {progress}")
         with ExitStack() as started:
             queries = []
-            with session_settings(self.spark, sql_settings):
-                for name, writer in self.writers().items():
-                    queries.append(self._start(name, writer))
+            with session_settings(self.spark, self._sql_settings()):
+                for name, writer in writers.items():
+                    queries.append(self._start(writer, name, progress))
                     started.callback(queries[-1].stop)
             yield queries
 
@@ -100,27 +111,47 @@ class StreamJob(ABC):
         """The valid events under the lateness limit. Validation comes first, so a rejected record closes no window."""
         return valid_events(self.records(), *fields).withWatermark("event_ts", interval_text(self.settings.lateness))
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _sql_settings(self) -> dict[str, str]:
+        settings = dict(_SQL_SETTINGS)
+        if self.settings.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
+        if storage.qualified(self.spark, self.progress).startswith("file:"):
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
+        return settings
+
+    def _start(self, writer: DataStreamWriter, name: str, progress: str) -> StreamingQuery:
         if self.settings.trigger is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.settings.trigger))
         # Names must be unique within a session, and should stay the same across restarts for the sake of monitoring.
-        unique_name = f"{name}_{zlib.crc32(self.progress.encode()):08x}"
-        return writer.queryName(unique_name).option("checkpointLocation", f"{self.progress}/{name}").start()
+        unique_name = f"{name}_{zlib.crc32(progress.encode()):08x}"
+        return writer.queryName(unique_name).option("checkpointLocation", f"{progress}/{name}").start()
 
 
+@dataclass
 class FolderJob(StreamJob):
     """A stream job that keeps its progress and its output together in one folder."""
 
-    def __init__(self, spark: SparkSession, log: MessageLog, folder: str, settings: StreamSettings = LIVE) -> None:
-        super().__init__(spark, log, f"{folder}/progress", settings)
-        self.output = f"{folder}/output"
+    folder: str
+
+    @property
+    def progress(self) -> str:
+        """Where the job saves its progress."""
+        return f"{self.folder}/progress"
+
+    @property
+    def output(self) -> str:
+        """Where the job stores its results."""
+        return f"{self.folder}/output"
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's results so far."""
 
+    def has_output(self) -> bool:
+        return any(not name.startswith("_") for name in storage.list_names(self.spark, self.output))
+
     def append_to_output(self, rows: DataFrame) -> DataStreamWriter:
         """Prepare to append final rows to the output as Parquet, exactly once."""
         return rows.writeStream.outputMode("append").format("parquet").option("path", self.output)

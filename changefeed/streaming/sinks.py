@@ -1,10 +1,14 @@
-"""What happens to each batch of changed counts: it is appended to a table, or shown."""
+"""What happens to each batch of changed counts: it is appended to tables, or shown.
+
+A batch holds the counts of several series, told apart by ``series`` and ``name``.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,64 +16,97 @@ import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.model import Series
+from changefeed.model import THROUGHPUT, Series
 from changefeed.operators.ranking import descending, first_rows
+from changefeed.plans.history.current import one_series
+from changefeed.session import side_by_side
 from changefeed.sources.batch_table import BatchTable
 from changefeed.streaming.runner import Clock
 
 logger = logging.getLogger(__name__)
 
+# A stream's batches are stored under this prefix and their number.
+STREAM_BATCH = "stream-"
+
 LOGGED_ROWS = 10
+PREVIEW_ROWS = 20
 _ROWS_PER_FILE = 5_000_000
 
 
 @dataclass(frozen=True)
 class Preview:
-    """The first rows of a batch: newest window first, then highest count, then name."""
+    """The first rows that a batch changed in one series: newest window first, then highest count, then name."""
 
     series: Series
     batch_id: int
     rows: pyarrow.Table
 
     @classmethod
-    def of(cls, batch: DataFrame, series: Series, batch_id: int, limit: int) -> Preview:
-        """Fetch at most ``limit`` rows of a batch."""
+    def of(cls, counts: DataFrame, series: Series, batch_id: int, limit: int) -> Preview:
+        """Fetch at most ``limit`` rows of a series' counts."""
         order = [*descending("window_start", "edit_count"), *series.name_columns]
-        return cls(series, batch_id, first_rows(batch, order, limit).toArrow())
+        return cls(series, batch_id, first_rows(counts, order, limit).toArrow())
 
     def __str__(self) -> str:
-        body = self.rows.to_pandas().to_string(index=False) if self.rows.num_rows else "no changes"
-        return f"{self.series.name}, batch {self.batch_id}:\n{body}"
+        return f"{self.series.name}, batch {self.batch_id}:\n{self.rows.to_pandas().to_string(index=False)}"
 
 
 @dataclass(frozen=True)
 class HistorySink:
-    """Appends a batch of counts to a table under one write time. An empty or already stored batch adds nothing."""
+    """Appends each series' changed counts to its table, under one write time. No empty batch is written.
 
-    series: Series
-    table: BatchTable
+    Progress is kept per series: every table knows which batches it holds. When a batch is delivered again after a
+    crash, it goes only to the tables that hadn't got it yet.
+    """
+
+    tables: Mapping[Series, BatchTable]
+    clock: Clock
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with _computed(batch) as sizes:
+            stamped = batch.withColumn("batch_written_at", F.lit(self.clock()))
+            side_by_side(
+                batch.sparkSession,
+                lambda series: self._append(series, one_series(stamped, series), sizes[series.name], batch_id),
+                self.tables,
+            )
+
+    def _append(self, series: Series, counts: DataFrame, size: int, batch_id: int) -> None:
+        table = self.tables[series]
+        if not size:
+            logger.info("Batch %d has no changes for %s", batch_id, table)
+        elif not table.append(counts.coalesce(math.ceil(size / _ROWS_PER_FILE)), f"{STREAM_BATCH}{batch_id}"):
+            logger.info("Batch %d is in %s already", batch_id, table)
+        elif logger.isEnabledFor(logging.INFO):
+            preview = Preview.of(counts, series, batch_id, LOGGED_ROWS)
+            logger.info("Appended %d rows to %s. First rows of %s", size, table, preview)
+
+
+@dataclass(frozen=True)
+class PreviewSink:
+    """Hands ``show`` a preview of every series that a batch changed. Only throughput shows a write time."""
+
+    series: Sequence[Series]
     clock: Clock
+    show: Callable[[Preview], None]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with _computed(batch) as size:
+        with _computed(batch) as sizes:
             stamped = batch.withColumn("batch_written_at", F.lit(self.clock()))
-            if not size:
-                logger.info("Batch %d for %s has no changes", batch_id, self.table)
-            elif not self.table.append(stamped.coalesce(math.ceil(size / _ROWS_PER_FILE)), f"stream-{batch_id}"):
-                logger.info("Batch %d is in %s already", batch_id, self.table)
-            elif logger.isEnabledFor(logging.INFO):
-                preview = Preview.of(stamped, self.series, batch_id, LOGGED_ROWS)
-                logger.info("Appended %d rows to %s. First rows of %s", size, self.table, preview)
+            for series in self.series:
+                if sizes[series.name]:
+                    counts = one_series(stamped if series == THROUGHPUT else batch, series)
+                    self.show(Preview.of(counts, series, batch_id, PREVIEW_ROWS))
 
 
 @contextmanager
-def _computed(batch: DataFrame) -> Iterator[int]:
-    """Compute a batch once and in full, and yield its size.
+def _computed(batch: DataFrame) -> Iterator[Counter[str]]:
+    """Compute a batch once and in full, and yield its number of rows by series.
 
-    A query's state is only saved for partitions that are read to the end, so even a batch that won't be stored must be.
+    A query's state is only saved for partitions that are read to the end, even if their rows then aren't stored.
     """
     batch.persist()
     try:
-        yield batch.count()
+        yield Counter(dict(batch.groupBy("series").count().collect()))
     finally:
         batch.unpersist()

@@ -1,6 +1,7 @@
 -- uses: valid_events
 WITH marked AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY wiki, title ORDER BY event_ts) + INTERVAL 10 MINUTE AS follows_gap
+    SELECT *, event_ts - INTERVAL 10 MINUTE > lag(event_ts) OVER (
+        PARTITION BY wiki, title ORDER BY event_ts) AS follows_gap
     FROM valid_events WHERE title <> ''
 ), numbered AS (
     SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY wiki, title ORDER BY event_ts) AS burst_no FROM marked

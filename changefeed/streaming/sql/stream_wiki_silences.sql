@@ -4,4 +4,5 @@ WITH neighbours AS (
     FROM (SELECT DISTINCT wiki, event_ts FROM valid_events)
 )
 SELECT * FROM neighbours
-WHERE silent_from + INTERVAL 30 MINUTE < coalesce(resumed_at, (SELECT max(event_ts) FROM valid_events) - INTERVAL 10 MINUTE)
+WHERE silent_from + INTERVAL 30 MINUTE
+      < coalesce(resumed_at, (SELECT max(event_ts) FROM valid_events) - INTERVAL 10 MINUTE)

@@ -28,7 +28,8 @@ NAMES = ["hot.example"] * 6 + [
 ]
 TITLES = ["Hot"] * 5 + ["A", "B", "C", "a", "x]]y", "two\nlines", "", None, 7]
 USERS = ["Busy"] * 5 + ["Ann", "ann", "Bo", "Cy", " ", "\U0001f600", "", None, 42]
-LOOSE_VALUES = [None, True, False, 0, 1, -3.9, 1.0, 0.0, 2**31, "", " 7 ", "+8", "3.9", "false", [], [0], {}, {"z": 1, "a": [2]}]
+LOOSE_SCALARS = [None, True, False, 0, 1, -3.9, 1.0, 0.0, 2**31, "", " 7 ", "+8", "3.9", "false"]
+LOOSE_VALUES = [*LOOSE_SCALARS, [], [0], {}, {"z": 1, "a": [2]}]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -53,7 +54,8 @@ def _feed_lines(random: Random) -> list[tuple]:
     def event() -> bytes:
         time = START + random.randrange(150) * STEP
         stated = [f"{time:%Y-%m-%dT%H:%M:%S}{end}" for end in ("Z", "Z", ".25Z", "", "+02:00", "-05:00", ".123456Z")]
-        meta = {"dt": random.choice([*stated, f" {time}\t", "2025-03-09", " ", 5, None]), "domain": random.choice(NAMES)}
+        stated += [f" {time}\t", "2025-03-09", " ", 5, None]
+        meta = {"dt": random.choice(stated), "domain": random.choice(NAMES)}
         members = {name: random.choice(LOOSE_VALUES) for name in ("namespace", "type", "title", "user", "bot", "minor")}
         members["comment"] = random.choice(["\U0001f600" * 2048, "é" * 2049, ["x" * 3000], "short", "short", None])
         members["timestamp"] = random.choice([1741478400, 1741478400.9995, "01741478400", "1.5", True, 1741478400000])
@@ -74,7 +76,8 @@ def _message_log(random: Random) -> list[tuple]:
     broken = [None, b"", b"null", b"{}", b"[" + message() + b"]", message()[:-9], b"\xff\xfe"]
     faults = [
         *({"schema_version": version} for version in ("2.0", 1, 1.0, None)),
-        *({"event_time": time} for time in (None, "2025-02-30T10:00:00Z", "2025-03-09T24:00:00Z", "2025-03-09T10:00:00Z\n")),
+        {"event_time": None},
+        *({"event_time": time} for time in ("2025-02-30T10:00:00Z", "2025-03-09T24:00:00Z", "2025-03-09T10:00:00Z\n")),
         *({"wiki": wiki} for wiki in (None, "", 5)),
     ]
     rows, offsets = [], [2**33 - 5, -70, 0]
@@ -95,10 +98,12 @@ def _message_log(random: Random) -> list[tuple]:
         }
         payload = message(time, **fields)
         if random.random() < 0.2:
-            payload = random.choice([*broken, *[message("11:55", "hot.example", user="Busy")] * 9, *(row[5] for row in rows[-5:])])
+            flood = [message("11:55", "hot.example", user="Busy")] * 9
+            payload = random.choice([*broken, *flood, *(row[5] for row in rows[-5:])])
         partition = random.randrange(3)
         offsets[partition] += random.choice([1] * 12 + [2, 63, 64, 1000])
-        rows.append((message_id, partition, offsets[partition], logged, random.choice(NAMES) if partition else None, payload))
+        key = random.choice(NAMES) if partition else None
+        rows.append((message_id, partition, offsets[partition], logged, key, payload))
     return rows
 
 
@@ -117,7 +122,8 @@ def _history(random: Random, names: list[str] | None) -> list[tuple]:
             start = at("23:45", day=8) + random.choice([0, 0, 0, 1, 2, 3, 15, 30]) * STEP
             count = random.choice([0, 1, 2, 2, 16, 80, 2000])
             middle = (random.choice(names), count) if names else (count, random.choice([None, 0, 1, 3, 23]))
-            rows += [(start, random.choice([start + STEP] * 4 + [None]), *middle, written)] * random.choice([1, 1, 1, 2])
+            end = random.choice([start + STEP] * 4 + [None])
+            rows += [(start, end, *middle, written)] * random.choice([1, 1, 1, 2])
     return rows
 
 
@@ -131,7 +137,8 @@ def _snapshot_files(random: Random) -> list[tuple]:
 
 
 def _snapshot_text(random: Random) -> str:
-    times = ["2025-03-09T02:30:00", "2025-03-09 02:35:59.999999999Z", "2025-02-30T10:00:00", "2025-03-09T24:00:00", "soon", ""]
+    unreadable_times = ["2025-02-30T10:00:00", "2025-03-09T24:00:00", "soon", ""]
+    times = ["2025-03-09T02:30:00", "2025-03-09 02:35:59.999999999Z", *unreadable_times]
     counts = ["0", "3", "23", "80", "2000", " +16 ", "-5", "1234567", "1.5", "9" * 19, "\t7", "many", ""]
     names = ["a.example", " padded ", '"quoted"', "\U0001f600", "～", ""]
     cells = dict.fromkeys(["window_start", "window_end", "batch_written_at"], times)

@@ -48,8 +48,11 @@ def failing(counts: DataFrame) -> DataFrame:
     return counts.repartition(1).withColumn("edit_count", F.raise_error("failed on purpose").cast("bigint"))
 
 
-def histories(spark: SparkSession, throughput: Sequence = (), by_wiki: Sequence = (), by_family: Sequence = ()) -> Histories:
-    return {series: frame(spark, series.schema, rows) for series, rows in zip(ALL_SERIES, (throughput, by_wiki, by_family))}
+def histories(
+    spark: SparkSession, throughput: Sequence = (), by_wiki: Sequence = (), by_family: Sequence = ()
+) -> Histories:
+    tables = zip(ALL_SERIES, (throughput, by_wiki, by_family))
+    return {series: frame(spark, series.schema, rows) for series, rows in tables}
 
 
 def files_in(folder: Path) -> dict[str, bytes]:

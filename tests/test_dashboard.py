@@ -12,7 +12,11 @@ EARLIER, LATER = at("10:05:10"), at("10:05:40")
 
 
 def test_the_summary_describes_the_oldest_window_of_the_last_write(spark):
-    throughput = [(at("10:05"), None, 4, 4, LATER), (at("10:00"), at("10:05"), 42, 3, LATER), (at("09:00"), None, 9, 0, EARLIER)]
+    throughput = [
+        (at("10:05"), None, 4, 4, LATER),
+        (at("10:00"), at("10:05"), 42, 3, LATER),
+        (at("09:00"), None, 9, 0, EARLIER),
+    ]
     by_wiki = [(at("10:00"), None, "busy earlier", 500, EARLIER), (at("10:00"), None, "quiet", 3, LATER)]
     assert rows_of(headlines.summary(histories(spark, throughput, by_wiki))) == [
         (at("10:00"), at("10:05"), LATER, 42, 3, 39, 7.1, "quiet", 3, None, 0)
@@ -26,21 +30,30 @@ def test_without_throughput_the_write_time_is_the_top_wikis_and_never_the_family
 
 
 def test_a_name_is_ranked_once_for_each_window_of_the_last_write(spark):
-    rows = [(at("10:00"), None, "a", 5, LATER), (at("10:05"), None, "a", 5, LATER), (at("10:00"), None, "b", 99, EARLIER)]
+    rows = [
+        (at("10:00"), None, "a", 5, LATER),
+        (at("10:05"), None, "a", 5, LATER),
+        (at("10:00"), None, "b", 99, EARLIER),
+    ]
     ranked = lists.busiest_of_newest_batch(frame(spark, BY_FAMILY.schema, rows), BY_FAMILY, 12)
-    assert rows_of(ranked, "position", "project_family", "window_start") == [(1, "a", at("10:05")), (2, "a", at("10:00"))]
+    assert rows_of(ranked) == [(1, "a", at("10:05"), 5, LATER), (2, "a", at("10:00"), 5, LATER)]
 
 
 def test_the_newest_row_is_current_even_with_a_lower_count(spark):
-    rows = [(at("10:00"), at("10:05"), "a", 9, EARLIER), (at("10:00"), None, "a", 2, LATER), (at("10:00"), at("10:05"), "a", 1, LATER)]
+    rows = [
+        (at("10:00"), at("10:05"), "a", 9, EARLIER),
+        (at("10:00"), None, "a", 2, LATER),
+        (at("10:00"), at("10:05"), "a", 1, LATER),
+    ]
     current = current_rows(frame(spark, BY_WIKI.schema, rows), BY_WIKI)
     assert rows_of(current) == rows_of(current_rows(current, BY_WIKI)) == [rows[1]]
 
 
 def read_snapshots(spark, texts, quoted=False):
-    own = frame(spark, SNAPSHOT_FILE_SCHEMA, [(f"exports/17/{name}", 17, name, LATER, text) for name, text in texts.items()])
+    own_files = [(f"exports/17/{name}", 17, name, LATER, text) for name, text in texts.items()]
     names = ("throughput_sample.csv", "by_wiki_sample.csv")
-    samples = frame(spark, FALLBACK_FILE_SCHEMA, [(name, f"samples/{name}", EARLIER, "edit_count\n777") for name in names])
+    sample_files = [(name, f"samples/{name}", EARLIER, "edit_count\n777") for name in names]
+    own, samples = frame(spark, SNAPSHOT_FILE_SCHEMA, own_files), frame(spark, FALLBACK_FILE_SCHEMA, sample_files)
     sources = snapshots.choose_sources(own, samples)
     return sources, snapshots.snapshot_rows(sources, own, samples, quoted=quoted)
 

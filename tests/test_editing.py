@@ -25,7 +25,8 @@ def test_a_session_ends_only_after_more_than_half_an_hour(spark):
 
 def test_a_rate_spans_blocks_and_excludes_its_end(spark):
     def series(user, last):
-        return [message(at("09:59:30") + timedelta(seconds=second), user=user) for second in [0, 0, *range(28, 35), last]]
+        seconds = [0, 0, *range(28, 35), last]
+        return [message(at("09:59:30") + timedelta(seconds=second), user=user) for second in seconds]
 
     found = editors.fast_unflagged_editors(events(spark, series("Fast", 59.999) + series("Nearly", 60)))
     assert rows_of(found) == [("Fast", 10, at("09:59:30"), 10)]
@@ -33,7 +34,10 @@ def test_a_rate_spans_blocks_and_excludes_its_end(spark):
 
 def test_a_page_can_return_to_an_earlier_title(spark):
     renames = [("10:00", "A", "B"), ("10:00", "B", "Same time"), ("10:01", "B", "A"), ("10:02", "A", "C")]
-    payloads = [message(time, title=old, event_type="log", comment=f"renamed to [[{new}]]") for time, old, new in renames]
+    payloads = [
+        message(time, title=old, event_type="log", comment=f"renamed to [[{new}]]") for time, old, new in renames
+    ]
+    payloads[2] = payloads[2].replace(b"renamed", rb"re\u006Eamed")
     found = rows_of(pages.rename_chains(events(spark, payloads)), "message_id", "final_title", "later_renames")
     assert found == [(1, "C", 2), (2, "Same time", 0), (3, "C", 1), (4, "C", 0)]
 
@@ -45,7 +49,8 @@ def test_splitting_hot_keys_changes_no_result(spark, as_if_large, awkward_data,
 
 def test_coeditor_groups_match_brute_force(spark, any_data):
     human = rows_of(sql_result("human_events", any_data), "editor", "wiki", "title")
-    groups = brute_force.components(brute_force.groups_of((editor, (wiki, title)) for editor, wiki, title in human if title))
+    editors_by_page = brute_force.groups_of((editor, (wiki, title)) for editor, wiki, title in human if title)
+    groups = brute_force.components(editors_by_page)
     expected = sorted((editor, min(group), len(group)) for group in groups for editor in group)
     assert rows_of(queries.coeditor_groups(spark, any_data)) == expected
 

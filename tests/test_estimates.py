@@ -69,7 +69,8 @@ def many_pages(spark):
     """Events on far more pages than a sketch can hold, a few of them popular, spread over two days."""
     page = F.floor(F.pow(F.lit(1e8), F.pmod(F.xxhash64("id"), F.lit(10**9)) / 1e9))
     time = F.timestamp_seconds(F.col("id") % (2 * 86400))
-    return spark.range(0, 400_000, 1, 4).select(F.lit("a").alias("wiki"), page.cast("string").alias("title"), time.alias("event_ts"))
+    columns = {"wiki": F.lit("a"), "title": page.cast("string"), "event_ts": time}
+    return spark.range(0, 400_000, 1, 4).withColumns(columns)
 
 
 def test_hot_pages_among_more_pages_than_counters(many_pages):

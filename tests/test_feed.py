@@ -18,7 +18,8 @@ NOW = "2025-03-09T12:00:00.123Z"
 
 def test_only_data_lines_with_one_json_object_are_events(spark):
     kept = [b'data: {"a":1}', b'data:{"a":1}', b'\tdata: {"a":1}\r', '　data:\xa0{"a":1} '.encode()]
-    skipped = [b"", b":ok", b"id: 7", b"DATA: {}", b"x data: {}", b"data:", b"data: [DONE]", b"data: {bad", b"data: [{}]"]
+    not_data = [b"", b":ok", b"id: 7", b"DATA: {}", b"x data: {}"]
+    skipped = [*not_data, b"data:", b"data: [DONE]", b"data: {bad", b"data: [{}]"]
     lines = feed_lines(spark, [*kept, *skipped, b"data: null", b"data: {}", b'data: {"a":"\xff\xe3\x82!"}'])
     expected = ['{"a":"��!"}', *['{"a":1}'] * 4, "{}"]
     assert rows_of(feed_events(lines).select("event_json")) == [(text,) for text in expected]
@@ -50,15 +51,19 @@ def test_event_time_comes_from_the_stated_time_then_the_epoch_then_the_clock(spa
 @pytest.mark.parametrize(
     ("member", "field", "cases"),
     [
-        ("meta", "wiki", [({"domain": " "}, " "), ({"domain": ""}, "unknown"), ({"domain": 7}, "unknown"), ([], "unknown")]),
+        ("meta", "wiki", [({"domain": " "}, " ")]),
+        ("meta", "wiki", [(meta, "unknown") for meta in ({"domain": ""}, {"domain": 7}, [])]),
         ("title", "title", [(" A ", " A "), (7, ""), (None, "")]),
         ("Title", "title", [("A", "")]),
         ("type", "event_type", [("", ""), (7, "unknown")]),
-        ("namespace", "namespace_id", [("\xa0+14 ", 14), (-3.9, -3), (True, 1), ("3.9", 0), ([], 0), (2**31, 0), (1e30, 0)]),
+        ("namespace", "namespace_id", [("\xa0+14 ", 14), (-3.9, -3), (True, 1)]),
+        ("namespace", "namespace_id", [(unusable, 0) for unusable in ("3.9", [], 2**31, 1e30)]),
         ("bot", "bot", [(empty, False) for empty in (None, False, 0, -0.0, "", [], {})]),
         ("minor", "minor", [(filled, True) for filled in (1, 1e-30, "false", "0", " ", [0], {"a": None})]),
-        ("user", "user", [(None, None), ("null", "null"), (42, "42"), (1.0, "1.0"), ({"z": 1, "a": []}, '{"z":1,"a":[]}')]),
-        ("comment", "comment", [("x" * 2048, "x" * 2048), ("x" * 2049, "x" * 2048 + "…"), (["x" * 2049], f'["{"x" * 2049}"]')]),
+        ("user", "user", [(None, None), ("null", "null"), (42, "42"), (1.0, "1.0")]),
+        ("user", "user", [({"z": 1, "a": []}, '{"z":1,"a":[]}')]),
+        ("comment", "comment", [("x" * 2048, "x" * 2048), ("x" * 2049, "x" * 2048 + "…")]),
+        ("comment", "comment", [(["x" * 2049], '["' + "x" * 2049 + '"]')]),
     ],
 )
 def test_members_are_coerced_to_message_fields(spark, member, field, cases):
@@ -77,7 +82,13 @@ def test_messages_are_compact_json_with_every_field_in_order(spark, awkward_data
 
 
 def test_connections_that_overlap_touch_or_nest_leave_no_gap(spark, as_if_large):
-    spans = {7: ("10:00", "11:00"), 1: ("10:10", "10:20"), 3: ("10:40", "10:40"), 2: ("11:00", "11:05"), 5: ("11:06", "11:06")}
+    spans = {
+        7: ("10:00", "11:00"),
+        1: ("10:10", "10:20"),
+        3: ("10:40", "10:40"),
+        2: ("11:00", "11:05"),
+        5: ("11:06", "11:06"),
+    }
     lines = [(0, connection, at(time), b"") for connection, span in spans.items() for time in span]
     assert rows_of(audits.outage_gaps(frame(spark, FEED_SCHEMA, lines))) == [(at("11:05"), at("11:06"), 60_000)]
 

@@ -80,7 +80,8 @@ def test_an_empty_or_overfull_window_has_no_negative_humans(check):
 
 
 def test_integers_are_plain_digits_within_range(check):
-    cases = {" +7 ": 7, "-007": -7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "1.0", "1e3", "\t7", "٧", ""])
+    cases = {" +7 ": 7, "-007": -7, str(2**63 - 1): 2**63 - 1}
+    cases |= dict.fromkeys([str(2**63), "1.0", "1e3", "\t7", "٧", ""])
     check(lambda value: text.parse_integer(value, "bigint"), "string", cases)
 
 

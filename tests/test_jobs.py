@@ -24,7 +24,7 @@ WIKI_ROWS = [(at("10:00"), at("10:05"), name, 2, at("10:01")) for name in ("", "
 
 
 def json_lines(folder):
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
+    return [json.loads(line) for file in folder.glob("part-*") for line in file.read_text().splitlines()]
 
 
 def test_an_export_is_three_named_files_with_minimal_quoting(spark, tmp_path):
@@ -74,7 +74,7 @@ def test_the_report_is_a_whole_document_and_each_list_alone(spark, tmp_path):
         generated_at=at("12:00").replace(tzinfo=timezone.utc),
     )
 
-    (document,) = json_lines(tmp_path / "report" / "1" / "dashboard")
+    (document,) = json_lines(tmp_path / "report" / "1" / "view=dashboard")
     assert (document["generated_at"], document["data_dir"]) == ("2025-03-09T12:00:00.000Z", f"{exports}/7")
     assert [entry["human_edit_count"] for entry in document["throughput"]] == [15, 0]
     assert [entry["wiki"] for entry in document["by_wiki"]] == ["high", "low"]
@@ -84,7 +84,8 @@ def test_the_report_is_a_whole_document_and_each_list_alone(spark, tmp_path):
     missing = {"path": f"{exports}/7/project_family_latest.csv", "updated_at": None, "using_fallback": False}
     assert document["sources"]["project_family"] == missing
     for name, source in document["sources"].items():
-        assert json_lines(tmp_path / "report" / "1" / name) == [{"export_id": 7, "rows": document[name], "source": source}]
+        alone = json_lines(tmp_path / "report" / "1" / f"view={name}")
+        assert alone == [{"export_id": 7, "rows": document[name], "source": source}]
 
 
 def test_compacting_a_compacted_history_changes_no_row(spark, awkward_data, tmp_path):
@@ -119,7 +120,8 @@ def test_names_survive_all_stages_and_a_rerun_counts_only_new_lines(spark, wareh
     (tmp_path / "feed").mkdir()
 
     def headlines():
-        report = feed_to_dashboard(FeedCapture(str(tmp_path / "feed"), "text"), lookup, warehouse, str(tmp_path / "out"))
+        feed = FeedCapture(str(tmp_path / "feed"), "text")
+        report = feed_to_dashboard(feed, lookup, warehouse, str(tmp_path / "out"))
         return rows_of(report.select("summary.*"), "latest_edit_count", "top_wiki", "top_project_family")
 
     (tmp_path / "feed" / "first.sse").write_bytes(line)

@@ -47,7 +47,8 @@ def test_the_first_fault_decides_the_verdict(spark):
 def test_dead_letters_keep_their_bytes_and_the_archive_is_divided_by_event_day(spark, tmp_path):
     folder = tmp_path / "routed"
     routing.write_routed(records(spark, [message(at("23:59", day=7), namespace_id=4), b"\xff\xfe"]), str(folder))
-    found = rows_of(routing.read_routed(spark, str(folder)), "route", "day", "verdict", "log_offset", "namespace_id", "payload")
+    routed = routing.read_routed(spark, str(folder))
+    found = rows_of(routed, "route", "day", "verdict", "log_offset", "namespace_id", "payload")
     assert found == [
         ("archive", date(2025, 3, 7), "valid", 1, 4, None),
         ("dead_letters", date(2025, 3, 9), "malformed", 2, None, b"\xff\xfe"),
@@ -56,7 +57,12 @@ def test_dead_letters_keep_their_bytes_and_the_archive_is_divided_by_event_day(s
 
 
 def test_enrichment_matches_exactly_and_keeps_one_whole_lookup_row(spark):
-    lookup = [("a", "Books", "qaa", "North"), ("a", "", "qzz", None), ("b", "Maps", "qab", "South"), (None, "X", "x", "x")]
+    lookup = [
+        ("a", "Books", "qaa", "North"),
+        ("a", "", "qzz", None),
+        ("b", "Maps", "qab", "South"),
+        (None, "X", "x", "x"),
+    ]
     enriched = enrichment.enrich(
         events(spark, [message(wiki=wiki) for wiki in ("a", "b", "b", "B")]), frame(spark, LOOKUP_SCHEMA, lookup * 2)
     )

@@ -46,7 +46,8 @@ def test_bots_are_recognized_in_the_withheld_hours(spark, sample_data, caplog):
 
 def bot_log(folder, early_flags, late_flags):
     def payloads(flags):
-        return [message(user=user, bot=flag, comment=None) for user, flag in zip(["Sweeper", "Ann", "New", None], flags)] * 5
+        users = ["Sweeper", "Ann", "New", None]
+        return [message(user=user, bot=flag, comment=None) for user, flag in zip(users, flags)] * 5
 
     folder.mkdir()
     early = log_rows(payloads(early_flags), 1, at("01:00")) + log_rows(payloads(early_flags), 100, at("02:00"))
@@ -77,7 +78,8 @@ def test_the_forecast_beats_the_mean_of_the_last_day(spark, data_root, caplog, s
     last_day = Counter(wiki for wiki, time in known if cut - 24 * HOUR <= time < cut)
     found = rows_of(queries.wiki_activity_forecast(spark, data_dir))
 
-    assert [row[:2] for row in found] == [(wiki, cut + ahead * HOUR) for wiki in sorted(dict(known)) for ahead in range(12)]
+    hours = [cut + ahead * HOUR for ahead in range(12)]
+    assert [row[:2] for row in found] == [(wiki, hour) for wiki in sorted(dict(known)) for hour in hours]
     assert all(count >= 0 for _, _, count in found)
     error = sum(abs(count - actual[wiki, hour]) for wiki, hour, count in found)
     baseline_error = sum(abs(last_day[wiki] / 24 - actual[wiki, hour]) for wiki, hour, _ in found)
@@ -86,7 +88,8 @@ def test_the_forecast_beats_the_mean_of_the_last_day(spark, data_root, caplog, s
 
 
 def test_events_logged_after_the_cut_do_not_reach_the_forecast(spark, tmp_path):
-    steady = [row for hour in range(12) for row in log_rows([message(f"{hour:02}:30")] * 4, hour * 10, at(f"{hour:02}:30"))]
+    times = [at(f"{hour:02}:30") for hour in range(12)]
+    steady = [row for time in times for row in log_rows([message(time)] * 4, time.hour * 10, time)]
     too_late = log_rows([message("05:30")] * 50 + [message("05:30", "unseen.example")], 1000, at("23:59"))
     found = rows_of(queries.wiki_activity_forecast(spark, write_data_folder(tmp_path, message_log=steady + too_late)))
     assert [count for _, _, count in found] == pytest.approx([4.0] * 12)
@@ -101,7 +104,8 @@ def test_every_wiki_is_in_the_cluster_with_the_nearest_mean(spark, any_data):
 
     assert [row[:2] for row in found] == [(wiki, hours[wiki].sum()) for wiki in profiles]
     assert {row[2] for row in found} == set(range(5))
-    centres = np.array([np.mean([profiles[row[0]] for row in found if row[2] == cluster], axis=0) for cluster in range(5)])
+    members = [[profiles[row[0]] for row in found if row[2] == cluster] for cluster in range(5)]
+    centres = np.array([np.mean(cluster, axis=0) for cluster in members])
     for wiki, _, cluster, distance in found:
         distances = np.linalg.norm(centres - profiles[wiki], axis=1)
         assert distance == pytest.approx(distances[cluster], abs=1e-9)
@@ -109,7 +113,8 @@ def test_every_wiki_is_in_the_cluster_with_the_nearest_mean(spark, any_data):
 
 
 def test_few_distinct_profiles_each_get_a_cluster(spark, tmp_path):
-    payloads = [message("01:00", "a")] * 20 + [message("01:30", "b")] * 40 + [message("09:00", "c")] * 20 + [message()] * 19
+    too_few = [message()] * 19
+    payloads = [message("01:00", "a")] * 20 + [message("01:30", "b")] * 40 + [message("09:00", "c")] * 20 + too_few
     found = queries.wiki_rhythm_clusters(spark, write_data_folder(tmp_path, message_log=log_rows(payloads)))
     assert rows_of(found) == [("a", 20, 1, 0.0), ("b", 40, 1, 0.0), ("c", 20, 0, 0.0)]
 
@@ -125,8 +130,10 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_pat
     for number in range(288):
         start = at("00:00") + number * timedelta(minutes=5)
         count, fields, _ = planted.get(start, (9 + number % 3, {}, None))
-        rows += log_rows([message(start, **{"bot": place == 0, **fields}) for place in range(count)], number * 100, start)
-    scored = queries.learned_window_anomalies(spark, write_data_folder(tmp_path, message_log=rows)).toArrow().to_pylist()
+        payloads = [message(start, **{"bot": place == 0, **fields}) for place in range(count)]
+        rows += log_rows(payloads, number * 100, start)
+    data_dir = write_data_folder(tmp_path, message_log=rows)
+    scored = queries.learned_window_anomalies(spark, data_dir).toArrow().to_pylist()
 
     assert len(scored) == 288
     unusual = {row["window_start"].replace(tzinfo=None): row for row in scored if row["anomaly_score"] > 5}

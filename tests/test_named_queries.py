@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -40,3 +42,8 @@ def test_query_agrees_with_its_sql(request, results, name, data):
 @pytest.mark.parametrize("data", ["empty_data"])
 def test_query_without_sql_finds_nothing_in_empty_tables(results, name, data):
     assert results[name, data].result().num_rows == 0
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().partition("\n## ")[2]
+    assert re.findall(r"(?m)^\| `(\w+)` \|", listing) == list(QUERIES)

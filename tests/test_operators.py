@@ -37,7 +37,10 @@ def test_previous_values_carry_across_slices(spark, as_if_large, count):
         for row in group:
             expected.append((*row, seen[-1], seen[-2]))
             seen.append(row[2])
-    found = sequences.with_previous(frame(spark, SKEWED_SCHEMA, rows), ["key"], ["place"], "value", ["last", "before"])
+    table = frame(spark, SKEWED_SCHEMA, rows)
+    hot = skew.hot_keys(table, ["key"])
+    assert ("hot",) in rows_of(hot, "key")
+    found = sequences.with_previous(table, ["key"], ["place"], "value", ["last", "before"], hot)
     assert rows_of(found) == expected
 
 
@@ -49,7 +52,8 @@ def test_running_aggregates_carry_across_slices(spark, as_if_large, fold, python
         values = [row[2] for row in rows if row[0] == key and row[1] > place and row[2] is not None]
         return python_fold(values) if values else None
 
-    found = sequences.with_running(frame(spark, SKEWED_SCHEMA, rows), ["key"], [F.desc("place")], fold, {"so_far": "value"})
+    table = frame(spark, SKEWED_SCHEMA, rows)
+    found = sequences.with_running(table, ["key"], [F.desc("place")], fold, {"so_far": "value"})
     assert rows_of(found) == [(*row, running(*row[:2])) for row in rows]
 
 
@@ -94,7 +98,8 @@ def test_chains_are_followed_to_their_ends(spark, as_if_large):
     chain = [(node, node + 1 if node < 20 else None, f"label{node}") for node in range(21)]
     joining = [(node, 10, "joins") for node in range(100, 130)]
     links = frame(spark, "node int, successor int, label string", [*chain, *joining, (200, None, "alone")])
-    expected = [(node, "label20", 20 - node) for node in range(21)] + [(node, "label20", 11) for node in range(100, 130)]
+    expected = [(node, "label20", 20 - node) for node in range(21)]
+    expected += [(node, "label20", 11) for node in range(100, 130)]
     assert rows_of(chain_ends(links)) == [*expected, (200, "alone", 0)]
 
 

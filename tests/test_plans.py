@@ -7,6 +7,7 @@ import re
 import pytest
 
 from changefeed.catalog import named_queries
+from changefeed.session import session_settings
 
 QUERIES = named_queries()
 
@@ -64,3 +65,10 @@ def test_a_lookup_beyond_the_broadcast_limit_is_shuffled(plan_of, as_if_large):
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject(limit=15" in plan_of("top_wikis")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_pages_per_wiki"))
+
+
+@pytest.mark.parametrize("name", ["encode_messages", "message_contract_audit", "report_labels"])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, awkward_data, capsys, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, awkward_data).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -13,8 +13,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changefeed.model import BY_FAMILY, BY_WIKI, FEED_SCHEMA, LOOKUP_SCHEMA, THROUGHPUT
-from changefeed.plans.history.current import current_rows
+from changefeed.plans.history.current import all_current_rows
 from changefeed.plans.messages.codec import decode
+from changefeed.sources.batch_table import BatchTable
 from changefeed.sources.feed import FeedCapture
 from changefeed.sources.message_log import FolderLog
 from changefeed.streaming.archiving import DailyTotals, EventArchive
@@ -36,7 +37,7 @@ def growing(tmp_path):
 @pytest.fixture
 def new_job(spark, growing, tmp_path):
     def build(job_type, settings=SETTINGS, **details):
-        return job_type(spark, growing.log, str(tmp_path / "job"), settings, **details)
+        return job_type(spark, growing.log, str(tmp_path / "job"), settings=settings, **details)
 
     return build
 
@@ -85,15 +86,14 @@ def test_closed_windows_leave_the_state(spark, new_job, deliver):
 @pytest.mark.parametrize(("job_type", "details"), [(SeriesCounts, {"series": BY_WIKI}), (DistinctChanges, {})])
 def test_a_batch_that_is_delivered_again_after_a_crash_is_stored_once(new_job, deliver, monkeypatch, job_type, details):
     job = new_job(job_type, **details)
-    table_type = type(job.table)
-    append = table_type.append
+    append = BatchTable.append
 
     def append_and_crash(table, rows, batch):
         append(table, rows, batch)
         raise OSError("crashed on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed on purpose"):
-        patch.setattr(table_type, "append", append_and_crash)
+        patch.setattr(BatchTable, "append", append_and_crash)
         deliver(job, message("10:00"), message("10:01"))
     deliver(job, message("10:02"))
     assert job.table.read().count() == 2
@@ -112,16 +112,18 @@ def test_an_unknown_start_position_is_refused():
         StreamSettings(start="newest")
 
 
-def test_the_three_series_resume_together_and_start_afresh_after_a_reset(spark, warehouse, growing, deliver, caplog):
+@pytest.mark.parametrize("separate_queries", [False, True])
+def test_the_series_resume_and_start_afresh_after_a_reset(spark, warehouse, growing, deliver, caplog, separate_queries):
     caplog.set_level(logging.INFO, "changefeed")
     lookup = frame(spark, LOOKUP_SCHEMA, [("a.example", "Books", None, None)])
-    job = WarehouseCounts(warehouse, growing.log, lookup, SETTINGS)
+    job = WarehouseCounts(spark, growing.log, warehouse, lookup, separate_queries, settings=SETTINGS)
 
     def stored():
         return {series: set(rows_of(history)) for series, history in warehouse.histories().items()}
 
     def totals():
-        return [current_rows(rows, series).groupBy().sum("edit_count").first()[0] for series, rows in warehouse.histories().items()]
+        current = all_current_rows(warehouse.histories())
+        return [rows.groupBy().sum("edit_count").first()[0] for rows in current.values()]
 
     deliver(job, message("09:00"), message("10:00"))
     first_run = stored()
@@ -141,15 +143,31 @@ def test_the_three_series_resume_together_and_start_afresh_after_a_reset(spark,
     assert totals() == [4, 4, 4]
 
 
-def test_one_failing_query_stops_the_others(spark, new_job, deliver):
-    def show(preview):
-        if preview.series == BY_WIKI:
+@pytest.mark.parametrize("separate_queries", [False, True])
+def test_a_failing_table_stops_the_job_and_catches_up_later(spark, warehouse, growing, monkeypatch, separate_queries):
+    lookup = frame(spark, LOOKUP_SCHEMA, [])
+    job = WarehouseCounts(spark, growing.log, warehouse, lookup, separate_queries, settings=SETTINGS)
+    without_end = dataclasses.replace(job, settings=dataclasses.replace(SETTINGS, trigger=timedelta(seconds=1)))
+    append = BatchTable.append
+
+    def fail_for_wikis(table, rows, batch):
+        if "wiki" in rows.columns:
             raise OSError("failed on purpose")
+        return append(table, rows, batch)
 
-    without_end = dataclasses.replace(SETTINGS, trigger=timedelta(seconds=1))
-    with pytest.raises(StreamingQueryException, match="failed on purpose"):
-        deliver(new_job(ConsolePreview, without_end, show=show), message())
+    growing.add(message())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="failed on purpose"):
+        patch.setattr(BatchTable, "append", fail_for_wikis)
+        without_end.run()
     assert spark.streams.active == []
+    job.run()
+    assert [rows_of(history, "edit_count") for history in warehouse.histories().values()] == [[(1,)]] * 3
+
+
+def test_output_without_its_progress_is_refused(new_job, deliver):
+    deliver(new_job(SeriesCounts, series=BY_WIKI), message())
+    with pytest.raises(FileNotFoundError, match="progress is missing"):
+        new_job(DistinctChanges).run()
 
 
 def test_previews_name_their_series_and_batch_and_only_throughput_has_a_write_time(new_job, deliver, tmp_path):
@@ -165,7 +183,7 @@ def test_previews_name_their_series_and_batch_and_only_throughput_has_a_write_ti
 def test_ingest_resumes_without_losing_or_repeating_messages(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     log = FolderLog(str(tmp_path / "log"))
-    job = FeedIngest(spark, FeedCapture(str(tmp_path / "feed")), log, str(tmp_path / "progress"), SETTINGS)
+    job = FeedIngest(spark, log, FeedCapture(str(tmp_path / "feed")), str(tmp_path / "progress"), settings=SETTINGS)
     for number, titles in enumerate([["A", "A"], ["B"]]):
         rows = feed_rows([b":ok", *(data_line({"title": title}) for title in titles)], number * 10)
         pyarrow.parquet.write_table(arrow_table(FEED_SCHEMA, rows), tmp_path / "feed" / f"{number}.parquet")
@@ -178,8 +196,8 @@ def test_ingest_resumes_without_losing_or_repeating_messages(spark, tmp_path):
 @pytest.mark.parametrize(("limit", "titles"), [(0, ""), (2, "AB"), (9, "ABC")])
 def test_a_trial_publishes_only_the_first_events(spark, tmp_path, limit, titles):
     (tmp_path / "feed.sse").write_bytes(b"\n:ok\n".join(data_line({"title": title}) for title in "ABC"))
-    log = FolderLog(str(tmp_path / "log"))
-    FeedIngest(spark, FeedCapture(str(tmp_path / "feed.sse"), "text"), log, str(tmp_path / "progress")).publish_first(limit)
+    log, feed = FolderLog(str(tmp_path / "log")), FeedCapture(str(tmp_path / "feed.sse"), "text")
+    FeedIngest(spark, log, feed, str(tmp_path / "progress")).publish_first(limit)
     assert rows_of(decode(log.read(spark)), "title") == [(title,) for title in titles]
 
 
