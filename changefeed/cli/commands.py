@@ -19,7 +19,7 @@ from changefeed.jobs.report import publish_reports
 from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI
 from changefeed.plans.dashboard.lists import recent_rows
 from changefeed.plans.feed.normalize import COMMENT_LIMIT, SOURCE_TAG
-from changefeed.plans.history.audits import column_profile, table_sizes
+from changefeed.plans.history.audits import table_sizes
 from changefeed.plans.messages.enrichment import enrich
 from changefeed.plans.messages.routing import read_routed, write_routed
 from changefeed.plans.messages.validation import valid_events
@@ -104,8 +104,7 @@ def setup(spark: SparkSession, options: Namespace) -> None:
     warehouse = given.warehouse(spark, options).create()
     if options.load:
         maintenance.load_histories(warehouse, read_histories(spark, options.load))
-    print(f"Tables in {warehouse.database}: {', '.join(warehouse.table_names())}")
-    column_profile(warehouse.histories()).show(truncate=False)
+    maintenance.describe(warehouse).show(truncate=False)
 
 
 @_command(

@@ -1,4 +1,4 @@
-"""Looking after the histories: loading, compacting, restating and repairing them. No stored row is ever changed."""
+"""Looking after the histories: loading, describing, compacting and repairing them. No stored row is changed."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.functions.times import MICROSECOND, WINDOW, shifted, utc_day, utc_now
-from changefeed.model import Histories, Series
+from changefeed.model import ALL_SERIES, Histories, Series
 from changefeed.plans.activity.counts import count_by_window, summed
 from changefeed.plans.history import totals
+from changefeed.plans.history.audits import column_profile
 from changefeed.plans.history.current import current_rows
 from changefeed.session import side_by_side
 from changefeed.sources.batch_table import BatchTable
@@ -32,6 +33,12 @@ def load_histories(warehouse: Warehouse, histories: Histories, batch: str = "imp
     side_by_side(warehouse.spark, load, histories)
 
 
+def describe(warehouse: Warehouse) -> DataFrame:
+    """List the summary tables that the catalog knows, and give every column's type and numbers of rows and nulls."""
+    listed = warehouse.table_names()
+    return column_profile({series: warehouse.table(series).read() for series in ALL_SERIES if series.name in listed})
+
+
 def compact(spark: SparkSession, histories: Histories, folder: str) -> Histories:
     """Publish every history's current rows, with the number of ``stored_rows`` behind each, and return scans."""
     stored_rows = F.count("*").alias("stored_rows")

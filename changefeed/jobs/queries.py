@@ -15,7 +15,6 @@ from changefeed.model import ALL_SERIES, BY_WIKI, THROUGHPUT
 from changefeed.operators.spans import time_span
 from changefeed.plans.dashboard.document import list_entries
 from changefeed.plans.dashboard.snapshots import csv_records
-from changefeed.plans.history.audits import column_profile
 from changefeed.plans.history.current import stack_series
 from changefeed.plans.messages.stored import stored_events
 from changefeed.sources.feed import FeedCapture
@@ -31,7 +30,7 @@ def warehouse_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     maintenance.load_histories(warehouse, read_histories(spark, data_dir))
     warehouse.create()
-    return column_profile(warehouse.histories())
+    return maintenance.describe(warehouse)
 
 
 def snapshot_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from changefeed.functions.times import utc_now
 from changefeed.plans.dashboard import document, snapshots
 from changefeed.sources import storage
 from changefeed.sources.versions import VersionedFolder
@@ -17,7 +16,7 @@ def publish_reports(
     fallback_files: DataFrame,
     folder: str,
     *,
-    exports_folder: str = "exports",
+    exports_folder: str = snapshots.EXPORTS_FOLDER,
     quoted: bool = True,
     generated_at: datetime | None = None,
 ) -> DataFrame:
@@ -33,7 +32,7 @@ def publish_reports(
     spark = snapshot_files.sparkSession
     sources = snapshots.choose_sources(snapshot_files, fallback_files, exports_folder)
     rows = snapshots.snapshot_rows(sources, snapshot_files, fallback_files, quoted=quoted)
-    reports = document.documents(sources, rows, exports_folder, generated_at or utc_now())
+    reports = document.documents(sources, rows, exports_folder, generated_at)
     with VersionedFolder(spark, folder).publish() as version:
         storage.make_folder(spark, f"{version.path}/view={document.WHOLE_VIEW}")
         document.json_views(reports).write.mode("append").partitionBy("view").text(version.path)

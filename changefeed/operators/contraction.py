@@ -119,6 +119,6 @@ def _final_groups(edges: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
     """Follow every node through all merges. Going backwards joins the small tables first and the full one only once."""
     groups = edges.select(F.col("one").alias("node"), F.col("other").alias("group")).limit(0)
     for merge in reversed(merges):
-        resolved = merge.join(groups.withColumnRenamed("node", "target"), "target", "left")
+        resolved = join_groups(merge, groups.withColumnRenamed("node", "target"), ["target"], "left")
         groups = resolved.select("node", F.coalesce("group", "target").alias("group"))
     return groups

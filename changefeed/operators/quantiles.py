@@ -13,16 +13,14 @@ from changefeed.operators.sequences import with_running
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value.
 
-    ``copies`` counts the rows with that value, ``at_or_below`` those with that value or a lower one, and
-    ``group_size`` all rows of the group.
+    ``copies`` counts the rows with that value, ``copies_before`` those with a lower one (null for none), and
+    ``copies_overall`` all rows of the group.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = with_running(histogram, keys, [value], F.sum, {"below": "copies"})
-    sizes = ranked.groupBy(*keys).agg(F.sum("copies").alias("group_size"))
-    at_or_below = F.coalesce("below", F.lit(0)) + F.col("copies")
-    return ranked.select(*keys, value, "copies", at_or_below.alias("at_or_below")).join(sizes, list(keys))
+    return with_running(histogram, keys, [value], F.sum, "copies")
 
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate a :func:`distribution` to the value at ``percent`` of the group's size, rounded up, counting from 1."""
-    return F.min(F.when(F.col("at_or_below") * 100 >= F.col("group_size") * percent, F.col(value)))
+    starts_in_time = F.coalesce("copies_before", F.lit(0)) * 100 < F.col("copies_overall") * percent
+    return F.max(F.when(starts_in_time, F.col(value)))

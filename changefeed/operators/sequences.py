@@ -7,7 +7,7 @@ in parallel, and only a few rows per slice are brought together to carry values
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,30 +37,32 @@ def with_previous(
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Order, fold: Callable[[str], Column], columns: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: Order, fold: Callable[[str], Column], *values: str
 ) -> DataFrame:
-    """Add running aggregates over the key's earlier rows, the row itself excluded; null where there is none.
+    """For each of the ``values`` columns, add its aggregate over the key's earlier rows and over all of its rows.
+
+    These are named ``VALUE_before``, which is null where no earlier row has a value, and ``VALUE_overall``.
 
     Args:
         order: must tell a key's rows apart.
         fold: an aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``.
-        columns: for each column to add, the column to aggregate.
     """
     sliced = materialize(_in_slices(rows, keys, order))
-    sources = list(dict.fromkeys(columns.values()))
 
-    # One extra row leads each slice and stands for everything before it.
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    # One extra row leads each slice. It stands for everything before the slice, and brings the overall values.
+    all_slices = Window.partitionBy(*keys)
+    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    leaders = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(*(fold(source).alias(source) for source in sources))
-        .select(*keys, _SLICE, *(fold(source).over(earlier_slices).alias(source) for source in sources))
-        .dropna(how="all", subset=sources)
+        .agg(*(fold(value).alias(value) for value in values))
+        .withColumns({f"{value}_overall": fold(value).over(all_slices) for value in values})
+        .withColumns({value: fold(value).over(earlier_slices) for value in values})
     )
-    both = stack([sliced.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))])
+    both = stack([sliced.withColumn("_own", F.lit(True)), leaders.withColumn("_own", F.lit(False))])
     earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: fold(source).over(earlier_rows) for name, source in columns.items()}
-    return both.withColumns(running).where("_own").select(*rows.columns, *columns)
+    added = {f"{value}_before": fold(value).over(earlier_rows) for value in values}
+    added |= {f"{value}_overall": F.first(f"{value}_overall").over(earlier_rows) for value in values}
+    return both.withColumns(added).where("_own").select(*rows.columns, *added)
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with fewer rows than this is left to a single task.
+# Session settings: the number of rows from which a key is split over several tasks, and the most stored bytes that are
+# broadcast.
 HOT_KEY_ROWS_SETTING = "spark.changefeed.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
+BROADCAST_BYTES_SETTING = "spark.changefeed.broadcastBytes"
+_DEFAULTS = {HOT_KEY_ROWS_SETTING: 20_000, BROADCAST_BYTES_SETTING: 10 * 2**20}
 
 # Any key outside this many largest ones holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -18,6 +20,7 @@ _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS = 100
 
 _MOST_SALTS = 1024
+_LOOKUP_SALTS = 32
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -26,35 +29,52 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     A sample decides which keys are treated as hot, which affects speed only. The result is a fixed list of at most a
     thousand keys, marked for broadcasting.
     """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING)
     fraction = min(_SAMPLED_ROWS / hot_rows, 1.0)
     parts = F.ceil(F.count("*") / (fraction * hot_rows)).alias("parts")
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(parts)
     found = sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).limit(_MOST_HOT_KEYS).toArrow()
-    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether the files behind a scan are within the session's limit for broadcasting."""
+    """Whether a table may be broadcast, going by the size of the files behind it. One of unknown size may not."""
     size_in_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size_in_bytes <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size_in_bytes <= _setting(stored, BROADCAST_BYTES_SETTING)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hand each group's values back to its rows, even if a few groups hold most of them.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a batch or stream to a much smaller stored table, reading the rows only once.
 
-    ``groups`` is a stored table with one row per key. If it is too large to broadcast, the rows of hot keys are salted
-    and only those keys' group rows are repeated; ``rows`` is then scanned twice.
+    Should the lookup be too large to broadcast, every key is salted and the lookup is repeated for each salt.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, keys, F.lit(_LOOKUP_SALTS), how)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Hand each group's values back to its rows, where there may be nearly as many groups as rows.
+
+    ``groups`` is a stored table with one row per key. If it is too large to broadcast, only hot keys are salted and
+    only their group rows are repeated; ``rows`` is then scanned twice.
     """
     if is_small(groups):
-        return rows.join(F.broadcast(groups), list(keys))
-    hot = hot_keys(rows, keys)
+        return rows.join(F.broadcast(groups), list(keys), how)
+    hot = None if is_small(rows) else hot_keys(rows, keys)
     if hot is None:
-        return rows.join(groups, list(keys))
-
-    # A salt follows from the row's content, so a retried task assigns the same ones.
+        return rows.join(groups, list(keys), how)
+    sides = (side.join(hot, list(keys), "left") for side in (rows, groups))
     salts = F.least(F.coalesce("parts", F.lit(1)), F.lit(_MOST_SALTS))
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = groups.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt", "parts")
+    return _salted_join(*sides, keys, salts, how).drop("parts")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column, how: str) -> DataFrame:
+    """A salt follows from the row's content, so a retried task assigns the same ones."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

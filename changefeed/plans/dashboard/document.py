@@ -7,16 +7,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.times import iso_millis_text
-from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI, THROUGHPUT, Series
+from changefeed.functions.times import iso_millis_text, utc_now
+from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI, HISTORY_TIME_COLUMNS, THROUGHPUT, Series
 from changefeed.plans.dashboard.headlines import headline_columns
-from changefeed.plans.dashboard.snapshots import export_folder
-from changefeed.plans.history.current import stack_series
+from changefeed.plans.dashboard.snapshots import EXPORTS_FOLDER, export_folder
+from changefeed.plans.history.current import OVERALL_NAME
 
 WHOLE_VIEW = "dashboard"
 
+_COUNTS = ("edit_count", "bot_edit_count", "human_edit_count")
 
-def documents(sources: DataFrame, rows: DataFrame, exports_folder: str, generated_at: datetime) -> DataFrame:
+
+def documents(
+    sources: DataFrame, rows: DataFrame, exports_folder: str = EXPORTS_FOLDER, generated_at: datetime | None = None
+) -> DataFrame:
     """One document per export, from its chosen sources and their snapshot rows.
 
     The throughput list has every row, oldest window first. The other two have the rows of their file's last write,
@@ -35,7 +39,7 @@ def documents(sources: DataFrame, rows: DataFrame, exports_folder: str, generate
     headlines = headline_columns(F.col("latest"), F.get(BY_WIKI.name, 0), F.get(BY_FAMILY.name, 0))
     return assembled.select(
         "export_id",
-        iso_millis_text(F.lit(generated_at)).alias("generated_at"),
+        iso_millis_text(F.lit(generated_at or utc_now())).alias("generated_at"),
         export_folder(exports_folder).alias("data_dir"),
         "sources",
         F.struct(*headlines).alias("summary"),
@@ -54,13 +58,22 @@ def json_views(reports: DataFrame) -> DataFrame:
 
 
 def list_entries(reports: DataFrame) -> DataFrame:
-    """The entries of every document's three lists, one row each, with their ``position`` from 1."""
+    """The entries of every document's three lists, one row each, with their ``series`` and ``position`` from 1."""
+
+    def entries(series: Series) -> Column:
+        def uniform(entry: Column, index: Column) -> Column:
+            counts = _COUNTS if series.counts_bots else series.count_columns
+            return F.struct(
+                F.lit(series.name).alias("series"),
+                (index + 1).alias("position"),
+                (entry[series.name_column] if series.name_column else F.lit(OVERALL_NAME)).alias("name"),
+                *(entry[name].alias(name) for name in HISTORY_TIME_COLUMNS),
+                *((entry[name] if name in counts else F.lit(None).cast("bigint")).alias(name) for name in _COUNTS),
+            )
 
-    def entries(series: Series) -> DataFrame:
-        numbered = reports.select("export_id", F.posexplode(series.name).alias("index", "entry"))
-        return numbered.select("export_id", (F.col("index") + 1).alias("position"), "entry.*")
+        return F.transform(series.name, uniform)
 
-    return stack_series({series: entries(series) for series in ALL_SERIES})
+    return reports.select("export_id", F.inline(F.concat(*map(entries, ALL_SERIES))))
 
 
 def _source(series: Series) -> Column:
@@ -75,7 +88,7 @@ def _ordered_list(series: Series) -> Column:
         values = [F.col("name").alias(series.name_column), "edit_count"]
         rank = F.bitwise_not("edit_count")
     else:
-        values = ["edit_count", "bot_edit_count", "human_edit_count"]
+        values = list(_COUNTS)
         rank = F.coalesce("window_start", F.lit(""))
     entry = F.struct("window_start", "window_end", *values, "batch_written_at")
     ranked = F.when(F.col("series") == series.name, F.struct(rank.alias("rank"), "row_no", entry.alias("entry")))

@@ -57,17 +57,17 @@ def summary_at_each_write(histories: Histories) -> DataFrame:
         return rows.select(F.col("batch_written_at").alias("as_of"), leader.alias(series.name))
 
     latest = F.col(THROUGHPUT.name)
-    time_line = stack(leaders(series).withColumn("turn", F.lit(-turn)) for turn, series in enumerate(ALL_SERIES))
-    carried = {"wiki_leader": BY_WIKI.name, "family_leader": BY_FAMILY.name}
+    # Within an instant the throughput write comes last, so it sees what the others wrote at the same time.
+    order = ["as_of", latest.isNotNull(), F.col(BY_WIKI.name).isNotNull()]
     return (
-        with_running(time_line, [], ["as_of", "turn"], F.max, carried)
+        with_running(stack(map(leaders, ALL_SERIES)), [], order, F.max, BY_WIKI.name, BY_FAMILY.name)
         .where(latest.isNotNull())
         .select(
             "as_of",
             latest["window_start"].alias("latest_window_start"),
             latest["edit_count"].alias("latest_edit_count"),
-            *_top_columns(F.col("wiki_leader"), BY_WIKI),
-            *_top_columns(F.col("family_leader"), BY_FAMILY),
+            *_top_columns(F.col(f"{BY_WIKI.name}_before"), BY_WIKI),
+            *_top_columns(F.col(f"{BY_FAMILY.name}_before"), BY_FAMILY),
         )
     )
 

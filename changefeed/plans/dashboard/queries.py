@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.model import BY_FAMILY, BY_WIKI, THROUGHPUT
-from changefeed.plans.dashboard import headlines, lists, snapshots
+from changefeed.plans.dashboard import document, headlines, lists, snapshots
 from changefeed.plans.history.current import stack_series
 from changefeed.sources.tables import read_histories, read_table
 
@@ -79,5 +79,12 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the three lists in every export's dashboard document, in the order in which they are shown."""
+    files = _files(spark, data_dir)
+    sources = snapshots.choose_sources(*files)
+    return document.list_entries(document.documents(sources, snapshots.snapshot_rows(sources, *files)))
+
+
 def _files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "fallback_files")

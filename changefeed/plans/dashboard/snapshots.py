@@ -13,10 +13,14 @@ from changefeed.functions import labels
 from changefeed.functions.numbers import bot_percentage, human_count
 from changefeed.functions.text import parse_integer, strip
 from changefeed.model import ALL_SERIES, HISTORY_TIME_COLUMNS, THROUGHPUT
+from changefeed.operators.skew import join_lookup
 from changefeed.operators.stacking import stack
 from changefeed.plans.history.current import OVERALL_NAME
 from changefeed.sources.snapshots import FALLBACK_SUFFIX, SNAPSHOT_SUFFIX
 
+# The folder that the paths in a stored table of snapshot files start with.
+EXPORTS_FOLDER = "exports"
+
 # A record that may hold line feeds inside quotes, and a cell of such a record with the comma before it.
 _QUOTED_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 _QUOTED_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
@@ -24,25 +28,20 @@ _QUOTED_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _SERIES_NAMES = [series.name for series in ALL_SERIES]
 
 
-def choose_sources(snapshot_files: DataFrame, fallback_files: DataFrame, exports_folder: str = "exports") -> DataFrame:
+def choose_sources(
+    snapshot_files: DataFrame, fallback_files: DataFrame, exports_folder: str = EXPORTS_FOLDER
+) -> DataFrame:
     """Name the file that each export uses for each series.
 
     That is the export's own file, even an empty one. Only a missing file is replaced by the series' sample. Where
     there is neither, the path says where the export's file should have been, and ``updated_at`` is null.
     """
     own, sample = F.col("own"), F.col("sample")
-    own_files = [_file_named(name + SNAPSHOT_SUFFIX) for name in _SERIES_NAMES]
-    sample_files = [_file_named(name + FALLBACK_SUFFIX) for name in _SERIES_NAMES]
-    exports = (
-        snapshot_files.groupBy("export_id")
-        .agg(F.map_from_arrays(F.lit(_SERIES_NAMES), F.array(*own_files)).alias("files"))
-        .select("export_id", F.explode("files").alias("series", "own"))
-    )
-    samples = fallback_files.agg(F.map_from_arrays(F.lit(_SERIES_NAMES), F.array(*sample_files)).alias("files")).select(
-        F.explode("files").alias("series", "sample")
-    )
+    exports = _file_per_series(snapshot_files, ["export_id"], SNAPSHOT_SUFFIX).withColumnRenamed("file", "own")
+    samples = _file_per_series(fallback_files, [], FALLBACK_SUFFIX).withColumnRenamed("file", "sample")
     expected_path = F.concat(export_folder(exports_folder), F.lit("/"), "series", F.lit(SNAPSHOT_SUFFIX))
-    return exports.join(samples, "series").select(
+    # The samples are exactly one row per series, without their text.
+    return exports.join(F.broadcast(samples), "series").select(
         "export_id",
         "series",
         F.coalesce(own["file_path"], sample["file_path"], expected_path).alias("file_path"),
@@ -65,8 +64,7 @@ def snapshot_rows(
     integer is 0. Unless ``quoted``, every comma splits and quotes are ordinary characters.
     """
     own = _with_series(snapshot_files, SNAPSHOT_SUFFIX)
-    # There is at most one sample per series, and Spark broadcasts them once it has checked their size.
-    borrowed = sources.where("using_fallback").join(_with_series(fallback_files, FALLBACK_SUFFIX), "series")
+    borrowed = join_lookup(sources.where("using_fallback"), _with_series(fallback_files, FALLBACK_SUFFIX), ["series"])
     return _parse(stack(files.select("export_id", "series", "file_text") for files in (own, borrowed)), quoted)
 
 
@@ -88,9 +86,11 @@ def with_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def _file_named(name: str) -> Column:
-    """Aggregate a folder's files to the one with this name, or to null."""
-    return F.max(F.when(F.col("file_name") == name, F.struct("modified_at", "file_path")))
+def _file_per_series(files: DataFrame, folder_keys: list[str], suffix: str) -> DataFrame:
+    """One row per folder and ``series``, with the time and path of the ``file`` named after the series, or null."""
+    details = F.struct("modified_at", "file_path")
+    found = [F.max(F.when(F.col("file_name") == name + suffix, details)).alias(name) for name in _SERIES_NAMES]
+    return files.groupBy(*folder_keys).agg(*found).unpivot(folder_keys, _SERIES_NAMES, "series", "file")
 
 
 def _with_series(files: DataFrame, suffix: str) -> DataFrame:

@@ -80,11 +80,11 @@ def _next_renames(renames: DataFrame) -> DataFrame:
     moves = stack([arrivals, departures.withColumn("departure", F.struct("event_ts", "message_id"))])
     newest_first = [F.desc("event_ts"), F.col("departure").isNotNull(), "message_id"]
     return (
-        with_running(moves, PAGE, newest_first, F.min, {"next_departure": "departure"})
+        with_running(moves, PAGE, newest_first, F.min, "departure")
         .where(F.col("departure").isNull())
         .select(
             F.col("message_id").alias("node"),
-            F.col("next_departure.message_id").alias("successor"),
+            F.col("departure_before.message_id").alias("successor"),
             F.col("title").alias("label"),
         )
     )

@@ -40,9 +40,9 @@ def outage_gaps(lines: DataFrame) -> DataFrame:
         .agg(F.max("closed_at").alias("closed_at"))
     )
     return (
-        with_running(covered, [], ["opened_at"], F.max, {"gap_start": "closed_at"})
-        .where(F.col("gap_start") < F.col("opened_at"))
-        .select("gap_start", F.col("opened_at").alias("gap_end"))
+        with_running(covered, [], ["opened_at"], F.max, "closed_at")
+        .where(F.col("closed_at_before") < F.col("opened_at"))
+        .select(F.col("closed_at_before").alias("gap_start"), F.col("opened_at").alias("gap_end"))
         .withColumn("gap_ms", millis_between("gap_start", "gap_end"))
     )
 

@@ -102,7 +102,8 @@ def stalls(histories: Histories, longer_than: timedelta = 2 * MINUTE) -> DataFra
     )
     gap = millis_between("stalled_from", "resumed_at").alias("gap_ms")
     return (
-        with_running(writes, ["series"], ["resumed_at"], F.max, {"stalled_from": "resumed_at"})
+        with_running(writes, ["series"], ["resumed_at"], F.max, "resumed_at")
+        .withColumnRenamed("resumed_at_before", "stalled_from")
         .where(F.col("resumed_at") > shifted("stalled_from", longer_than))
         .select("series", "stalled_from", "resumed_at", gap, "catch_up_rows")
     )

@@ -65,10 +65,10 @@ def loss_by_lateness_limit(
         ).agg(F.count("*").alias("events"), F.max("event_ts").alias("newest"))
     )
     slots = cells.groupBy("slot").agg(F.max("newest").alias("newest"))
-    frontiers = with_running(slots, [], ["slot"], F.max, {"frontier": "newest"}).drop("newest")
+    frontiers = with_running(slots, [], ["slot"], F.max, "newest").select("slot", "newest_before")
 
     def late_events(limit: int) -> Column:
-        is_late = shifted("window_start", WINDOW + limit * MINUTE) <= F.col("frontier")
+        is_late = shifted("window_start", WINDOW + limit * MINUTE) <= F.col("newest_before")
         return F.sum(F.when(is_late, F.col("events"))).alias(f"late_{limit}")
 
     def loss(limit: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.text import fold_domain, is_filled
 from changefeed.model import DIMENSION_DEFAULTS
+from changefeed.operators.skew import join_lookup
 
 
 def one_row_per_wiki(lookup: DataFrame) -> DataFrame:
@@ -24,13 +25,9 @@ def one_row_per_wiki(lookup: DataFrame) -> DataFrame:
 
 
 def enrich(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add the lookup's attributes to anything with a ``wiki``, losing and multiplying no row. Works on streams too.
-
-    There is no join hint. Spark broadcasts the lookup after checking its size against the broadcast threshold, and
-    shuffles should it ever outgrow that.
-    """
+    """Add the lookup's attributes to anything with a ``wiki``, losing and multiplying no row. Works on streams too."""
     attributes = one_row_per_wiki(lookup).drop("source_rows")
-    return rows.join(attributes, "wiki", "left").fillna(DIMENSION_DEFAULTS)
+    return join_lookup(rows, attributes, ["wiki"], "left").fillna(DIMENSION_DEFAULTS)
 
 
 def coverage(events: DataFrame, lookup: DataFrame) -> DataFrame:

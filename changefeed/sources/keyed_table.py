@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from typing import Any
+from collections import deque
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -13,6 +14,14 @@ from changefeed.sources.versions import VersionedFolder
 _INDEX_FILE = "_index.json"
 
 
+@dataclass(frozen=True)
+class _Index:
+    """Which version holds each day's rows, and the last stream batch that was merged."""
+
+    days: dict[str, int] = field(default_factory=dict)
+    last_batch: int = -1
+
+
 class KeyedTable:
     """Each merge publishes a version with the days that it changed and an index of where every day's rows are.
 
@@ -20,21 +29,31 @@ class KeyedTable:
         schema: the DDL schema of the stored rows.
         day: the date that a row is filed under; it must follow from the row's key.
         combine: reduces rows of that schema to one per key.
+        grace_merges: for how many merges replaced files stay readable. After that, those that this object wrote are
+            removed, so that a stream doesn't pile up versions.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, day: Column, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        day: Column,
+        combine: Callable[[DataFrame], DataFrame],
+        grace_merges: int = 120,
     ) -> None:
         self._spark = spark
         self._versions = VersionedFolder(spark, root)
         self._schema = schema
         self._day = day.cast("string").alias("day")
         self._combine = combine
+        self._own_versions: dict[int, storage.OwnFolder] = {}
+        self._recent_indexes: deque[_Index] = deque(maxlen=grace_merges + 1)
 
     def read(self) -> DataFrame:
-        """Scan the table as it stands; later merges don't affect the returned rows."""
-        versions_by_day = self._index(self._versions.newest_number())["days"]
-        return self._read_days(versions_by_day, versions_by_day)
+        """Scan the table as it stands."""
+        index = self._index(self._versions.newest_number())
+        return self._read_days(index.days, index)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Combine ``changes`` with the stored rows of the same keys. A merge that fails changes nothing.
@@ -42,31 +61,35 @@ class KeyedTable:
         A stream passes its rising ``batch_id``. A batch that is merged already is skipped, which is what makes an
         adding ``combine`` safe to replay.
         """
-        number = self._versions.newest_number()
-        index = self._index(number)
-        if batch_id is not None:
-            if batch_id <= index["last_batch"]:
-                return
-            index["last_batch"] = batch_id
-
+        number = self._versions.newest_number() + 1
+        before = self._index(number - 1)
+        if batch_id is not None and batch_id <= before.last_batch:
+            return
         changes = self._combine(changes).persist()
         try:
             days = [row.day for row in changes.select(self._day).distinct().collect()]
-            if not days:
-                return
-            merged = self._combine(self._read_days(days, index["days"]).unionByName(changes))
-            index["days"].update(dict.fromkeys(days, number + 1))
-            with storage.staged(self._spark, self._versions.root, str(number + 1)) as version:
-                merged.select("*", self._day).write.mode("append").partitionBy("day").parquet(version.path)
-                storage.write_note(self._spark, f"{version.path}/{_INDEX_FILE}", index)
+            if days:
+                merged = self._combine(self._read_days(days, before).unionByName(changes))
+                last_batch = before.last_batch if batch_id is None else batch_id
+                self._publish(number, merged, _Index(before.days | dict.fromkeys(days, number), last_batch))
         finally:
             changes.unpersist()
 
-    def _index(self, number: int) -> dict[str, Any]:
+    def _publish(self, number: int, changed_days: DataFrame, index: _Index) -> None:
+        with storage.staged(self._spark, self._versions.root, str(number)) as version:
+            changed_days.select("*", self._day).write.mode("append").partitionBy("day").parquet(version.path)
+            storage.write_note(self._spark, f"{version.path}/{_INDEX_FILE}", asdict(index))
+        self._own_versions[number] = version
+        self._recent_indexes.append(index)
+        needed = {held_in for recent in self._recent_indexes for held_in in recent.days.values()}
+        for replaced in self._own_versions.keys() - needed:
+            self._own_versions.pop(replaced).remove()
+
+    def _index(self, number: int) -> _Index:
         if not number:
-            return {"days": {}, "last_batch": -1}
-        return storage.read_note(self._spark, f"{self._versions.path(number)}/{_INDEX_FILE}")
+            return _Index()
+        return _Index(**storage.read_note(self._spark, f"{self._versions.path(number)}/{_INDEX_FILE}"))
 
-    def _read_days(self, days: Iterable[str], versions_by_day: Mapping[str, int]) -> DataFrame:
-        paths = [f"{self._versions.path(versions_by_day[day])}/day={day}" for day in days if day in versions_by_day]
+    def _read_days(self, days: Iterable[str], index: _Index) -> DataFrame:
+        paths = [f"{self._versions.path(index.days[day])}/day={day}" for day in days if day in index.days]
         return self._spark.read.schema(self._schema).parquet(*paths)

@@ -44,7 +44,7 @@ class Warehouse:
         home = self._generations.current()
         if not self.spark.catalog.databaseExists(self.database):
             # Dropping a database removes its folder, so it gets a fresh one that holds no data.
-            folder = f"{home}/catalog/{uuid.uuid4().hex}"
+            folder = f"{self._generations.root}/catalog/{uuid.uuid4().hex}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(folder)}")
             self._owns_database = True
         for series in ALL_SERIES:

@@ -97,9 +97,13 @@ class SeriesCounts(FolderJob):
 class ConsolePreview(StreamJob):
     """Shows the overall and per-wiki counts that each batch changed. It needs no lookup and writes no table."""
 
-    progress: str
+    progress_folder: str
     show: Callable[[Preview], None] = print
 
+    @property
+    def progress(self) -> str:
+        return self.progress_folder
+
     def writers(self) -> dict[str, DataStreamWriter]:
         counts = series_counts(self.timely_events("bot"), PREVIEWED_SERIES, self.settings.window)
         return {"preview": _on_change(counts, PreviewSink(PREVIEWED_SERIES, self.settings.clock, self.show))}
@@ -124,6 +128,8 @@ class DistinctChanges(FolderJob):
     ``dropDuplicates``, merges copies before the shuffle; a flood of one message thus doesn't land on a single task.
     """
 
+    has_large_state = True
+
     @property
     def table(self) -> BatchTable:
         """Per batch, window and wiki, the number of changes that the batch was the first to bring."""

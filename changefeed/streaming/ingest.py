@@ -19,10 +19,14 @@ class FeedIngest(StreamJob):
     """Publishes one keyed message to ``log`` per event in ``feed``, from the beginning of the capture."""
 
     feed: FeedCapture
-    progress: str
+    progress_folder: str
     source: str = SOURCE_TAG
     comment_limit: int = COMMENT_LIMIT
 
+    @property
+    def progress(self) -> str:
+        return self.progress_folder
+
     def has_output(self) -> bool:
         return self.log.holds_batches(self.spark)
 

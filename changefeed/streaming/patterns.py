@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from changefeed.sources import storage
 from changefeed.streaming.runner import FolderJob
 
 
+@dataclass
 class _Spells(FolderJob):
     """Cuts each key's events into *spells* wherever more than ``gap`` passes without one.
 
@@ -24,10 +27,10 @@ class _Spells(FolderJob):
     are still open are read from the query's saved state.
     """
 
-    keys: tuple[str, ...]
     gap: timedelta
-    min_events = 1
+    min_events: int = 1
 
+    keys: ClassVar[tuple[str, ...]]
     _QUERY = "spells"
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -70,27 +73,32 @@ class _Spells(FolderJob):
         return [state.select(F.col("value").cast(f"struct<{self._schema}>")).select("value.*")]
 
 
+@dataclass
 class PageBursts(_Spells):
-    """Finds bursts: five or more changes to one page, each within ten minutes of the one before."""
+    """Finds bursts: ``min_events`` or more changes to one page, each within ``gap`` of the one before."""
+
+    gap: timedelta = 10 * MINUTE
+    min_events: int = 5
 
     keys = ("wiki", "title")
-    gap = 10 * MINUTE
-    min_events = 5
+    has_large_state = True
 
     def read(self) -> DataFrame:
         """The bursts so far, those still going on included."""
         return self.spells().drop("is_closed")
 
 
+@dataclass
 class WikiSilences(_Spells):
-    """Notices wikis that send nothing for over half an hour.
+    """Notices wikis that send nothing for longer than ``gap``.
 
     The other wikis' events move time forward, so the end of a wiki's activity is written without waiting for its next
     event. Each row of the output is thus an alert.
     """
 
+    gap: timedelta = 30 * MINUTE
+
     keys = ("wiki",)
-    gap = 30 * MINUTE
 
     def read(self) -> DataFrame:
         """The silences so far. ``resumed_at`` is null while a wiki hasn't come back."""
@@ -106,17 +114,19 @@ class WikiSilences(_Spells):
         )
 
 
+@dataclass
 class NewPageFollowups(FolderJob):
-    """Pairs each page creation with the edits that other users make to the page within the hour.
+    """Pairs each page creation with the edits that other users make to the page ``within`` some time.
 
-    Events wait in the state only for that hour and the lateness limit. The join key holds the edit's hour, so a
+    Events wait in the state only for that time and the lateness limit. The join key holds the edit's period, so a
     creation never meets the edits of a page's whole past, and a salt, so that a hot page is spread over several tasks.
-    Creations are the rare side, and are repeated for every hour and salt that they can match.
+    Creations are the rare side, and are repeated for every period and salt that they can match.
     """
 
-    within = HOUR
-    salts = 8
+    within: timedelta = HOUR
+    salts: int = 8
 
+    has_large_state = True
     _SCHEMA = "creation_id bigint, edit_id bigint, wiki string, title string, delay_ms bigint"
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +30,15 @@ _SQL_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Large state is kept on the executors' disks and not in their heaps, and each batch saves only what it changed.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # On a local or mounted disk, Spark's default way of saving progress starts several processes for every file.
 _PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -65,15 +75,20 @@ BACKLOG = StreamSettings(trigger=None, start="earliest")
 
 @dataclass
 class StreamJob(ABC):
-    """One or more streaming queries that start and stop together.
-
-    A job also has ``progress``, the folder below which each of its queries saves its read position and state.
-    """
+    """One or more streaming queries that start and stop together."""
 
     spark: SparkSession
     log: MessageLog
     settings: StreamSettings = field(default=LIVE, kw_only=True)
 
+    # Whether the job's state grows with the traffic, and not just with the number of wikis.
+    has_large_state: ClassVar[bool] = False
+
+    @property
+    @abstractmethod
+    def progress(self) -> str:
+        """The folder below which each of the job's queries saves its read position and state."""
+
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready to be started."""
@@ -112,7 +127,7 @@ class StreamJob(ABC):
         return valid_events(self.records(), *fields).withWatermark("event_ts", interval_text(self.settings.lateness))
 
     def _sql_settings(self) -> dict[str, str]:
-        settings = dict(_SQL_SETTINGS)
+        settings = _SQL_SETTINGS | (_LARGE_STATE_SETTINGS if self.has_large_state else {})
         if self.settings.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions)
         if storage.qualified(self.spark, self.progress).startswith("file:"):
@@ -137,7 +152,6 @@ class FolderJob(StreamJob):
 
     @property
     def progress(self) -> str:
-        """Where the job saves its progress."""
         return f"{self.folder}/progress"
 
     @property

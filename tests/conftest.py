@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from changefeed.operators.skew import HOT_KEY_ROWS_SETTING
+from changefeed.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from changefeed.session import build_session, session_settings
 from changefeed.sources.scratch import release_scratch
 from changefeed.sources.tables import TABLE_SCHEMAS
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     }
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
@@ -40,6 +41,7 @@ def as_if_large(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        BROADCAST_BYTES_SETTING: "-1",
         HOT_KEY_ROWS_SETTING: "5",
     }
     with session_settings(spark, settings):

@@ -53,8 +53,8 @@ def test_running_aggregates_carry_across_slices(spark, as_if_large, fold, python
         return python_fold(values) if values else None
 
     table = frame(spark, SKEWED_SCHEMA, rows)
-    found = sequences.with_running(table, ["key"], [F.desc("place")], fold, {"so_far": "value"})
-    assert rows_of(found) == [(*row, running(*row[:2])) for row in rows]
+    found = sequences.with_running(table, ["key"], [F.desc("place")], fold, "value")
+    assert rows_of(found) == [(*row, running(*row[:2]), running(row[0], -1)) for row in rows]
 
 
 def test_percentiles_are_exact(spark, as_if_large):

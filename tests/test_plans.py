@@ -8,6 +8,7 @@ import pytest
 
 from changefeed.catalog import named_queries
 from changefeed.session import session_settings
+from tests.comparing import assert_same, sql_result
 
 QUERIES = named_queries()
 
@@ -62,6 +63,14 @@ def test_a_lookup_beyond_the_broadcast_limit_is_shuffled(plan_of, as_if_large):
     assert "Broadcast" not in plan_of("enrich_events")
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["contested_pages", "history_version_audit", "activity_summary_as_of", "enrich_events", "stream_sliding_counts"],
+)
+def test_splitting_and_salting_keys_changes_no_result(spark, as_if_large, awkward_data, name):
+    assert_same(QUERIES[name](spark, awkward_data).toArrow(), sql_result(name, awkward_data))
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject(limit=15" in plan_of("top_wikis")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_pages_per_wiki"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from changefeed.functions.times import utc_day
 from changefeed.jobs.maintenance import CurrentCounts, load_histories
 from changefeed.model import BY_WIKI
+from changefeed.plans.history.current import current_rows
 from changefeed.sources import scratch
 from changefeed.sources.batch_table import BatchTable
+from changefeed.sources.keyed_table import KeyedTable
 from changefeed.sources.versions import VersionedFolder, publish_tables
 from changefeed.sources.warehouse import Warehouse
 from tests.building import at, failing, files_in, frame, histories
@@ -51,6 +55,20 @@ def test_a_merge_rewrites_only_its_days_and_survives_stale_and_failed_input(spar
     assert [day.name for day in (tmp_path / "2").glob("day=*")] == ["day=2025-03-09"]
 
 
+def test_a_keyed_table_removes_only_the_replaced_versions_that_it_wrote_itself(spark, tmp_path):
+    def opened():
+        combine = partial(current_rows, series=BY_WIKI)
+        return KeyedTable(spark, str(tmp_path), BY_WIKI.schema, utc_day("window_start"), combine, grace_merges=1)
+
+    other_day = (at("10:00", day=1), *ROW[1:])
+    opened().merge(frame(spark, BY_WIKI.schema, [ROW]))
+    table = opened()
+    for row in (other_day, ROW, ROW, ROW):
+        table.merge(frame(spark, BY_WIKI.schema, [row]))
+    assert sorted(version.name for version in tmp_path.iterdir()) == ["1", "2", "4", "5"]
+    assert rows_of(table.read()) == [other_day, ROW]
+
+
 def test_creating_and_loading_again_changes_nothing(spark, warehouse):
     for _ in range(2):
         load_histories(warehouse.create(), histories(spark, by_wiki=[ROW, ROW]))

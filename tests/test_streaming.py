@@ -275,9 +275,9 @@ def test_followups_match_across_batches_in_either_order(new_job, deliver):
     assert rows_of(job.read(), "delay_ms") == [(300_000,), (3_600_000,)]
 
 
-def test_followups_forget_events_that_can_no_longer_match(new_job, growing):
+def test_followups_forget_events_that_can_no_longer_match(spark, new_job, deliver):
     job = new_job(NewPageFollowups)
-    growing.add(*(message(f"{hour:02}:00", event_type=kind) for hour in range(0, 24, 2) for kind in ("new", "edit")))
-    with job.running() as (query,):
-        query.awaitTermination()
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * job.salts + 1
+    deliver(job, *(message(f"{hour:02}:00", event_type=kind) for hour in range(0, 24, 2) for kind in ("new", "edit")))
+    state = spark.read.format("statestore")
+    waiting = [state.load(f"{job.progress}/followups", joinSide=side).count() for side in ("left", "right")]
+    assert waiting == [2 * job.salts, 1]
