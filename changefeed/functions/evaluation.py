@@ -13,8 +13,3 @@ def once(value: Column) -> Column:
     times. It can't move a filter below a generator, and this generator yields exactly one row.
     """
     return F.explode(F.array(value))
-
-
-def fields_once(record: Column) -> Column:
-    """Like :func:`once` for a struct, giving one column per field. A null struct gives null fields."""
-    return F.inline(F.array(record))

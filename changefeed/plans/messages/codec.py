@@ -9,9 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.evaluation import fields_once
+from changefeed.functions.variants import parse_object
 from changefeed.model import MESSAGE_FIELDS, schema_text
 
+# Where the parser leaves the text of a payload that it had any trouble with.
+_FAULTY_TEXT = "_faulty_text"
+
 
 def encode(messages: DataFrame) -> DataFrame:
     """Replace the message fields by the bytes of ``key`` and ``value``. Null fields are written out."""
@@ -26,8 +29,10 @@ def decode(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFr
     A text field that holds another JSON value gives that value's text, and any other field of the wrong type gives
     null without harming the rest. A payload that is no JSON object gives only nulls.
     """
-    message = F.from_json(F.col("payload").cast("string"), schema_text(MESSAGE_FIELDS, fields))
-    return records.select("*", fields_once(message))
+    schema = f"{schema_text(MESSAGE_FIELDS, fields)}, {_FAULTY_TEXT} string"
+    message = F.from_json(F.col("payload").cast("string"), schema, {"columnNameOfCorruptRecord": _FAULTY_TEXT})
+    # A generator keeps the optimizer from copying the parser into later filters.
+    return records.select("*", F.inline(F.transform(F.array(message), _unless_broken))).drop(_FAULTY_TEXT)
 
 
 def may_mention(word: str) -> Column:
@@ -38,3 +43,9 @@ def may_mention(word: str) -> Column:
     """
     escapes = sorted({f"\\u{ord(letter) >> 4:03x}" for letter in word})
     return reduce(operator.or_, (F.col("payload").cast("string").contains(sign) for sign in (word, *escapes)))
+
+
+def _unless_broken(message: Column) -> Column:
+    """The parser reads on after a fault, even one of syntax, so the few faulty payloads get a strict second look."""
+    faulty_text = message[_FAULTY_TEXT]
+    return F.when(faulty_text.isNull() | parse_object(faulty_text).isNotNull(), message)

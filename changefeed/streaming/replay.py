@@ -15,6 +15,9 @@ from changefeed.sources.scratch import scratch_path
 from changefeed.streaming.counting import SeriesCounts
 from changefeed.streaming.runner import StreamJob, StreamSettings
 
+# A delivery is only a part of the log. Small row groups let all tasks share in reading it.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Replay:
     """A log that starts empty and receives stored records, unchanged, in numbered deliveries.
@@ -27,7 +30,8 @@ class Replay:
         folder = scratch_path(self._spark, "replay")
         self._waiting = f"{folder}/waiting"
         self.log = FolderLog(f"{folder}/log")
-        records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        writer = records.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(self._waiting)
         storage.make_folder(self._spark, self.log.path)
 
     @classmethod

@@ -22,7 +22,9 @@ def test_a_wrongly_typed_field_spoils_no_other(spark):
 
 def test_a_payload_that_is_no_whole_object_decodes_to_nulls(spark):
     whole = message(namespace_id=14, comment='a "quoted" \\ é')
-    payloads = [None, b"null", b"[" + whole + b"]", *(whole[:length] for length in range(len(whole)))]
+    cut_off = [whole[:length] for length in range(len(whole))]
+    broken_inside = [whole[:-1] + end for end in (rb', "source": "a\}"}', b', "source": [1}]}', b', "minor": {"a"}}')]
+    payloads = [None, b"null", b"[" + whole + b"]", *cut_off, *broken_inside]
     assert rows_of(codec.decode(records(spark, payloads)), *MESSAGE_FIELDS) == [(None,) * 13] * len(payloads)
 
 
