@@ -40,9 +40,8 @@ def describe(warehouse: Warehouse) -> DataFrame:
 
 
 def compact(spark: SparkSession, histories: Histories, folder: str) -> Histories:
-    """Publish every history's current rows, with the number of ``stored_rows`` behind each, and return scans."""
-    stored_rows = F.count("*").alias("stored_rows")
-    tables = {HISTORY_TABLES[series]: current_rows(rows, series, stored_rows) for series, rows in histories.items()}
+    """Publish every history's current rows as a table with the same columns, and return scans of these tables."""
+    tables = {HISTORY_TABLES[series]: current_rows(history, series) for series, history in histories.items()}
     published = publish_tables(spark, folder, tables)
     return {series: published[HISTORY_TABLES[series]] for series in histories}
 

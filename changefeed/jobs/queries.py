@@ -69,11 +69,13 @@ def history_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the three histories to tables with one current row per key, which are safe to sum."""
-    compacted = maintenance.compact(spark, read_histories(spark, data_dir), scratch_path(spark, "compact"))
-    return stack_series(compacted).select(
-        "series", "window_start", "name", "window_end", *THROUGHPUT.count_columns, "batch_written_at", "stored_rows"
-    )
+    """Reduce the three histories to tables with one current row per key, and tell how many rows each one replaces."""
+    histories = read_histories(spark, data_dir)
+    compacted = maintenance.compact(spark, histories, scratch_path(spark, "compact"))
+    key = ["series", "window_start", "name"]
+    replaced = stack_series(histories).groupBy(*key).agg(F.count("*").alias("stored_rows"))
+    described = stack_series(compacted).join(replaced, key)
+    return described.select(*key, "window_end", *THROUGHPUT.count_columns, "batch_written_at", "stored_rows")
 
 
 def family_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

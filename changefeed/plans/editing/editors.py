@@ -21,7 +21,7 @@ def sessions(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Cut each editor's events, across all wikis, into sessions wherever more than ``gap`` passes without one.
 
     No session ends inside a period as long as the gap, so the events of each period and wiki are first reduced to one
-    stretch. An editor's stretches are bounded by the calendar, however many events they stand for.
+    stretch. Only stretches are sorted per editor, and a busier editor doesn't have more of them.
     """
     stretches = (
         events.where(is_filled("user"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from changefeed.functions.times import HOUR, MINUTE, period_number
 from changefeed.operators.skew import join_groups
 from changefeed.plans.activity.counts import summed
-from changefeed.sources import storage
 from changefeed.sources.scratch import materialize
 
 # The message fields that the features are made from, and the flag that serves as the label.
@@ -55,16 +54,18 @@ def examples(events: DataFrame, labelled_until: datetime) -> DataFrame:
     )
 
 
-def train(described: DataFrame, model_path: str) -> None:
-    """Fit the model to the labelled :func:`examples` and save it. Without both classes there is nothing to learn."""
+def train(described: DataFrame, model_path: str) -> bool:
+    """Fit the model to the labelled :func:`examples` and save it. If they lack a class, only return False."""
     labelled = materialize(described.where(F.col("label").isNotNull()).select("label", "measures"))
-    if _has_both_classes(labelled, "label"):
-        LogisticRegression(regParam=0.001, tol=1e-3).fit(_with_vector(labelled)).save(model_path)
+    if not _has_both_classes(labelled, "label"):
+        return False
+    LogisticRegression(regParam=0.001, tol=1e-3).fit(_with_vector(labelled)).save(model_path)
+    return True
 
 
-def score(described: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``bot_score`` from 0 to 1. If no model could be trained, every event is ``UNDECIDED``."""
-    if not storage.exists(described.sparkSession, model_path):
+def score(described: DataFrame, model_path: str | None) -> DataFrame:
+    """Add the saved model's ``bot_score`` from 0 to 1. Without a model, every event is ``UNDECIDED``."""
+    if model_path is None:
         return described.withColumn("bot_score", F.lit(UNDECIDED))
     scored = LogisticRegressionModel.load(model_path).transform(_with_vector(described))
     return scored.select(*described.columns, vector_to_array(F.col("probability"))[1].alias("bot_score"))

@@ -28,8 +28,8 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "bot-classifier")
     cut = logged_span(spark, data_dir)[1] - WITHHELD_HOURS * HOUR
     examples = bots.examples(stored_events(spark, data_dir, *bots.INPUT_FIELDS), cut)
-    bots.train(examples, f"{folder}/model")
-    scored = bots.score(examples.where("is_later"), f"{folder}/model")
+    is_trained = bots.train(examples, f"{folder}/model")
+    scored = bots.score(examples.where("is_later"), f"{folder}/model" if is_trained else None)
     scores = materialize(scored.select("message_id", "bot_score", "withheld"))
     _report_quality(spark, folder, {"area_under_roc": bots.withheld_auc(scores)})
     return scores.drop("withheld")

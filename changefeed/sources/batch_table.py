@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.sources import storage
+from changefeed.sources.tables import no_rows
 
 BATCH_COLUMN = "batch"
 
@@ -46,5 +47,6 @@ class BatchTable:
         if self._catalog_name:
             self._spark.catalog.refreshTable(self._catalog_name)
             return self._spark.table(self._catalog_name).drop(BATCH_COLUMN)
-        paths = [self.path] if storage.exists(self._spark, self.path) else []
-        return self._spark.read.schema(self._schema).parquet(*paths).drop(BATCH_COLUMN)
+        if not storage.exists(self._spark, self.path):
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self.path).drop(BATCH_COLUMN)

@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. Unlike one made from a list, it needs no Python on the executors."""
+    return spark.read.schema(schema).parquet()
+
+
 def read_histories(spark: SparkSession, data_dir: str) -> Histories:
     """Scan the count history of every series."""
     return {series: read_table(spark, data_dir, name) for series, name in HISTORY_TABLES.items()}

@@ -23,7 +23,7 @@ from changefeed.sources.feed import FeedCapture
 from changefeed.sources.lookup import publish_lookup
 from changefeed.sources.message_log import FolderLog
 from changefeed.sources.scratch import scratch_path
-from changefeed.sources.tables import read_table, table_path
+from changefeed.sources.tables import no_rows, read_table, table_path
 from changefeed.sources.warehouse import Warehouse, scratch_warehouse
 from changefeed.streaming.archiving import DailyTotals, EventArchive
 from changefeed.streaming.counting import (
@@ -109,7 +109,7 @@ def console_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def printed(series: Series) -> DataFrame:
         if series in first_previews:
             return spark.createDataFrame(first_previews[series].rows)
-        return spark.createDataFrame([], f"position int, {series.schema}")
+        return no_rows(spark, f"position int, {series.schema}")
 
     previews = stack_series({series: printed(series) for series in PREVIEWED_SERIES})
     return previews.select("series", "position", *_SERIES_COUNTS)
