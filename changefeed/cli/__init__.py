@@ -39,6 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session(options.master, dict(options.conf)) as spark:
         try:
             options.run(spark, options)
+        except FileNotFoundError as error:
+            raise SystemExit(f"changefeed: {error}") from error
         finally:
             release_scratch(spark)
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from changefeed.catalog import named_queries
 from changefeed.cli import options as given
 from changefeed.cli.options import AddOptions, option, path
+from changefeed.cli.stopping import run_until_interrupted
 from changefeed.functions.times import WINDOW
 from changefeed.jobs import export as exporting
 from changefeed.jobs import maintenance
@@ -87,7 +88,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
         comment_limit=options.comment_limit,
     )
     if options.limit is None:
-        job.run()
+        run_until_interrupted(job)
     else:
         job.publish_first(options.limit)
 
@@ -117,7 +118,8 @@ def count(spark: SparkSession, options: Namespace) -> None:
     """Stream the message log into the three summary tables."""
     warehouse = given.warehouse(spark, options).create()
     log, lookup, settings = given.log(options), given.lookup(spark, options), given.stream(options)
-    counting.WarehouseCounts(spark, log, warehouse, lookup, options.separate_queries, settings=settings).run()
+    job = counting.WarehouseCounts(spark, log, warehouse, lookup, options.separate_queries, settings=settings)
+    run_until_interrupted(job)
 
 
 @_command(given.add_warehouse, option("--yes", action="store_true", required=True, help="confirm the reset"))
@@ -139,13 +141,15 @@ def status(spark: SparkSession, options: Namespace) -> None:
 @_command(given.add_stream, _PROGRESS)
 def preview(spark: SparkSession, options: Namespace) -> None:
     """Print each batch's overall and per-wiki counts, without a lookup or tables."""
-    counting.ConsolePreview(spark, given.log(options), options.progress, settings=given.stream(options)).run()
+    job = counting.ConsolePreview(spark, given.log(options), options.progress, settings=given.stream(options))
+    run_until_interrupted(job)
 
 
 @_command(option("job", choices=_FOLDER_JOBS), given.add_stream, _OUTPUT)
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the further stream jobs, keeping its progress and results in one folder."""
-    _FOLDER_JOBS[options.job](spark, given.log(options), options.output, settings=given.stream(options)).run()
+    job = _FOLDER_JOBS[options.job](spark, given.log(options), options.output, settings=given.stream(options))
+    run_until_interrupted(job)
 
 
 @_command(
@@ -156,16 +160,16 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 )
 def sliding(spark: SparkSession, options: Namespace) -> None:
     """Stream each project family's counts over a sliding span of time."""
-    settings = dataclasses.replace(given.stream(options), window=options.span)
-    counting.SeriesCounts(
+    job = counting.SeriesCounts(
         spark,
         given.log(options),
         options.output,
-        settings=settings,
+        settings=dataclasses.replace(given.stream(options), window=options.span),
         series=counting.FAMILIES_WITH_BOTS,
         lookup=given.lookup(spark, options),
         slide=options.window,
-    ).run()
+    )
+    run_until_interrupted(job)
 
 
 @_command(given.add_histories, _OUTPUT, given.add_limits)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from threading import Event
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,10 +113,10 @@ class StreamJob(ABC):
                     started.callback(queries[-1].stop)
             yield queries
 
-    def run(self) -> None:
-        """Run until all queries have ended. If one fails, stop the others and raise its error."""
+    def run(self, stop: Event | None = None) -> None:
+        """Run until all queries have ended or ``stop`` is set. If one fails, stop the others and raise its error."""
         with self.running() as queries:
-            while queries:
+            while queries and not (stop and stop.is_set()):
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
     def records(self) -> DataFrame:

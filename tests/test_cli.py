@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import signal
 import subprocess
 import sys
 import uuid
@@ -11,9 +12,12 @@ import pytest
 
 from changefeed.cli import build_parser, options
 from changefeed.cli.commands import COMMANDS
+from changefeed.cli.stopping import run_until_interrupted
 from changefeed.model import BY_FAMILY, BY_WIKI
-from changefeed.sources.message_log import KafkaLog
+from changefeed.sources.message_log import FolderLog, KafkaLog
 from changefeed.sources.tables import read_histories, table_path
+from changefeed.streaming.counting import ConsolePreview
+from changefeed.streaming.runner import StreamSettings
 from tests.building import files_in
 from tests.comparing import rows_of, sql_result
 
@@ -90,6 +94,16 @@ def test_a_trial_log_can_be_checked_in_several_ways(run, tmp_path):
         assert any((tmp_path / folder / "output").rglob("part-*"))
 
 
+def test_an_interrupt_ends_a_stream_cleanly(spark, awkward_data, tmp_path):
+    log = FolderLog(table_path(awkward_data, "message_log"))
+    settings = StreamSettings(start="earliest", state_partitions=2)
+    earlier_handler = signal.getsignal(signal.SIGINT)
+    job = ConsolePreview(spark, log, str(tmp_path), lambda _: signal.raise_signal(signal.SIGINT), settings=settings)
+    run_until_interrupted(job)
+    assert spark.streams.active == []
+    assert signal.getsignal(signal.SIGINT) is earlier_handler
+
+
 def test_the_whole_system_runs_as_a_process_of_its_own(awkward_data, tmp_path):
     arguments = (
         f"--master local[4] --conf spark.sql.shuffle.partitions=2 --conf spark.sql.warehouse.dir={tmp_path}/catalog "
