@@ -1,29 +1,20 @@
 """Reading loosely typed JSON, held as variant values so that each member keeps its JSON type.
 
-A missing member is SQL null; a member that holds JSON ``null`` is a variant of type ``VOID``.
+Members are only ever read as plain values. Copying a nested value as a variant, or asking for its schema, can fail on
+hostile input such as very deep nesting, and one such record would stop a stream for good.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changefeed.functions.text import parse_integer, strip
 
-# The JSON spellings of the values that count as false.
-_FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
-
-# The JSON type behind each variant type, which is told apart by the first three letters of its name.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "ARR": "array",
-    "OBJ": "object",
-}
+# The spellings of the values that count as false, besides null and the empty string.
+_FALSY = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def parse_object(text: Column) -> Column:
@@ -31,45 +22,56 @@ def parse_object(text: Column) -> Column:
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(text))
 
 
-def member(value: Column, path: str) -> Column:
-    """The member at a dotted path; null if it is missing or a parent is no object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def members(value: Column) -> Column:
-    """An object's members as a map from name to value; null for any other value."""
-    return value.try_cast("map<string, variant>")
-
+@dataclass(frozen=True)
+class JsonValue:
+    """The value at a JSON ``path`` in a parsed ``document``. It reads as null if it is missing."""
 
-def json_type(value: Column) -> Column:
-    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    names = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+    document: Column
+    path: str = "$"
 
+    def __getitem__(self, member: str) -> JsonValue:
+        return JsonValue(self.document, f"{self.path}.{member}")
 
-def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+    def cast(self, data_type: str) -> Column:
+        """The value converted by Spark's rules; null where they fail."""
+        return F.try_variant_get(self.document, self.path, data_type)
 
+    def string(self) -> Column:
+        """The text of a JSON string; null for any other value, since only a string can be cast to bytes."""
+        return self.cast("binary").cast("string")
 
-def has_type(value: Column, data_type: str) -> Column:
-    """Whether the value is, without any conversion, a ``string``, a ``boolean`` or an ``int``."""
-    if data_type == "int":
-        return (F.schema_of_variant(value) == "BIGINT") & value.try_cast("int").isNotNull()
-    return F.schema_of_variant(value) == data_type.upper()
+    def has_type(self, data_type: str) -> Column:
+        """Whether the value is, without any conversion, a ``string``, a ``boolean`` or an ``int``."""
+        if data_type == "string":
+            return self.string().isNotNull()
+        is_exact = F.schema_of_variant(self.cast("variant")) == {"boolean": "BOOLEAN", "int": "BIGINT"}[data_type]
+        return F.when(self.cast(data_type).isNotNull(), is_exact).otherwise(False)
 
+    def is_truthy(self) -> Column:
+        """False for null, false, zero and anything empty; true otherwise, even for the string ``"false"``."""
+        return F.coalesce(self.string() != "", ~self.cast("string").isin(*_FALSY), F.lit(False))
 
-def string_or_null(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(is_string(value), value.cast("string"))
+    def to_int(self) -> Column:
+        """Cut a number toward zero, count a boolean as 1 or 0, and read a string of digits; null beyond 32 bits."""
+        return F.when(self.string().isNull(), self.cast("int")).otherwise(parse_integer(strip(self.string()), "int"))
 
+    def member_names(self) -> Column:
+        """The names of an object's members; null for any other value."""
+        return F.map_keys(self.cast("map<string, binary>"))
 
-def is_truthy(value: Column) -> Column:
-    """False for a missing value, null, false, zero and anything empty; true otherwise, even for ``"false"``."""
-    return F.coalesce(~F.to_json(value).isin(*_FALSY), F.lit(False))
+    def member_types(self) -> Column:
+        """The JSON types of an object's members, in the order of their names."""
+        views = (F.map_values(self.cast(f"map<string, {view}>")) for view in ("binary", "string"))
+        return F.zip_with(*views, _json_type)
 
 
-def to_int(value: Column) -> Column:
-    """Cut a number toward zero, count a boolean as 1 or 0, and read a string of digits; null beyond 32 bits."""
-    digits = parse_integer(strip(value.cast("string")), "int")
-    return F.when(is_string(value), digits).otherwise(value.try_cast("int"))
+def _json_type(as_bytes: Column, as_text: Column) -> Column:
+    """Tell a value's JSON type from what it gives when it is cast to bytes and to text."""
+    return (
+        F.when(as_bytes.isNotNull(), "string")
+        .when(as_text.isin("true", "false"), "boolean")
+        .when(as_text.startswith("{"), "object")
+        .when(as_text.startswith("["), "array")
+        .when(as_text.isNotNull(), "number")
+        .otherwise("null")
+    )

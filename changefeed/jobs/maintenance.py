@@ -9,9 +9,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import summed
 from changefeed.functions.times import MICROSECOND, WINDOW, shifted, utc_day, utc_now
 from changefeed.model import ALL_SERIES, Histories, Series
-from changefeed.plans.activity.counts import count_by_window, summed
+from changefeed.plans.activity.counts import count_by_window
 from changefeed.plans.history import totals
 from changefeed.plans.history.audits import column_profile
 from changefeed.plans.history.current import current_rows

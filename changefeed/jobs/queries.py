@@ -15,8 +15,8 @@ from changefeed.model import ALL_SERIES, BY_WIKI, THROUGHPUT
 from changefeed.operators.spans import time_span
 from changefeed.plans.dashboard.document import list_entries
 from changefeed.plans.dashboard.snapshots import csv_records
-from changefeed.plans.history.current import stack_series
 from changefeed.plans.messages.stored import stored_events
+from changefeed.plans.series import stack_series
 from changefeed.sources.feed import FeedCapture
 from changefeed.sources.scratch import scratch_path
 from changefeed.sources.snapshots import SNAPSHOT_SUFFIX, read_export_files

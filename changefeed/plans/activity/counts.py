@@ -8,25 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import bot_edit_count, edit_count, summed
 from changefeed.functions.times import HOUR, WINDOW, interval_text, period_start
 from changefeed.model import DIMENSION_DEFAULTS, Series
-from changefeed.plans.history.current import series_label
 from changefeed.plans.messages.enrichment import enrich
-
-
-def edit_count() -> Column:
-    """The number of events in a group. Despite the name, events of every type count."""
-    return F.count("*").alias("edit_count")
-
-
-def bot_edit_count() -> Column:
-    """The number of a group's events that are flagged as a bot's."""
-    return F.count_if("bot").alias("bot_edit_count")
-
-
-def summed(*names: str) -> list[Column]:
-    """Add up counts of finer groups, keeping their names."""
-    return [F.sum(name).alias(name) for name in names]
+from changefeed.plans.series import series_label
 
 
 def window_bounds() -> list[Column]:

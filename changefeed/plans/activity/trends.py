@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import bot_edit_count, edit_count
 from changefeed.functions.times import EPOCH, HOUR, WINDOW, numbered_period_start, period_number, utc_day
 from changefeed.operators.ranking import with_count_rank
-from changefeed.plans.activity.counts import bot_edit_count, edit_count
 
 WINDOWS_PER_HOUR = HOUR // WINDOW
 

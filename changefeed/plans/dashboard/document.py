@@ -11,7 +11,7 @@ from changefeed.functions.times import iso_millis_text, utc_now
 from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI, HISTORY_TIME_COLUMNS, THROUGHPUT, Series
 from changefeed.plans.dashboard.headlines import headline_columns
 from changefeed.plans.dashboard.snapshots import EXPORTS_FOLDER, export_folder
-from changefeed.plans.history.current import OVERALL_NAME
+from changefeed.plans.series import OVERALL_NAME
 
 WHOLE_VIEW = "dashboard"
 

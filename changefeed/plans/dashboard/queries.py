@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.model import BY_FAMILY, BY_WIKI, THROUGHPUT
 from changefeed.plans.dashboard import document, headlines, lists, snapshots
-from changefeed.plans.history.current import stack_series
+from changefeed.plans.series import stack_series
 from changefeed.sources.tables import read_histories, read_table
 
 

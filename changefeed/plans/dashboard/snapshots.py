@@ -15,7 +15,7 @@ from changefeed.functions.text import parse_integer, strip
 from changefeed.model import ALL_SERIES, HISTORY_TIME_COLUMNS, THROUGHPUT
 from changefeed.operators.skew import join_lookup
 from changefeed.operators.stacking import stack
-from changefeed.plans.history.current import OVERALL_NAME
+from changefeed.plans.series import OVERALL_NAME
 from changefeed.sources.snapshots import FALLBACK_SUFFIX, SNAPSHOT_SUFFIX
 
 # The folder that the paths in a stored table of snapshot files start with.

@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import bot_edit_count, edit_count, summed
 from changefeed.functions.numbers import floor_div
 from changefeed.functions.text import is_filled
 from changefeed.functions.times import MILLISECOND, MINUTE, period_number, shifted
-from changefeed.plans.activity.counts import bot_edit_count, edit_count, summed
 from changefeed.plans.messages.validation import by_human_editor
 
 # An editor's time line is cut into blocks this many rate periods long. One period per block is handled twice.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import edit_count
 from changefeed.functions.text import is_filled
 from changefeed.functions.times import utc_day
 from changefeed.operators.chains import chain_ends
@@ -12,7 +13,6 @@ from changefeed.operators.ranking import first_rows_per_group
 from changefeed.operators.sequences import with_previous, with_running
 from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
-from changefeed.plans.activity.counts import edit_count
 from changefeed.plans.messages.codec import may_mention
 from changefeed.plans.messages.validation import by_human_editor
 from changefeed.sources.scratch import materialize

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import edit_count, summed
 from changefeed.functions.text import is_filled
 from changefeed.functions.times import HOUR, period_start, utc_day
-from changefeed.plans.activity.counts import edit_count, summed
 from changefeed.plans.messages.delays import LAG_PERCENTS, lag_ms
 from changefeed.plans.messages.enrichment import enrich
 from changefeed.plans.messages.validation import by_human_editor

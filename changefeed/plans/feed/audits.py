@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions import variants
 from changefeed.functions.times import millis_between
+from changefeed.functions.variants import JsonValue
 from changefeed.operators.sequences import with_running
 from changefeed.plans.feed.lines import parse_lines
 
@@ -49,12 +49,13 @@ def outage_gaps(lines: DataFrame) -> DataFrame:
 
 def field_profile(events: DataFrame) -> DataFrame:
     """Count the events by member and JSON type, for their own members and those of ``meta``."""
-    event = F.col("event")
-    scopes = F.stack(F.lit(2), F.lit("event"), event, F.lit("meta"), variants.member(event, "meta"))
+    event = JsonValue(F.col("event"))
+    scopes = {"event": event, "meta": event["meta"]}
+    members = F.array(*(F.arrays_zip(scope.member_names(), scope.member_types()) for scope in scopes.values()))
     return (
-        events.select("received_at", scopes.alias("scope", "object"))
-        .select("received_at", "scope", F.explode(variants.members(F.col("object"))).alias("field", "value"))
-        .groupBy("scope", "field", variants.json_type(F.col("value")).alias("json_type"))
+        events.select("*", F.explode(F.map_from_arrays(F.lit(list(scopes)), members)).alias("scope", "members"))
+        .select("received_at", "scope", F.inline("members").alias("field", "json_type"))
+        .groupBy("scope", "field", "json_type")
         .agg(
             F.count("*").alias("event_count"),
             F.min("received_at").alias("first_seen_at"),

@@ -5,28 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions import variants
 from changefeed.functions.text import is_filled, shorten, strip
 from changefeed.functions.times import from_epoch_seconds, iso_millis_text
+from changefeed.functions.variants import JsonValue
 from changefeed.model import MESSAGE_FIELDS, SCHEMA_VERSION
 
 SOURCE_TAG = "example.changefeed"
 COMMENT_LIMIT = 2048
 UNKNOWN = "unknown"
 
-# The member of a raw event that each message field is taken from.
-_MEMBER_PATHS = {
-    "wiki": "meta.domain",
-    "title": "title",
-    "namespace_id": "namespace",
-    "event_type": "type",
-    "user": "user",
-    "bot": "bot",
-    "minor": "minor",
-    "comment": "comment",
-    "meta_uri": "meta.uri",
-}
-EVENT_FIELDS = tuple(_MEMBER_PATHS)
+# The message fields that are taken from the event's members, the time aside.
+EVENT_FIELDS = ("wiki", "title", "namespace_id", "event_type", "user", "bot", "minor", "comment", "meta_uri")
 
 
 def to_messages(events: DataFrame, source: str = SOURCE_TAG, comment_limit: int = COMMENT_LIMIT) -> DataFrame:
@@ -49,33 +38,34 @@ def with_event_time(events: DataFrame) -> DataFrame:
     A stated time (``meta.dt``) comes first, and once there is one the epoch (``timestamp``) isn't consulted. The time
     of receipt is the last resort. An epoch outside the years 1 to 9999, as one in milliseconds would be, gives null.
     """
-    stated, epoch, marked = F.col("stated"), F.col("epoch"), F.col("marked")
-    uses_epoch = ~is_filled("stated") & _is_epoch(epoch)
+    event, marked = JsonValue(F.col("event")), F.col("marked")
+    uses_epoch = ~is_filled("stated") & _is_epoch(event["timestamp"])
     source = F.when(marked.isNotNull(), "dt").when(uses_epoch, "epoch").otherwise("clock")
-    from_epoch = F.when(F.col("time_source") == "epoch", from_epoch_seconds(epoch.try_cast("decimal(30, 15)")))
+    from_epoch = from_epoch_seconds(event["timestamp"].cast("decimal(30, 15)"))
     return (
-        events.withColumn("stated", strip(variants.string_or_null(variants.member(F.col("event"), "meta.dt"))))
-        .withColumns({"marked": _marked_as_utc(stated), "epoch": variants.member(F.col("event"), "timestamp")})
+        events.withColumn("stated", strip(event["meta"]["dt"].string()))
+        .withColumn("marked", _marked_as_utc(F.col("stated")))
         .withColumn("time_source", source)
-        .withColumn("computed", from_epoch.otherwise(F.col("received_at")))
+        .withColumn("computed", F.when(F.col("time_source") == "epoch", from_epoch).otherwise(F.col("received_at")))
         .select(*events.columns, F.coalesce(marked, iso_millis_text("computed")).alias("event_time"), "time_source")
     )
 
 
 def with_event_fields(events: DataFrame, comment_limit: int = COMMENT_LIMIT) -> DataFrame:
     """Add the ``EVENT_FIELDS``, each coerced to its type in the message."""
-    raw = events.withColumns({field: variants.member(F.col("event"), path) for field, path in _MEMBER_PATHS.items()})
-    return raw.withColumns(
+    event = JsonValue(F.col("event"))
+    user, comment, uri = event["user"], event["comment"], event["meta"]["uri"]
+    return events.withColumns(
         {
-            "wiki": F.coalesce(F.nullif(_string("wiki"), F.lit("")), F.lit(UNKNOWN)),
-            "title": F.coalesce(_string("title"), F.lit("")),
-            "namespace_id": F.coalesce(variants.to_int(F.col("namespace_id")), F.lit(0)),
-            "event_type": F.coalesce(_string("event_type"), F.lit(UNKNOWN)),
-            "user": F.coalesce(_string("user"), _json_text("user")),
-            "bot": variants.is_truthy(F.col("bot")),
-            "minor": variants.is_truthy(F.col("minor")),
-            "comment": F.coalesce(shorten(_string("comment"), comment_limit), _json_text("comment")),
-            "meta_uri": F.coalesce(_string("meta_uri"), _json_text("meta_uri")),
+            "wiki": F.coalesce(F.nullif(event["meta"]["domain"].string(), F.lit("")), F.lit(UNKNOWN)),
+            "title": F.coalesce(event["title"].string(), F.lit("")),
+            "namespace_id": F.coalesce(event["namespace"].to_int(), F.lit(0)),
+            "event_type": F.coalesce(event["type"].string(), F.lit(UNKNOWN)),
+            "user": F.coalesce(user.string(), _json_text(user)),
+            "bot": event["bot"].is_truthy(),
+            "minor": event["minor"].is_truthy(),
+            "comment": F.coalesce(shorten(comment.string(), comment_limit), _json_text(comment)),
+            "meta_uri": F.coalesce(uri.string(), _json_text(uri)),
         }
     )
 
@@ -87,15 +77,11 @@ def _marked_as_utc(stated: Column) -> Column:
     return F.when(text.endswith("Z"), text).when(text.rlike("[+T]"), marked)
 
 
-def _is_epoch(value: Column) -> Column:
-    return variants.json_type(value).isin("number", "boolean") | variants.string_or_null(value).rlike(r"\A[0-9]+\z")
+def _is_epoch(value: JsonValue) -> Column:
+    """Whether the value is a string of digits, a number or a boolean."""
+    return F.coalesce(value.string().rlike(r"\A[0-9]+\z"), value.cast("double").isNotNull())
 
 
-def _string(field: str) -> Column:
-    return variants.string_or_null(F.col(field))
-
-
-def _json_text(field: str) -> Column:
-    """A member as compact JSON. It is read from the event's text, since a variant forgets the order of members."""
-    has_value = F.col(field).isNotNull() & ~F.is_variant_null(field)
-    return F.when(has_value, F.get_json_object("event_json", f"$.{_MEMBER_PATHS[field]}"))
+def _json_text(value: JsonValue) -> Column:
+    """A value as compact JSON. It is read from the event's text, since a variant forgets the order of members."""
+    return F.when(value.cast("string").isNotNull(), F.get_json_object("event_json", value.path))

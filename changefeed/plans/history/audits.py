@@ -12,7 +12,8 @@ from changefeed.model import BY_FAMILY, BY_WIKI, THROUGHPUT, Histories, Series
 from changefeed.operators.sequences import with_previous, with_running
 from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
-from changefeed.plans.history.current import all_current_rows, stack_series
+from changefeed.plans.history.current import all_current_rows
+from changefeed.plans.series import stack_series
 
 _RECONCILED_COLUMNS = {THROUGHPUT: "throughput_count", BY_WIKI: "wiki_total", BY_FAMILY: "family_total"}
 

@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.model import Histories, Series
-from changefeed.operators.stacking import stack
-
-OVERALL_NAME = "all"
 
 
 def current_rows(history: DataFrame, series: Series, *extras: Column) -> DataFrame:
@@ -26,20 +23,3 @@ def current_rows(history: DataFrame, series: Series, *extras: Column) -> DataFra
 def all_current_rows(histories: Histories) -> Histories:
     """:func:`current_rows` for every series."""
     return {series: current_rows(history, series) for series, history in histories.items()}
-
-
-def series_label(series: Series) -> list[Column]:
-    """The columns that tell a row's ``series`` and its ``name`` in it: the wiki, the family or ``all``."""
-    name = F.col(series.name_column) if series.name_column else F.lit(OVERALL_NAME)
-    return [F.lit(series.name).alias("series"), name.alias("name")]
-
-
-def stack_series(tables: Histories) -> DataFrame:
-    """Put one table per series into a single one, led by the :func:`series_label`."""
-    return stack(rows.select(*series_label(series), "*").drop(*series.name_columns) for series, rows in tables.items())
-
-
-def one_series(stacked: DataFrame, series: Series) -> DataFrame:
-    """Take one series' rows out of a labelled table, with those of its columns that the table has."""
-    rows = stacked.where(F.col("series") == series.name).withColumnRenamed("name", series.name_column or "name")
-    return rows.select(*(name for name in series.columns if name in rows.columns))

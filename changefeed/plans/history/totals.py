@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import summed
 from changefeed.functions.times import DAY, HOUR, period_start
 from changefeed.model import BY_FAMILY, BY_WIKI, Series
 from changefeed.operators.ranking import first_rows_per_group
 from changefeed.operators.stacking import stack
-from changefeed.plans.activity.counts import summed
 from changefeed.plans.history.current import current_rows
 from changefeed.plans.messages.enrichment import enrich
 

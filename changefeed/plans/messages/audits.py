@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions import variants
 from changefeed.functions.evaluation import once
 from changefeed.functions.numbers import floor_div
+from changefeed.functions.variants import JsonValue, parse_object
 from changefeed.model import MESSAGE_FIELDS
 from changefeed.plans.messages.validation import VALID, with_verdict
 
@@ -19,16 +19,16 @@ _OFFSETS_PER_WORD = 63
 
 def field_conformance(records: DataFrame) -> DataFrame:
     """Per schema version and field, count the messages in which it is missing, null, of the wrong type or fine."""
-    text, message = F.col("payload").cast("string"), F.col("message")
-    stated_version = variants.string_or_null(F.col("schema_version"))
+    text, message = F.col("payload").cast("string"), JsonValue(F.col("message"))
+    stated_version = message["schema_version"].string()
     version = F.coalesce(stated_version, F.from_json(text, "schema_version string")["schema_version"], F.lit(""))
 
     # Nearly all messages show the same pattern of states, so patterns are counted before they are split by field.
     patterns = (
-        records.select("payload", once(variants.parse_object(text)).alias("message"))
-        .where(message.isNotNull())
-        .withColumns({field: variants.member(message, field) for field in MESSAGE_FIELDS})
-        .groupBy(version.alias("version"), *(_field_state(field).alias(field) for field in MESSAGE_FIELDS))
+        records.select("payload", once(parse_object(text)).alias("message"))
+        .where(F.col("message").isNotNull())
+        .withColumn("names", message.member_names())
+        .groupBy(version.alias("version"), *(_field_state(message, field).alias(field) for field in MESSAGE_FIELDS))
         .agg(F.count("*").alias("messages"))
     )
     states = F.map_from_arrays(F.lit(list(MESSAGE_FIELDS)), F.array(*MESSAGE_FIELDS))
@@ -84,12 +84,11 @@ def partition_health(records: DataFrame) -> DataFrame:
     )
 
 
-def _field_state(field: str) -> Column:
-    value = F.col(field)
+def _field_state(message: JsonValue, field: str) -> Column:
     return (
-        F.when(value.isNull(), "missing")
-        .when(F.is_variant_null(value), "null")
-        .when(variants.has_type(value, MESSAGE_FIELDS[field]), "ok")
+        F.when(message[field].has_type(MESSAGE_FIELDS[field]), "ok")
+        .when(~F.array_contains("names", field), "missing")
+        .when(message[field].cast("string").isNull(), "null")
         .otherwise("wrong_type")
     )
 

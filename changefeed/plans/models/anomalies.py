@@ -13,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import bot_edit_count, edit_count, summed
 from changefeed.functions.times import DAY, EPOCH, HOUR, WINDOW, hour_of_day, numbered_period_start, period_start
 from changefeed.operators.stacking import stack
-from changefeed.plans.activity.counts import bot_edit_count, edit_count, summed
 
 _EVENT_TYPES = ("edit", "new", "log", "categorize")
 _TYPE_COUNTS = tuple(f"type_{name}" for name in (*_EVENT_TYPES, "other"))

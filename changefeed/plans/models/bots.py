@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import summed
 from changefeed.functions.times import HOUR, MINUTE, period_number
 from changefeed.operators.skew import join_groups
-from changefeed.plans.activity.counts import summed
 from changefeed.sources.scratch import materialize
 
 # The message fields that the features are made from, and the flag that serves as the label.

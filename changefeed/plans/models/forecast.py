@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import edit_count
 from changefeed.functions.times import EPOCH, HOUR, period_number
-from changefeed.plans.activity.counts import edit_count
 
 _RADIANS_PER_HOUR = 2 * math.pi / 24
 

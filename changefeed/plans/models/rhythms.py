@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import edit_count, summed
 from changefeed.functions.times import hour_of_day
-from changefeed.plans.activity.counts import edit_count, summed
 from changefeed.sources.scratch import materialize
 
 _MOST_ITERATIONS = 500

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from changefeed.functions.aggregates import summed
 from changefeed.functions.times import utc_day
-from changefeed.plans.activity.counts import summed
 from changefeed.plans.messages import routing
 from changefeed.plans.messages.validation import is_bot, valid_events
 from changefeed.sources.keyed_table import KeyedTable

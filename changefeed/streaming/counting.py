@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from changefeed.functions.aggregates import edit_count, summed
 from changefeed.functions.times import interval_text
 from changefeed.model import ALL_SERIES, BY_WIKI, THROUGHPUT, Series
-from changefeed.plans.activity.counts import edit_count, series_counts, summed, window_bounds, window_counts
-from changefeed.plans.history.current import current_rows, stack_series
+from changefeed.plans.activity.counts import series_counts, window_bounds, window_counts
+from changefeed.plans.history.current import current_rows
 from changefeed.plans.messages.enrichment import enrich
+from changefeed.plans.series import stack_series
 from changefeed.sources.batch_table import BatchTable
 from changefeed.sources.warehouse import Warehouse
 from changefeed.streaming.runner import FolderJob, StreamJob

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from changefeed.functions.aggregates import bot_edit_count, edit_count
 from changefeed.functions.text import is_filled
 from changefeed.functions.times import HOUR, MICROSECOND, MINUTE, interval_text, millis_between, period_number, shifted
 from changefeed.operators.stacking import stack
-from changefeed.plans.activity.counts import bot_edit_count, edit_count
 from changefeed.plans.messages.codec import may_mention
 from changefeed.sources import storage
 from changefeed.streaming.runner import FolderJob

@@ -12,13 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.functions.aggregates import summed
 from changefeed.functions.times import DAY, HOUR, WINDOW, period_start, utc_day
 from changefeed.model import BY_FAMILY, BY_WIKI, MESSAGE_FIELDS, THROUGHPUT, Series
 from changefeed.operators.ranking import first_rows
-from changefeed.plans.activity.counts import summed
-from changefeed.plans.history.current import all_current_rows, stack_series
+from changefeed.plans.history.current import all_current_rows
 from changefeed.plans.messages.codec import decode
 from changefeed.plans.messages.stored import logged_span
+from changefeed.plans.series import stack_series
 from changefeed.sources.feed import FeedCapture
 from changefeed.sources.lookup import publish_lookup
 from changefeed.sources.message_log import FolderLog

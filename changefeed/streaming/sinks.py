@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changefeed.model import THROUGHPUT, Series
 from changefeed.operators.ranking import descending, first_rows
-from changefeed.plans.history.current import one_series
+from changefeed.plans.series import one_series
 from changefeed.session import side_by_side
 from changefeed.sources.batch_table import BatchTable
 from changefeed.streaming.runner import Clock

@@ -17,6 +17,9 @@ from changefeed.plans.messages.validation import valid_events
 from changefeed.sources.message_log import FolderLog
 from changefeed.sources.tables import TABLE_SCHEMAS, table_path
 
+# Made-up JSON objects that parse, but that Spark fails to describe or to copy.
+HOSTILE_JSON = ('{"a":' * 990 + "1" + "}" * 990, r'{"\ud801":1,"\ud800":2}')
+
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
     "binary": pyarrow.binary(),

@@ -10,7 +10,7 @@ from changefeed.model import FEED_SCHEMA, MESSAGE_FIELDS
 from changefeed.plans.feed import audits, normalize, queries
 from changefeed.plans.feed.lines import feed_events
 from changefeed.sources.feed import FeedCapture
-from tests.building import at, data_line, feed_lines, frame
+from tests.building import HOSTILE_JSON, at, data_line, feed_lines, frame
 from tests.comparing import rows_of, sql_result
 
 NOW = "2025-03-09T12:00:00.123Z"
@@ -72,6 +72,15 @@ def test_members_are_coerced_to_message_fields(spark, member, field, cases):
     assert [value for _, value in found] == [expected for _, expected in cases]
 
 
+@pytest.mark.parametrize("value", HOSTILE_JSON, ids=["deep nesting", "names that collide once decoded"])
+def test_hostile_values_stop_neither_ingest_nor_the_profile(spark, value):
+    members = ("title", "namespace", "user", "bot", "timestamp", "meta")
+    line = "data: {" + ",".join(f'"{name}":{value}' for name in members) + "}"
+    events = feed_events(feed_lines(spark, [line.encode()]))
+    assert rows_of(normalize.to_messages(events), "title", "namespace_id", "bot", "event_time") == [("", 0, True, NOW)]
+    assert rows_of(audits.field_profile(events).where("scope = 'event'"), "json_type") == [("object",)] * len(members)
+
+
 def test_messages_are_compact_json_with_every_field_in_order(spark, awkward_data):
     expected = sql_result("feed_messages", awkward_data)
     published = rows_of(queries.encode_messages(spark, awkward_data))

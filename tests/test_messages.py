@@ -9,7 +9,7 @@ import pytest
 from changefeed.model import LOG_SCHEMA, LOOKUP_SCHEMA, MESSAGE_FIELDS
 from changefeed.plans.messages import audits, codec, enrichment, routing, validation
 from changefeed.sources.lookup import publish_lookup, read_lookup
-from tests.building import at, events, frame, message, records
+from tests.building import HOSTILE_JSON, at, events, frame, message, records
 from tests.comparing import rows_of
 
 
@@ -46,6 +46,13 @@ def test_the_first_fault_decides_the_verdict(spark):
     assert rows_of(validation.valid_events(log), "message_id") == [(9,), (10,)]
 
 
+def test_hostile_values_stop_neither_validation_nor_the_field_audit(spark):
+    log = records(spark, [message()[:-1] + f',"minor":{value},"source":{value}}}'.encode() for value in HOSTILE_JSON])
+    assert rows_of(validation.with_verdict(log, *MESSAGE_FIELDS), "verdict") == [("valid",), ("valid",)]
+    wrong = audits.field_conformance(log).where("wrong_type_count > 0")
+    assert rows_of(wrong, "field", "wrong_type_count") == [("minor", 2), ("source", 2)]
+
+
 def test_dead_letters_keep_their_bytes_and_the_archive_is_divided_by_event_day(spark, tmp_path):
     folder = tmp_path / "routed"
     routing.write_routed(records(spark, [message(at("23:59", day=7), namespace_id=4), b"\xff\xfe"]), str(folder))

@@ -12,6 +12,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from changefeed.functions.times import utc_now
 from changefeed.model import BY_FAMILY, BY_WIKI, FEED_SCHEMA, LOOKUP_SCHEMA, THROUGHPUT
 from changefeed.plans.history.current import all_current_rows
 from changefeed.plans.messages.codec import decode
@@ -100,6 +101,21 @@ def test_a_batch_that_is_delivered_again_after_a_crash_is_stored_once(new_job, d
     assert rows_of(job.read(), "edit_count") == [(3,)]
 
 
+def test_a_batch_survives_losing_its_cached_rows_and_shuffle_files(spark, new_job, deliver):
+    def lose_executor_data():
+        """As the clock, this runs after a batch is computed and before it is written."""
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return utc_now()
+
+    job = new_job(SeriesCounts, dataclasses.replace(SETTINGS, clock=lose_executor_data), series=BY_WIKI)
+    deliver(job, message(), message())
+    deliver(job, message())
+    assert rows_of(job.table.read(), "edit_count") == [(2,), (3,)]
+
+
 def test_saved_progress_overrides_the_start_position(new_job, deliver):
     deliver(new_job(SeriesCounts, dataclasses.replace(SETTINGS, start="latest"), series=THROUGHPUT), message("23:00"))
     restarted = new_job(SeriesCounts, series=THROUGHPUT)
