@@ -40,10 +40,8 @@ class JsonValue:
         """The text of a JSON string; null for any other value, since only a string can be cast to bytes."""
         return self.cast("binary").cast("string")
 
-    def has_type(self, data_type: str) -> Column:
-        """Whether the value is, without any conversion, a ``string``, a ``boolean`` or an ``int``."""
-        if data_type == "string":
-            return self.string().isNotNull()
+    def is_exactly(self, data_type: str) -> Column:
+        """Whether the value is a ``boolean`` or an ``int`` without any conversion."""
         is_exact = F.schema_of_variant(self.cast("variant")) == {"boolean": "BOOLEAN", "int": "BIGINT"}[data_type]
         return F.when(self.cast(data_type).isNotNull(), is_exact).otherwise(False)
 
@@ -55,23 +53,25 @@ class JsonValue:
         """Cut a number toward zero, count a boolean as 1 or 0, and read a string of digits; null beyond 32 bits."""
         return F.when(self.string().isNull(), self.cast("int")).otherwise(parse_integer(strip(self.string()), "int"))
 
-    def member_names(self) -> Column:
-        """The names of an object's members; null for any other value."""
-        return F.map_keys(self.cast("map<string, binary>"))
-
-    def member_types(self) -> Column:
-        """The JSON types of an object's members, in the order of their names."""
-        views = (F.map_values(self.cast(f"map<string, {view}>")) for view in ("binary", "string"))
-        return F.zip_with(*views, _json_type)
-
-
-def _json_type(as_bytes: Column, as_text: Column) -> Column:
-    """Tell a value's JSON type from what it gives when it is cast to bytes and to text."""
-    return (
-        F.when(as_bytes.isNotNull(), "string")
-        .when(as_text.isin("true", "false"), "boolean")
-        .when(as_text.startswith("{"), "object")
-        .when(as_text.startswith("["), "array")
-        .when(as_text.isNotNull(), "number")
+    def strings(self) -> Column:
+        """A map from each of an object's member names to its bytes, or to null unless it holds a string."""
+        return self.cast("map<string, binary>")
+
+    def members(self) -> Column:
+        """An object's members, as an array whose elements :func:`describe_member` reads; null for any other value."""
+        texts = F.map_values(self.cast("map<string, string>"))
+        return F.arrays_zip(F.map_entries(self.strings()).alias("string"), texts.alias("text"))
+
+
+def describe_member(member: Column) -> tuple[Column, Column]:
+    """A member's name and its type: ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    text = member["text"]
+    json_type = (
+        F.when(member["string"]["value"].isNotNull(), "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isNotNull(), "number")
         .otherwise("null")
     )
+    return member["string"]["key"], json_type

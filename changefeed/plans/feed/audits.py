@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.times import millis_between
-from changefeed.functions.variants import JsonValue
+from changefeed.functions.variants import JsonValue, describe_member
 from changefeed.operators.sequences import with_running
 from changefeed.plans.feed.lines import parse_lines
 
@@ -50,12 +50,12 @@ def outage_gaps(lines: DataFrame) -> DataFrame:
 def field_profile(events: DataFrame) -> DataFrame:
     """Count the events by member and JSON type, for their own members and those of ``meta``."""
     event = JsonValue(F.col("event"))
-    scopes = {"event": event, "meta": event["meta"]}
-    members = F.array(*(F.arrays_zip(scope.member_names(), scope.member_types()) for scope in scopes.values()))
+    scopes = F.stack(F.lit(2), F.lit("event"), event.members(), F.lit("meta"), event["meta"].members())
+    field, json_type = describe_member(F.col("member"))
     return (
-        events.select("*", F.explode(F.map_from_arrays(F.lit(list(scopes)), members)).alias("scope", "members"))
-        .select("received_at", "scope", F.inline("members").alias("field", "json_type"))
-        .groupBy("scope", "field", "json_type")
+        events.select("received_at", scopes.alias("scope", "members"))
+        .withColumn("member", F.explode("members"))
+        .groupBy("scope", field.alias("field"), json_type.alias("json_type"))
         .agg(
             F.count("*").alias("event_count"),
             F.min("received_at").alias("first_seen_at"),

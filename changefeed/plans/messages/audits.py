@@ -27,7 +27,7 @@ def field_conformance(records: DataFrame) -> DataFrame:
     patterns = (
         records.select("payload", once(parse_object(text)).alias("message"))
         .where(F.col("message").isNotNull())
-        .withColumn("names", message.member_names())
+        .withColumn("strings", message.strings())
         .groupBy(version.alias("version"), *(_field_state(message, field).alias(field) for field in MESSAGE_FIELDS))
         .agg(F.count("*").alias("messages"))
     )
@@ -85,9 +85,10 @@ def partition_health(records: DataFrame) -> DataFrame:
 
 
 def _field_state(message: JsonValue, field: str) -> Column:
+    expected, strings = MESSAGE_FIELDS[field], F.col("strings")
     return (
-        F.when(message[field].has_type(MESSAGE_FIELDS[field]), "ok")
-        .when(~F.array_contains("names", field), "missing")
+        F.when(strings[field].isNotNull() if expected == "string" else message[field].is_exactly(expected), "ok")
+        .when(~F.map_contains_key(strings, field), "missing")
         .when(message[field].cast("string").isNull(), "null")
         .otherwise("wrong_type")
     )
