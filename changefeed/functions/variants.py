@@ -1,7 +1,7 @@
 """Reading loosely typed JSON, held as variant values so that each member keeps its JSON type.
 
-Members are only ever read as plain values. Copying a nested value as a variant, or asking for its schema, can fail on
-hostile input such as very deep nesting, and one such record would stop a stream for good.
+Nothing here looks more than one level into a member. Copying a nested variant, printing it or asking for its schema can
+all fail on hostile input such as very deep nesting, and one such record would stop a stream for good.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.text import parse_integer, strip
 
-# The spellings of the values that count as false, besides null and the empty string.
-_FALSY = ("false", "0", "0.0", "-0.0", "[]", "{}")
-
 
 def parse_object(text: Column) -> Column:
     """Parse text that holds one JSON object; null for broken JSON and for any other value."""
@@ -33,45 +30,39 @@ class JsonValue:
         return JsonValue(self.document, f"{self.path}.{member}")
 
     def cast(self, data_type: str) -> Column:
-        """The value converted by Spark's rules; null where they fail."""
+        """The value converted by Spark's rules; null where they fail. For text, use :meth:`string`."""
         return F.try_variant_get(self.document, self.path, data_type)
 
     def string(self) -> Column:
         """The text of a JSON string; null for any other value, since only a string can be cast to bytes."""
         return self.cast("binary").cast("string")
 
+    def strings(self) -> Column:
+        """A map from each of an object's member names to its bytes, or to null unless it holds a string."""
+        return self.cast("map<string, binary>")
+
+    def truth(self) -> Column:
+        """False for false, zero and anything empty; null for null; true otherwise, even for the string ``"false"``."""
+        items = F.coalesce(F.array_size(self.cast("array<boolean>")), F.array_size(F.map_keys(self.strings())))
+        return F.coalesce(self.string() != "", self.cast("boolean"), items > 0)
+
     def is_exactly(self, data_type: str) -> Column:
         """Whether the value is a ``boolean`` or an ``int`` without any conversion."""
         is_exact = F.schema_of_variant(self.cast("variant")) == {"boolean": "BOOLEAN", "int": "BIGINT"}[data_type]
         return F.when(self.cast(data_type).isNotNull(), is_exact).otherwise(False)
 
-    def is_truthy(self) -> Column:
-        """False for null, false, zero and anything empty; true otherwise, even for the string ``"false"``."""
-        return F.coalesce(self.string() != "", ~self.cast("string").isin(*_FALSY), F.lit(False))
-
     def to_int(self) -> Column:
         """Cut a number toward zero, count a boolean as 1 or 0, and read a string of digits; null beyond 32 bits."""
         return F.when(self.string().isNull(), self.cast("int")).otherwise(parse_integer(strip(self.string()), "int"))
 
-    def strings(self) -> Column:
-        """A map from each of an object's member names to its bytes, or to null unless it holds a string."""
-        return self.cast("map<string, binary>")
-
-    def members(self) -> Column:
-        """An object's members, as an array whose elements :func:`describe_member` reads; null for any other value."""
-        texts = F.map_values(self.cast("map<string, string>"))
-        return F.arrays_zip(F.map_entries(self.strings()).alias("string"), texts.alias("text"))
-
 
-def describe_member(member: Column) -> tuple[Column, Column]:
-    """A member's name and its type: ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    text = member["text"]
-    json_type = (
-        F.when(member["string"]["value"].isNotNull(), "string")
+def json_type(is_string: Column, text: Column) -> Column:
+    """Name a value's JSON type, given whether it is a string and, if it isn't, its JSON text."""
+    return (
+        F.when(is_string, "string")
+        .when(text.isNull(), "null")
         .when(text.isin("true", "false"), "boolean")
         .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
-        .when(text.isNotNull(), "number")
-        .otherwise("null")
+        .otherwise("number")
     )
-    return member["string"]["key"], json_type

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.times import millis_between
-from changefeed.functions.variants import JsonValue, describe_member
+from changefeed.functions.variants import JsonValue, json_type
 from changefeed.operators.sequences import with_running
 from changefeed.plans.feed.lines import parse_lines
 
 # Payloads that keep a connection alive or end it, and carry no data.
 _EMPTY_PAYLOADS = ("", "[DONE]")
 
+_TEXT_BY_MEMBER = "map<string, string>"
+
 
 def connection_line_counts(lines: DataFrame) -> DataFrame:
     """Count each connection's lines by kind. Every line is of exactly one kind."""
@@ -50,12 +52,15 @@ def outage_gaps(lines: DataFrame) -> DataFrame:
 def field_profile(events: DataFrame) -> DataFrame:
     """Count the events by member and JSON type, for their own members and those of ``meta``."""
     event = JsonValue(F.col("event"))
-    scopes = F.stack(F.lit(2), F.lit("event"), event.members(), F.lit("meta"), event["meta"].members())
-    field, json_type = describe_member(F.col("member"))
+    texts = F.col("texts")
+    own = [F.lit("event"), event.strings(), texts]
+    of_meta = [F.lit("meta"), event["meta"].strings(), F.from_json(texts["meta"], _TEXT_BY_MEMBER)]
+    member_type = json_type(F.col("string").isNotNull(), texts[F.col("field")])
     return (
-        events.select("received_at", scopes.alias("scope", "members"))
-        .withColumn("member", F.explode("members"))
-        .groupBy("scope", field.alias("field"), json_type.alias("json_type"))
+        events.withColumn("texts", F.from_json("event_json", _TEXT_BY_MEMBER))
+        .select("received_at", F.stack(F.lit(2), *own, *of_meta).alias("scope", "strings", "texts"))
+        .select("*", F.explode("strings").alias("field", "string"))
+        .groupBy("scope", "field", member_type.alias("json_type"))
         .agg(
             F.count("*").alias("event_count"),
             F.min("received_at").alias("first_seen_at"),

@@ -62,8 +62,8 @@ def with_event_fields(events: DataFrame, comment_limit: int = COMMENT_LIMIT) ->
             "namespace_id": F.coalesce(event["namespace"].to_int(), F.lit(0)),
             "event_type": F.coalesce(event["type"].string(), F.lit(UNKNOWN)),
             "user": F.coalesce(user.string(), _json_text(user)),
-            "bot": event["bot"].is_truthy(),
-            "minor": event["minor"].is_truthy(),
+            "bot": F.coalesce(event["bot"].truth(), F.lit(False)),
+            "minor": F.coalesce(event["minor"].truth(), F.lit(False)),
             "comment": F.coalesce(shorten(comment.string(), comment_limit), _json_text(comment)),
             "meta_uri": F.coalesce(uri.string(), _json_text(uri)),
         }
@@ -84,4 +84,4 @@ def _is_epoch(value: JsonValue) -> Column:
 
 def _json_text(value: JsonValue) -> Column:
     """A value as compact JSON. It is read from the event's text, since a variant forgets the order of members."""
-    return F.when(value.cast("string").isNotNull(), F.get_json_object("event_json", value.path))
+    return F.get_json_object("event_json", value.path)

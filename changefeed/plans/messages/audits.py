@@ -89,7 +89,7 @@ def _field_state(message: JsonValue, field: str) -> Column:
     return (
         F.when(strings[field].isNotNull() if expected == "string" else message[field].is_exactly(expected), "ok")
         .when(~F.map_contains_key(strings, field), "missing")
-        .when(message[field].cast("string").isNull(), "null")
+        .when(F.get_json_object(F.col("payload").cast("string"), message[field].path).isNull(), "null")
         .otherwise("wrong_type")
     )
 
