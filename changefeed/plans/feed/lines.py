@@ -9,6 +9,7 @@ from changefeed.functions.evaluation import once
 from changefeed.functions.text import strip, strip_left, utf8_text
 from changefeed.functions.variants import parse_object
 
+# What starts a line that carries an event.
 DATA_PREFIX = "data:"
 
 

@@ -10,6 +10,8 @@ from changefeed.functions.times import from_epoch_seconds, iso_millis_text
 from changefeed.functions.variants import JsonValue
 from changefeed.model import MESSAGE_FIELDS, SCHEMA_VERSION
 
+# The tag that names this feed in its messages, the length at which comments are cut, and the stand-in for a missing
+# wiki or event type.
 SOURCE_TAG = "example.changefeed"
 COMMENT_LIMIT = 2048
 UNKNOWN = "unknown"

@@ -59,6 +59,8 @@ class FolderLog:
         return records.where((arrival > mark) | ((arrival == mark) & (F.col("message_id") > skipped["message_id"])))
 
     def append(self, messages: DataFrame) -> None:
+        if self.holds_batches(messages.sparkSession):
+            raise ValueError(f"a stream publishes to {self.path}, so its readers would overlook files added otherwise")
         self._records(messages).write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:

@@ -28,8 +28,10 @@ logger = logging.getLogger(__name__)
 # A stream's batches are stored under this prefix and their number.
 STREAM_BATCH = "stream-"
 
+# How many rows of a batch are shown in the log of a counting job, and in a preview.
 LOGGED_ROWS = 10
 PREVIEW_ROWS = 20
+
 _ROWS_PER_FILE = 5_000_000
 
 

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from changefeed.plans.editing import editors, pages, queries
+from changefeed.plans.editing import editors, networks, pages, queries
 from tests import brute_force
 from tests.building import at, events, message
 from tests.comparing import rows_of, sql_result
@@ -59,6 +59,14 @@ def test_flow_rank_matches_brute_force(spark, any_data):
         assert arrivals == sum(count for (_, target), count in moves.items() if target == wiki)
 
 
+def test_bots_and_nameless_events_tie_no_wikis_together(spark):
+    work = {"Ann": "ab", "Bo": "ab", "Cy": "b", "Di": "xy", "Eve": "xy", "Flo": "z", "": "axz", None: "byz"}
+    payloads = [message(wiki=wiki, user=user) for user, wikis in work.items() for wiki in wikis]
+    payloads += [message(wiki=wiki, user="Sweeper", bot=True) for wiki in "abxyz"]
+    found = networks.wiki_communities(events(spark, [*payloads, *payloads[:3], None]))
+    assert rows_of(found) == [("a", "b", 2, 2), ("b", "b", 2, 3), ("x", "x", 2, 2), ("y", "x", 2, 2), ("z", "z", 1, 1)]
+
+
 def test_communities_beat_the_families_and_gain_nothing_from_merging(spark, sample_data):
     memberships = set(rows_of(sql_result("human_events", sample_data), "wiki", "editor"))
     ties = brute_force.affinities(memberships)

@@ -140,3 +140,18 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_pat
     assert unusual.keys() == planted.keys()
     for start, (_, _, reason) in planted.items():
         assert unusual[start][reason] == unusual[start]["anomaly_score"]
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (queries.bot_classifier, "bot_score"),
+        (queries.wiki_activity_forecast, "forecast_count"),
+        (queries.learned_window_anomalies, "anomaly_score"),
+    ],
+)
+def test_missing_and_odd_fields_still_give_usable_numbers(spark, awkward_data, query, column):
+    values = np.array(rows_of(query(spark, awkward_data), column), dtype=float)
+    assert values.size
+    assert np.isfinite(values).all()
+    assert values.min() >= 0

@@ -7,7 +7,13 @@ import re
 import pytest
 
 from changefeed.catalog import named_queries
+from changefeed.model import BY_WIKI
+from changefeed.plans.dashboard.lists import newest_batch
+from changefeed.plans.messages.codec import may_mention
+from changefeed.plans.messages.stored import stored_events
 from changefeed.session import session_settings
+from changefeed.sources.batch_table import BatchTable
+from tests.building import at, frame
 from tests.comparing import assert_same, sql_result
 
 QUERIES = named_queries()
@@ -81,3 +87,20 @@ def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, awkward_da
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         QUERIES[name](spark, awkward_data).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_check_of_the_bytes_runs_before_the_parser(spark, awkward_data, capsys):
+    stored_events(spark, awkward_data, "comment").where(may_mention("renamed")).explain()
+    assert "renamed" in capsys.readouterr().out.partition("from_json(")[2]
+
+
+def test_the_last_write_is_found_without_reading_older_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), BY_WIKI.schema)
+    for minute, size in ((1, 500), (2, 3)):
+        rows = [(at("10:00"), None, "a", 1, at(f"10:0{minute}"))] * size
+        table.append(frame(spark, BY_WIKI.schema, rows), f"minute-{minute}")
+    newest = newest_batch(table.read())
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        newest.collect()
+    scan = newest._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3

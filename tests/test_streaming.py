@@ -207,6 +207,8 @@ def test_ingest_resumes_without_losing_or_repeating_messages(spark, tmp_path):
         lose_last_commit(job)
     job.run()
     assert rows_of(decode(log.read(spark)), "title", "message_key") == [(title, "unknown") for title in "AAB"]
+    with pytest.raises(ValueError, match="a stream publishes"):
+        job.publish_first(1)
 
 
 @pytest.mark.parametrize(("limit", "titles"), [(0, ""), (2, "AB"), (9, "ABC")])
