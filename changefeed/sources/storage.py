@@ -76,10 +76,15 @@ def read_note(spark: SparkSession, path: str) -> Any:
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON file that doesn't exist yet."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that doesn't exist yet."""
     files, location = _resolve(spark, path)
     stream = files.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
