@@ -20,6 +20,11 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text column as Python code can take it: empty instead of null, and with bytes that aren't UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it again for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

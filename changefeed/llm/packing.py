@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changefeed.llm.tokens import Encoder, checksums, encodable_text
+from changefeed.llm.expressions import valid_text
+from changefeed.llm.tokens import Encoder, checksums
 from changefeed.llm.workers import offsets_of, places_in_runs, ship_library
 from changefeed.operators.skew import join_groups
 from changefeed.sources.scratch import materialize
@@ -68,7 +69,7 @@ def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), encodable_text()).mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, PIECE_SCHEMA)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -8,7 +8,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm import mixing, packing, sharding, simhash
+from changefeed.llm import language, mixing, packing, perplexity, quality_rules, sharding, simhash
+from changefeed.llm.kneser_ney import train_kneser_ney
+from changefeed.llm.labels import trusted_texts
+from changefeed.llm.pages.extraction import extract_main_text, train_extractor
+from changefeed.llm.pages.labelling import self_labelled_pages
 from changefeed.llm.tables import read_corpus_table
 from changefeed.llm.token_store import TokenStore
 from changefeed.llm.tokens import Encoder, checksums
@@ -21,6 +25,7 @@ SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 PACKED_END_ID = 1
 STORED_END_ID = 2
+LANGUAGE_FOLDS = 5
 
 
 def word_encoder(end_id: int, folder: str | None = None) -> Encoder:
@@ -63,9 +68,38 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, extracted by a model that is trained on a self-labelled sample of the pages."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(self_labelled_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all documents that are labelled good, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_kneser_ney(trusted_texts(docs, read_corpus_table(spark, data_dir, "labels")))
+    return perplexity.classify(perplexity.perplexities(docs, model))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's position, length and checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
     store = TokenStore(spark, scratch_path(spark, "tokens")).write(docs, word_encoder(STORED_END_ID), ["lang", "source"])
     checksum = F.arrow_udf(checksums, "long")("token_ids").alias("ids_crc32")
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and the verdict of the fixed checks and of rules learned from the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.learn_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
+    return quality_rules.judge_quality(docs, rules).drop("text")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as predicted from its text. A fifth of the documents is ``held_out`` of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS).eqNullSafe(0)
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.train_language_model(docs.where(~F.col("held_out")))
+    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")

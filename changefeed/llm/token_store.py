@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changefeed.llm.tokens import Encoder, encodable_text
+from changefeed.llm.expressions import valid_text
+from changefeed.llm.tokens import Encoder
 from changefeed.llm.workers import ship_library
 from changefeed.operators.sequences import with_running
 from changefeed.operators.skew import join_lookup
@@ -83,7 +84,7 @@ class TokenStore:
         ship_library(self.spark)
         meta = [F.struct(*metadata).alias("meta")] if metadata else []
         ordered = (
-            docs.select("doc_id", encodable_text(), *meta)
+            docs.select("doc_id", valid_text(), *meta)
             .repartitionByRange("doc_id", F.substring("text", 1, 32))
             .sortWithinPartitions("doc_id", "text")
             .withColumn("part", F.spark_partition_id())

@@ -13,8 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changefeed.llm.workers import text_slices
@@ -51,7 +49,7 @@ class Encoder:
         return encoder
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-        """Yield runs of rows and their ids, end id included. The rows need the column :func:`encodable_text`."""
+        """Yield runs of rows and their ids, end id included. The rows need ``expressions.valid_text``."""
         coder = _coder(self.definition)
         for batch in batches:
             for run in text_slices(batch["text"], _BYTES_AT_ONCE):
@@ -62,11 +60,6 @@ class Encoder:
                 yield rows, pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), closed)
 
 
-def encodable_text() -> Column:
-    """The column ``text`` as a tokenizer needs it: empty instead of null, and with invalid bytes replaced."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-
-
 def checksums(ids: pa.Array) -> pa.Array:
     """The CRC-32 of each list of ids, written as little-endian unsigned 32-bit integers."""
     values = ids.values.to_numpy().astype("<i4", copy=False)
