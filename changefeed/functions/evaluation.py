@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def once(value: Column) -> Column:
     times. It can't move a filter below a generator, and this generator yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. In and around lambdas, Spark computes it again for every use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
