@@ -64,8 +64,10 @@ class Network(NamedTuple):
         for direction, order in enumerate(_DIRECTIONS):
             from_output = (errors.swapaxes(1, 2) @ self.output[direction])[order]
             fed, recurrent[direction] = self._unwind(direction, tapes[direction], from_output)
-            seen, symbols = np.unique(windows[order].ravel(), return_inverse=True)
-            inputs[direction][:, seen] = (symbols == np.arange(len(seen))[:, None]).astype(fed.dtype) @ fed
+            symbols = windows[order].ravel()
+            by_symbol = symbols.argsort(kind="stable")
+            seen, starts = np.unique(symbols[by_symbol], return_index=True)
+            inputs[direction][:, seen] = np.add.reduceat(fed[:, by_symbol], starts, axis=1)
         inputs[:, :, PADDING] = 0
         return Network(inputs, recurrent, (errors @ states).sum(axis=1), errors.sum(axis=(0, 2))[:, None])
 

@@ -6,18 +6,21 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Kinds of elements, by the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio canvas datalist iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 _CONTAINERS = frozenset("article aside body center dialog div footer form header main nav section".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote br button caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
     "legend li menu ol p pre summary table td th tr ul".split()
 )
 # The elements that a start tag ends without an end tag, and those at which the search for them stops.
-_IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+_IMPLIED_ENDS = {tag: peers for peers in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in peers}
 _SCOPES = frozenset("dl menu ol table ul".split())
 
 # Tags, and words in classes, ids and roles, that hint at an element's purpose. The model learns what each is worth.
@@ -55,10 +58,12 @@ class _Element(NamedTuple):
     """An open element, with what it inherits from its ancestors."""
 
     tag: str = ""
+    number: int = 0
     marks: frozenset[str] = frozenset()
     hint: str = "none"
     block_tag: str = "body"
     container: int = 0
+    article: int = 0
     is_unseen: bool = False
 
 
@@ -75,25 +80,23 @@ def page_blocks(html: str) -> list[Block]:
     reader.close()
     leaves = reader.leaves
 
-    # The core is the container with the most unlinked text of its own, outside anything hinted to be page furniture.
+    # Outside anything hinted to be page furniture, find the leading article and the container with the most text.
     plain = [leaf for leaf in leaves if "furniture" not in leaf.element.marks]
-    prose: Counter[int] = Counter()
-    for leaf in plain:
-        prose[leaf.element.container] += len(leaf.text) - leaf.linked_chars
-    core = max(prose, key=prose.get, default=None)
+    in_articles = [leaf for leaf in plain if leaf.element.article]
+    article = _fullest([leaf for leaf in in_articles if leaf.element.block_tag == "h1"] or in_articles, "article")
+    core = _fullest([leaf for leaf in in_articles if leaf.element.article == article] or plain, "container")
     in_core = [number for number, leaf in enumerate(leaves) if leaf.element.container == core] or [len(leaves)]
-    landmark = next((mark for mark in ("in:article", "in:main") if any(mark in leaf.element.marks for leaf in plain)), None)
+    names_content = any("under:content" in leaf.element.marks for leaf in plain)
 
     blocks = []
     for number, (text, linked_chars, element) in enumerate(leaves):
-        place = "before" if number < in_core[0] else "after" if number > in_core[-1] else "amid"
-        zone = "unmarked" if landmark is None else "inside" if landmark in element.marks else "outside"
+        zone = _zone(element, article, names_content)
         features = (
             "any",
             f"tag:{element.block_tag}",
             f"hint:{element.hint}",
             f"zone:{zone}",
-            f"place:{'core' if element.container == core else place}/{zone}",
+            f"place:{'core' if element.container == core else _place(number, in_core)}/{zone}",
             f"headline:{element.block_tag == 'h1'}/{element.hint}/{'under:content' in element.marks}",
             f"words:{min(text.count(' ').bit_length(), 7)}",
             f"links:{min(-(-3 * linked_chars // len(text)), 3)}",
@@ -104,6 +107,30 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _fullest(leaves: list[_Leaf], holder: str) -> int | None:
+    """The number of the ``article`` or ``container`` that holds the most unlinked text of the leaves."""
+    prose: Counter[int] = Counter()
+    for leaf in leaves:
+        prose[getattr(leaf.element, holder)] += len(leaf.text) - leaf.linked_chars
+    return max(prose, key=prose.get, default=None)
+
+
+def _zone(element: _Element, article: int | None, names_content: bool) -> str:
+    if "furniture" in element.marks:
+        return "furniture"
+    if article:
+        return "article" if element.article == article else "beside_article"
+    if names_content:
+        return "content" if "under:content" in element.marks else "beside_content"
+    return "unmarked"
+
+
+def _place(number: int, in_core: list[int]) -> str:
+    if number < in_core[0]:
+        return "just_before" if number == in_core[0] - 1 else "before"
+    return "after" if number > in_core[-1] else "amid"
+
+
 class _LeafReader(HTMLParser):
     """Follows the open elements, and starts a new leaf at every block-level tag."""
 
@@ -111,6 +138,7 @@ class _LeafReader(HTMLParser):
         super().__init__()
         self.leaves: list[_Leaf] = []
         self._open = [_Element()]
+        self._numbers = count(1)
         self._pieces: list[str] = []
         self._linked_chars = 0
         self._owner: _Element | None = None
@@ -153,14 +181,19 @@ class _LeafReader(HTMLParser):
         parent = self._open[-1]
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
         marks, hint = _marks(parent.marks, tag, names)
-        hidden = bool(attributes) and ("hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or "")))
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        number = next(self._numbers)
+        # A table cell is a container only for the blocks within it, as on pages that are laid out by a table.
+        container = parent.number if parent.tag == "td" and tag in _BLOCKS else parent.container
         return _Element(
             tag,
+            number,
             marks,
             hint or parent.hint,
             tag if tag in _BLOCKS else parent.block_tag,
-            len(self.leaves) * _MOST_DEPTH + len(self._open) if tag in _CONTAINERS else parent.container,
-            parent.is_unseen or tag in _UNSEEN or (hidden and tag not in ("html", "body")),
+            number if tag in _CONTAINERS else container,
+            parent.article or number * (tag == "article"),
+            parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
         )
 
     def _close(self, tags: set[str], scopes: frozenset[str] = frozenset()) -> None:

@@ -19,19 +19,21 @@ from changefeed.llm.pages.blocks import page_blocks
 from changefeed.llm.pages.extraction import MAX_TRAINING_PAGE_BYTES, page_sample
 from changefeed.llm.workers import ship_library
 
-# The parts of a page: the tag that each has in semantic markup, and class names that it goes by.
+# The parts of a page: the tag that each has in semantic markup, if any, and class names that it goes by.
 _PARTS = {
     "header": ("header", ["site-header", "masthead", "topbar"]),
     "menu": ("nav", ["menu", "navbar", "breadcrumbs"]),
-    "notice": ("div", ["cookie-notice", "consent", "alert"]),
-    "advert": ("div", ["ad", "promo", "sponsored"]),
+    "notice": (None, ["cookie-notice", "consent", "alert"]),
+    "advert": (None, ["ad", "promo", "sponsored"]),
     "sidebar": ("aside", ["sidebar", "related", "widget"]),
     "form": ("form", ["newsletter", "search"]),
     "byline": ("div", ["byline", "share", "post-meta"]),
-    "comments": ("section", ["comments", "discussion", "replies"]),
+    "comments": (None, ["comments", "discussion", "replies"]),
     "footer": ("footer", ["footer", "legal"]),
     "article": ("article", ["post", "entry-content", "story"]),
 }
+_HEADINGS = ["h2", "h3", "h4"]
+_PARAGRAPHS = ["p"] * 7 + ["div", "div", "blockquote", "pre"]
 _LABELLED_SCHEMA = pa.schema({"html": pa.string(), "main_text": pa.string()})
 
 
@@ -51,7 +53,7 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 3
 
 def _examples(html: str, layouts: int) -> Iterator[tuple[str, list[str]]]:
     plain = [block for block in page_blocks(html) if "furniture" not in block.features]
-    article = [block.text for block in plain if "in:article" in block.features]
+    article = [block.text for block in plain if "zone:article" in block.features]
     if article:
         yield html, article
     rng = random.Random(html)
@@ -68,13 +70,15 @@ class _Layout:
         self._paragraphs = rng.sample(paragraphs, min(len(paragraphs), rng.randint(0, 12)))
         self._words = " ".join(paragraphs).split()
         self._style = rng.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._frame = rng.choice(["div"] * 5 + ["section", "td"])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         above = self._some(["notice", "header", "menu", "advert", "sidebar"], 0.55)
         article, below = self._article(), self._some(["byline", "comments", "sidebar", "form", "advert"], 0.45)
-        wrapper = self._rng.choice(["main", "div"]) if self._style == "semantic" else "div"
-        return f"<body>{above}<{wrapper}>{article}{below}</{wrapper}>{self._some(['footer', 'notice'], 0.6)}</body>"
+        wrappers = {"semantic": ["main", "div"], "named": ["div", 'div id="content"'], "bare": ["div"]}[self._style]
+        middle = _tag(self._rng.choice(wrappers), article + below)
+        return _tag("body", above + middle + self._some(["footer", "notice"], 0.6))
 
     def _article(self) -> str:
         if not self._paragraphs:
@@ -92,10 +96,10 @@ class _Layout:
 
     def _paragraph(self, text: str) -> str:
         pick = self._rng.choice
-        paragraph = self._main(pick(["p"] * 8 + ["div", "blockquote", "pre"]), text)
+        paragraph = self._main(pick(_PARAGRAPHS), text)
         kind = pick(["plain"] * 8 + ["section", "heading", "list", "table"])
         if kind in ("section", "heading"):
-            titled = self._main(pick(["h2", "h3", "h4"]), self._phrase(1, 7)) + paragraph
+            titled = self._main(pick(_HEADINGS), self._phrase(1, 7)) + paragraph
             return f"<section>{titled}</section>" if kind == "section" else titled
         if kind == "list":
             return paragraph + _tag(pick(["ul", "ol"]), "".join(self._main("li", self._phrase(1, 14)) for _ in range(3)))
@@ -125,18 +129,20 @@ class _Layout:
             return self._styled(tag, self._phrase(1 + most_words // 8, most_words))
 
         anchors = [text("a", pick([1, 2, 8])) for _ in range(count(2, 6))]
-        links = pick([" | ".join(anchors), _tag("ul", "".join(_tag("li", anchor) for anchor in anchors))])
-        prose = text(pick(["p", "p", "div"]), pick([10, 30, 60]))
+        links = pick([" | ".join(anchors), _tag(pick(["ul", "ol"]), "".join(_tag("li", anchor) for anchor in anchors))])
+        heading = pick(["", text(pick(_HEADINGS), 4)])
+        prose = text(pick(_PARAGRAPHS), pick([10, 30, 60]))
         if part == "comments":
-            replies = (_tag(pick(["div", "li", "article"]), text("div", 2) + text("p", 90)) for _ in range(count(1, 5)))
-            return pick(["", text("h3", 2)]) + "".join(replies)
+            item = pick(["div", "li", "article" if self._style == "semantic" else "div"])
+            replies = (pick(["", text("div", 2)]) + text(pick(_PARAGRAPHS), 90) for _ in range(count(1, 5)))
+            return heading + _tag("ol" if item == "li" else "div", "".join(_tag(item, reply) for reply in replies))
         return {
             "header": pick([_tag("h1", text("a", 3)), text("h1", 3), text("div", 3)]) + pick(["", links, text("p", 8)]),
             "menu": links,
             "notice": prose + pick(["", text("button", 2), text("a", 3)]),
             "advert": pick([prose, _tag("a", prose)]),
-            "sidebar": pick(["", text("h3", 3)]) + pick([links, prose, prose + links]),
-            "form": text("label", 8) + "<input>" + text("button", 2),
+            "sidebar": heading + pick([links, prose, prose + links]),
+            "form": heading + pick(["", prose]) + text("label", 8) + "<input>" + text("button", 2),
             "byline": pick([links, text("span", 5)]),
             "footer": pick(["", links]) + pick([prose, f"© {escape(self._phrase(1, 20))}"]),
         }[part]
@@ -145,15 +151,19 @@ class _Layout:
         tag, names = _PARTS[part]
         # Even well-named pages have furniture whose name tells nothing.
         if self._style == "bare" or (part != "article" and not hinted and self._rng.random() < 0.15):
-            return _tag("div", content)
-        if self._style == "semantic" and tag not in ("div", "section"):
+            return self._framed("", content)
+        if self._style == "semantic" and tag:
             return _tag(tag, content)
-        tag = tag if self._style == "semantic" else "div"
-        return f'<{tag} class="{self._rng.choice(names)}">{content}</{tag}>'
+        return self._framed(self._rng.choice(names), content)
+
+    def _framed(self, name: str, content: str) -> str:
+        box = _tag(f'{self._frame} class="{name}"', content)
+        return _tag("table", _tag("tr", box)) if self._frame == "td" else box
 
     def _phrase(self, least_words: int, most_words: int) -> str:
         return " ".join(self._rng.choices(self._words, k=self._rng.randint(least_words, most_words)))
 
 
-def _tag(name: str, content: str) -> str:
-    return f"<{name}>{content}</{name}>"
+def _tag(opening: str, content: str) -> str:
+    name = opening.split()[0]
+    return f"<{opening}>{content}</{name}>"

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.evaluation import once
-from changefeed.llm.expressions import let, words
+from changefeed.functions.evaluation import let, once
+from changefeed.llm.expressions import words
 from changefeed.operators.ranking import first_rows_per_group
 
 _GREATEST_HASH = 2**63 - 1
