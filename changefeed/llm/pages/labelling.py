@@ -27,7 +27,7 @@ _PARTS = {
     "advert": (None, ["ad", "promo", "sponsored"]),
     "sidebar": ("aside", ["sidebar", "related", "widget"]),
     "form": ("form", ["newsletter", "search"]),
-    "byline": ("div", ["byline", "share", "post-meta"]),
+    "byline": (None, ["byline", "share", "post-meta"]),
     "comments": (None, ["comments", "discussion", "replies"]),
     "footer": ("footer", ["footer", "legal"]),
     "article": ("article", ["post", "entry-content", "story"]),
