@@ -1,8 +1,11 @@
 -- uses: valid_events
-WITH events AS (
-    SELECT window_end, max(event_ts) OVER (
-        ORDER BY epoch_us(logged_at) // 30000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
-    FROM valid_events
+WITH slotted AS (
+    SELECT window_end, event_ts, time_bucket(INTERVAL 30 SECOND, logged_at) AS slot FROM valid_events
+), slots AS (
+    SELECT slot, max(max(event_ts)) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+    FROM slotted GROUP BY slot
+), events AS (
+    SELECT window_end, frontier FROM slotted JOIN slots USING (slot)
 )
 SELECT limit_minutes, count(window_end) AS late_events, count(DISTINCT window_end) AS affected_windows,
        count(window_end) / (SELECT greatest(count(*), 1) FROM events) AS late_share
