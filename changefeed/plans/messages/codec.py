@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.functions.evaluation import let
+from changefeed.functions.json_numbers import may_hold_fraction, unwrap_fractions, wrap_fractions
 from changefeed.functions.variants import parse_object
 from changefeed.model import MESSAGE_FIELDS, schema_text
 
@@ -26,13 +28,23 @@ def encode(messages: DataFrame) -> DataFrame:
 def decode(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
     """Add the given fields of each record's ``payload``, parsing it once.
 
-    A text field that holds another JSON value gives that value's text, and any other field of the wrong type gives
-    null without harming the rest. A payload that is no JSON object gives only nulls.
+    A text field that holds another JSON value gives that value's text, with numbers as they were spelled. Any other
+    field of the wrong type gives null without harming the rest. A payload that is no JSON object gives only nulls.
     """
+    fields, text = list(fields), F.col("payload").cast("string")
     schema = f"{schema_text(MESSAGE_FIELDS, fields)}, {_FAULTY_TEXT} string"
-    message = F.from_json(F.col("payload").cast("string"), schema, {"columnNameOfCorruptRecord": _FAULTY_TEXT})
+
+    def unwrapped(message: Column) -> Column:
+        texts = {name: unwrap_fractions(message[name]) for name in fields if MESSAGE_FIELDS[name] == "string"}
+        return F.struct(*(texts.get(name, message[name]).alias(name) for name in (*fields, _FAULTY_TEXT)))
+
+    def parsed(wrapped: Column) -> Column:
+        message = F.from_json(F.coalesce(wrapped, text), schema, {"columnNameOfCorruptRecord": _FAULTY_TEXT})
+        return let(message, lambda found: F.when(wrapped.isNull(), found).otherwise(unwrapped(found)))
+
+    messages = F.transform(F.array(F.when(may_hold_fraction(text), wrap_fractions(text))), parsed)
     # A generator keeps the optimizer from copying the parser into later filters.
-    return records.select("*", F.inline(F.transform(F.array(message), _unless_broken))).drop(_FAULTY_TEXT)
+    return records.select("*", F.inline(F.transform(messages, _unless_broken))).drop(_FAULTY_TEXT)
 
 
 def may_mention(word: str) -> Column:

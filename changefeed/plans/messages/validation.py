@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +24,21 @@ def valid_events(records: DataFrame, *fields: str) -> DataFrame:
 
     Adds ``event_ts``, ``wiki`` and the named message fields; the others aren't decoded.
     """
-    is_valid = _has_known_version() & F.col("event_ts").isNotNull() & is_filled("wiki")
+    is_valid = _has_version([SCHEMA_VERSION]) & F.col("event_ts").isNotNull() & is_filled("wiki")
     return _decoded(records, fields).where(is_valid)
 
 
-def with_verdict(records: DataFrame, *fields: str) -> DataFrame:
+def with_verdict(records: DataFrame, *fields: str, versions: Collection[str] = (SCHEMA_VERSION,)) -> DataFrame:
     """Like :func:`valid_events`, but keep every record and add its ``verdict``.
 
     That is the first of ``malformed``, ``bad_version``, ``bad_time`` and ``no_wiki`` that applies, or else ``valid``.
+    A version is good if it is exactly one of ``versions``.
     """
     # A payload that yielded a version is an object, so only the few others need a second look.
     is_malformed = F.col("schema_version").isNull() & parse_object(F.col("payload").cast("string")).isNull()
     verdict = (
         F.when(is_malformed, "malformed")
-        .when(~_has_known_version(), "bad_version")
+        .when(~_has_version(versions), "bad_version")
         .when(F.col("event_ts").isNull(), "bad_time")
         .when(~is_filled("wiki"), "no_wiki")
         .otherwise(VALID)
@@ -53,8 +56,8 @@ def by_human_editor() -> Column:
     return is_filled("user") & ~is_bot()
 
 
-def _has_known_version() -> Column:
-    return F.col("schema_version").eqNullSafe(SCHEMA_VERSION)
+def _has_version(versions: Collection[str]) -> Column:
+    return F.col("schema_version").isin(list(versions)).eqNullSafe(True)
 
 
 def _decoded(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:

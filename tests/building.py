@@ -20,6 +20,9 @@ from changefeed.sources.tables import TABLE_SCHEMAS, table_path
 # Made-up JSON objects that parse, but that Spark fails to describe or to copy.
 HOSTILE_JSON = ('{"a":' * 990 + "1" + "}" * 990, r'{"\ud801":1,"\ud800":2}')
 
+# JSON numbers that a double would respell, round or turn into infinity.
+SPELLED_NUMBERS = ("12345678.5", "3.14159265358979323846", "1e400", "1.00", "-0.0")
+
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
     "binary": pyarrow.binary(),

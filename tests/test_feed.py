@@ -10,7 +10,7 @@ from changefeed.model import FEED_SCHEMA, MESSAGE_FIELDS
 from changefeed.plans.feed import audits, normalize, queries
 from changefeed.plans.feed.lines import feed_events
 from changefeed.sources.feed import FeedCapture
-from tests.building import HOSTILE_JSON, at, data_line, feed_lines, frame
+from tests.building import HOSTILE_JSON, SPELLED_NUMBERS, at, data_line, feed_lines, frame
 from tests.comparing import rows_of, sql_result
 
 NOW = "2025-03-09T12:00:00.123Z"
@@ -72,6 +72,12 @@ def test_members_are_coerced_to_message_fields(spark, member, field, cases):
     assert [value for _, value in found] == [expected for _, expected in cases]
 
 
+def test_numbers_become_text_as_they_were_spelled(spark):
+    lines = [f'data: {{"user":{number},"meta":{{"uri":[ {number} ]}}}}'.encode() for number in SPELLED_NUMBERS]
+    found = rows_of(normalize.to_messages(feed_events(feed_lines(spark, lines))), "line_id", "user", "meta_uri")
+    assert [row[1:] for row in found] == [(number, f"[{number}]") for number in SPELLED_NUMBERS]
+
+
 @pytest.mark.parametrize("value", HOSTILE_JSON, ids=["deep nesting", "names that collide once decoded"])
 def test_hostile_values_stop_neither_ingest_nor_the_profile(spark, value):
     members = ("title", "namespace", "user", "bot", "timestamp", "meta")

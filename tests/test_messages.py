@@ -9,7 +9,7 @@ import pytest
 from changefeed.model import LOG_SCHEMA, LOOKUP_SCHEMA, MESSAGE_FIELDS
 from changefeed.plans.messages import audits, codec, enrichment, routing, validation
 from changefeed.sources.lookup import publish_lookup, read_lookup
-from tests.building import HOSTILE_JSON, at, events, frame, message, records
+from tests.building import HOSTILE_JSON, SPELLED_NUMBERS, at, events, frame, message, records
 from tests.comparing import rows_of
 
 
@@ -20,6 +20,22 @@ def test_a_wrongly_typed_field_spoils_no_other(spark):
     assert found == [(None, None, None, "7", "1.0", "kept")]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = [*SPELLED_NUMBERS, '[1.50,{"a":-2E+3,"b":"3.10]"},7]']
+    payloads = [
+        rf'{{"comment":"\\\":1.0,","x":{{"title":0.1}},"title" : {value} ,"bot":1.0}}'.encode() for value in values
+    ]
+    found = rows_of(codec.decode(records(spark, payloads)), "message_id", "title", "comment", "bot")
+    assert [row[1:] for row in found] == [(value, '\\":1.0,', None) for value in values]
+
+
+def test_only_the_number_that_is_spelled_like_the_version_passes_for_it(spark):
+    verdicts = {"1.0": "valid", "01.0": "malformed", "1.": "malformed"}
+    verdicts |= dict.fromkeys(["1.00", "1e0", "1.00000000000000000001"], "bad_version")
+    log = records(spark, [message().replace(b'"1.0"', number.encode()) for number in verdicts])
+    assert [row[1] for row in rows_of(validation.with_verdict(log), "message_id", "verdict")] == list(verdicts.values())
+
+
 def test_a_payload_that_is_no_whole_object_decodes_to_nulls(spark):
     whole = message(namespace_id=14, comment='a "quoted" \\ é')
     cut_off = [whole[:length] for length in range(len(whole))]
