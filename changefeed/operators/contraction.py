@@ -43,25 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _final_groups(edges, merges)
 
 
-def modularity_communities(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` with an edge the ``group`` of its community, named after one of the members.
-
-    Edges also need a ``weight``. Communities merge for as long as that raises modularity, that is, while two of them
-    are tied more strongly than their total weights would suggest. The result has no such two.
-    """
-
-    def summed(graph: DataFrame) -> DataFrame:
-        return materialize(graph.groupBy(*_sorted_ends()).agg(F.sum("weight").alias("weight")))
-
-    remaining = summed(edges)
-    total_weight = float(remaining.agg(F.sum("weight")).first()[0] or 0)
-    merges = [materialize(_gainful_merges(remaining, total_weight))]
-    while not merges[-1].where(F.col("node") != F.col("target")).isEmpty():
-        remaining = summed(_merged(remaining, merges[-1]))
-        merges.append(materialize(_gainful_merges(remaining, total_weight)))
-    return _final_groups(edges, merges)
-
-
 def _ranked(name: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
 
@@ -73,34 +54,6 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
-def _gainful_merges(edges: DataFrame, total_weight: float) -> DataFrame:
-    """Map every ``node`` to a ``target``: its favourite neighbour if that one is larger and stays, or else itself.
-
-    The two ends of the best edge are each other's favourite, so some node moves as long as any merge gains. The gain is
-    damped by the size of the two, since otherwise the largest nodes would be everybody's favourite.
-    """
-    strengths = (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), "weight")
-        .groupBy("node")
-        .agg(F.struct(F.sum("weight").cast("double").alias("strength"), "node"))
-    )
-    near, far = F.col("near"), F.col("far")
-    product = near["strength"] * far["strength"]
-    gain = (F.col("weight") - product / (2 * total_weight)) / product**0.25
-    larger = F.greatest(near, far)["node"]
-    offer = F.when((gain > 0) & (near != far), F.struct(gain, "one", "other", larger.alias("to")))
-    wishes = (
-        edges.join(strengths.toDF("one", "one_end"), "one")
-        .join(strengths.toDF("other", "other_end"), "other")
-        .select("*", F.stack(F.lit(2), "one_end", "other_end", "other_end", "one_end").alias("near", "far"))
-        .groupBy(near["node"].alias("node"))
-        .agg(F.max(offer)["to"].alias("wish"))
-        .withColumn("wish", F.coalesce("wish", "node"))
-    )
-    hosts = wishes.where(F.col("node") == F.col("wish")).select("wish", F.col("node").alias("host"))
-    return wishes.join(hosts, "wish", "left").select("node", F.coalesce("host", "node").alias("target"))
-
-
 def _sorted_ends() -> list[Column]:
     return [F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")]
 

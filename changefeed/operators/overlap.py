@@ -12,8 +12,7 @@ def shared_members(memberships: DataFrame, tile_size: int = 256) -> DataFrame:
     """One row per two sets that have a member in common; ``one`` sorts before ``other``.
 
     ``memberships`` has one row per ``set_name`` and ``member``, and is scanned more than once. ``shared`` counts the
-    common members. ``affinity`` counts a member of n sets as 1 / (n - 1), so that one who is everywhere ties nothing
-    together; it is a decimal, whose sums don't depend on their order.
+    common members.
 
     A member is never expanded on its own. Its sets are cut into tiles of about ``tile_size``, and members with equal
     tiles are first merged into one weighted row. Each distinct product of two tiles then adds its weight to cells of
@@ -32,17 +31,13 @@ def shared_members(memberships: DataFrame, tile_size: int = 256) -> DataFrame:
         .withColumn("tile", F.explode(F.sequence(tile + 1, tile_count - 1)))
         .join(tiles.where(tile > 0).select("member", tile, F.col("rows").alias("columns")), ["member", "tile"])
     )
-    products = (
-        stack([tiles, with_later_tiles])
-        .groupBy("rows", "columns")
-        .agg(F.count("*").alias("shared"), F.sum((1 / (sets - 1)).cast("decimal(13, 12)")).alias("affinity"))
-    )
+    products = stack([tiles, with_later_tiles]).groupBy("rows", "columns").agg(F.count("*").alias("shared"))
 
     # A tile's product with itself has no columns of its own: each row meets the rows after it.
     columns = F.coalesce("columns", F.slice("rows", F.col("index") + 2, F.size("rows")))
     return (
         products.select("*", F.posexplode("rows").alias("index", "row"))
-        .select("row", F.explode(columns).alias("column"), "shared", "affinity")
+        .select("row", F.explode(columns).alias("column"), "shared")
         .groupBy(F.least("row", "column").alias("one"), F.greatest("row", "column").alias("other"))
-        .agg(F.sum("shared").alias("shared"), F.sum("affinity").alias("affinity"))
+        .agg(F.sum("shared").alias("shared"))
     )

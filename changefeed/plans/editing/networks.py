@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions.text import is_filled
-from changefeed.operators.contraction import connected_components, first_node, modularity_communities
+from changefeed.operators.communities import communities
+from changefeed.operators.contraction import connected_components, first_node
 from changefeed.operators.overlap import shared_members
 from changefeed.operators.pagerank import page_rank
 from changefeed.operators.sequences import with_previous
@@ -30,21 +31,22 @@ def editor_overlap(events: DataFrame) -> DataFrame:
     )
 
 
-def wiki_communities(events: DataFrame) -> DataFrame:
+def wiki_communities(events: DataFrame, most: int = 32) -> DataFrame:
     """Divide the wikis into communities that share more editors than their sizes would lead one to expect.
 
-    Each community is named after its wiki with the most editors, and a wiki that shares nobody stands alone.
+    Each community is named after its wiki with the most editors. A wiki that shares nobody stands alone, and the others
+    form up to ``most`` communities.
     """
     memberships = _memberships(events)
-    ties = shared_members(memberships).select("one", "other", F.col("affinity").alias("weight"))
-    wikis = memberships.groupBy(F.col("set_name").alias("node")).agg(F.count("*").alias("editor_count"))
-    members = _with_group(wikis, modularity_communities(ties))
-    communities = members.groupBy("group").agg(
-        F.min(F.struct(-F.col("editor_count"), "node"))["node"].alias("community_id"),
-        F.count("*").alias("community_size"),
-    )
-    return members.join(communities, "group").select(
-        F.col("node").alias("wiki"), "community_id", "community_size", "editor_count"
+    wikis = memberships.groupBy(F.col("set_name").alias("wiki")).agg(F.count("*").alias("editor_count"))
+    members = materialize(wikis.join(communities(memberships, most).toDF("wiki", "community"), "wiki", "left"))
+    largest = F.min(F.struct(-F.col("editor_count"), "wiki"))["wiki"].alias("largest")
+    described = F.broadcast(members.groupBy("community").agg(largest, F.count("*").alias("size")))
+    return members.join(described, "community", "left").select(
+        "wiki",
+        F.coalesce("largest", "wiki").alias("community_id"),
+        F.coalesce("size", F.lit(1)).alias("community_size"),
+        "editor_count",
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from changefeed.operators import quantiles, ranking, sequences, skew
 from changefeed.operators.chains import chain_ends
-from changefeed.operators.contraction import connected_components, modularity_communities
+from changefeed.operators.communities import communities
+from changefeed.operators.contraction import connected_components
 from changefeed.operators.overlap import shared_members
 from changefeed.operators.pagerank import page_rank
 from tests import brute_force
@@ -121,8 +122,9 @@ def test_components_without_broadcasts(spark, as_if_large):
 
 def test_communities_recover_loosely_linked_cliques(spark):
     cliques = [range(start, start + size) for start, size in ((0, 5), (10, 6), (20, 4))]
-    edges = [(*pair, 3.0) for clique in cliques for pair in combinations(clique, 2)] + [(0, 10, 1.0), (11, 20, 1.0)]
-    found = modularity_communities(frame(spark, "one int, other int, weight double", edges))
+    sets_by_member = [pair for clique in cliques for pair in combinations(clique, 2)] * 3 + [(0, 10), (11, 20)]
+    memberships = [(name, member) for member, names in enumerate(sets_by_member) for name in names]
+    found = communities(frame(spark, "set_name int, member int", memberships))
     assert brute_force.groups_of(rows_of(found)) == set(map(frozenset, cliques))
 
 
@@ -133,8 +135,7 @@ def test_overlap_counts_members_of_any_number_of_sets(spark, as_if_large, tile_s
     memberships = [(name, member) for member, names in enumerate(sets_by_member) for name in names]
     found = rows_of(shared_members(frame(spark, "set_name int, member int", memberships), tile_size))
     expected = Counter(pair for names in sets_by_member for pair in combinations(names, 2))
-    assert [row[:3] for row in found] == sorted((*pair, count) for pair, count in expected.items())
-    assert {row[:2]: float(row[3]) for row in found} == pytest.approx(brute_force.affinities(memberships))
+    assert found == sorted((*pair, count) for pair, count in expected.items())
 
 
 @pytest.mark.parametrize(
