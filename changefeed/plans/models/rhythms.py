@@ -54,6 +54,8 @@ def _settled_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
     points = profiles.groupBy("profile").count().withColumn("features", array_to_vector(F.col("profile")))
     for seed in range(_MOST_ATTEMPTS):
         model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-12, maxIter=_MOST_ITERATIONS).fit(points)
+        if model.summary.numIter >= _MOST_ITERATIONS:
+            raise RuntimeError(f"k-means didn't settle in {_MOST_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters in {_MOST_ATTEMPTS} attempts")
