@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from changefeed.catalog import named_queries
 from changefeed.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from changefeed.session import build_session, session_settings
 from changefeed.sources.scratch import release_scratch
@@ -15,6 +16,7 @@ from changefeed.sources.tables import TABLE_SCHEMAS
 from changefeed.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.building import write_data_folder
+from tests.comparing import rows_of
 
 JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
@@ -81,3 +83,14 @@ def any_data(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse")).create()
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a named query on the given rows, with all other tables empty."""
+
+    def run(name, **tables):
+        folder = write_data_folder(tmp_path_factory.mktemp("data"), **dict.fromkeys(TABLE_SCHEMAS, ()) | tables)
+        return rows_of(named_queries()[name](spark, folder))
+
+    return run
