@@ -11,7 +11,8 @@ from changefeed.sources.scratch import materialize
 
 def quality_verdicts(labels: DataFrame) -> DataFrame:
     """One row per labelled ``doc_id``. It ``is_good`` if all its labels have the ``quality`` 1; nulls are ignored."""
-    return labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.every(F.col("quality") == 1).alias("is_good"))
+    is_good = F.every(F.col("quality") == 1).alias("is_good")
+    return labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(is_good)
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network is fitted on a bounded sample. It then reads every byte of every text, in consecutive windows, and gives each
+The network is fitted on a bounded sample. It then reads every byte of every text, window by window, and gives each
 position a probability per language. A document's probabilities are the means over all its positions. Prediction is one
 pass without a shuffle.
 """

@@ -88,12 +88,15 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_summary(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per document: its ``size``, its source's size and ``target``, and the words ``taken`` by :func:`mix`."""
     described = ["doc_id", "size", "source_size", "target"]
+    times_taken = F.count_if("is_taken").alias("times_taken")
+    first_start = F.min(F.when(F.col("is_taken"), F.col("mix_start"))).alias("first_start")
+    taken = (F.col("size") * F.col("times_taken")).alias("taken")
     return (
         schedule(docs, recipe)
         .withColumn("doc_id", F.col("key.doc_id"))
         .groupBy("serial", "source", *described)
-        .agg(F.count_if("is_taken").alias("times_taken"), F.min(F.when(F.col("is_taken"), F.col("mix_start"))).alias("first_start"))
-        .select(*described, (F.col("size") * F.col("times_taken")).alias("taken"), "source", "times_taken", "first_start")
+        .agg(times_taken, first_start)
+        .select(*described, taken, "source", "times_taken", "first_start")
     )
 
 

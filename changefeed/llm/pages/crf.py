@@ -39,9 +39,7 @@ class Crf:
         return labels[::-1]
 
 
-def fit_crf(
-    chains: Sequence[Chain], labels: Sequence[Sequence[bool]], penalty: float = 0.3, steps: int = 120
-) -> Crf:
+def fit_crf(chains: Sequence[Chain], labels: Sequence[Sequence[bool]], penalty: float = 0.3, steps: int = 120) -> Crf:
     """Maximise the likelihood of the labels, less ``penalty`` times half the squared weights."""
     items = [sorted(features) for chain in chains for features in chain]
     names = sorted({name for features in items for name in features})

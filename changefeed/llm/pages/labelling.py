@@ -38,7 +38,7 @@ _LABELLED_SCHEMA = pa.schema({"html": pa.string(), "main_text": pa.string()})
 
 
 def self_labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 3) -> DataFrame:
-    """Rows of ``html`` and ``main_text`` for training, from at most ``max_pages`` pages, each in ``layouts`` more forms."""
+    """Rows of ``html`` and ``main_text`` from at most ``max_pages`` pages, each in ``layouts`` more forms."""
     ship_library(pages.sparkSession)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +102,11 @@ class _Layout:
             titled = self._main(pick(_HEADINGS), self._phrase(1, 7)) + paragraph
             return f"<section>{titled}</section>" if kind == "section" else titled
         if kind == "list":
-            return paragraph + _tag(pick(["ul", "ol"]), "".join(self._main("li", self._phrase(1, 14)) for _ in range(3)))
+            items = "".join(self._main("li", self._phrase(1, 14)) for _ in range(3))
+            return paragraph + _tag(pick(["ul", "ol"]), items)
         if kind == "table":
-            return paragraph + _tag("table", _tag("tr", "".join(self._main("td", self._phrase(1, 4)) for _ in range(3))))
+            cells = "".join(self._main("td", self._phrase(1, 4)) for _ in range(3))
+            return paragraph + _tag("table", _tag("tr", cells))
         return paragraph
 
     def _main(self, tag: str, text: str) -> str:

@@ -85,7 +85,8 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's position, length and checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    store = TokenStore(spark, scratch_path(spark, "tokens")).write(docs, word_encoder(STORED_END_ID), ["lang", "source"])
+    store = TokenStore(spark, scratch_path(spark, "tokens"))
+    store.write(docs, word_encoder(STORED_END_ID), ["lang", "source"])
     checksum = F.arrow_udf(checksums, "long")("token_ids").alias("ids_crc32")
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 

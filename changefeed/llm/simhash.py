@@ -5,8 +5,8 @@ fingerprint therefore emits all its variants, 2,081 for r = 4. They are shuffled
 fingerprints that collide are deduplicated, verified and linked.
 
 A variant is routed by its *fold*, the XOR of its bit groups. The variants of a fingerprint have few different folds, 79
-at a width of 12 bits, and those with the same fold travel as one row that the receiving task spells out. The fold widens
-with the corpus, which keeps the variants per fold bounded.
+at a width of 12 bits, and those with the same fold travel as one row that the receiving task spells out. The fold
+widens with the corpus, which keeps the variants per fold bounded.
 
 Copies are merged before the search, and a collision yields at most one link per member, never all pairs.
 """
@@ -84,7 +84,7 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges (``one``, ``other``) that connect the same values of ``fingerprint`` as all pairs within the distance do."""
+    """Edges (``one``, ``other``) that connect the same values of ``fingerprint`` as all close pairs do."""
     ship_library(fingerprints.sparkSession)
     distinct = materialize(fingerprints.select("fingerprint").distinct())
     reach = (max_distance + 1) // 2

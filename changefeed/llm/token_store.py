@@ -108,7 +108,7 @@ class TokenStore:
         return self.spark.read.parquet(f"{self.path}/manifest")
 
     def documents(self) -> DataFrame:
-        """One row per document: ``doc_id``, ``start`` among all tokens, ``n_tokens``, ``token_ids`` and any ``meta``."""
+        """One row per document: ``doc_id``, its global ``start``, ``n_tokens``, ``token_ids`` and any ``meta``."""
         return self._positioned(self._tokens())
 
     def token_range(self, start: int, stop: int) -> DataFrame:

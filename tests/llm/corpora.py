@@ -36,7 +36,9 @@ def prose(seed: int, length: int) -> str:
 
 def odd_documents() -> list[tuple]:
     """Nulls in every column, empty, very long and equal texts, a hot source, repeated rows and repeated ids."""
-    texts = [None, "", " \t\n\x0b", "One", "one two three", "ÉÀ no\xa0split 😀 İ\x1c x\r\ny z", "12 34 !", prose(0, 30_000)]
+    texts = [
+        None, "", " \t\n\x0b", "One", "one two three", "ÉÀ no\xa0split 😀 İ\x1c x\r\ny z", "12 34 !", prose(0, 30_000)
+    ]
     texts += [prose(1, 400)] * 3 + [prose(1, 400).upper(), prose(1, 400) + " more"]
     texts += [prose(seed, 20 + 7 * seed) for seed in range(2, 30)]
     sources, languages = ["hot", "hot", "b", None, "hot", "B", "😀"], ["en", "de", "en", None]

@@ -17,7 +17,9 @@ def plain_targets(sizes, weights, budget, passes):
     while True:
         free = sizes.keys() - full.keys()
         per_weight = (budget - sum(full.values())) / sum(weights[source] for source in free)
-        above = {source: passes * sizes[source] for source in free if per_weight * weights[source] > passes * sizes[source]}
+        above = {
+            source: passes * sizes[source] for source in free if per_weight * weights[source] > passes * sizes[source]
+        }
         if not above:
             return full | {source: per_weight * weights[source] for source in free}
         full |= above
@@ -60,7 +62,8 @@ def test_every_prefix_of_the_mix_has_the_target_proportions_whatever_the_input_o
 
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(odd_docs):
     mixed = mixing.mix(odd_docs, mixing.Recipe(mixing.named_weights({}, others=1), budget=9, max_passes=2))
-    assert Counter(row[:5] for row in mixed.collect()) == Counter(row for row in odd_documents() * 2 if words_of(row[1]))
+    expected = Counter(row for row in odd_documents() * 2 if words_of(row[1]))
+    assert Counter(row[:5] for row in mixed.collect()) == expected
 
 
 def test_impossible_recipes_are_refused():

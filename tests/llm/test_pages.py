@@ -21,8 +21,9 @@ HEADLINE, FIRST, SECOND, OTHER = (prose(seed, words) for seed, words in enumerat
 STORY = f"<h1>{HEADLINE}</h1><p>{FIRST}.<p>Yes.<h2>More</h2><p>{SECOND}.</p>"
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a></ul>"
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div role=dialog><p>{OTHER}.</div><main><article>{STORY}
-        <aside><p>{OTHER}.</aside><section id=comments><h2>Replies</h2><ol><li><article><p>{OTHER * 9}.</article></ol>
+    "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div role=dialog><p>{OTHER}.</div><main>
+        <article>{STORY}<aside><p>{OTHER}.</aside><section id=comments><h2>Replies</h2>
+        <ol><li><article><p>{OTHER * 9}.</article></ol>
         </section></article><form><p>{OTHER}.<button>Send</button></form></main><footer><p>{OTHER}.</footer>""",
     "named": f"""<body class="has-sidebar"><div id=topNav>{LINKS}</div><div class=cookie-bar>{OTHER}.</div><div id=main>
         <div class="post tag-social">{STORY}<div class=ad-slot>{OTHER}.</div></div><div class=comment-list><div><p>
@@ -57,7 +58,9 @@ def test_decoding_and_marginals_agree_with_trying_every_labelling():
     for length in range(1, 8):
         gains, transitions = rng.normal(size=length), rng.normal(size=(2, 2))
         labellings = np.array(list(product((0, 1), repeat=length)))
-        scores = np.array([gains @ labels + sum(transitions[pair] for pair in pairwise(labels)) for labels in labellings])
+        scores = np.array(
+            [gains @ labels + sum(transitions[pair] for pair in pairwise(labels)) for labels in labellings]
+        )
         crf = Crf({str(place): gain for place, gain in enumerate(gains.tolist())}, transitions.tolist())
         assert crf.decode([[str(place), "unknown"] for place in range(length)]) == list(labellings[scores.argmax()])
         chances, _ = marginals(np.tile(gains, 2), transitions, np.tile(np.arange(length), 2))

@@ -74,11 +74,11 @@ def test_perplexities_match_the_plain_model_however_the_join_is_split(odd_docs,
     assert plain.discounts[ORDER][1] != 0.5
 
     def in_order(rows):
-        return [value for row in sorted(rows, key=lambda row: (str(row[0]), row[2] or 0)) for value in row]
+        return sorted(map(tuple, rows), key=lambda row: (str(row[0]), row[2] or 0))
 
-    expected = [(doc_id, lang, plain.perplexity(text)) for doc_id, text, lang, *_ in odd_documents()]
-    found = perplexity.perplexities(odd_docs, model, hot_grams).collect()
-    assert in_order(found) == pytest.approx(in_order(expected), rel=1e-5)
+    expected = in_order((doc_id, lang, plain.perplexity(text)) for doc_id, text, lang, *_ in odd_documents())
+    found = in_order(perplexity.perplexities(odd_docs, model, hot_grams).collect())
+    assert found == [(*key, value and pytest.approx(value, rel=1e-5)) for *key, value in expected]
 
 
 def test_each_language_is_cut_at_its_own_quantile_but_not_below_twice_its_median(spark, as_if_large):
@@ -87,7 +87,9 @@ def test_each_language_is_cut_at_its_own_quantile_but_not_below_twice_its_median
     found = perplexity.classify(frame(spark, "doc_id bigint, lang string, perplexity double", rows)).collect()
     assert len(found) == len(rows)
     assert {row.lang: row.threshold for row in found} == {"even": 10, "spread": 7, None: 100, "blank": None}
-    assert {(row.lang, row.perplexity) for row in found if not row.kept} == {("spread", 8), (None, None), ("blank", None)}
+    assert {
+        (row.lang, row.perplexity) for row in found if not row.kept
+    } == {("spread", 8), (None, None), ("blank", None)}
 
 
 def test_a_text_is_trusted_only_if_all_its_labels_are_good(spark):
@@ -100,6 +102,8 @@ def test_withheld_good_documents_are_kept_and_most_bad_ones_are_not(spark, sampl
     docs, labels = (read_corpus_table(spark, sample_data, name) for name in ("documents", "labels"))
     scores = perplexity.perplexities(docs, train_kneser_ney(trusted_texts(docs, labels.where("doc_id % 2 = 0"))))
     kept = {row.doc_id: row.kept for row in perplexity.classify(scores).collect()}
-    withheld = Counter((row["quality"], kept[row["doc_id"]]) for row in stored_rows(sample_data, "labels") if row["doc_id"] % 2)
+    withheld = Counter(
+        (row["quality"], kept[row["doc_id"]]) for row in stored_rows(sample_data, "labels") if row["doc_id"] % 2
+    )
     assert withheld[1, True] > 30 * withheld[1, False]
     assert withheld[0, False] > 2 * withheld[0, True]

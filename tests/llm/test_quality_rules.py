@@ -31,7 +31,9 @@ def numbered(start, stop):
 
 def test_counts_and_fixed_checks_match_plain_counting(spark):
     at_the_limits = [numbered(0, 19), numbered(0, 20), *(f"{numbered(0, size)} {numbered(0, 9)}" for size in (50, 51))]
-    repeats = ["a " * 8, "a " * 8, "a " * 9, f"{numbered(0, 7)} x {numbered(0, 7)}", "a\n \n \na\na \na\r\n\xa0\n\xa0<#>"]
+    repeats = [
+        "a " * 8, "a " * 8, "a " * 9, f"{numbered(0, 7)} x {numbered(0, 7)}", "a\n \n \na\na \na\r\n\xa0\n\xa0<#>"
+    ]
     texts = [row[1] for row in odd_documents()] + at_the_limits + repeats
     judged = quality_rules.judge_quality(from_texts(spark, texts), DecisionList())
     found = judged.select(*quality_rules.REPORTED_COUNTS, "base_failed", "kept").collect()
@@ -54,7 +56,9 @@ def test_a_conjunction_and_a_second_rule_are_recovered_from_noisy_labels():
 
 
 def test_nothing_is_learned_from_one_class_or_from_features_that_tie():
-    for values, is_bad in ((np.arange(9.0), [True] * 9), (np.arange(9.0), [False] * 9), (np.ones(40), [True, False] * 20)):
+    for values, is_bad in (
+        (np.arange(9.0), [True] * 9), (np.arange(9.0), [False] * 9), (np.ones(40), [True, False] * 20)
+    ):
         assert learn_decision_list({"a": values}, np.array(is_bad)) == DecisionList()
 
 
@@ -68,12 +72,17 @@ def test_the_first_matching_rule_is_named_and_its_name_is_its_sql(spark):
 
 def test_rules_learned_among_odd_rows_filter_with_one_pass_over_the_texts(spark, odd_docs, capsys):
     # Made-up spam, under ids that the odd documents don't have.
-    spam = from_texts(spark, [prose(seed, 40).replace(" ", "$$$ ") for seed in range(12)]).withColumn("doc_id", F.lit(999))
-    labels = frame(spark, SCHEMAS["labels"], [(999, 0, None), (1, None, 0), *((row[0], 1, 0) for row in odd_documents())])
+    spam = from_texts(
+        spark, [prose(seed, 40).replace(" ", "$$$ ") for seed in range(12)]
+    ).withColumn("doc_id", F.lit(999))
+    labels = frame(
+        spark, SCHEMAS["labels"], [(999, 0, None), (1, None, 0), *((row[0], 1, 0) for row in odd_documents())]
+    )
     docs = odd_docs.union(spam)
     kept = quality_rules.keep_passing(docs.repartition(2), quality_rules.learn_quality_rules(docs, labels))
     assert kept.dtypes == docs.dtypes
-    assert Counter(row[:5] for row in kept.collect()) == Counter(row for row in odd_documents() if not plain_counts(row[1])[-1])
+    expected = Counter(row for row in odd_documents() if not plain_counts(row[1])[-1])
+    assert Counter(row[:5] for row in kept.collect()) == expected
     quality_rules.keep_passing(spam, DecisionList(((Condition("echo_share", True, 0.5),),))).explain()
     assert capsys.readouterr().out.count("count(") == 1
 

@@ -25,7 +25,8 @@ def estimates(spark, family, pairs):
 
 def exact(text, other_text):
     one, other = shingles(text), shingles(other_text)
-    return len(one & other) / len(one | other) if one | other else 1, len(one & other) / len(one) if one else 1, len(one)
+    shared = len(one & other)
+    return shared / len(one | other) if one | other else 1, shared / len(one) if one else 1, len(one)
 
 
 def test_small_sets_are_compared_exactly(spark):
@@ -47,7 +48,9 @@ def test_containment_in_a_far_larger_text_is_unknown_rather_than_wrong(spark):
 def test_the_merged_sketches_of_parts_are_the_sketch_of_the_whole(spark):
     family, words = BottomK(), prose(1, 10_000).split()
     parts = [("long", " ".join(words[start : start + 1004])) for start in range(0, 10_000, 1000)]
-    sketched = family.with_sketch(frame(spark, "group string, text string", [*parts, parts[0], ("long", None), (None, "")]))
+    sketched = family.with_sketch(
+        frame(spark, "group string, text string", [*parts, parts[0], ("long", None), (None, "")])
+    )
     whole = family.with_sketch(from_texts(spark, [" ".join(words)])).first().sketch
     assert len(whole) == family.k
     assert dict(family.merge_groups(sketched, ["group"]).collect()) == {"long": whole, None: []}

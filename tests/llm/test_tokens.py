@@ -49,7 +49,9 @@ def test_a_tokenizer_that_encodes_white_space_gets_whole_texts_only():
     assert narrow != wide
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_odd_documents_survive_the_round_trip(spark, odd_docs, plain_ids, tmp_path, as_if_large, encoding, stored_as):
     rows = sorted(odd_documents(), key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     ids = [plain_ids(row[1], 2) for row in rows]
