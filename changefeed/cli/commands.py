@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -16,15 +17,19 @@ from changefeed.functions.times import WINDOW
 from changefeed.jobs import export as exporting
 from changefeed.jobs import maintenance
 from changefeed.jobs.end_to_end import feed_to_dashboard
+from changefeed.jobs.ledger import ProgressLedger
+from changefeed.jobs.recovery import DeadLetterReplay
 from changefeed.jobs.report import publish_reports
 from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI
 from changefeed.plans.dashboard.lists import recent_rows
+from changefeed.plans.dashboard.snapshots import newest_export
 from changefeed.plans.feed.normalize import COMMENT_LIMIT, SOURCE_TAG
 from changefeed.plans.history.audits import table_sizes
 from changefeed.plans.messages.enrichment import enrich
-from changefeed.plans.messages.routing import read_routed, write_routed
+from changefeed.plans.messages.routing import DEAD_LETTERS, read_routed, write_routed
 from changefeed.plans.messages.validation import valid_events
 from changefeed.sources import lookup as lookups
+from changefeed.sources.batch_table import MERGED_FILE_BYTES
 from changefeed.sources.snapshots import read_export_files, read_fallback_files
 from changefeed.sources.tables import read_histories
 from changefeed.sources.warehouse import Warehouse
@@ -57,6 +62,7 @@ _FOLDER_JOBS = {
 
 _OUTPUT = path("--output", "the folder to write to")
 _PROGRESS = path("--progress", "the folder for this stream's saved progress")
+_SINCE = option("--since", type=date.fromisoformat, help="read only what a warehouse got from this UTC day on")
 
 
 def _command(*options: AddOptions) -> Callable[[Action], Action]:
@@ -129,12 +135,11 @@ def reset(spark: SparkSession, options: Namespace) -> None:
     print(f"The warehouse is empty. Its old files in {retired} are no longer used and can be removed.")
 
 
-@_command(given.add_histories, option("--rows", type=int, default=10, help="how many rows to show per table"))
+@_command(given.add_histories, _SINCE, option("--rows", type=int, default=10, help="how many rows to show per table"))
 def status(spark: SparkSession, options: Namespace) -> None:
     """Show the size and the most recently written rows of each summary table."""
-    histories = given.histories(spark, options)
-    table_sizes(histories).show(truncate=False)
-    for series, history in histories.items():
+    table_sizes(given.histories(spark, options, options.since)).show(truncate=False)
+    for series, history in given.newest_parts(spark, options, dict.fromkeys(ALL_SERIES, options.rows)).items():
         recent_rows(history, series, options.rows).show(options.rows, truncate=False)
 
 
@@ -145,10 +150,17 @@ def preview(spark: SparkSession, options: Namespace) -> None:
     run_until_interrupted(job)
 
 
-@_command(option("job", choices=_FOLDER_JOBS), given.add_stream, _OUTPUT)
+@_command(
+    option("job", choices=_FOLDER_JOBS),
+    given.add_stream,
+    _OUTPUT,
+    option("--salts", type=int, default=patterns.NewPageFollowups.salts, help="for follow-ups: the tasks per hot page"),
+)
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the further stream jobs, keeping its progress and results in one folder."""
     job = _FOLDER_JOBS[options.job](spark, given.log(options), options.output, settings=given.stream(options))
+    if isinstance(job, patterns.NewPageFollowups):
+        job.salts = options.salts
     run_until_interrupted(job)
 
 
@@ -175,20 +187,24 @@ def sliding(spark: SparkSession, options: Namespace) -> None:
 @_command(given.add_histories, _OUTPUT, given.add_limits)
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish the newest rows of the summary tables as the next export of CSV snapshots."""
-    number = exporting.export_snapshots(spark, given.histories(spark, options), options.output, given.limits(options))
+    limits = given.limits(options)
+    number = exporting.export_snapshots(spark, given.newest_parts(spark, options, limits), options.output, limits)
     print(f"Published export {number} in {options.output}")
 
 
 @_command(
     path("--exports", "the folder of numbered exports"),
-    option("--export-id", type=int, help="the one export to report on; by default all"),
+    option("--export-id", type=int, help="the one export to report on; by default the newest"),
+    option("--all", action="store_true", help="report on every export"),
     option("--fallback", metavar="PATH", help="the folder of samples that stand in for missing snapshots"),
     option("--unquoted", action="store_true", help="split at every comma, for snapshots written without quoting"),
     _OUTPUT,
 )
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Publish the dashboard's JSON document for each export."""
+    """Replace the dashboard's JSON document and its freshness view with those of the newest export."""
     files = read_export_files(spark, options.exports, options.export_id)
+    if not options.all and options.export_id is None:
+        files = newest_export(files)
     samples = read_fallback_files(spark, options.fallback)
     publish_reports(files, samples, options.output, exports_folder=options.exports, quoted=not options.unquoted)
 
@@ -197,10 +213,25 @@ def report(spark: SparkSession, options: Namespace) -> None:
 def run_all(spark: SparkSession, options: Namespace) -> None:
     """Run every stage from the captured feed to the report, and show the headline values."""
     warehouse = Warehouse(spark, options.database, f"{options.output}/warehouse")
-    document = feed_to_dashboard(given.feed(options), given.lookup(spark, options), warehouse, options.output)
+    feed, lookup = given.feed(options), given.lookup(spark, options)
+    document = feed_to_dashboard(feed, lookup, warehouse, options.output, given.LOGGED_BACKLOG)
     document.select("summary.*").show(vertical=True, truncate=False)
 
 
+@_command(
+    given.add_feed,
+    given.add_lookup,
+    given.add_warehouse,
+    _OUTPUT,
+    option("--period", type=given.duration, default=ProgressLedger.period, help="the time that one delivery covers"),
+)
+def ledger(spark: SparkSession, options: Namespace) -> None:
+    """Ingest and count the captured feed delivery by delivery, and record what became of each in a ledger."""
+    job = ProgressLedger(given.warehouse(spark, options), options.output, options.period, given.LOGGED_BACKLOG)
+    job.catch_up(given.feed(options).read(spark), given.lookup(spark, options))
+    job.read().orderBy("delivery_start", ascending=False).show(truncate=False)
+
+
 @_command(given.add_log, _OUTPUT)
 def validate(spark: SparkSession, options: Namespace) -> None:
     """Split the whole log into an event archive and dead letters, and count the verdicts."""
@@ -218,11 +249,35 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     """Recount the whole log, and append corrections for the events that the stream dropped as late."""
     warehouse = given.warehouse(spark, options).open()
     events = enrich(valid_events(given.log(options).read(spark), "bot"), given.lookup(spark, options))
-    tables = {series: warehouse.table(series) for series in ALL_SERIES}
-    for series, corrections in maintenance.backfill(tables, events, options.window).items():
+    for series, corrections in maintenance.backfill(warehouse.tables(), events, options.window).items():
         print(f"{series.name}: {corrections.count()} corrections")
 
 
+@_command(
+    path("--archive", "the output of validate, or the folder named output of the archive stream"),
+    option("--accept", nargs="+", required=True, metavar="VERSION", help="the message versions to accept"),
+    given.add_lookup,
+    given.add_warehouse,
+    option("--window", type=given.duration, default=WINDOW, help="the width of the stored windows"),
+)
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Judge the dead letters again under further message versions, and add the recovered events to the tables."""
+    warehouse, routed = given.warehouse(spark, options).open(), read_routed(spark, options.archive)
+    job = DeadLetterReplay(spark, warehouse.tables(), f"{warehouse.progress_folder()}/replays")
+    dead_letters = routed.where(routed["route"] == DEAD_LETTERS)
+    for series, raised in job.run(dead_letters, given.lookup(spark, options), options.accept, options.window).items():
+        print(f"{series.name}: {raised.count()} raised counts")
+    job.remaining().groupBy("verdict").count().show()
+
+
+@_command(given.add_warehouse, option("--file-bytes", type=int, default=MERGED_FILE_BYTES, help="the size to aim at"))
+def merge_files(spark: SparkSession, options: Namespace) -> None:
+    """Merge the many small files of the summary tables' finished days, keeping every row."""
+    warehouse = given.warehouse(spark, options).open()
+    for series, days in maintenance.merge_files(warehouse, options.file_bytes).items():
+        print(f"{series.name}: merged {len(days)} days. Nothing reads {warehouse.table(series).path}/_replaced.")
+
+
 @_command(given.add_histories, _OUTPUT)
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Publish the histories' current rows, one per key."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+import logging
 import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Mapping
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,13 @@ from changefeed.sources.lookup import read_lookup
 from changefeed.sources.message_log import START_POSITIONS, FolderLog, KafkaLog, MessageLog
 from changefeed.sources.tables import read_histories
 from changefeed.sources.warehouse import Warehouse
-from changefeed.streaming.runner import LIVE, StreamSettings
+from changefeed.streaming.runner import BACKLOG, LIVE, StreamSettings
 
 AddOptions = Callable[[ArgumentParser], object]
 
+# On the command line, jobs report through the logging module.
+LOGGED_BACKLOG = dataclasses.replace(BACKLOG, report=logging.getLogger("changefeed").info)
+
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -56,7 +61,7 @@ def feed(options: Namespace) -> FeedCapture:
 def add_log(parser: ArgumentParser) -> None:
     """Where the message log is."""
     parser.add_argument("--log", required=True, help="the message log: a folder, or kafka://BROKERS/TOPIC")
-    parser.add_argument("--max-batch", type=int, help="a batch's limit: bytes of a folder, or records of a topic")
+    parser.add_argument("--max-batch", type=int, help="a live batch's limit: a folder's bytes or a topic's records")
     parser.add_argument("--read-tasks", type=int, help="the least number of tasks that share a topic's partitions")
 
 
@@ -76,7 +81,7 @@ def add_pace(parser: ArgumentParser) -> None:
 
 def pace(options: Namespace) -> StreamSettings:
     """The settings that :func:`add_pace` describes."""
-    return StreamSettings(trigger=None if options.once else options.trigger)
+    return dataclasses.replace(LOGGED_BACKLOG, trigger=None if options.once else options.trigger)
 
 
 def add_stream(parser: ArgumentParser) -> None:
@@ -91,10 +96,10 @@ def add_stream(parser: ArgumentParser) -> None:
 
 def stream(options: Namespace) -> StreamSettings:
     """The settings that :func:`add_stream` describes."""
-    return StreamSettings(
+    return dataclasses.replace(
+        pace(options),
         window=options.window,
         lateness=options.lateness,
-        trigger=pace(options).trigger,
         start=options.start,
         state_partitions=options.state_partitions,
     )
@@ -106,14 +111,17 @@ def add_database(parser: ArgumentParser) -> None:
 
 
 def add_warehouse(parser: ArgumentParser) -> None:
-    """Where the warehouse is."""
+    """Where the warehouse and its tables are."""
     add_database(parser)
     parser.add_argument("--location", required=True, metavar="PATH", help="the folder of the warehouse")
+    for one in ALL_SERIES:
+        parser.add_argument(_flag(one, "location"), metavar="PATH", help="a folder of its own for this table")
 
 
 def warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    """The warehouse that :func:`add_warehouse` describes."""
-    return Warehouse(spark, options.database, options.location)
+    """The warehouse that :func:`add_warehouse` or :func:`add_histories` describes."""
+    own = {one: folder for one in ALL_SERIES if (folder := getattr(options, f"{one.name}_location", None))}
+    return Warehouse(spark, options.database, options.location, own)
 
 
 def add_histories(parser: ArgumentParser) -> None:
@@ -124,11 +132,16 @@ def add_histories(parser: ArgumentParser) -> None:
     source.add_argument("--data-dir", metavar="PATH", help="a data folder with the histories as Parquet tables")
 
 
-def histories(spark: SparkSession, options: Namespace) -> Histories:
-    """The histories that :func:`add_histories` describes."""
+def histories(spark: SparkSession, options: Namespace, since: date | None = None) -> Histories:
+    """The histories that :func:`add_histories` describes. A warehouse is read only from the day ``since`` on."""
     if options.data_dir:
         return read_histories(spark, options.data_dir)
-    return warehouse(spark, options).open().histories()
+    return warehouse(spark, options).histories(since) if since else warehouse(spark, options).open().histories()
+
+
+def newest_parts(spark: SparkSession, options: Namespace, rows: Mapping[Series, int]) -> Histories:
+    """Enough of the :func:`histories` to hold their most recently written ``rows``."""
+    return histories(spark, options) if options.data_dir else warehouse(spark, options).newest_parts(rows)
 
 
 def add_series(parser: ArgumentParser) -> None:
@@ -144,7 +157,7 @@ def series(options: Namespace) -> Series:
 def add_limits(parser: ArgumentParser) -> None:
     """How many rows each snapshot has."""
     for one, rows in RECENT_ROWS.items():
-        parser.add_argument(f"--{one.name.replace('_', '-')}-rows", type=int, default=rows, help="rows to export")
+        parser.add_argument(_flag(one, "rows"), type=int, default=rows, help="rows to export")
 
 
 def limits(options: Namespace) -> dict[Series, int]:
@@ -164,3 +177,7 @@ def lookup(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.lookup.endswith(".parquet"):
         return spark.read.parquet(options.lookup).select(*LOOKUP_COLUMNS)
     return read_lookup(spark, options.lookup)
+
+
+def _flag(one: Series, topic: str) -> str:
+    return f"--{one.name.replace('_', '-')}-{topic}"

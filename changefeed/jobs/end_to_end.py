@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from changefeed.jobs.export import export_snapshots
 from changefeed.jobs.report import publish_reports
+from changefeed.plans.dashboard.lists import RECENT_ROWS
 from changefeed.sources.feed import FeedCapture
 from changefeed.sources.lookup import publish_lookup
 from changefeed.sources.message_log import FolderLog
@@ -13,10 +14,12 @@ from changefeed.sources.snapshots import read_export_files, read_fallback_files
 from changefeed.sources.warehouse import Warehouse
 from changefeed.streaming.counting import WarehouseCounts
 from changefeed.streaming.ingest import FeedIngest
-from changefeed.streaming.runner import BACKLOG
+from changefeed.streaming.runner import BACKLOG, StreamSettings
 
 
-def feed_to_dashboard(feed: FeedCapture, lookup: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
+def feed_to_dashboard(
+    feed: FeedCapture, lookup: DataFrame, warehouse: Warehouse, folder: str, settings: StreamSettings = BACKLOG
+) -> DataFrame:
     """Bring the report up to date with the captured feed, and return a scan of its document.
 
     Each stage reads what the one before has written below ``folder``, and a stage that fails ends the run. Both streams
@@ -27,8 +30,8 @@ def feed_to_dashboard(feed: FeedCapture, lookup: DataFrame, warehouse: Warehouse
 
     warehouse.create()
     published_lookup = publish_lookup(lookup, f"{folder}/lookup")
-    FeedIngest(spark, log, feed, f"{folder}/progress", settings=BACKLOG).run()
-    WarehouseCounts(spark, log, warehouse, published_lookup, settings=BACKLOG).run()
-    export_id = export_snapshots(spark, warehouse.histories(), exports)
+    FeedIngest(spark, log, feed, f"{folder}/progress", settings=settings).run()
+    WarehouseCounts(spark, log, warehouse, published_lookup, settings=settings).run()
+    export_id = export_snapshots(spark, warehouse.newest_parts(RECENT_ROWS), exports)
     files = read_export_files(spark, exports, export_id)
     return publish_reports(files, read_fallback_files(spark, None), f"{folder}/report", exports_folder=exports)

@@ -22,6 +22,7 @@ def export_snapshots(
     """Publish each history's most recently written rows as the next export in ``folder``, and return its number.
 
     The files appear together. If any of them fails, the previous export remains the newest and nothing is left behind.
+    For a warehouse, pass its ``newest_parts``, so that the cost doesn't grow with the length of the histories.
     """
     exports = VersionedFolder(spark, folder)
     with exports.publish() as export:

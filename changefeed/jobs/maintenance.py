@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.functions.aggregates import summed
-from changefeed.functions.times import MICROSECOND, WINDOW, shifted, utc_day, utc_now
+from changefeed.functions.times import DAY, MICROSECOND, WINDOW, shifted, utc_day, utc_now
 from changefeed.model import ALL_SERIES, Histories, Series
 from changefeed.plans.activity.counts import count_by_window
 from changefeed.plans.history import totals
 from changefeed.plans.history.audits import column_profile
 from changefeed.plans.history.current import current_rows
 from changefeed.session import side_by_side
-from changefeed.sources.batch_table import BatchTable
+from changefeed.sources.batch_table import MERGED_FILE_BYTES, BatchTable
 from changefeed.sources.keyed_table import KeyedTable
 from changefeed.sources.scratch import materialize
 from changefeed.sources.tables import HISTORY_TABLES
@@ -25,15 +25,30 @@ from changefeed.sources.versions import publish_tables
 from changefeed.sources.warehouse import Warehouse
 
 
-def load_histories(warehouse: Warehouse, histories: Histories, batch: str = "import") -> None:
-    """Copy existing histories, row for row, into the warehouse. A ``batch`` that is loaded already is skipped."""
+def load_histories(warehouse: Warehouse, histories: Histories, batch: str = "import", period: timedelta = DAY) -> None:
+    """Copy existing histories, row for row, into the warehouse, with separate files for each ``period`` of writing.
+
+    A ``batch`` that is loaded already is skipped.
+    """
 
     def load(series: Series) -> None:
-        warehouse.table(series).append(histories[series].select(*series.columns), batch)
+        warehouse.table(series).append(histories[series].select(*series.columns), batch, period=period)
 
     side_by_side(warehouse.spark, load, histories)
 
 
+def merge_files(warehouse: Warehouse, file_bytes: int = MERGED_FILE_BYTES) -> dict[Series, list[date]]:
+    """Merge the small files of each table's finished days, keeping every row, and return the days that were merged."""
+    days = side_by_side(warehouse.spark, lambda one: warehouse.table(one).merge_finished_days(file_bytes), ALL_SERIES)
+    return dict(zip(ALL_SERIES, days))
+
+
+def next_write_time(history: DataFrame, now: datetime | None = None) -> Column:
+    """The time of the clock, or one just after the history's last write if the clock is behind that."""
+    after_stored = history.select(shifted(F.max("batch_written_at"), MICROSECOND)).scalar()
+    return F.greatest(F.lit(now or utc_now()), after_stored)
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """List the summary tables that the catalog knows, and give every column's type and numbers of rows and nulls."""
     listed = warehouse.table_names()
@@ -68,10 +83,8 @@ def backfill(
     def correct(series: Series, table: BatchTable) -> DataFrame:
         history = table.read()
         recount = finest.groupBy(*series.key, "window_end").agg(*summed(*series.count_columns))
-        after_stored = history.select(shifted(F.max("batch_written_at"), MICROSECOND)).scalar()
-        written_at = F.greatest(F.lit(now or utc_now()), after_stored)
         needed = totals.corrections(history, recount, series)
-        corrections = materialize(needed.withColumn("batch_written_at", written_at))
+        corrections = materialize(needed.withColumn("batch_written_at", next_write_time(history, now)))
         if not corrections.isEmpty():
             table.append(corrections.select(*series.columns), f"backfill-{uuid.uuid4().hex}")
         return corrections

@@ -8,21 +8,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.functions.times import HOUR, utc_day
 from changefeed.jobs import export, maintenance
 from changefeed.jobs.end_to_end import feed_to_dashboard
+from changefeed.jobs.ledger import ProgressLedger
+from changefeed.jobs.recovery import DeadLetterReplay
 from changefeed.jobs.report import publish_reports
-from changefeed.model import ALL_SERIES, BY_WIKI, THROUGHPUT
+from changefeed.model import ALL_SERIES, BY_WIKI, SCHEMA_VERSION, THROUGHPUT
 from changefeed.operators.spans import time_span
-from changefeed.plans.dashboard.document import list_entries
-from changefeed.plans.dashboard.snapshots import csv_records
+from changefeed.operators.stacking import stack
+from changefeed.plans.dashboard.document import list_entries, list_overview
+from changefeed.plans.dashboard.snapshots import csv_records, export_times, newest_export
+from changefeed.plans.history.audits import write_days
 from changefeed.plans.messages.stored import stored_events
 from changefeed.plans.series import stack_series
+from changefeed.session import side_by_side
 from changefeed.sources.feed import FeedCapture
-from changefeed.sources.scratch import scratch_path
+from changefeed.sources.lookup import publish_lookup
+from changefeed.sources.message_log import FolderLog
+from changefeed.sources.scratch import materialize, scratch_path
 from changefeed.sources.snapshots import SNAPSHOT_SUFFIX, read_export_files
 from changefeed.sources.tables import read_histories, read_table, table_path
 from changefeed.sources.warehouse import scratch_warehouse
+from changefeed.streaming.archiving import EventArchive
+from changefeed.streaming.counting import WarehouseCounts
 from changefeed.streaming.replay import replay_counts
+from changefeed.streaming.runner import BACKLOG, StreamJob
+
+# The message versions whose fields mean the same as ours.
+ACCEPTED_VERSIONS = (SCHEMA_VERSION, "1.1", "2.0")
 
 
 def warehouse_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +65,20 @@ def dashboard_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select("export_id", *lengths, "summary.*")
 
 
+def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the live report from the newest export after the first day and again at the end; outline both reports."""
+    files, samples = read_table(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "fallback_files")
+    days = export_times(files).withColumn("day", utc_day("exported_at"))
+    first_day = materialize(days.where(F.col("day") == days.select(F.min("day")).scalar()))
+    folder = scratch_path(spark, "live-report")
+
+    def refresh(number: int, present: DataFrame) -> DataFrame:
+        report = publish_reports(newest_export(present), samples, folder, quoted=False)
+        return list_overview(report).select(F.lit(number).alias("refresh_no"), "*")
+
+    return stack([refresh(1, files.join(first_day, "export_id", "left_semi")), refresh(2, files)])
+
+
 def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the captured feed to the report, and give the entries of the report's three lists."""
     feed, lookup = FeedCapture(table_path(data_dir, "feed_lines")), read_table(spark, data_dir, "wiki_lookup")
@@ -61,6 +89,21 @@ def feed_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def progress_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and count the feed three hours at a time, and give what each delivery published, dropped and stored."""
+    ledger = ProgressLedger(scratch_warehouse(spark, separate_locations=True), scratch_path(spark, "ledger"))
+    ledger.catch_up(read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "wiki_lookup"))
+    return ledger.read()
+
+
+def history_file_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the histories as hourly files, merge those of finished days, and tell what each day then holds."""
+    warehouse = scratch_warehouse(spark, separate_locations=True)
+    maintenance.load_histories(warehouse, read_histories(spark, data_dir), period=HOUR)
+    maintenance.merge_files(warehouse)
+    return write_days(warehouse.histories())
+
+
 def history_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the whole per-wiki history as CSV, and read it back to show that nothing is lost."""
     folder = scratch_path(spark, "dump")
@@ -106,3 +149,14 @@ def late_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = maintenance.backfill({BY_WIKI: on_time.table}, stored_events(spark, data_dir, "bot"))[BY_WIKI]
     recovered = F.col("edit_count") - F.col("stored_count")
     return corrections.select("window_start", "wiki", "stored_count", "edit_count", recovered.alias("recovered_events"))
+
+
+def dead_letter_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the log and file its dead letters, then accept newer versions and give the counts that a replay raises."""
+    log, warehouse = FolderLog(table_path(data_dir, "message_log")), scratch_warehouse(spark)
+    lookup = publish_lookup(read_table(spark, data_dir, "wiki_lookup"), scratch_path(spark, "lookup"))
+    archive = EventArchive(spark, log, scratch_path(spark, "archive"), settings=BACKLOG)
+    side_by_side(spark, StreamJob.run, [WarehouseCounts(spark, log, warehouse, lookup, settings=BACKLOG), archive])
+    replay = DeadLetterReplay(spark, warehouse.tables(), scratch_path(spark, "replays"))
+    raised = replay.run(archive.dead_letters(), lookup, ACCEPTED_VERSIONS)
+    return stack_series(raised).select("series", "window_start", "name", *THROUGHPUT.count_columns, "recovered_events")

@@ -23,16 +23,17 @@ def publish_reports(
     """Publish one JSON document per export as the next version of ``folder``, and return a scan of the documents.
 
     The version's ``view=dashboard`` folder has the whole documents, one per line. A folder ``view=SERIES`` offers that
-    series' list alone, with its source.
+    series' list alone, with its source, and ``view=freshness`` only the sources. To keep one live report current,
+    pass the files of ``snapshots.newest_export``.
 
     Args:
         exports_folder: where the snapshot files lie, as the documents should state it.
         quoted: whether cells may be quoted, as they are in this library's exports.
     """
     spark = snapshot_files.sparkSession
-    sources = snapshots.choose_sources(snapshot_files, fallback_files, exports_folder)
-    rows = snapshots.snapshot_rows(sources, snapshot_files, fallback_files, quoted=quoted)
-    reports = document.documents(sources, rows, exports_folder, generated_at)
+    reports = document.documents(
+        snapshot_files, fallback_files, exports_folder=exports_folder, quoted=quoted, generated_at=generated_at
+    )
     with VersionedFolder(spark, folder).publish() as version:
         storage.make_folder(spark, f"{version.path}/view={document.WHOLE_VIEW}")
         document.json_views(reports).write.mode("append").partitionBy("view").text(version.path)

@@ -7,40 +7,50 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.times import iso_millis_text, utc_now
+from changefeed.functions.evaluation import let, once
+from changefeed.functions.numbers import human_count
+from changefeed.functions.times import iso_millis_text, iso_text, utc_now
 from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI, HISTORY_TIME_COLUMNS, THROUGHPUT, Series
+from changefeed.plans.dashboard import snapshots
 from changefeed.plans.dashboard.headlines import headline_columns
-from changefeed.plans.dashboard.snapshots import EXPORTS_FOLDER, export_folder
 from changefeed.plans.series import OVERALL_NAME
+from changefeed.sources.snapshots import FALLBACK_SUFFIX, SNAPSHOT_SUFFIX
 
 WHOLE_VIEW = "dashboard"
+FRESHNESS_VIEW = "freshness"
 
 _COUNTS = ("edit_count", "bot_edit_count", "human_edit_count")
 
 
 def documents(
-    sources: DataFrame, rows: DataFrame, exports_folder: str = EXPORTS_FOLDER, generated_at: datetime | None = None
+    snapshot_files: DataFrame,
+    fallback_files: DataFrame,
+    *,
+    exports_folder: str = snapshots.EXPORTS_FOLDER,
+    quoted: bool = False,
+    generated_at: datetime | None = None,
 ) -> DataFrame:
-    """One document per export, from its chosen sources and their snapshot rows.
+    """One document per export. Only a missing file is replaced by its series' sample.
 
     The throughput list has every row, oldest window first. The other two have the rows of their file's last write,
-    busiest first. Times are compared as text, and ties keep the order of the file. A list is never longer than the
-    snapshot file it comes from, which is the result of a top-N query.
+    busiest first. Times are compared as text, and ties keep the order of the file.
+
+    Each list is parsed, filtered and sorted within its file's row, so the one shuffle brings together three finished
+    lists per export. The samples are parsed once; they are one row, no larger than a document.
     """
-    lists = rows.groupBy("export_id").agg(*(_ordered_list(series).alias(series.name) for series in ALL_SERIES))
-    described = sources.groupBy("export_id").agg(F.struct(*map(_source, ALL_SERIES)).alias("sources"))
+    samples = _lists(fallback_files, [], FALLBACK_SUFFIX, quoted).select(F.struct("*")).scalar()
     assembled = (
-        described.join(lists, "export_id", "left")
-        .withColumns({series.name: F.coalesce(series.name, F.array()) for series in ALL_SERIES})
-        .withColumn("last_writes", F.struct(*(_last_write(series).alias(series.name) for series in ALL_SERIES)))
-        .withColumns({series.name: _rows_of_last_write(series) for series in (BY_WIKI, BY_FAMILY)})
-        .withColumn("latest", F.get(_rows_of_last_write(THROUGHPUT), 0))
+        _lists(snapshot_files, ["export_id"], SNAPSHOT_SUFFIX, quoted)
+        .withColumn("samples", once(samples))
+        .withColumn("sources", F.struct(*(_source(series, exports_folder) for series in ALL_SERIES)))
+        .withColumns({series.name: _entries(series) for series in ALL_SERIES})
+        .withColumn("latest", F.get(_last_write(F.col(THROUGHPUT.name)), 0))
     )
     headlines = headline_columns(F.col("latest"), F.get(BY_WIKI.name, 0), F.get(BY_FAMILY.name, 0))
     return assembled.select(
         "export_id",
         iso_millis_text(F.lit(generated_at or utc_now())).alias("generated_at"),
-        export_folder(exports_folder).alias("data_dir"),
+        snapshots.export_folder(exports_folder).alias("data_dir"),
         "sources",
         F.struct(*headlines).alias("summary"),
         *(series.name for series in ALL_SERIES),
@@ -48,8 +58,11 @@ def documents(
 
 
 def json_views(reports: DataFrame) -> DataFrame:
-    """Four ``json`` texts per document, each named by its ``view``: the whole, and every list alone with its source."""
-    contents = {WHOLE_VIEW: F.struct(*reports.columns)} | {
+    """Five ``json`` texts per document, named by ``view``: the whole, only its sources, and each list alone."""
+    contents = {
+        WHOLE_VIEW: F.struct(*reports.columns),
+        FRESHNESS_VIEW: F.struct(F.lit(True).alias("ok"), "generated_at", "data_dir", "sources"),
+    } | {
         name: F.struct("export_id", F.col(name).alias("rows"), F.col("sources")[name].alias("source"))
         for name in (series.name for series in ALL_SERIES)
     }
@@ -57,6 +70,25 @@ def json_views(reports: DataFrame) -> DataFrame:
     return reports.select(F.explode(F.map_from_arrays(F.lit(list(contents)), texts)).alias("view", "json"))
 
 
+def list_overview(reports: DataFrame) -> DataFrame:
+    """One row per document and ``series``: its source, the length of its list, and its count among the headlines."""
+
+    def overview(series: Series) -> Column:
+        source = F.col("sources")[series.name]
+        headline = f"top_{series.name_column}_edit_count" if series.name_column else "latest_edit_count"
+        return F.struct(
+            F.lit(series.name).alias("series"),
+            "export_id",
+            source["path"].alias("file_path"),
+            source["updated_at"].cast("timestamp").alias("updated_at"),
+            source["using_fallback"].alias("using_fallback"),
+            F.size(series.name).cast("bigint").alias("list_rows"),
+            F.col("summary")[headline].alias("headline_count"),
+        )
+
+    return reports.select(F.inline(F.array(*map(overview, ALL_SERIES))))
+
+
 def list_entries(reports: DataFrame) -> DataFrame:
     """The entries of every document's three lists, one row each, with their ``series`` and ``position`` from 1."""
 
@@ -76,29 +108,41 @@ def list_entries(reports: DataFrame) -> DataFrame:
     return reports.select("export_id", F.inline(F.concat(*map(entries, ALL_SERIES))))
 
 
-def _source(series: Series) -> Column:
-    details = F.struct(
-        F.col("file_path").alias("path"), iso_millis_text("updated_at").alias("updated_at"), "using_fallback"
-    )
-    return F.max(F.when(F.col("series") == series.name, details)).alias(series.name)
+def _lists(files: DataFrame, folder_keys: list[str], suffix: str, quoted: bool) -> DataFrame:
+    """One row per folder, with each series' file and the rows that it has ``shown``, in their order."""
+    rows, is_throughput = F.col("rows"), F.col("series") == THROUGHPUT.name
 
+    def ranked(row: Column, index: Column) -> Column:
+        by_window = F.when(is_throughput, F.coalesce(row["window_start"], F.lit(""))).alias("by_window")
+        by_count = F.when(~is_throughput, F.bitwise_not(row["edit_count"])).alias("by_count")
+        return F.struct(by_window, by_count, index.alias("index"), row.alias("row"))
 
-def _ordered_list(series: Series) -> Column:
-    if series.name_column:
-        values = [F.col("name").alias(series.name_column), "edit_count"]
-        rank = F.bitwise_not("edit_count")
-    else:
-        values = list(_COUNTS)
-        rank = F.coalesce("window_start", F.lit(""))
-    entry = F.struct("window_start", "window_end", *values, "batch_written_at")
-    ranked = F.when(F.col("series") == series.name, F.struct(rank.alias("rank"), "row_no", entry.alias("entry")))
-    return F.sort_array(F.collect_list(ranked))["entry"]
+    shown = F.sort_array(F.transform(F.when(is_throughput, rows).otherwise(_last_write(rows)), ranked))["row"]
+    parsed = snapshots.with_row_lists(files, suffix, quoted).withColumn("shown", shown)
+    return snapshots.files_by_series(parsed, folder_keys, suffix, "shown")
 
 
-def _last_write(series: Series) -> Column:
-    return F.array_max(F.col(series.name)["batch_written_at"])
+def _last_write(rows: Column) -> Column:
+    """A file that lacks the write time has null in all rows, which then count as one write."""
+    last = F.array_max(rows["batch_written_at"])
+    return let(last, lambda time: F.filter(rows, lambda row: row["batch_written_at"].eqNullSafe(time)))
 
 
-def _rows_of_last_write(series: Series) -> Column:
-    """A file that lacks the write time has null in all rows, which then count as one write."""
-    return F.filter(series.name, lambda entry: entry["batch_written_at"].eqNullSafe(F.col("last_writes")[series.name]))
+def _source(series: Series, exports_folder: str) -> Column:
+    own, sample = F.col(series.name), F.col("samples")[series.name]
+    path, updated_at, using_fallback = snapshots.source_columns(own, sample, F.lit(series.name), exports_folder)
+    exact = F.concat(iso_text(updated_at), F.lit("Z"))
+    time = F.when(F.unix_micros(updated_at) % 1000 == 0, iso_millis_text(updated_at)).otherwise(exact)
+    return F.struct(path.alias("path"), time.alias("updated_at"), using_fallback).alias(series.name)
+
+
+def _entries(series: Series) -> Column:
+    def entry(row: Column) -> Column:
+        values = {name: row["name" if name == series.name_column else name] for name in series.columns[:-1]}
+        if series.counts_bots:
+            values["human_edit_count"] = human_count(row["edit_count"], row["bot_edit_count"])
+        values["batch_written_at"] = row["batch_written_at"]
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    shown = F.coalesce(series.name, F.col("samples")[series.name])["shown"]
+    return F.coalesce(F.transform(shown, entry), F.array())

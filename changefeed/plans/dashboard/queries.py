@@ -81,9 +81,7 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the three lists in every export's dashboard document, in the order in which they are shown."""
-    files = _files(spark, data_dir)
-    sources = snapshots.choose_sources(*files)
-    return document.list_entries(document.documents(sources, snapshots.snapshot_rows(sources, *files)))
+    return document.list_entries(document.documents(*_files(spark, data_dir)))
 
 
 def _files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

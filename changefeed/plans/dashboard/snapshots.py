@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.functions import labels
+from changefeed.functions.evaluation import once
 from changefeed.functions.numbers import bot_percentage, human_count
 from changefeed.functions.text import parse_integer, strip
 from changefeed.model import ALL_SERIES, HISTORY_TIME_COLUMNS, THROUGHPUT
@@ -36,18 +37,40 @@ def choose_sources(
     That is the export's own file, even an empty one. Only a missing file is replaced by the series' sample. Where
     there is neither, the path says where the export's file should have been, and ``updated_at`` is null.
     """
-    own, sample = F.col("own"), F.col("sample")
     exports = _file_per_series(snapshot_files, ["export_id"], SNAPSHOT_SUFFIX).withColumnRenamed("file", "own")
     samples = _file_per_series(fallback_files, [], FALLBACK_SUFFIX).withColumnRenamed("file", "sample")
-    expected_path = F.concat(export_folder(exports_folder), F.lit("/"), "series", F.lit(SNAPSHOT_SUFFIX))
+    source = source_columns(F.col("own"), F.col("sample"), F.col("series"), exports_folder)
     # The samples are exactly one row per series, without their text.
-    return exports.join(F.broadcast(samples), "series").select(
-        "export_id",
-        "series",
+    return exports.join(F.broadcast(samples), "series").select("export_id", "series", *source)
+
+
+def source_columns(own: Column, sample: Column, series: Column, exports_folder: str) -> list[Column]:
+    """The ``file_path``, ``updated_at`` and ``using_fallback`` that follow from a series' own file and its sample."""
+    expected_path = F.concat(export_folder(exports_folder), F.lit("/"), series, F.lit(SNAPSHOT_SUFFIX))
+    return [
         F.coalesce(own["file_path"], sample["file_path"], expected_path).alias("file_path"),
         F.coalesce(own["modified_at"], sample["modified_at"]).alias("updated_at"),
         (own.isNull() & sample.isNotNull()).alias("using_fallback"),
-    )
+    ]
+
+
+def files_by_series(files: DataFrame, folder_keys: list[str], suffix: str, *contents: str) -> DataFrame:
+    """One row per folder, with a column per series: the time, path and ``contents`` of the file named after it."""
+    details = F.struct("modified_at", "file_path", *contents)
+    found = [F.max(F.when(F.col("file_name") == name + suffix, details)).alias(name) for name in _SERIES_NAMES]
+    return files.groupBy(*folder_keys).agg(*found)
+
+
+def export_times(snapshot_files: DataFrame) -> DataFrame:
+    """Each export that has a snapshot, with the time it was ``exported_at``: that of its newest snapshot."""
+    snapshots = _named_after_series(snapshot_files, SNAPSHOT_SUFFIX)
+    return snapshots.groupBy("export_id").agg(F.max("modified_at").alias("exported_at"))
+
+
+def newest_export(snapshot_files: DataFrame) -> DataFrame:
+    """The files of the export with the greatest time, then the greatest id. Finding it reads no file's text."""
+    newest = export_times(snapshot_files).agg(F.max(F.struct("exported_at", "export_id"))["export_id"]).first()[0]
+    return snapshot_files.where(F.col("export_id") == F.lit(newest))
 
 
 def export_folder(exports_folder: str) -> Column:
@@ -63,9 +86,30 @@ def snapshot_rows(
     Cells are bound by header name. Times stay text, and are null if the header lacks them; a count that isn't a plain
     integer is 0. Unless ``quoted``, every comma splits and quotes are ordinary characters.
     """
-    own = _with_series(snapshot_files, SNAPSHOT_SUFFIX)
-    borrowed = join_lookup(sources.where("using_fallback"), _with_series(fallback_files, FALLBACK_SUFFIX), ["series"])
-    return _parse(stack(files.select("export_id", "series", "file_text") for files in (own, borrowed)), quoted)
+    own = _named_after_series(snapshot_files, SNAPSHOT_SUFFIX)
+    samples = _named_after_series(fallback_files, FALLBACK_SUFFIX)
+    borrowed = join_lookup(sources.where("using_fallback"), samples, ["series"])
+    files = stack(part.select("export_id", "series", "file_text") for part in (own, borrowed))
+    rows = (
+        _with_lines(files, quoted)
+        .select("export_id", "series", "places", F.posexplode("lines").alias("row_no", "line"))
+        .where(F.col("row_no") > 0)
+        .withColumn("cells", _cells(F.col("line"), quoted))
+        .select("export_id", "series", "row_no", *_row_values(F.col("cells")))
+    )
+    humans = human_count(F.col("edit_count"), F.col("bot_edit_count")).alias("human_edit_count")
+    return rows.select(*rows.columns[:-1], humans, "batch_written_at")
+
+
+def with_row_lists(files: DataFrame, suffix: str, quoted: bool) -> DataFrame:
+    """Add each file's ``series`` and, as one array, its ``rows`` as :func:`snapshot_rows` reads them.
+
+    Both are null for a file that isn't named after a series.
+    """
+    named = _with_series(files, suffix).withColumn("file_text", F.when(F.col("series").isNotNull(), F.col("file_text")))
+    cells = F.transform(F.slice("lines", 2, F.array_size("lines")), lambda line: _cells(line, quoted))
+    rows = F.transform(cells, lambda line: F.struct(*_row_values(line)))
+    return _with_lines(named, quoted).withColumn("rows", once(rows))
 
 
 def csv_records(file_text: Column) -> Column:
@@ -88,51 +132,48 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 def _file_per_series(files: DataFrame, folder_keys: list[str], suffix: str) -> DataFrame:
     """One row per folder and ``series``, with the time and path of the ``file`` named after the series, or null."""
-    details = F.struct("modified_at", "file_path")
-    found = [F.max(F.when(F.col("file_name") == name + suffix, details)).alias(name) for name in _SERIES_NAMES]
-    return files.groupBy(*folder_keys).agg(*found).unpivot(folder_keys, _SERIES_NAMES, "series", "file")
+    return files_by_series(files, folder_keys, suffix).unpivot(folder_keys, _SERIES_NAMES, "series", "file")
 
 
 def _with_series(files: DataFrame, suffix: str) -> DataFrame:
-    """Keep the files that are named after a series, and add that ``series``."""
-    named = files.where(F.col("file_name").isin([name + suffix for name in _SERIES_NAMES]))
-    return named.withColumn("series", F.replace("file_name", F.lit(suffix)))
+    """Add the ``series`` that a file is named after, or null."""
+    is_named = F.col("file_name").isin([name + suffix for name in _SERIES_NAMES])
+    return files.withColumn("series", F.when(is_named, F.replace("file_name", F.lit(suffix))))
 
 
-def _parse(files: DataFrame, quoted: bool) -> DataFrame:
-    lines, is_throughput = F.col("lines"), F.col("series") == THROUGHPUT.name
+def _named_after_series(files: DataFrame, suffix: str) -> DataFrame:
+    return _with_series(files, suffix).where(F.col("series").isNotNull())
+
+
+def _with_lines(files: DataFrame, quoted: bool) -> DataFrame:
+    """Add a file's ``lines``, and the ``places`` at which its header has the known columns."""
     name_header = F.coalesce(*(F.when(F.col("series") == one.name, F.lit(one.name_column)) for one in ALL_SERIES))
     headers = {"name": name_header} | {name: F.lit(name) for name in (*HISTORY_TIME_COLUMNS, *THROUGHPUT.count_columns)}
     places = F.struct(*(_last_index(F.col("header"), header).alias(name) for name, header in headers.items()))
+    return (
+        files.withColumn("lines", _lines(F.col("file_text"), quoted))
+        .withColumn("header", F.transform(_cells(F.get("lines", 0), quoted), strip))
+        .withColumn("places", once(places))
+    )
+
 
+def _row_values(cells: Column) -> list[Column]:
     def cell(name: str) -> Column:
         place = F.col("places")[name]
-        return F.when(place.isNotNull(), F.coalesce(F.get("cells", place), F.lit("")))
+        return F.when(place.isNotNull(), F.coalesce(F.get(cells, place), F.lit("")))
 
     def count(name: str) -> Column:
         return F.coalesce(parse_integer(cell(name), "bigint"), F.lit(0))
 
-    return (
-        files.select("export_id", "series", _lines(F.col("file_text"), quoted).alias("lines"))
-        .withColumn("header", F.transform(_cells(F.get(lines, 0), quoted), strip))
-        .select("export_id", "series", lines, places.alias("places"))
-        .select("export_id", "series", "places", F.posexplode(lines).alias("row_no", "line"))
-        .where(F.col("row_no") > 0)
-        .withColumn("cells", _cells(F.col("line"), quoted))
-        .withColumns({"total": count("edit_count"), "bots": F.when(is_throughput, count("bot_edit_count"))})
-        .select(
-            "export_id",
-            "series",
-            "row_no",
-            cell("window_start").alias("window_start"),
-            cell("window_end").alias("window_end"),
-            F.when(is_throughput, OVERALL_NAME).otherwise(cell("name")).alias("name"),
-            F.col("total").alias("edit_count"),
-            F.col("bots").alias("bot_edit_count"),
-            human_count(F.col("total"), F.col("bots")).alias("human_edit_count"),
-            cell("batch_written_at").alias("batch_written_at"),
-        )
-    )
+    is_throughput = F.col("series") == THROUGHPUT.name
+    return [
+        cell("window_start").alias("window_start"),
+        cell("window_end").alias("window_end"),
+        F.when(is_throughput, OVERALL_NAME).otherwise(cell("name")).alias("name"),
+        count("edit_count").alias("edit_count"),
+        F.when(is_throughput, count("bot_edit_count")).alias("bot_edit_count"),
+        cell("batch_written_at").alias("batch_written_at"),
+    ]
 
 
 def _lines(file_text: Column, quoted: bool) -> Column:

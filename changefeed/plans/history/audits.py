@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefeed.functions.times import MINUTE, WINDOW, millis_between, shifted
+from changefeed.functions.times import MINUTE, WINDOW, millis_between, shifted, utc_day
 from changefeed.model import BY_FAMILY, BY_WIKI, THROUGHPUT, Histories, Series
 from changefeed.operators.sequences import with_previous, with_running
 from changefeed.operators.skew import hot_keys
@@ -33,6 +33,27 @@ def table_sizes(histories: Histories) -> DataFrame:
     return stack(size(series, history) for series, history in histories.items())
 
 
+def write_days(histories: Histories) -> DataFrame:
+    """What each table's files hold per UTC day of writing. A day is ``finished`` if its table has a later one."""
+    written = F.col("batch_written_at")
+    writes = stack(
+        history.select(utc_day(written).alias("write_day"), written, "edit_count", F.input_file_name().alias("file"))
+        .groupBy(F.lit(series.name).alias("series"), "write_day", written, "file")
+        .agg(F.count("*").alias("rows"), F.sum("edit_count").alias("edits"))
+        for series, history in histories.items()
+    )
+    days = writes.groupBy("series", "write_day").agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct(written).alias("batch_count"),
+        F.sum("edits").alias("edit_count_sum"),
+        F.min(written).alias("first_written_at"),
+        F.max(written).alias("last_written_at"),
+        F.count_distinct("file").alias("file_count"),
+    )
+    finished = F.col("write_day") < F.max("write_day").over(Window.partitionBy("series"))
+    return days.select("series", "write_day", finished.alias("finished"), *days.columns[2:])
+
+
 def column_profile(histories: Histories) -> DataFrame:
     """One row per table and column, with the column's place and type and the numbers of rows and nulls."""
 

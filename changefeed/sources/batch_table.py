@@ -1,20 +1,52 @@
-"""An append-only Parquet table that stores each batch once, however often it is delivered."""
+"""An append-only Parquet table, partitioned by write day, that stores each batch once however often it is delivered."""
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from changefeed.functions.times import DAY, EPOCH, MICROSECOND, period_number
+from changefeed.session import session_settings
 from changefeed.sources import storage
-from changefeed.sources.tables import no_rows
 
-BATCH_COLUMN = "batch"
+PARTITION_SCHEMA = {"write_day": "date", "batch": "string"}
+WRITE_TIME = "batch_written_at"
+MERGED_FILE_BYTES = 256 * 2**20
+
+_MERGED = "merged-"
+_PART_FOLDER = re.compile(r"batch=([a-z0-9-]+)_(-?\d+)_(-?\d+)_(\d+)")
+
+# Up to this many folders are listed sooner directly than by the Spark job that would otherwise be started for it.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+
+
+class Part(NamedTuple):
+    """A folder with rows of one batch and day. Its name tells their write times, in microseconds, and number."""
+
+    batch: str
+    first: int
+    last: int
+    rows: int
+
+    @property
+    def folder(self) -> str:
+        """Where the part lies within its table."""
+        day = (EPOCH + self.first * MICROSECOND).date()
+        return f"write_day={day}/batch={self.batch}_{self.first}_{self.last}_{self.rows}"
 
 
 class BatchTable:
-    """Keeps every batch in a partition named after it, which appears in one step.
+    """Rows with a ``batch_written_at``, kept in one :class:`Part` per batch and day.
 
-    A writer that crashes leaves either the whole batch or nothing, and a batch that is already there is not written
-    again. Given a ``catalog_name``, new partitions are registered with that table and reads go through the catalog.
+    A batch is first completed in ``_batches/NAME``, which from then on marks it as stored, and its parts are then
+    renamed into their days. If the writer crashes in between, delivering the batch again finishes the renames. Given a
+    ``catalog_name``, the parts are registered as that table's partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, catalog_name: str | None = None) -> None:
@@ -24,29 +56,140 @@ class BatchTable:
         self.path = path
 
     def __str__(self) -> str:
-        return self._catalog_name or self.path
+        return f"{self._catalog_name} in {self.path}" if self._catalog_name else self.path
+
+    def append(
+        self, rows: DataFrame, batch: str, *, stamp: tuple[datetime, int] | None = None, period: timedelta = DAY
+    ) -> bool:
+        """Store rows under the name ``batch``. Return False, changing no row, if that batch is stored already.
 
-    def append(self, rows: DataFrame, batch: str) -> bool:
-        """Store rows under the name ``batch``. Return False, changing no row, if that batch is stored already."""
-        partition = f"{BATCH_COLUMN}={batch}"
-        is_new = not storage.exists(self._spark, f"{self.path}/{partition}")
+        Args:
+            stamp: the write time that all rows share and their number, if known, which saves reading them back.
+            period: the span of write times that one part covers at most. It must divide a day.
+        """
+        if not re.fullmatch("[a-z0-9-]+", batch) or batch.startswith(_MERGED) or DAY % period:
+            raise ValueError(f"can't store a batch named {batch!r} in parts of {period}")
+        marker = f"{self.path}/_batches/{batch}"
+        is_new = not storage.exists(self._spark, marker)
         if is_new:
-            with storage.staged(self._spark, self.path, partition) as folder:
-                rows.write.mode("append").parquet(folder.path)
-        if self._catalog_name:
-            # Also for a known batch: its first writer may have crashed just before this step.
-            self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS PARTITION ({BATCH_COLUMN}='{batch}')")
+            with storage.staged(self._spark, f"{self.path}/_batches", batch) as folder:
+                written = self._write_parts(rows, f"{folder.path}/rows", stamp, period)
+                storage.write_note(self._spark, f"{folder.path}/parts.json", written)
+        parts = []
+        for number, *figures in storage.read_note(self._spark, f"{marker}/parts.json"):
+            parts.append(Part(batch, *figures))
+            self._move(f"_batches/{batch}/rows/period={number}", parts[-1].folder)
+        if is_new:
+            self._alter("ADD IF NOT EXISTS", " ", [part.folder for part in parts])
+        else:
+            self.register()
         return is_new
 
     def holds(self, prefix: str) -> bool:
         """Whether any stored batch has a name that starts with ``prefix``."""
-        return any(name.startswith(f"{BATCH_COLUMN}={prefix}") for name in storage.list_names(self._spark, self.path))
+        return any(name.startswith(prefix) for name in storage.list_names(self._spark, f"{self.path}/_batches"))
+
+    def days(self) -> list[date]:
+        """The UTC days on which rows were written, in order."""
+        names = storage.list_names(self._spark, self.path)
+        return [date.fromisoformat(name.removeprefix("write_day=")) for name in names if name.startswith("write_day=")]
 
-    def read(self) -> DataFrame:
-        """Scan the batches stored so far."""
+    def parts(self, since: date = date.min) -> list[Part]:
+        """The parts that make up the table from a day on."""
+        return [part for day in self.days() if day >= since for part in self._parts_of(day)[0]]
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """Scan the rows stored so far, by the catalog name if there is one; or only those written from a day on."""
+        if since or not self._catalog_name:
+            return self._scan(self.parts(since or date.min))
+        self.register()
+        self._spark.catalog.refreshTable(self._catalog_name)
+        return self._spark.table(self._catalog_name).drop(*PARTITION_SCHEMA)
+
+    def read_newest(self, rows: int) -> DataFrame:
+        """Scan just enough parts to be sure of the ``rows`` most recently written rows, ties included."""
+        chosen: list[Part] = []
+        for day in reversed(self.days()):
+            parts = sorted(self._parts_of(day)[0], key=lambda part: -part.first)
+            for part in parts:
+                rows -= part.rows
+                if rows <= 0:
+                    return self._scan([*chosen, *(other for other in parts if other.last >= part.first)])
+            chosen += parts
+        return self._scan(chosen)
+
+    def merge_finished_days(self, file_bytes: int = MERGED_FILE_BYTES) -> list[date]:
+        """Rewrite each day but the newest into files of about ``file_bytes``, and return the days that needed it.
+
+        The merged part appears in one step and names the parts that it replaces, so a failure at any point leaves every
+        row in the table once. The replaced parts go to ``_replaced``, where nothing reads them any more.
+        """
+        merged = []
+        for day in self.days()[:-1]:
+            current, replaced = self._parts_of(day)
+            if any(not part.batch.startswith(_MERGED) for part in current):
+                self._merge(current, replaced, file_bytes)
+                merged.append(day)
+        self.register()
+        for day in self.days():
+            for part in self._parts_of(day)[1]:
+                self._move(part.folder, f"_replaced/{part.folder}")
+        return merged
+
+    def register(self) -> None:
+        """Make the catalog's partitions agree with the parts, which another process may have added or merged."""
         if self._catalog_name:
-            self._spark.catalog.refreshTable(self._catalog_name)
-            return self._spark.table(self._catalog_name).drop(BATCH_COLUMN)
-        if not storage.exists(self._spark, self.path):
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self.path).drop(BATCH_COLUMN)
+            known = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {self._catalog_name}").collect()}
+            current = {part.folder for part in self.parts()}
+            self._alter("ADD IF NOT EXISTS", " ", current - known)
+            self._alter("DROP IF EXISTS", ", ", known - current)
+
+    def _write_parts(
+        self, rows: DataFrame, folder: str, stamp: tuple[datetime, int] | None, period: timedelta
+    ) -> list[tuple[int, int, int, int]]:
+        """Write one subfolder per period, and give each one's number, first and last write time, and rows."""
+        if stamp:
+            time = (stamp[0] - EPOCH) // MICROSECOND
+            rows.write.parquet(f"{folder}/period=0")
+            return [(0, time, time, stamp[1])]
+        rows.withColumn("period", period_number(WRITE_TIME, period)).write.partitionBy("period").parquet(folder)
+        stored = self._spark.read.schema(f"{WRITE_TIME} timestamp, period bigint").parquet(folder)
+        time = F.unix_micros(WRITE_TIME)
+        return stored.groupBy("period").agg(F.min(time), F.max(time), F.count("*")).collect()
+
+    def _parts_of(self, day: date) -> tuple[list[Part], list[Part]]:
+        """A day's current parts, and those that a merge has replaced but not yet moved away."""
+        names = map(_PART_FOLDER.fullmatch, storage.list_names(self._spark, f"{self.path}/write_day={day}"))
+        parts = [Part(name[1], *map(int, name.groups()[1:])) for name in names if name]
+        merges = (part for part in parts if part.batch.startswith(_MERGED))
+        notes = (storage.read_note(self._spark, f"{self.path}/{part.folder}/_replaces.json") for part in merges)
+        replaced = {Part(*fields) for note in notes for fields in note}
+        return [part for part in parts if part not in replaced], [part for part in parts if part in replaced]
+
+    def _merge(self, parts: Sequence[Part], replaced: Sequence[Part], file_bytes: int) -> None:
+        _, firsts, lasts, sizes = zip(*parts)
+        merged = Part(f"{_MERGED}{len(parts)}", min(firsts), max(lasts), sum(sizes))
+        day_folder, name = f"{self.path}/{merged.folder}".rsplit("/", 1)
+        files = math.ceil(storage.stored_bytes(self._spark, day_folder) / file_bytes)
+        rows = self._scan(parts)
+        order = [WRITE_TIME, *rows.drop(WRITE_TIME).columns]
+        in_order = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        with storage.staged(self._spark, day_folder, name) as folder:
+            in_order.write.mode("append").parquet(folder.path)
+            storage.write_note(self._spark, f"{folder.path}/_replaces.json", [*parts, *replaced])
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        with session_settings(self._spark, _DIRECT_LISTING):
+            return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
+    def _move(self, source: str, target: str) -> None:
+        """Rename a folder within the table, unless an earlier attempt has done so."""
+        if storage.exists(self._spark, f"{self.path}/{source}"):
+            storage.make_folder(self._spark, f"{self.path}/{target}".rpartition("/")[0])
+            storage.move(self._spark, f"{self.path}/{source}", f"{self.path}/{target}")
+
+    def _alter(self, action: str, separator: str, folders: Collection[str]) -> None:
+        if self._catalog_name and folders:
+            specs = (re.sub("=([^/]*)", r"='\1'", folder).replace("/", ", ") for folder in sorted(folders))
+            partitions = separator.join(f"PARTITION ({spec})" for spec in specs)
+            self._spark.sql(f"ALTER TABLE {self._catalog_name} {action} {partitions}")

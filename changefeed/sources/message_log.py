@@ -5,6 +5,7 @@ Both present their records with the columns of ``LOG_SCHEMA``, so every job runs
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,12 +19,19 @@ from changefeed.sources.file_streams import file_stream
 
 START_POSITIONS = ("latest", "earliest")
 
+# The start of a file's address, which Spark spells with one slash in some places and with three in others.
+_SCHEME = "^[^:/]+:/+"
+
 
 class MessageLog(Protocol):
     """A log that takes messages as ``line_id``, ``received_at`` and the bytes of ``key`` and ``value``."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Scan the records logged so far."""
+    @property
+    def limits_batches(self) -> bool:
+        """Whether a stream gets what is waiting in several batches."""
+
+    def read(self, spark: SparkSession, progress: str | None = None) -> DataFrame:
+        """Scan the records logged so far. Given a stream's ``progress``, a folder leaves out what that stream skips."""
 
     def stream(self, spark: SparkSession, start: str, progress: str) -> DataFrame:
         """Stream records from one of ``START_POSITIONS``, unless the folder ``progress`` says where to go on."""
@@ -46,17 +54,22 @@ class FolderLog:
     partitions: int = 4
     max_batch_bytes: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+    @property
+    def limits_batches(self) -> bool:
+        return bool(self.max_batch_bytes)
+
+    def read(self, spark: SparkSession, progress: str | None = None) -> DataFrame:
+        records = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+        return _after_start(records, progress) if progress and storage.exists(spark, f"{progress}/start") else records
 
     def stream(self, spark: SparkSession, start: str, progress: str) -> DataFrame:
-        records = file_stream(spark, self.path, "parquet", LOG_SCHEMA, self.max_batch_bytes)
-        skipped = self._last_skipped(spark, start, progress)
-        if skipped is None:
-            return records
-        # The filter reaches the Parquet reader, which passes over the skipped part of the log by its statistics.
-        arrival, mark = F.col("logged_at"), F.timestamp_micros(F.lit(skipped["logged_micros"]))
-        return records.where((arrival > mark) | ((arrival == mark) & (F.col("message_id") > skipped["message_id"])))
+        # A folder grows by whole files, so its position is the set of files that it holds. No column of the records can
+        # stand in for that: connections overlap, and a new file may bring earlier times and lower ids.
+        if not storage.exists(spark, f"{progress}/start"):
+            skipped = self.read(spark).inputFiles() if start == "latest" else []
+            with storage.staged(spark, progress, "start") as folder:
+                storage.write_note(spark, f"{folder.path}/skipped.json", skipped)
+        return _after_start(file_stream(spark, self.path, "parquet", LOG_SCHEMA, self.max_batch_bytes), progress)
 
     def append(self, messages: DataFrame) -> None:
         if self.holds_batches(messages.sparkSession):
@@ -80,19 +93,6 @@ class FolderLog:
             F.col("value").alias("payload"),
         )
 
-    def _last_skipped(self, spark: SparkSession, start: str, progress: str) -> dict[str, int] | None:
-        """The last record, in order of arrival, that the stream leaves out. Its first start fixes this for good."""
-        if not storage.exists(spark, f"{progress}/start"):
-            with storage.staged(spark, progress, "start") as folder:
-                skipped = self._last_record(spark) if start == "latest" else None
-                storage.write_note(spark, f"{folder.path}/position.json", skipped)
-        return storage.read_note(spark, f"{progress}/start/position.json")
-
-    def _last_record(self, spark: SparkSession) -> dict[str, int] | None:
-        position = F.struct(F.unix_micros("logged_at").alias("logged_micros"), "message_id")
-        last = self.read(spark).agg(F.max(position)).first()[0]
-        return last.asDict() if last else None
-
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -103,7 +103,11 @@ class KafkaLog:
     max_batch_records: int | None = None
     min_read_tasks: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    @property
+    def limits_batches(self) -> bool:
+        return bool(self.max_batch_records)
+
+    def read(self, spark: SparkSession, progress: str | None = None) -> DataFrame:
         return self._records(spark.read.format("kafka").options(**self._reader_options("earliest")).load())
 
     def stream(self, spark: SparkSession, start: str, progress: str) -> DataFrame:
@@ -151,3 +155,12 @@ class KafkaLog:
             F.col("key").cast("string").alias("message_key"),
             F.col("value").alias("payload"),
         )
+
+
+def _after_start(records: DataFrame, progress: str) -> DataFrame:
+    """Leave out the files that a stream's first start has skipped. Spark filters the listing, so none is read."""
+    skipped = storage.read_note(records.sparkSession, f"{progress}/start/skipped.json")
+    if not skipped:
+        return records
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    return records.where(~file.isin([re.sub(_SCHEME, "", path) for path in skipped]))

@@ -30,7 +30,9 @@ def write_snapshot(rows: DataFrame, series: Series, folder: str) -> None:
 def read_export_files(spark: SparkSession, folder: str, export_id: int | None = None) -> DataFrame:
     """One row per file of every export in ``folder``, or of one export, with the columns of a snapshot file."""
     files = _read_files(spark, folder if export_id is None else f"{folder}/{export_id}", recursive=True)
-    return files.withColumn("export_id", _path_part(-2).try_cast("bigint")).where(F.col("export_id").isNotNull())
+    # Taken from the file's metadata, the id lets a filter skip the other exports' files unread.
+    number = _path_part("_metadata.file_path", -2).try_cast("bigint")
+    return files.withColumn("export_id", number).where(F.col("export_id").isNotNull())
 
 
 def read_fallback_files(spark: SparkSession, folder: str | None) -> DataFrame:
@@ -45,8 +47,8 @@ def _read_files(spark: SparkSession, folder: str | None, *, recursive: bool) ->
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         utf8_text(F.col("content")).alias("file_text"),
-    ).withColumn("file_name", _path_part(-1))
+    ).withColumn("file_name", _path_part("file_path", -1))
 
 
-def _path_part(index: int) -> Column:
-    return F.split_part(F.col("file_path"), F.lit("/"), F.lit(index))
+def _path_part(path: str, index: int) -> Column:
+    return F.split_part(F.col(path), F.lit("/"), F.lit(index))

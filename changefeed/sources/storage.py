@@ -51,7 +51,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     files, location = _resolve(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    # The paths are joined in the JVM, so that a large folder takes no more calls than a small one.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    separator = f",{files.makeQualified(location).toString()}"
+    return sorted(path.rpartition("/")[2] for path in joined.split(separator) if path)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    files, location = _resolve(spark, folder)
+    return files.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from changefeed.model import ALL_SERIES, Histories, Series
+from changefeed.model import ALL_SERIES, Histories, Series, schema_text
 from changefeed.sources import storage
-from changefeed.sources.batch_table import BATCH_COLUMN, BatchTable
+from changefeed.sources.batch_table import PARTITION_SCHEMA, BatchTable
 from changefeed.sources.scratch import on_release, scratch_path
 from changefeed.sources.versions import VersionedFolder
 
 _HOME_PROPERTY = "changefeed.home"
+_LOCATIONS_NOTE = "table_locations.json"
 
 
 class Warehouse:
@@ -22,25 +25,38 @@ class Warehouse:
     Tables and stream progress only make sense together: progress without its tables loses counts, and tables without
     their progress get batches twice. Both therefore live in one numbered *generation* of ``location``::
 
-        location/1/tables/SERIES/batch=.../
+        location/1/tables/SERIES/write_day=.../batch=.../
         location/1/progress/SERIES/
 
     A reset starts the next generation, which leaves both behind in a single step.
+
+    A series that is named in ``table_locations`` has its table there instead, in a folder with the generation's number.
+    The warehouse remembers these locations, so only the run that creates or resets it has to give them.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, table_locations: Mapping[Series, str] | None = None
+    ) -> None:
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"a database name may hold only letters, digits and underscores, not {database!r}")
         self.spark = spark
         self.database = database
         self._generations = VersionedFolder(spark, storage.qualified(spark, location))
+        self._locations = {one.name: storage.qualified(spark, path) for one, path in (table_locations or {}).items()}
+        if len(set(self._locations.values())) < len(self._locations):
+            raise ValueError("each table needs a location of its own")
         self._own_generation: storage.OwnFolder | None = None
         self._owns_database = False
 
+    def __repr__(self) -> str:
+        return f"Warehouse({self.database} in {self._generations.root}, table_locations={self._saved_locations()})"
+
     def create(self) -> Warehouse:
         """Create whatever is absent of the folders, the database and the tables. Stored rows aren't touched."""
         if not self._generations.newest_number():
             self._start_generation()
+        if not self._locations.items() <= self._saved_locations().items():
+            raise ValueError(f"{self} has its tables elsewhere; only a reset can change that")
         home = self._generations.current()
         if not self.spark.catalog.databaseExists(self.database):
             # Dropping a database removes its folder, so it gets a fresh one that holds no data.
@@ -62,6 +78,7 @@ class Warehouse:
 
         The old generation's files are removed if this object created them. Files from an earlier run are never
         removed: nothing refers to them any more, and their folder is returned so that an operator can dispose of it.
+        Tables with locations of their own always leave their old folder behind.
         """
         retired = self._generations.current() if self._generations.newest_number() else None
         own = self._own_generation
@@ -93,34 +110,49 @@ class Warehouse:
 
     def table(self, series: Series) -> BatchTable:
         """The history table of a series."""
-        path = f"{self._generations.current()}/tables/{series.name}"
+        home, own_location = self._generations.current(), self._saved_locations().get(series.name)
+        path = f"{own_location}/{self._generations.newest_number()}" if own_location else f"{home}/tables/{series.name}"
         return BatchTable(self.spark, path, series.schema, self.table_name(series))
 
-    def histories(self) -> Histories:
-        """Scan the three tables by their catalog names."""
-        return {series: self.table(series).read() for series in ALL_SERIES}
+    def tables(self) -> dict[Series, BatchTable]:
+        """The history tables of all series."""
+        return {series: self.table(series) for series in ALL_SERIES}
+
+    def histories(self, since: date | None = None) -> Histories:
+        """Scan the three tables by their catalog names, or only what was written to them from a UTC day on."""
+        return {series: table.read(since) for series, table in self.tables().items()}
+
+    def newest_parts(self, rows: Mapping[Series, int]) -> Histories:
+        """Scan as little of each table as holds its most recently written ``rows``. The catalog isn't needed."""
+        return {series: self.table(series).read_newest(count) for series, count in rows.items()}
 
     def progress_folder(self) -> str:
         """Where the counting job saves its progress."""
         return f"{self._generations.current()}/progress"
 
     def _start_generation(self) -> None:
+        locations = self._saved_locations() | self._locations
         with self._generations.publish() as generation:
-            for series in ALL_SERIES:
-                storage.make_folder(self.spark, f"{generation.path}/tables/{series.name}")
+            if locations:
+                storage.write_note(self.spark, f"{generation.path}/{_LOCATIONS_NOTE}", locations)
         self._own_generation = generation
 
+    def _saved_locations(self) -> dict[str, str]:
+        note = f"{self._generations.path(self._generations.newest_number())}/{_LOCATIONS_NOTE}"
+        return storage.read_note(self.spark, note) if storage.exists(self.spark, note) else {}
+
     def _create_table(self, series: Series, home: str) -> None:
         if self._is_registered(series):
             return
-        name, path = self.table_name(series), self.table(series).path
+        table = self.table(series)
+        storage.make_folder(self.spark, table.path)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({series.schema}, {BATCH_COLUMN} string) USING parquet "
-            f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION {_quoted(path)} "
+            f"CREATE TABLE IF NOT EXISTS {self.table_name(series)} ({series.schema}) USING parquet "
+            f"PARTITIONED BY ({schema_text(PARTITION_SCHEMA, PARTITION_SCHEMA)}) LOCATION {_quoted(table.path)} "
             f"TBLPROPERTIES ('{_HOME_PROPERTY}' = {_quoted(home)})"
         )
-        if storage.list_names(self.spark, path):
-            self.spark.catalog.recoverPartitions(name)
+        if table.days():
+            table.register()
 
     def _is_registered(self, series: Series) -> bool:
         """Whether the catalog knows the table. A table of that name that belongs elsewhere is an error."""
@@ -133,9 +165,10 @@ class Warehouse:
         return True
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, separate_locations: bool = False) -> Warehouse:
     """An empty warehouse under a fresh name in this run's working space, for trial runs."""
-    warehouse = Warehouse(spark, f"changefeed_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
+    locations = {series: scratch_path(spark, series.name) for series in ALL_SERIES if separate_locations}
+    warehouse = Warehouse(spark, f"changefeed_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"), locations)
     warehouse.create()
     on_release(spark, warehouse.unregister)
     return warehouse

@@ -25,6 +25,10 @@ class EventArchive(FolderJob):
         """Both outputs, told apart by ``route``."""
         return routing.read_routed(self.spark, self.output)
 
+    def dead_letters(self) -> DataFrame:
+        """The rejected records. No file of the archive is read."""
+        return self.read().where(F.col("route") == routing.DEAD_LETTERS)
+
 
 class DailyTotals(FolderJob):
     """Keeps a table with one row per day and wiki up to date, by adding each batch's counts to the stored ones."""

@@ -8,7 +8,7 @@ its state partition as one row per task and window.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -45,7 +45,7 @@ class WarehouseCounts(StreamJob):
     """
 
     warehouse: Warehouse
-    lookup: DataFrame
+    lookup: DataFrame = field(repr=False)
     separate_queries: bool = False
 
     @property
@@ -59,8 +59,8 @@ class WarehouseCounts(StreamJob):
         events = enrich(self.timely_events("bot"), self.lookup)
 
         def writer(group: Sequence[Series]) -> DataStreamWriter:
-            sink = HistorySink({series: self.warehouse.table(series) for series in group}, self.settings.clock)
-            return _on_change(series_counts(events, group, self.settings.window), sink)
+            sink = HistorySink({series: self.warehouse.table(series) for series in group}, self.settings)
+            return _on_change(self.lowered(series_counts(events, group, self.settings.window)), sink)
 
         if self.separate_queries:
             return {series.name: writer([series]) for series in ALL_SERIES}
@@ -75,9 +75,13 @@ class SeriesCounts(FolderJob):
     """
 
     series: Series
-    lookup: DataFrame | None = None
+    lookup: DataFrame | None = field(default=None, repr=False)
     slide: timedelta | None = None
 
+    @property
+    def window_step(self) -> timedelta:
+        return self.slide or self.settings.window
+
     @property
     def table(self) -> BatchTable:
         """The stored history."""
@@ -87,8 +91,8 @@ class SeriesCounts(FolderJob):
         events = self.timely_events("bot")
         if self.lookup is not None:
             events = enrich(events, self.lookup)
-        counts = series_counts(events, [self.series], self.settings.window, self.slide)
-        return {self.series.name: _on_change(counts, HistorySink({self.series: self.table}, self.settings.clock))}
+        counts = self.lowered(series_counts(events, [self.series], self.settings.window, self.slide))
+        return {self.series.name: _on_change(counts, HistorySink({self.series: self.table}, self.settings))}
 
     def read(self) -> DataFrame:
         """The current count of every key, open windows included."""
@@ -100,14 +104,14 @@ class ConsolePreview(StreamJob):
     """Shows the overall and per-wiki counts that each batch changed. It needs no lookup and writes no table."""
 
     progress_folder: str
-    show: Callable[[Preview], None] = print
+    show: Callable[[Preview], None] = field(default=print, repr=False)
 
     @property
     def progress(self) -> str:
         return self.progress_folder
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        counts = series_counts(self.timely_events("bot"), PREVIEWED_SERIES, self.settings.window)
+        counts = self.lowered(series_counts(self.timely_events("bot"), PREVIEWED_SERIES, self.settings.window))
         return {"preview": _on_change(counts, PreviewSink(PREVIEWED_SERIES, self.settings.clock, self.show))}
 
 
@@ -116,7 +120,7 @@ class ClosedWindows(FolderJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         counts = window_counts(self.timely_events("bot"), WIKIS_WITH_BOTS, self.settings.window)
-        return {"closed_windows": self.append_to_output(counts)}
+        return {"closed_windows": self.append_to_output(self.lowered(counts))}
 
     def read(self) -> DataFrame:
         """The counts of the closed windows."""
@@ -153,8 +157,8 @@ class DistinctChanges(FolderJob):
         return self.table.read().groupBy("window_start", "window_end", "wiki").agg(*summed("edit_count"))
 
     def _store_new(self, changes: DataFrame, batch_id: int) -> None:
-        counts = changes.where("is_new").groupBy(*window_bounds(), "wiki").agg(edit_count())
-        HistorySink({BY_WIKI: self.table}, self.settings.clock)(stack_series({BY_WIKI: counts}), batch_id)
+        counts = self.lowered(changes.where("is_new").groupBy(*window_bounds(), "wiki").agg(edit_count()))
+        HistorySink({BY_WIKI: self.table}, self.settings)(stack_series({BY_WIKI: counts}), batch_id)
 
 
 def _on_change(counts: DataFrame, sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:

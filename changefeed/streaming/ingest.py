@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from changefeed.plans.feed.lines import feed_events, parse_lines
+from changefeed.operators.spans import time_span
+from changefeed.plans.feed.lines import feed_events
 from changefeed.plans.feed.normalize import COMMENT_LIMIT, SOURCE_TAG, to_messages
 from changefeed.plans.messages.codec import encode
 from changefeed.sources.feed import FeedCapture
 from changefeed.streaming.runner import StreamJob
 
+# The published total is reported whenever it reaches another multiple of this.
+REPORTED_MESSAGES = 500
+
+# A trial looks at this much of the capture first, and at so many times as much whenever it finds too few events.
+_FIRST_TRIAL_SPAN = timedelta(minutes=1)
+_TRIAL_GROWTH = 16
+
 
 @dataclass
 class FeedIngest(StreamJob):
-    """Publishes one keyed message to ``log`` per event in ``feed``, from the beginning of the capture."""
+    """Publishes one keyed message to ``log`` per event in ``feed``, from the beginning of the capture.
+
+    ``published`` is the total of messages so far. It counts on from the given value.
+    """
 
     feed: FeedCapture
     progress_folder: str
     source: str = SOURCE_TAG
     comment_limit: int = COMMENT_LIMIT
+    published: int = 0
 
     @property
     def progress(self) -> str:
@@ -31,13 +46,41 @@ class FeedIngest(StreamJob):
         return self.log.holds_batches(self.spark)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"ingest": self.log.stream_writer(self._messages(feed_events(self.feed.stream(self.spark))))}
+        messages = self._messages(self.feed.stream(self.spark))
+        return {"ingest": self.log.stream_writer(messages.observe("published", F.count("*").alias("messages")))}
+
+    def report_batch(self, batch: StreamingQueryProgress) -> None:
+        before = self.published
+        self.published += sum(observed.messages for observed in batch.observedMetrics.values())
+        if self.published // REPORTED_MESSAGES > before // REPORTED_MESSAGES:
+            self.settings.report(f"Published {self.published} messages to {self.log}")
 
     def publish_first(self, limit: int) -> None:
         """Publish only the first ``limit`` events in order of receipt, as a trial of the path. No progress is saved."""
-        lines = self.feed.read(self.spark)
-        first_lines = feed_events(lines).select(*lines.columns).orderBy("received_at", "line_id").limit(limit)
-        self.log.append(self._messages(parse_lines(first_lines)))
+        lines, count = first_event_lines(self.feed.read(self.spark), limit)
+        self.log.append(self._messages(lines))
+        self.settings.report(f"Published {count} messages to {self.log}")
+
+    def _messages(self, lines: DataFrame) -> DataFrame:
+        return encode(to_messages(feed_events(lines), self.source, self.comment_limit))
+
+
+def first_event_lines(lines: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """The lines up to the one with the ``limit``-th event, and their number of events.
 
-    def _messages(self, events: DataFrame) -> DataFrame:
-        return encode(to_messages(events, self.source, self.comment_limit))
+    A bound on the time of receipt reaches the scan, so only the beginning of the capture is parsed. The bound is
+    widened until there are enough events or the capture ends.
+    """
+    start, end = time_span(lines, "received_at")
+    place = F.struct(F.unix_micros("received_at").alias("micros"), "line_id")
+    span = _FIRST_TRIAL_SPAN
+    while True:
+        early = lines.where(F.col("received_at") <= F.lit(start + min(span, end - start)))
+        places = feed_events(early).select(place.alias("place")).orderBy("place").limit(limit)
+        count, last = places.agg(F.count("*"), F.max("place")).first()
+        if count == limit or span >= end - start:
+            break
+        span *= _TRIAL_GROWTH
+    if not count:
+        return lines.limit(0), 0
+    return early.where(place <= F.struct(*(F.lit(value).cast("bigint") for value in last))), count

@@ -6,72 +6,89 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changefeed.functions.aggregates import bot_edit_count, edit_count
+from changefeed.functions.aggregates import bot_edit_count, edit_count, summed
 from changefeed.functions.text import is_filled
 from changefeed.functions.times import HOUR, MICROSECOND, MINUTE, interval_text, millis_between, period_number, shifted
+from changefeed.operators.skew import join_groups
 from changefeed.operators.stacking import stack
 from changefeed.plans.messages.codec import may_mention
-from changefeed.sources import storage
+from changefeed.plans.messages.validation import valid_events
+from changefeed.sources.scratch import materialize
 from changefeed.streaming.runner import FolderJob
 
+_COUNTS = ("edit_count", "bot_edit_count")
+
 
 @dataclass
 class _Spells(FolderJob):
     """Cuts each key's events into *spells* wherever more than ``gap`` passes without one.
 
-    A spell is appended to the output, and leaves the state, as soon as no timely event can extend it. The spells that
-    are still open are read from the query's saved state.
+    A spell is appended to the output, and leaves the state, as soon as no timely event can extend it.
     """
 
     gap: timedelta
     min_events: int = 1
 
     keys: ClassVar[tuple[str, ...]]
-    _QUERY = "spells"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = self.timely_events(*self.keys, "bot")
+        spells = self._spells(self._keyed(self.timely_events(*self.keys, "bot")), edit_count(), bot_edit_count())
+        return {"spells": self.append_to_output(self.lowered(spells))}
+
+    def closed_spells(self) -> DataFrame:
+        """The spells that the stream has written, with their first and last event times and their counts."""
+        keys = ", ".join(f"{key} string" for key in self.keys)
+        figures = "first_event_ts timestamp, last_event_ts timestamp, edit_count bigint, bot_edit_count bigint"
+        return self.spark.read.schema(f"{keys}, {figures}").parquet(self.output)
+
+    def spells(self) -> DataFrame:
+        """Every spell so far, and whether it ``is_closed``. Unlike :meth:`closed_spells`, this also scans the log."""
+        closed = self.closed_spells()
+        parts = {True: closed, False: self._open_spells(closed)}
+        return stack(part.withColumn("is_closed", F.lit(is_closed)) for is_closed, part in parts.items())
+
+    def _open_spells(self, closed: DataFrame) -> DataFrame:
+        """The spells of the logged events that follow their key's last closed one.
+
+        Spells close in the order of their last events, so an open one ends after all that are closed. Events within one
+        period of the gap's length belong together, so they are summed first and a hot key has two rows per period.
+        """
+        ends = materialize(closed.groupBy(*self.keys).agg(F.max("last_event_ts").alias("closed_until")))
+        events = self._keyed(valid_events(self.log.read(self.spark, self.progress), *self.keys, "bot"))
+        opening = F.struct(F.min("event_ts").alias("event_ts"), edit_count(), bot_edit_count())
+        closing = F.struct(F.max("event_ts").alias("event_ts"), *(F.lit(0).alias(name) for name in _COUNTS))
+        periods = (
+            join_groups(events, ends, self.keys, "left")
+            .where(F.coalesce(F.col("event_ts") > F.col("closed_until"), F.lit(True)))
+            .groupBy(*self.keys, period_number("event_ts", self.gap))
+            .agg(F.array(opening, closing).alias("ends"))
+            .select(*self.keys, F.inline("ends"))
+        )
+        is_open = F.coalesce(F.col("last_event_ts") > ends.select(F.max("closed_until")).scalar(), F.lit(True))
+        return self._spells(periods, *summed(*_COUNTS)).where(is_open)
+
+    def _keyed(self, events: DataFrame) -> DataFrame:
         for key in self.keys:
             events = events.where(is_filled(key))
-        window = F.session_window("event_ts", interval_text(self._reach))
-        spells = events.groupBy(window, *self.keys).agg(edit_count(), bot_edit_count())
-        return {self._QUERY: self.append_to_output(spells.where(F.col("edit_count") >= self.min_events))}
+        return events.select(*self.keys, "event_ts", "bot")
 
-    def spells(self) -> DataFrame:
-        """Every spell so far, with its first and last event times, its counts and whether it ``is_closed``."""
-        # The state is pinned before the output is listed, so a spell that closes in between is seen twice, not missed.
-        parts = [part.withColumn("is_closed", F.lit(False)) for part in self._open_spells()]
-        parts.append(self.spark.read.schema(self._schema).parquet(self.output).withColumn("is_closed", F.lit(True)))
+    def _spells(self, events: DataFrame, *counts: Column) -> DataFrame:
+        # A session window excludes its end, whereas an event exactly one gap later still belongs to the spell.
+        reach = self.gap + MICROSECOND
+        session = F.col("session_window")
+        times = {"first_event_ts": session["start"], "last_event_ts": shifted(session["end"], -reach)}
         return (
-            stack(parts)
+            events.groupBy(F.session_window("event_ts", interval_text(reach)), *self.keys)
+            .agg(*counts)
             .where(F.col("edit_count") >= self.min_events)
-            .withColumn("last_event_ts", shifted("session_window.end", -self._reach))
-            .groupBy(*self.keys, F.col("session_window.start").alias("first_event_ts"))
-            .agg(*(F.max(name).alias(name) for name in ("last_event_ts", "edit_count", "bot_edit_count", "is_closed")))
+            .withColumns(times)
+            .select(*self.keys, *times, *_COUNTS)
         )
 
-    @property
-    def _reach(self) -> timedelta:
-        """A session window excludes its end, whereas an event exactly ``gap`` later still belongs to the spell."""
-        return self.gap + MICROSECOND
-
-    @property
-    def _schema(self) -> str:
-        keys = ", ".join(f"{key} string" for key in self.keys)
-        window = "session_window struct<start timestamp, end timestamp>"
-        return f"{window}, {keys}, edit_count bigint, bot_edit_count bigint"
-
-    def _open_spells(self) -> list[DataFrame]:
-        progress = f"{self.progress}/{self._QUERY}"
-        if not any(name.isdecimal() for name in storage.list_names(self.spark, f"{progress}/commits")):
-            return []
-        state = self.spark.read.format("statestore").load(progress)
-        return [state.select(F.col("value").cast(f"struct<{self._schema}>")).select("value.*")]
-
 
 @dataclass
 class PageBursts(_Spells):

@@ -13,14 +13,19 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from changefeed.functions.times import LATENESS, WINDOW, interval_text, utc_now
+from changefeed.functions.times import DAY, LATENESS, WINDOW, interval_text, shifted, utc_now
 from changefeed.plans.messages.validation import valid_events
 from changefeed.session import is_single_machine, session_settings
 from changefeed.sources import storage
 from changefeed.sources.message_log import START_POSITIONS, MessageLog
 
 Clock = Callable[[], datetime]
+Report = Callable[[str], None]
+
+# Spark starts every watermark at 1970, which would make all earlier events late. This lifts even the year 1 above it.
+_LEAST_LIFT = 2000 * 365 * DAY
 
 _SQL_SETTINGS = {
     # A batch without input follows each one that moved time forward, and closes the windows that have fallen behind.
@@ -56,6 +61,7 @@ class StreamSettings:
         state_partitions: the number of state partitions, fixed at the first start; by default the session's number of
             shuffle partitions.
         clock: gives a batch its write time.
+        report: takes the job's log: its settings at the start, and what each batch has stored or dropped.
     """
 
     window: timedelta = WINDOW
@@ -63,7 +69,8 @@ class StreamSettings:
     trigger: timedelta | None = timedelta(seconds=30)
     start: str = "latest"
     state_partitions: int | None = None
-    clock: Clock = utc_now
+    clock: Clock = field(default=utc_now, repr=False)
+    report: Report = field(default=print, repr=False)
 
     def __post_init__(self) -> None:
         if self.start not in START_POSITIONS:
@@ -78,9 +85,10 @@ BACKLOG = StreamSettings(trigger=None, start="earliest")
 class StreamJob(ABC):
     """One or more streaming queries that start and stop together."""
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     log: MessageLog
     settings: StreamSettings = field(default=LIVE, kw_only=True)
+    _last_reported: dict[str, tuple[int, bool]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     # Whether the job's state grows with the traffic, and not just with the number of wikis.
     has_large_state: ClassVar[bool] = False
@@ -105,11 +113,13 @@ class StreamJob(ABC):
         # Without its progress a query numbers its batches from 0 again, and they would be skipped as known.
         if not all(storage.exists(self.spark, f"{progress}/{name}") for name in writers) and self.has_output():
             raise FileNotFoundError(f"the job has written output, but its progress is missing from {progress}")
+        self.settings.report(f"Starting {self!r} with its progress in {progress}")
         with ExitStack() as started:
             queries = []
             with session_settings(self.spark, self._sql_settings()):
                 for name, writer in writers.items():
                     queries.append(self._start(writer, name, progress))
+                    started.callback(self._report_new_batches, queries[-1])
                     started.callback(queries[-1].stop)
             yield queries
 
@@ -118,14 +128,58 @@ class StreamJob(ABC):
         with self.running() as queries:
             while queries and not (stop and stop.is_set()):
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+                for query in queries:
+                    self._report_new_batches(query)
+
+    def report_batch(self, batch: StreamingQueryProgress) -> None:
+        """Report a batch with input. Tasks sum their events before late ones are dropped, so a row may be several."""
+        late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        read = f"read {batch.numInputRows} records"
+        self.settings.report(f"Batch {batch.batchId} of {batch.name} {read} and dropped {late} rows as late")
 
     def records(self) -> DataFrame:
         """The log's records from the job's start position on."""
         return self.log.stream(self.spark, self.settings.start, self.progress)
 
+    @property
+    def window_step(self) -> timedelta:
+        """The distance between the starts of the job's windows."""
+        return self.settings.window
+
+    @property
+    def lift(self) -> timedelta:
+        """How far the times in the job's state are ahead of the true ones. Whole steps keep the windows aligned."""
+        return (_LEAST_LIFT // self.window_step + 1) * self.window_step
+
     def timely_events(self, *fields: str) -> DataFrame:
-        """The valid events under the lateness limit. Validation comes first, so a rejected record closes no window."""
-        return valid_events(self.records(), *fields).withWatermark("event_ts", interval_text(self.settings.lateness))
+        """The valid events under the lateness limit, with ``event_ts`` raised by the :attr:`lift`.
+
+        Validation comes first, so a rejected record closes no window. Pass results through :meth:`lowered`.
+        """
+        if self.log.limits_batches and (self.settings.trigger is None or self.settings.start == "earliest"):
+            raise ValueError(
+                "a limit on the batch size would cut the backlog into pieces that make each other's events late; "
+                "work off the backlog without the limit first"
+            )
+        events = valid_events(self.records(), *fields).withColumn("event_ts", shifted("event_ts", self.lift))
+        return events.withWatermark("event_ts", interval_text(self.settings.lateness))
+
+    def lowered(self, results: DataFrame) -> DataFrame:
+        """Take the :attr:`lift` off all time columns of what was computed from :meth:`timely_events`."""
+        times = [name for name, data_type in results.dtypes if data_type == "timestamp"]
+        return results.withColumns({name: shifted(name, -self.lift) for name in times})
+
+    def _report_new_batches(self, query: StreamingQuery) -> None:
+        def place(batch: StreamingQueryProgress) -> tuple[int, bool]:
+            """An idle query records progress too, under the number of the batch that is yet to come."""
+            return batch.batchId, "addBatch" in batch.durationMs
+
+        last, reported = query.lastProgress, self._last_reported.get(query.runId, (-1, True))
+        if last is not None and place(last) > reported:
+            self._last_reported[query.runId] = place(last)
+            for batch in query.recentProgress:
+                if reported < place(batch) <= place(last) and batch.numInputRows:
+                    self.report_batch(batch)
 
     def _sql_settings(self) -> dict[str, str]:
         settings = _SQL_SETTINGS | (_LARGE_STATE_SETTINGS if self.has_large_state else {})

@@ -5,7 +5,6 @@ A batch holds the counts of several series, told apart by ``series`` and ``name`
 
 from __future__ import annotations
 
-import logging
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -21,9 +20,7 @@ from changefeed.operators.ranking import descending, first_rows
 from changefeed.plans.series import one_series
 from changefeed.session import side_by_side
 from changefeed.sources.batch_table import BatchTable
-from changefeed.streaming.runner import Clock
-
-logger = logging.getLogger(__name__)
+from changefeed.streaming.runner import Clock, StreamSettings
 
 # A stream's batches are stored under this prefix and their number.
 STREAM_BATCH = "stream-"
@@ -32,7 +29,9 @@ STREAM_BATCH = "stream-"
 LOGGED_ROWS = 10
 PREVIEW_ROWS = 20
 
-_ROWS_PER_FILE = 5_000_000
+# The size of a row's times and counts, and how much uncompressed data one task writes.
+_FIXED_ROW_BYTES = 40
+_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,33 +54,30 @@ class Preview:
 
 @dataclass(frozen=True)
 class HistorySink:
-    """Appends each series' changed counts to its table, under one write time. No empty batch is written.
+    """Appends each series' changed counts to its table, under one write time, and reports their first rows.
 
-    Progress is kept per series: every table knows which batches it holds. When a batch is delivered again after a
-    crash, it goes only to the tables that hadn't got it yet.
+    No empty batch is written. Progress is kept per series: every table knows which batches it holds. When a batch is
+    delivered again after a crash, it goes only to the tables that hadn't got it yet.
     """
 
     tables: Mapping[Series, BatchTable]
-    clock: Clock
+    settings: StreamSettings
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with _computed(batch) as sizes:
-            stamped = batch.withColumn("batch_written_at", F.lit(self.clock()))
-            side_by_side(
-                batch.sparkSession,
-                lambda series: self._append(series, one_series(stamped, series), sizes[series.name], batch_id),
-                self.tables,
-            )
-
-    def _append(self, series: Series, counts: DataFrame, size: int, batch_id: int) -> None:
-        table = self.tables[series]
-        if not size:
-            logger.info("Batch %d has no changes for %s", batch_id, table)
-        elif not table.append(counts.coalesce(math.ceil(size / _ROWS_PER_FILE)), f"{STREAM_BATCH}{batch_id}"):
-            logger.info("Batch %d is in %s already", batch_id, table)
-        elif logger.isEnabledFor(logging.INFO):
-            preview = Preview.of(counts, series, batch_id, LOGGED_ROWS)
-            logger.info("Appended %d rows to %s. First rows of %s", size, table, preview)
+        with _computed(batch) as (rows, sizes):
+            now = self.settings.clock()
+            stamped = batch.withColumn("batch_written_at", F.lit(now))
+
+            def append(series: Series) -> str:
+                table, counts, size = self.tables[series], one_series(stamped, series), rows[series.name]
+                files = counts.coalesce(math.ceil(sizes[series.name] / _BYTES_PER_TASK))
+                if not table.append(files, f"{STREAM_BATCH}{batch_id}", stamp=(now, size)):
+                    return f"Batch {batch_id} is in {table} already"
+                preview = Preview.of(counts, series, batch_id, LOGGED_ROWS)
+                return f"Appended {size} rows to {table}. First rows of {preview}"
+
+            for outcome in side_by_side(batch.sparkSession, append, [one for one in self.tables if rows[one.name]]):
+                self.settings.report(outcome)
 
 
 @dataclass(frozen=True)
@@ -93,22 +89,23 @@ class PreviewSink:
     show: Callable[[Preview], None]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with _computed(batch) as sizes:
+        with _computed(batch) as (rows, _):
             stamped = batch.withColumn("batch_written_at", F.lit(self.clock()))
             for series in self.series:
-                if sizes[series.name]:
+                if rows[series.name]:
                     counts = one_series(stamped if series == THROUGHPUT else batch, series)
                     self.show(Preview.of(counts, series, batch_id, PREVIEW_ROWS))
 
 
 @contextmanager
-def _computed(batch: DataFrame) -> Iterator[Counter[str]]:
-    """Compute a batch once and in full, and yield its number of rows by series.
+def _computed(batch: DataFrame) -> Iterator[tuple[Counter[str], Counter[str]]]:
+    """Compute a batch once and in full, and yield its numbers of rows and of bytes by series.
 
     A query's state is only saved for partitions that are read to the end, even if their rows then aren't stored.
     """
     batch.persist()
     try:
-        yield Counter(dict(batch.groupBy("series").count().collect()))
+        found = batch.groupBy("series").agg(F.count("*"), F.sum(F.octet_length("name") + _FIXED_ROW_BYTES)).collect()
+        yield Counter({name: rows for name, rows, _ in found}), Counter({name: size for name, _, size in found})
     finally:
         batch.unpersist()

@@ -58,14 +58,15 @@ def test_a_reset_must_be_confirmed():
 
 
 def test_from_stored_histories_to_reports_and_back_to_an_empty_warehouse(run, tmp_path):
-    assert "bot_edit_count" in run("setup {warehouse} --load {data}")
+    assert "bot_edit_count" in run("setup {warehouse} --load {data} --by-wiki-location {out}/wikis")
+    assert "by_wiki: merged" in run("merge-files {warehouse} --file-bytes 1000000")
     assert "export 1" in run("export {warehouse} --output {out}/exports --throughput-rows 2")
     assert len(files_in(tmp_path)["exports/1/throughput_latest.csv"].splitlines()) == 3
     run("report --exports {out}/exports --output {out}/report")
     run("dump {warehouse} --series project_family --output {out}/dump")
     run("merge --data-dir {data} --output {out}/current")
     run("restate --data-dir {data} --lookup {wiki_lookup} --output {out}/restated")
-    for folder in ("report", "dump", "current", "restated"):
+    for folder in ("wikis", "report", "dump", "current", "restated"):
         assert any((tmp_path / folder / "1").rglob("part-*"))
     assert "hot.example" in run("status {warehouse}")
     run("reset {warehouse} --yes")
@@ -87,6 +88,8 @@ def test_a_trial_log_can_be_checked_in_several_ways(run, tmp_path):
     run("ingest --feed {feed_lines} --log {out}/log --progress {out}/progress --limit 40")
     stream = "--log {out}/log --start earliest --once --state-partitions 2"
     assert "valid" in run("validate --log {out}/log --output {out}/validated")
+    run("setup {warehouse}")
+    assert "0 raised counts" in run("replay --archive {out}/validated --accept 2.0 --lookup {wiki_lookup} {warehouse}")
     assert "by_wiki, batch 0" in run(f"preview {stream} --progress {{out}}/preview")
     run(f"stream daily-totals {stream} --output {{out}}/daily")
     run(f"sliding {stream} --lookup {{wiki_lookup}} --output {{out}}/sliding")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from datetime import timezone
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
 from changefeed.jobs import export, maintenance
 from changefeed.jobs.end_to_end import feed_to_dashboard
+from changefeed.jobs.ledger import ProgressLedger
+from changefeed.jobs.recovery import DeadLetterReplay
 from changefeed.jobs.report import publish_reports
-from changefeed.model import BY_FAMILY, BY_WIKI, LOOKUP_SCHEMA, THROUGHPUT
+from changefeed.model import BY_FAMILY, BY_WIKI, FEED_SCHEMA, LOOKUP_SCHEMA, THROUGHPUT
 from changefeed.plans.history.current import current_rows
 from changefeed.sources.feed import FeedCapture
 from changefeed.sources.snapshots import read_export_files, read_fallback_files
 from changefeed.sources.tables import read_histories
-from tests.building import at, data_line, events, failing, files_in, frame, histories, message
+from changefeed.streaming.runner import BACKLOG
+from tests.building import at, data_line, events, failing, files_in, frame, histories, message, records
 from tests.comparing import rows_of
 
 THROUGHPUT_ROWS = [(at("10:00"), None, 16, None, at("10:01:00.600")), (at("09:55"), at("10:00"), 3, 1, at("10:00"))]
@@ -86,6 +91,71 @@ def test_the_report_is_a_whole_document_and_each_list_alone(spark, tmp_path):
     for name, source in document["sources"].items():
         alone = json_lines(tmp_path / "report" / "1" / f"view={name}")
         assert alone == [{"export_id": 7, "rows": document[name], "source": source}]
+    freshness = {"ok": True} | {name: document[name] for name in ("generated_at", "data_dir", "sources")}
+    assert json_lines(tmp_path / "report" / "1" / "view=freshness") == [freshness]
+
+
+def test_a_refresh_takes_the_export_with_the_newest_snapshot_and_never_borrows_from_an_older_one(answer):
+    def file(export_id, name, time):
+        return f"exports/{export_id}/{name}", export_id, name, time, f"edit_count\n{export_id}"
+
+    files = [
+        file(1, "throughput_latest.csv", at("10:00", day=1)),
+        file(2, "throughput_latest.csv", at("10:00", day=1)),
+        file(3, "throughput_latest.csv", at("23:00", day=1)),
+        file(3, "by_wiki_latest.csv", at("00:00", day=2)),
+        file(0, "by_wiki_latest.csv", at("00:00:00.000001", day=2)),
+        file(9, "by_wiki_latest.csv.tmp", at("10:00", day=3)),
+    ]
+    assert [(*row[:3], *row[4:]) for row in answer("dashboard_refresh_job", snapshot_files=files)] == [
+        (1, "by_wiki", 2, None, False, 0, 0),
+        (1, "project_family", 2, None, False, 0, 0),
+        (1, "throughput", 2, at("10:00", day=1), False, 1, 2),
+        (2, "by_wiki", 0, at("00:00:00.000001", day=2), False, 1, 0),
+        (2, "project_family", 0, None, False, 0, 0),
+        (2, "throughput", 0, None, False, 0, 0),
+    ]
+
+
+def test_dead_letters_are_recovered_once_even_if_a_replay_is_cut_off(spark, warehouse, tmp_path, monkeypatch):
+    maintenance.load_histories(warehouse, histories(spark, [(at("10:00"), at("10:05"), 4, 1, at("10:01"))]))
+    still_dead = [message(schema_version="2.0", wiki=""), message(schema_version="2.00"), b"\xff"]
+    dead_letters = records(spark, [*[message(schema_version="2.0", bot=True)] * 2, *still_dead])
+    tables = {series: warehouse.table(series) for series in (THROUGHPUT, BY_WIKI)}
+    replay = DeadLetterReplay(spark, tables, str(tmp_path / "replays"))
+    arguments = dead_letters, frame(spark, LOOKUP_SCHEMA, []), ["1.0", "2.0"]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(tables[BY_WIKI], "append", Mock(side_effect=OSError("failed on purpose")))
+        replay.run(*arguments)
+    assert all(rows.isEmpty() for rows in replay.run(*arguments).values())
+    assert rows_of(tables[THROUGHPUT].read(), "edit_count", "bot_edit_count") == [(4, 1), (6, 3)]
+    assert rows_of(tables[BY_WIKI].read(), "edit_count") == [(2,)]
+    verdicts = ["no_wiki", "bad_version", "malformed"]
+    assert rows_of(replay.remaining(), "payload", "verdict") == sorted(zip(still_dead, verdicts))
+
+
+def test_the_ledger_gets_each_delivery_once_even_if_a_run_is_cut_off(spark, warehouse, tmp_path, monkeypatch):
+    def event(time):
+        return data_line({"meta": {"dt": f"2025-03-09T{time}Z"}})
+
+    arrivals = [("02:59", event("02:55:00"))] * 2 + [
+        ("03:00", event(time)) for time in ("02:44:59", "02:56:00", "soon")
+    ]
+    lines = frame(spark, FEED_SCHEMA, [(number, 1, at(time), line) for number, (time, line) in enumerate(arrivals)])
+    lookup, settings = frame(spark, LOOKUP_SCHEMA, []), dataclasses.replace(BACKLOG, state_partitions=2)
+    ledger = ProgressLedger(warehouse, str(tmp_path / "ledger"), settings=settings)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(ledger, "_record", Mock(side_effect=OSError("failed on purpose")))
+        ledger.catch_up(lines, lookup)
+    ledger.catch_up(lines, lookup)
+    ledger.catch_up(lines.union(frame(spark, FEED_SCHEMA, [(9, 1, at("09:30"), b":ok")])), lookup)
+    assert rows_of(ledger.read()) == [
+        (at("00:00"), 2, 2, 2, 0, 0, 2, 1, 1, 1),
+        (at("03:00"), 3, 3, 5, 1, 1, 1, 1, 1, 1),
+        (at("09:00"), 1, 0, 5, 0, 0, 0, 0, 0, 0),
+    ]
 
 
 def test_compacting_a_compacted_history_changes_no_row(spark, awkward_data, tmp_path):

@@ -77,6 +77,13 @@ def test_splitting_and_salting_keys_changes_no_result(spark, as_if_large, awkwar
     assert_same(QUERIES[name](spark, awkward_data).toArrow(), sql_result(name, awkward_data))
 
 
+def test_the_report_reads_each_file_once_and_shuffles_only_finished_lists(plan_of):
+    plan = plan_of("report_lists")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["export_id"]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*export_id", plan)) == 1
+    assert "posexplode" not in plan
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject(limit=15" in plan_of("top_wikis")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_pages_per_wiki"))

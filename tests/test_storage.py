@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,11 +10,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from changefeed.functions.times import utc_day
+from changefeed.functions.times import HOUR, utc_day
 from changefeed.jobs.maintenance import CurrentCounts, load_histories
 from changefeed.model import BY_WIKI
+from changefeed.plans.dashboard.lists import recent_rows
 from changefeed.plans.history.current import current_rows
-from changefeed.sources import scratch
+from changefeed.sources import scratch, storage
 from changefeed.sources.batch_table import BatchTable
 from changefeed.sources.keyed_table import KeyedTable
 from changefeed.sources.versions import VersionedFolder, publish_tables
@@ -43,6 +45,97 @@ def test_a_batch_is_stored_once_and_only_whole(spark, tmp_path):
     assert rows_of(table.read()) == [ROW, ROW]
 
 
+def written(*times):
+    return [(*ROW[:4], time) for time in times]
+
+
+def fail_once_on(monkeypatch, owner, name, telling=""):
+    """Let the first call whose last argument mentions ``telling`` fail."""
+    real = getattr(owner, name)
+
+    def failing_call(*arguments):
+        if telling not in str(arguments[-1]):
+            return real(*arguments)
+        monkeypatch.setattr(owner, name, real)
+        raise OSError("failed on purpose")
+
+    monkeypatch.setattr(owner, name, failing_call)
+
+
+def test_a_batch_that_was_cut_off_between_its_days_is_finished_by_the_next_delivery(spark, warehouse, monkeypatch):
+    table, rows = warehouse.table(BY_WIKI), written(at("23:59:59.999999", day=8), at("00:00"))
+    fail_once_on(monkeypatch, storage, "move", "write_day=2025-03-09")
+    with pytest.raises(OSError, match="on purpose"):
+        table.append(frame(spark, BY_WIKI.schema, rows), "import")
+    assert not table.append(frame(spark, BY_WIKI.schema, rows), "import")
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read(since=date(2025, 3, 9))) == rows[1:]
+
+
+def test_the_newest_rows_are_found_in_few_parts_even_among_imports_and_backfills(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), BY_WIKI.schema)
+    batches = {
+        "import": written(at("08:00", day=1), at("08:00", day=2), at("01:00"), at("10:02")),
+        "stream-0": written(at("10:01")) * 3,
+        "stream-1": written(at("10:03")) * 2,
+        "backfill-a": written(at("10:03")),
+        "stream-2": written(at("09:00")),
+    }
+    for name, rows in batches.items():
+        table.append(frame(spark, BY_WIKI.schema, [(*row[:2], name, *row[3:]) for row in rows]).coalesce(1), name)
+    for limit, files in {1: 2, 3: 2, 4: 4, 9: 5, 10: 6, 99: 7}.items():
+        newest = table.read_newest(limit)
+        assert len(newest.inputFiles()) == files
+        assert rows_of(recent_rows(newest, BY_WIKI, limit)) == rows_of(recent_rows(table.read(), BY_WIKI, limit))
+
+
+@pytest.mark.parametrize(
+    "failure", [(storage, "move", "batch=merged"), (BatchTable, "register"), (storage, "move", "_replaced")]
+)
+def test_merging_files_keeps_every_row_once_whichever_step_fails(spark, warehouse, monkeypatch, failure):
+    rows = written(at("08:00", day=8), at("08:00", day=8), at("09:00", day=8), at("08:00"), at("09:00"))
+    table = warehouse.table(BY_WIKI)
+    table.append(frame(spark, BY_WIKI.schema, rows).coalesce(1), "import", period=HOUR)
+    newest_files = {file for file in table.read(date.min).inputFiles() if "2025-03-09" in file}
+    fail_once_on(monkeypatch, *failure)
+    with pytest.raises(OSError, match="on purpose"):
+        table.merge_finished_days()
+    assert rows_of(table.read()) == rows_of(table.read_newest(99)) == rows
+
+    table.merge_finished_days()
+    files = set(table.read(date.min).inputFiles())
+    assert len(files) == 3
+    assert newest_files < files
+    assert table.merge_finished_days() == []
+    assert not table.append(frame(spark, BY_WIKI.schema, rows), "import")
+    assert set(table.read(date.min).inputFiles()) == files
+    for reader in (spark.table(warehouse.table_name(BY_WIKI)), spark.read.parquet(table.path)):
+        assert rows_of(reader, *BY_WIKI.columns) == rows
+
+
+def test_a_merged_day_takes_appends_and_is_merged_again_into_files_of_the_wanted_size(spark, warehouse):
+    table = warehouse.table(BY_WIKI)
+    rows = written(*(at(f"0{hour}:00", day=8) for hour in range(4)), at("08:00"))
+    for batch, part in (("first", rows[1:]), ("second", rows[:1])):
+        table.append(frame(spark, BY_WIKI.schema, part), batch)
+        assert table.merge_finished_days(file_bytes=1000) == [date(2025, 3, 8)]
+    assert rows_of(table.read()) == rows
+    assert len(table.parts()) == 2
+    assert len(table.read(date.min).inputFiles()) > 2
+
+
+def test_a_tables_own_location_is_remembered_and_survives_a_reset(spark, tmp_path):
+    opened = partial(Warehouse, spark, "own_locations", str(tmp_path / "warehouse"))
+    load_histories(opened({BY_WIKI: str(tmp_path / "wikis")}).create(), histories(spark, by_wiki=[ROW]))
+    assert any((tmp_path / "wikis" / "1").rglob("*.parquet"))
+    assert rows_of(opened().newest_parts({BY_WIKI: 1})[BY_WIKI]) == [ROW]
+    with pytest.raises(ValueError, match="elsewhere"):
+        opened({BY_WIKI: str(tmp_path / "other")}).create()
+    opened().reset()
+    assert opened().table(BY_WIKI).path.endswith("/wikis/2")
+    assert rows_of(opened().histories()[BY_WIKI]) == []
+
+
 def test_a_merge_rewrites_only_its_days_and_survives_stale_and_failed_input(spark, tmp_path):
     other_day = (at("10:00", day=1), None, "a", 7, at("10:01", day=1))
     lower_but_newer = (at("10:00"), at("10:05"), "a", 2, at("10:02"))
@@ -114,12 +207,15 @@ def test_tables_of_another_warehouse_are_neither_used_nor_dropped(spark, warehou
 
 def test_working_tables_lie_in_the_shared_folder_until_they_are_released(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    scratch.release_scratch(spark)
     (shared / "notes.txt").write_text("not ours")
+    before = files_in(shared)
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files
     assert all(file.startswith(shared.as_uri()) for file in files)
     scratch.release_scratch(spark)
-    assert list(files_in(shared)) == ["notes.txt"]
+    assert files_in(shared) == before
+    assert not any(shared.rglob("*.parquet"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

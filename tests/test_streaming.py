@@ -1,19 +1,21 @@
-"""Stream jobs over several batches. Every ``run`` is a restart from saved progress."""
+"""Stream jobs over several batches. Every ``run`` is a restart from saved progress, in folders named with a space."""
 
 from __future__ import annotations
 
 import dataclasses
 import itertools
-import logging
-from datetime import date, timedelta, timezone
+import uuid
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changefeed.functions.times import utc_now
-from changefeed.model import BY_FAMILY, BY_WIKI, FEED_SCHEMA, LOOKUP_SCHEMA, THROUGHPUT
+from changefeed.functions.times import MINUTE, utc_now
+from changefeed.model import BY_FAMILY, BY_WIKI, FEED_SCHEMA, LOG_SCHEMA, LOOKUP_SCHEMA, THROUGHPUT
+from changefeed.plans.activity.counts import window_counts
+from changefeed.plans.feed.lines import feed_events
 from changefeed.plans.history.current import all_current_rows
 from changefeed.plans.messages.codec import decode
 from changefeed.sources.batch_table import BatchTable
@@ -21,10 +23,10 @@ from changefeed.sources.feed import FeedCapture
 from changefeed.sources.message_log import FolderLog
 from changefeed.streaming.archiving import DailyTotals, EventArchive
 from changefeed.streaming.counting import ClosedWindows, ConsolePreview, DistinctChanges, SeriesCounts, WarehouseCounts
-from changefeed.streaming.ingest import FeedIngest
+from changefeed.streaming.ingest import FeedIngest, first_event_lines
 from changefeed.streaming.patterns import NewPageFollowups, PageBursts, WikiSilences
 from changefeed.streaming.runner import BACKLOG, StreamSettings
-from tests.building import GrowingLog, arrow_table, at, data_line, feed_rows, frame, message
+from tests.building import GrowingLog, arrow_table, at, data_line, events, feed_rows, frame, log_rows, message
 from tests.comparing import rows_of
 
 SETTINGS = dataclasses.replace(BACKLOG, state_partitions=2)
@@ -32,13 +34,13 @@ SETTINGS = dataclasses.replace(BACKLOG, state_partitions=2)
 
 @pytest.fixture
 def growing(tmp_path):
-    return GrowingLog(tmp_path / "log")
+    return GrowingLog(tmp_path / "a log")
 
 
 @pytest.fixture
 def new_job(spark, growing, tmp_path):
     def build(job_type, settings=SETTINGS, **details):
-        return job_type(spark, growing.log, str(tmp_path / "job"), settings=settings, **details)
+        return job_type(spark, growing.log, str(tmp_path / "a job"), settings=settings, **details)
 
     return build
 
@@ -62,6 +64,18 @@ def lose_last_commit(job):
         (commits / f".{last}.crc").unlink()
 
 
+@pytest.fixture
+def saved_state(spark, tmp_path):
+    """Read a query's state. Spark's state reader can't take a path with a space, so it is given a link."""
+
+    def read(job, query, **options):
+        link = tmp_path / f"state-{uuid.uuid4().hex}"
+        link.symlink_to(f"{job.progress}/{query}")
+        return spark.read.format("statestore").load(str(link), **options)
+
+    return read
+
+
 def test_changed_keys_are_appended_until_their_window_closes(new_job, deliver):
     ticks = (at("20:00").replace(tzinfo=timezone.utc) + timedelta(seconds=tick) for tick in itertools.count())
     job = new_job(SeriesCounts, dataclasses.replace(SETTINGS, clock=lambda: next(ticks)), series=THROUGHPUT)
@@ -75,13 +89,13 @@ def test_changed_keys_are_appended_until_their_window_closes(new_job, deliver):
         [(at("00:00"), 3), (at("00:05"), 1), (at("00:20"), 1)],
         [(at("00:10"), 1)],
     ]
-    assert len(list(Path(job.output).iterdir())) == 3
+    assert len(job.table.parts()) == 3
 
 
-def test_closed_windows_leave_the_state(spark, new_job, deliver):
+def test_closed_windows_leave_the_state(saved_state, new_job, deliver):
     job = new_job(SeriesCounts, series=BY_WIKI)
     deliver(job, *(message(f"{hour:02}:00") for hour in range(10)))
-    assert spark.read.format("statestore").load(f"{job.progress}/by_wiki").count() == 1
+    assert saved_state(job, "by_wiki").count() == 1
 
 
 @pytest.mark.parametrize(("job_type", "details"), [(SeriesCounts, {"series": BY_WIKI}), (DistinctChanges, {})])
@@ -89,8 +103,8 @@ def test_a_batch_that_is_delivered_again_after_a_crash_is_stored_once(new_job, d
     job = new_job(job_type, **details)
     append = BatchTable.append
 
-    def append_and_crash(table, rows, batch):
-        append(table, rows, batch)
+    def append_and_crash(table, rows, batch, **details):
+        append(table, rows, batch, **details)
         raise OSError("crashed on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed on purpose"):
@@ -123,14 +137,107 @@ def test_saved_progress_overrides_the_start_position(new_job, deliver):
     assert rows_of(restarted.read()) == [(at("01:00"), at("01:05"), 1, 1)]
 
 
+def test_records_added_after_a_start_at_the_end_count_whatever_their_stamps(new_job, growing, deliver):
+    job = new_job(SeriesCounts, dataclasses.replace(SETTINGS, start="latest"), series=THROUGHPUT)
+    deliver(job, message(), message())
+    stamps = [at("11:59:59"), at("12:00"), at("12:00:01")]
+    rows = [row for number, stamp in enumerate(stamps) for row in log_rows([message(bot=True)], -number, stamp)]
+    pyarrow.parquet.write_table(arrow_table(LOG_SCHEMA, rows), f"{growing.log.path}/0.parquet")
+    job.run()
+    assert rows_of(job.read()) == [(at("10:00"), at("10:05"), 3, 3)]
+
+
+def test_a_start_at_the_end_of_a_published_log_reads_none_of_its_files(spark, tmp_path, capsys):
+    (tmp_path / "feed").mkdir()
+    log, feed = FolderLog(str(tmp_path / "a log")), FeedCapture(str(tmp_path / "feed"), "text")
+    ingest = FeedIngest(spark, log, feed, str(tmp_path / "progress"), published=498, settings=SETTINGS)
+    settings = dataclasses.replace(SETTINGS, start="latest")
+    counting = SeriesCounts(spark, log, str(tmp_path / "job"), BY_WIKI, settings=settings)
+    for wiki in ("before", "after"):
+        (tmp_path / "feed" / wiki).write_bytes(data_line({"meta": {"domain": wiki}}))
+        ingest.run()
+        counting.run()
+    assert rows_of(counting.read(), "wiki") == [("after",)]
+    reported = capsys.readouterr().out
+    assert reported.count("read 1 records") == 1
+    assert ("Published 499 messages" in reported, "Published 500 messages" in reported) == (False, True)
+
+
+@pytest.mark.parametrize("pace", [{"start": "latest"}, {"trigger": timedelta(seconds=1)}])
+def test_a_backlog_is_never_cut_into_batches_that_make_each_other_late(spark, growing, tmp_path, pace):
+    log, settings = dataclasses.replace(growing.log, max_batch_bytes=1), dataclasses.replace(SETTINGS, **pace)
+    with pytest.raises(ValueError, match="without the limit"):
+        SeriesCounts(spark, log, str(tmp_path / "job"), THROUGHPUT, settings=settings).run()
+
+
+def test_a_job_without_a_lateness_limit_may_take_its_backlog_in_pieces(spark, growing, deliver, tmp_path):
+    job = DailyTotals(spark, dataclasses.replace(growing.log, max_batch_bytes=1), str(tmp_path), settings=SETTINGS)
+    growing.add(message("23:00"))
+    deliver(job, message("01:00"))
+    assert rows_of(job.read(), "edit_count") == [(2,)]
+
+
+def test_the_counting_query_shows_its_settings_and_each_batch_by_default(answer, capsys):
+    answer("warehouse_stream_job", message_log=log_rows(message(wiki=f"w{number:02}") for number in range(12)))
+    reported = capsys.readouterr().out
+    assert "lateness=datetime.timedelta(seconds=600)" in reported
+    assert "Appended 12 rows" in reported
+    assert ("w09" in reported, "w10" in reported) == (True, False)
+
+
+def test_the_history_lacks_an_event_whose_window_an_earlier_half_day_has_closed(answer):
+    morning = log_rows([message("11:35"), message("11:55")], 1, at("11:59"))
+    afternoon = log_rows(
+        [message("11:36"), message("11:44:59.999"), message("11:45"), message("11:56")], 3, at("12:00")
+    )
+    assert [(row[0], *row[3:]) for row in answer("stream_update_history", message_log=morning + afternoon)] == [
+        (at("11:35"), 1, at("12:00")),
+        (at("11:45"), 1, at("00:00", day=10)),
+        (at("11:55"), 1, at("12:00")),
+        (at("11:55"), 2, at("00:00", day=10)),
+    ]
+
+
+@pytest.mark.parametrize("start", [datetime.min, datetime(1969, 12, 31, 22)])
+def test_events_from_before_1970_are_counted_under_the_same_lateness_rule(new_job, deliver, start):
+    job = new_job(SeriesCounts, series=THROUGHPUT)
+    deliver(job, message(start), message(start + 15 * MINUTE))
+    deliver(job, message(start + 4 * MINUTE), message(start + 5 * MINUTE))
+    assert rows_of(job.read(), "window_start", "edit_count") == [(start + step * MINUTE, 1) for step in (0, 5, 15)]
+
+
+def test_windows_of_any_width_and_step_lie_where_a_batch_query_puts_them(spark, new_job, deliver):
+    payloads = [message(time) for time in (datetime(1, 1, 2), datetime(1969, 12, 31, 23, 59), at("10:00"))]
+    job = new_job(SeriesCounts, dataclasses.replace(SETTINGS, window=17 * MINUTE), series=BY_WIKI, slide=7 * MINUTE)
+    deliver(job, *payloads)
+    assert rows_of(job.read()) == rows_of(window_counts(events(spark, payloads), BY_WIKI, 17 * MINUTE, 7 * MINUTE))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "columns", "expected"),
+    [
+        (ClosedWindows, ["window_start", "edit_count"], [(datetime.min, 5)]),
+        (DistinctChanges, ["window_start", "edit_count"], [(datetime.min, 2), (datetime(1969, 7, 1), 2)]),
+        (PageBursts, ["first_event_ts", "edit_count"], [(datetime.min, 5), (datetime(1969, 7, 1), 5)]),
+        (WikiSilences, ["silent_from", "resumed_at"], [(datetime.min + MINUTE, datetime(1969, 7, 1))]),
+        (NewPageFollowups, ["delay_ms"], [(60_000,)] * 8),
+    ],
+)
+def test_every_stream_takes_events_from_the_years_1_and_1969(new_job, deliver, job_type, columns, expected):
+    job, payloads = new_job(job_type), []
+    for time in (datetime.min, datetime(1969, 7, 1)):
+        payloads += [message(time, event_type="new"), *[message(time + MINUTE, user="Bo")] * 4]
+    deliver(job, *payloads)
+    assert rows_of(job.read(), *columns) == expected
+
+
 def test_an_unknown_start_position_is_refused():
     with pytest.raises(ValueError, match="latest, earliest"):
         StreamSettings(start="newest")
 
 
 @pytest.mark.parametrize("separate_queries", [False, True])
-def test_the_series_resume_and_start_afresh_after_a_reset(spark, warehouse, growing, deliver, caplog, separate_queries):
-    caplog.set_level(logging.INFO, "changefeed")
+def test_the_series_resume_and_start_afresh_after_a_reset(spark, warehouse, growing, deliver, capsys, separate_queries):
     lookup = frame(spark, LOOKUP_SCHEMA, [("a.example", "Books", None, None)])
     job = WarehouseCounts(spark, growing.log, warehouse, lookup, separate_queries, settings=SETTINGS)
 
@@ -151,8 +258,10 @@ def test_the_series_resume_and_start_afresh_after_a_reset(spark, warehouse, grow
     assert stored() == second_run
     assert totals() == [3, 3, 3]
     assert {row[2] for row in second_run[BY_FAMILY]} == {"Books", "Other"}
-    assert "Appended 2 rows" in caplog.text
-    assert "b.example" in caplog.text
+    reported = capsys.readouterr().out
+    assert "Appended 2 rows" in reported
+    assert "b.example" in reported
+    assert f"read 2 records and dropped {1 if separate_queries else 3} rows as late" in reported
 
     warehouse.reset()
     job.run()
@@ -166,10 +275,10 @@ def test_a_failing_table_stops_the_job_and_catches_up_later(spark, warehouse, gr
     without_end = dataclasses.replace(job, settings=dataclasses.replace(SETTINGS, trigger=timedelta(seconds=1)))
     append = BatchTable.append
 
-    def fail_for_wikis(table, rows, batch):
+    def fail_for_wikis(table, rows, batch, **details):
         if "wiki" in rows.columns:
             raise OSError("failed on purpose")
-        return append(table, rows, batch)
+        return append(table, rows, batch, **details)
 
     growing.add(message())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="failed on purpose"):
@@ -193,7 +302,7 @@ def test_previews_name_their_series_and_batch_and_only_throughput_has_a_write_ti
     assert texts[BY_WIKI].startswith("by_wiki, batch 0")
     assert ("w19" in texts[BY_WIKI], "w20" in texts[BY_WIKI]) == (True, False)
     assert ("batch_written_at" in texts[THROUGHPUT], "batch_written_at" in texts[BY_WIKI]) == (True, False)
-    assert not list((tmp_path / "job").rglob("*.parquet"))
+    assert not list((tmp_path / "a job").rglob("*.parquet"))
 
 
 def test_ingest_resumes_without_losing_or_repeating_messages(spark, tmp_path):
@@ -219,6 +328,17 @@ def test_a_trial_publishes_only_the_first_events(spark, tmp_path, limit, titles)
     assert rows_of(decode(log.read(spark)), "title") == [(title,) for title in titles]
 
 
+def test_a_trial_looks_past_a_long_run_of_other_lines_but_not_at_the_whole_capture(spark, tmp_path, capsys):
+    idle = [(minute, 1, at("00:00") + minute * MINUTE, b"data: [DONE]") for minute in range(90)]
+    times = {103: at("02:00"), 102: at("02:01"), 101: at("02:01"), 100: at("00:00", day=20)}
+    rows = idle + [(line_id, 2, time, data_line({})) for line_id, time in times.items()]
+    pyarrow.parquet.write_table(arrow_table(FEED_SCHEMA, rows), tmp_path / "feed.parquet")
+    lines, count = first_event_lines(FeedCapture(str(tmp_path / "feed.parquet")).read(spark), 2)
+    assert (rows_of(feed_events(lines).select("line_id")), count) == ([(101,), (103,)], 2)
+    lines.explain("formatted")
+    assert "LessThanOrEqual(received_at,2025-03-0" in capsys.readouterr().out
+
+
 def test_a_window_is_written_once_when_it_closes(new_job, deliver):
     job = new_job(ClosedWindows)
     deliver(job, message("10:00"), message("10:14:59.999"))
@@ -260,7 +380,7 @@ def test_every_record_reaches_one_output_once(new_job, deliver):
     ]
 
 
-def test_bursts_unite_across_batches_and_leave_the_state_when_closed(spark, new_job, deliver):
+def test_bursts_unite_across_batches_and_leave_the_state_when_closed(saved_state, new_job, deliver):
     job = new_job(PageBursts)
     burst = ("a.example", "Page", at("10:00"), at("10:20"), 5, 1)
     deliver(job, message("10:00"), message("10:00"), message("10:20"), message("10:20", bot=True))
@@ -269,7 +389,7 @@ def test_bursts_unite_across_batches_and_leave_the_state_when_closed(spark, new_
     assert rows_of(job.read()) == [burst]
     deliver(job, message("10:30:00.001"), message("12:00", title="Another"))
     assert rows_of(job.read()) == [burst]
-    assert spark.read.format("statestore").load(f"{job.progress}/spells").count() == 1
+    assert saved_state(job, "spells").count() == 1
 
 
 def test_a_silence_is_reported_before_the_wiki_comes_back(new_job, deliver):
@@ -293,9 +413,8 @@ def test_followups_match_across_batches_in_either_order(new_job, deliver):
     assert rows_of(job.read(), "delay_ms") == [(300_000,), (3_600_000,)]
 
 
-def test_followups_forget_events_that_can_no_longer_match(spark, new_job, deliver):
+def test_followups_forget_events_that_can_no_longer_match(saved_state, new_job, deliver):
     job = new_job(NewPageFollowups)
     deliver(job, *(message(f"{hour:02}:00", event_type=kind) for hour in range(0, 24, 2) for kind in ("new", "edit")))
-    state = spark.read.format("statestore")
-    waiting = [state.load(f"{job.progress}/followups", joinSide=side).count() for side in ("left", "right")]
+    waiting = [saved_state(job, "followups", joinSide=side).count() for side in ("left", "right")]
     assert waiting == [2 * job.salts, 1]
