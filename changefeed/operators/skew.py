@@ -56,11 +56,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Hand each group's values back to its rows, where there may be nearly as many groups as rows.
 
-    ``groups`` is a stored table with one row per key. If it is too large to broadcast, only hot keys are salted and
-    only their group rows are repeated; ``rows`` is then scanned twice.
+    ``groups`` is a stored table with one row per key. It is broadcast if it is small enough.
     """
     if is_small(groups):
         return rows.join(F.broadcast(groups), list(keys), how)
+    return join_shuffled(rows, groups, keys, how)
+
+
+def join_shuffled(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, salting only the hot keys. Large ``rows`` are scanned twice."""
     hot = None if is_small(rows) else hot_keys(rows, keys)
     if hot is None:
         return rows.join(groups, list(keys), how)
