@@ -1,3 +1,3 @@
 """Analytics for wiki change feeds on Apache Spark: ingest, counting, reporting and audits."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
