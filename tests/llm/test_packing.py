@@ -43,11 +43,11 @@ def fills_of(slots):
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 25)))
 def test_planning_on_counts_packs_as_placing_each_piece_does(histogram):
-    slots = [
-        (run.first_sequence + place // run.per_sequence, run.first_offset + place % run.per_sequence * run.length, run.length)
-        for run in packing.plan_slots(histogram, 30)
-        for place in range(run.end_rank - run.first_rank)
-    ]
+    slots = []
+    for run in packing.plan_slots(histogram, 30):
+        for place in range(run.end_rank - run.first_rank):
+            sequence, within = divmod(place, run.per_sequence)
+            slots.append((run.first_sequence + sequence, run.first_offset + within * run.length, run.length))
     assert Counter(length for _, _, length in slots) == histogram
     assert fills_of(slots) == plain_best_fit(Counter(histogram).elements(), 30)
 
