@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.llm.expressions import valid_text
-from changefeed.llm.workers import ship_library, text_slices
+from changefeed.llm.workers import prepare_workers, text_slices
 from changefeed.operators.stacking import stack
 from changefeed.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNey:
     """Count every n-gram of every ``text``. Null and empty texts add nothing; without any text, all bytes are alike."""
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

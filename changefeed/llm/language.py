@@ -19,7 +19,7 @@ from changefeed.llm.adam import descend
 from changefeed.llm.expressions import utf8
 from changefeed.llm.gru import PADDING, Network
 from changefeed.llm.rows import with_fields
-from changefeed.llm.workers import places_in_runs, ship_library, text_slices
+from changefeed.llm.workers import places_in_runs, prepare_workers, text_slices
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
@@ -97,7 +97,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The result is ``und`` with the score 0 for a null text, for one without a letter, and from a model that has learned
     from no rows. A tie goes to the language that sorts first. Each row is judged alone, by its text only.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return with_fields(docs, _prediction(model))
 
 
@@ -108,7 +108,7 @@ def keep_identified(
 
     By default, all languages of the model are wanted.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prediction = _prediction(model)
     wanted = list(model.languages if languages is None else languages)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.expressions import valid_text
 from changefeed.llm.tokens import Encoder, checksums
-from changefeed.llm.workers import offsets_of, places_in_runs, ship_library
+from changefeed.llm.workers import offsets_of, places_in_runs, prepare_workers
 from changefeed.operators.skew import join_groups
 from changefeed.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids in encoder.encode(batches):

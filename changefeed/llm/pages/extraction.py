@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from changefeed.llm.expressions import valid_text
 from changefeed.llm.pages.blocks import page_blocks
 from changefeed.llm.pages.crf import Crf, fit_crf
-from changefeed.llm.workers import ship_library
+from changefeed.llm.workers import prepare_workers
 
 MAX_TRAINING_PAGES = 1200
 MAX_TRAINING_PAGE_BYTES = 200_000
@@ -37,7 +37,7 @@ def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     The text is empty for a null or empty page and for one without an article. Each row is read alone and in full, and
     nothing is shuffled.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from changefeed.llm.expressions import valid_text
 from changefeed.llm.pages.blocks import page_blocks
 from changefeed.llm.pages.extraction import MAX_TRAINING_PAGE_BYTES, page_sample
-from changefeed.llm.workers import ship_library
+from changefeed.llm.workers import prepare_workers
 
 # The parts of a page: the tag that each has in semantic markup, if any, and class names that it goes by.
 _PARTS = {
@@ -39,7 +39,7 @@ _LABELLED_SCHEMA = pa.schema({"html": pa.string(), "main_text": pa.string()})
 
 def self_labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 3) -> DataFrame:
     """Rows of ``html`` and ``main_text`` from at most ``max_pages`` pages, each in ``layouts`` more forms."""
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

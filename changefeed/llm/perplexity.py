@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.expressions import valid_text
 from changefeed.llm.kneser_ney import KneserNey, ngrams
-from changefeed.llm.workers import offsets_of, ship_library, text_slices
+from changefeed.llm.workers import offsets_of, prepare_workers, text_slices
 from changefeed.operators.quantiles import distribution, percentile
 from changefeed.operators.skew import join_groups, join_lookup
 from changefeed.sources.scratch import materialize
@@ -34,7 +34,7 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
 
     A null or empty text has a null perplexity. Rows with null or repeated ids each get their own result.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     order = model.order
     frequent = materialize(model.counts.orderBy(F.desc("count"), "gram").limit(hot_grams))
     hot = _costs(model, frequent).toArrow().to_pandas().set_index("gram")["cost"]

@@ -9,7 +9,7 @@ from changefeed.llm.decision_list import DecisionList, learn_decision_list
 from changefeed.llm.labels import quality_verdicts
 from changefeed.llm.rows import with_fields
 from changefeed.llm.text_counts import text_counts
-from changefeed.llm.workers import ship_library
+from changefeed.llm.workers import prepare_workers
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -22,7 +22,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int =
     Documents that are too short to be kept anyway are left out, since their ratios are mostly noise. Without labels of
     both kinds, no rule is learned.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     lot = F.xxhash64("doc_id")
     sample = F.broadcast(quality_verdicts(labels).orderBy(lot).limit(max_labelled))
     counts = F.col("counts")
@@ -48,13 +48,13 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     words in repeated windows. A document is kept if it passes them and no rule rejects it. Each row is judged alone, by
     its whole text.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return with_fields(docs, _judgement(rules))
 
 
 def keep_passing(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows, unchanged, that :func:`judge_quality` keeps."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(_judgement(rules)["kept"])
 
 

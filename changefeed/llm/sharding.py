@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.expressions import count_at_most, utf8
 from changefeed.llm.rows import fetch_rows, row_key
-from changefeed.llm.workers import ship_library
+from changefeed.llm.workers import prepare_workers
 from changefeed.operators.quantiles import distribution
 from changefeed.operators.sequences import with_running
 from changefeed.operators.skew import join_lookup
@@ -46,7 +46,7 @@ def plan_shards(
     if shards < 1 or balance not in BALANCES or not 0 < len(dimensions) * cell_bits < 64:
         raise ValueError(f"need at least one shard, a balance out of {BALANCES}, and 1 to 63 bits for all dimensions")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     content = utf8(F.col("text"))
     measures = [(F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")]
     axes = [f"axis_{number}" for number in range(len(dimensions))]

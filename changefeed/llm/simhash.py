@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.expressions import utf8
 from changefeed.llm.rows import fetch_rows, row_key
-from changefeed.llm.workers import ship_library
+from changefeed.llm.workers import prepare_workers
 from changefeed.operators.contraction import connected_components
 from changefeed.operators.skew import join_groups
 from changefeed.sources.scratch import materialize
@@ -85,7 +85,7 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges (``one``, ``other``) that connect the same values of ``fingerprint`` as all close pairs do."""
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     distinct = materialize(fingerprints.select("fingerprint").distinct())
     reach = (max_distance + 1) // 2
     variants = distinct.count() * sum(comb(_BITS, flips) for flips in range(reach + 1))
@@ -111,7 +111,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     """Every document's ``key``, ``fingerprint`` and ``group``, and the key of every group's ``leader``."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle needs a word, and the distance can't be negative")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:

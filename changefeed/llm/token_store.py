@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from changefeed.llm.expressions import valid_text
 from changefeed.llm.tokens import Encoder
-from changefeed.llm.workers import ship_library
+from changefeed.llm.workers import prepare_workers
 from changefeed.operators.sequences import with_running
 from changefeed.operators.skew import join_lookup
 
@@ -81,7 +81,7 @@ class TokenStore:
         by text. The ``metadata`` columns go into the struct ``meta``, so their names can't clash; other columns are
         ignored. An empty table gives an empty store.
         """
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         meta = [F.struct(*metadata).alias("meta")] if metadata else []
         ordered = (
             docs.select("doc_id", valid_text(), *meta)

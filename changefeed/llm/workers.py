@@ -22,7 +22,7 @@ _served_applications: set[str] = set()
 _shipping_lock = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in tasks, so that it needn't be installed on the executors.
 
     The archive stays in the shared folder, since an executor that replaces a lost one fetches it again.
