@@ -46,6 +46,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 # Browsers flatten deeper nesting too. The text of deeper elements is kept.
 _MOST_DEPTH = 512
 
+# A header with less text than this is a header, even if the page has nothing else.
+_LEAST_WRAPPED_CHARS = 200
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, with its white space collapsed."""
@@ -55,7 +58,10 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from its ancestors."""
+    """An open element, with what it inherits from its ancestors.
+
+    ``container`` is the number of the innermost such element, and ``article`` and ``furniture`` of the outermost.
+    """
 
     tag: str = ""
     number: int = 0
@@ -64,6 +70,7 @@ class _Element(NamedTuple):
     block_tag: str = "body"
     container: int = 0
     article: int = 0
+    furniture: int = 0
     is_unseen: bool = False
 
 
@@ -75,10 +82,10 @@ class _Leaf(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """All visible text of a page in order, with character references decoded. Broken markup is read leniently."""
-    reader = _LeafReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
-    leaves = reader.leaves
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    leaves = _LeafReader().read(html)
+    if wrapper := _mistaken_furniture(leaves):
+        leaves = _LeafReader(unhinted=wrapper).read(html)
 
     # Outside anything hinted to be page furniture, find the leading article and the container with the most text.
     plain = [leaf for leaf in leaves if "furniture" not in leaf.element.marks]
@@ -107,11 +114,27 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _fullest(leaves: list[_Leaf], holder: str) -> int | None:
-    """The number of the ``article`` or ``container`` that holds the most unlinked text of the leaves."""
+def _mistaken_furniture(leaves: list[_Leaf]) -> int | None:
+    """The element, if any, that is hinted to be furniture but wraps the article, as a form or an unclosed menu can."""
+    signs = (element for _, _, element in leaves if element.article or element.block_tag == "h1")
+    around_article = {element.furniture for element in signs if "under:comment" not in element.marks}
+    if not around_article or 0 in around_article:
+        return None
+    prose = _prose(leaves, "furniture")
+    wrapper = max(sorted(around_article), key=prose.get)
+    return wrapper if prose[0] < _LEAST_WRAPPED_CHARS <= prose[wrapper] else None
+
+
+def _prose(leaves: list[_Leaf], holder: str) -> Counter[int]:
+    """The leaves' unlinked characters by the number of their ``article``, ``container`` or ``furniture``."""
     prose: Counter[int] = Counter()
     for leaf in leaves:
         prose[getattr(leaf.element, holder)] += len(leaf.text) - leaf.linked_chars
+    return prose
+
+
+def _fullest(leaves: list[_Leaf], holder: str) -> int | None:
+    prose = _prose(leaves, holder)
     return max(prose, key=prose.get, default=None)
 
 
@@ -134,15 +157,22 @@ def _place(number: int, in_core: list[int]) -> str:
 class _LeafReader(HTMLParser):
     """Follows the open elements, and starts a new leaf at every block-level tag."""
 
-    def __init__(self) -> None:
+    def __init__(self, unhinted: int | None = None) -> None:
         super().__init__()
-        self.leaves: list[_Leaf] = []
+        self._unhinted = unhinted
+        self._leaves: list[_Leaf] = []
         self._open = [_Element()]
         self._numbers = count(1)
         self._pieces: list[str] = []
         self._linked_chars = 0
         self._owner: _Element | None = None
 
+    def read(self, html: str) -> list[_Leaf]:
+        self.feed(html)
+        self.close()
+        self._end_leaf()
+        return self._leaves
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_leaf()
@@ -173,16 +203,11 @@ class _LeafReader(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_leaf()
-
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent = self._open[-1]
+        parent, number = self._open[-1], next(self._numbers)
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        marks, hint = _marks(parent.marks, tag, names)
+        marks, hint = (parent.marks, None) if number == self._unhinted else _marks(parent.marks, tag, names)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        number = next(self._numbers)
         # A table cell is a container only for the blocks within it, as on pages that are laid out by a table.
         container = parent.number if parent.tag == "td" and tag in _BLOCKS else parent.container
         return _Element(
@@ -193,6 +218,7 @@ class _LeafReader(HTMLParser):
             tag if tag in _BLOCKS else parent.block_tag,
             number if tag in _CONTAINERS else container,
             parent.article or number * (tag == "article"),
+            (parent.furniture or number) * ("furniture" in marks),
             parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
         )
 
@@ -206,7 +232,7 @@ class _LeafReader(HTMLParser):
 
     def _end_leaf(self) -> None:
         if self._owner is not None and (text := " ".join("".join(self._pieces).split())):
-            self.leaves.append(_Leaf(text, self._linked_chars, self._owner))
+            self._leaves.append(_Leaf(text, self._linked_chars, self._owner))
         self._pieces, self._linked_chars, self._owner = [], 0, None
 
 

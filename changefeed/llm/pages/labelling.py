@@ -32,6 +32,7 @@ _PARTS = {
     "footer": ("footer", ["footer", "legal"]),
     "article": ("article", ["post", "entry-content", "story"]),
 }
+_HEADLINE_IN_HEADER = {"in:article", "hint:header", "tag:h1"}
 _HEADINGS = ["h2", "h3", "h4"]
 _PARAGRAPHS = ["p"] * 7 + ["div", "div", "blockquote", "pre"]
 _LABELLED_SCHEMA = pa.schema({"html": pa.string(), "main_text": pa.string()})
@@ -52,13 +53,14 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 3
 
 
 def _examples(html: str, layouts: int) -> Iterator[tuple[str, list[str]]]:
-    plain = [block for block in page_blocks(html) if "furniture" not in block.features]
-    article = [block.text for block in plain if "zone:article" in block.features]
+    blocks = page_blocks(html)
+    article = [text for text, features in blocks if "zone:article" in features or features >= _HEADLINE_IN_HEADER]
     if article:
         yield html, article
+    paragraphs = article or [text for text, features in blocks if "furniture" not in features]
     rng = random.Random(html)
-    for _ in range(layouts if plain else 0):
-        layout = _Layout(article or [block.text for block in plain], rng)
+    for _ in range(layouts if paragraphs else 0):
+        layout = _Layout(paragraphs, rng)
         yield layout.page(), layout.main_blocks
 
 

@@ -29,6 +29,8 @@ LAYOUTS = {
         <div class="post tag-social">{STORY}<div class=ad-slot>{OTHER}.</div></div><div class=comment-list><div><p>
         {OTHER * 9}.</div></div><div class=sidebar><h2>About</h2><p>{OTHER}.</div></div><div id=footer>© Site</div>""",
     "bare": f"<div>{LINKS}</div><div class=x1>{STORY}</div><div class=x2><p>{OTHER}.</div><div>{LINKS}© Site</div>",
+    "wrapped in a form": f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>{OTHER}.</footer></form>",
+    "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article><footer>{OTHER}.</footer>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{OTHER}.</p>{LINKS}<tr><td>© Site</table>",
 }
 
