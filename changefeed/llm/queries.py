@@ -104,3 +104,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_language_model(docs.where(~F.col("held_out")))
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+ALL_QUERIES = (
+    source_mix,
+    simhash_groups,
+    hilbert_shards,
+    packed_pieces,
+    main_texts,
+    perplexity_quality,
+    stored_tokens,
+    rule_quality,
+    predicted_languages,
+)

@@ -42,16 +42,5 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_mix(spark, data_
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
-    jobs = [
-        corpus_pipeline.run,
-        queries.source_mix,
-        queries.simhash_groups,
-        queries.hilbert_shards,
-        queries.packed_pieces,
-        queries.main_texts,
-        queries.perplexity_quality,
-        queries.stored_tokens,
-        queries.rule_quality,
-        queries.predicted_languages,
-    ]
+    jobs = [corpus_pipeline.run, *queries.ALL_QUERIES]
     assert side_by_side(spark, lambda job: job(spark, folder).collect(), jobs) == [[]] * len(jobs)
