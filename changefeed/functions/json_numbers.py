@@ -17,18 +17,17 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 
 
-def may_hold_fraction(json_text: Column) -> Column:
-    """A quick test that is true for all JSON with a non-integer number, and for little else."""
-    return json_text.rlike(rf"[:,\[]\s*+{_FRACTIONAL}")
-
-
-def wrap_fractions(json_text: Column) -> Column:
-    """Turn every non-integer number outside of strings into a marked string. Broken JSON stays broken."""
+def json_text_at(document: Column, path: str) -> Column:
+    """Like ``get_json_object``, but with all numbers as the ``document`` spells them."""
     before = rf'\G((?:{_STRING}|-?\d++(?![.eE])|[^"\d-]++)*+)'
-    return F.regexp_replace(json_text, f"{before}({_FRACTIONAL})", f'$1"{_OPEN}$2{_CLOSE}"')
+    wrapped = F.regexp_replace(document, f"{before}({_FRACTIONAL})", f'$1"{_OPEN}$2{_CLOSE}"')
+    value = F.get_json_object(wrapped, path)
+    return F.btrim(F.replace(F.replace(value, F.lit(f'"{_OPEN}')), F.lit(f'{_CLOSE}"')), F.lit(_OPEN + _CLOSE))
 
 
-def unwrap_fractions(value_text: Column) -> Column:
-    """Undo :func:`wrap_fractions` in the text of a parsed value: a lone number, or an array or object."""
-    unquoted = F.replace(F.replace(value_text, F.lit(f'"{_OPEN}')), F.lit(f'{_CLOSE}"'))
-    return F.btrim(unquoted, F.lit(_OPEN + _CLOSE))
+def as_spelled(parsed: Column, document: Column, member: str) -> Column:
+    """Correct the text that a parser has given for a ``member``. Cheap tests spare nearly all rows the second parse."""
+    starts_like_json = F.lit('-0123456789[{"').contains(F.substring(parsed, 1, 1))
+    ends_like_json = F.lit('0123456789]}"').contains(F.substring(parsed, -1, 1))
+    may_be_no_string = starts_like_json & ends_like_json & document.rlike(rf'"{member}"\s*+:\s*+[^"]')
+    return F.when(may_be_no_string, json_text_at(document, f"$.{member}")).otherwise(parsed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.json_numbers import unwrap_fractions, wrap_fractions
+from changefeed.functions.json_numbers import json_text_at
 from changefeed.functions.text import is_filled, shorten, strip
 from changefeed.functions.times import from_epoch_seconds, iso_millis_text
 from changefeed.functions.variants import JsonValue
@@ -87,4 +87,4 @@ def _is_epoch(value: JsonValue) -> Column:
 
 def _json_text(value: JsonValue) -> Column:
     """A value as compact JSON. It is read from the text, since a variant forgets member order and number spelling."""
-    return unwrap_fractions(F.get_json_object(wrap_fractions(F.col("event_json")), value.path))
+    return json_text_at(F.col("event_json"), value.path)

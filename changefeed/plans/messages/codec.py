@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.functions.evaluation import let
-from changefeed.functions.json_numbers import may_hold_fraction, unwrap_fractions, wrap_fractions
+from changefeed.functions.json_numbers import as_spelled
 from changefeed.functions.variants import parse_object
 from changefeed.model import MESSAGE_FIELDS, schema_text
 
@@ -34,17 +33,13 @@ def decode(records: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFr
     fields, text = list(fields), F.col("payload").cast("string")
     schema = f"{schema_text(MESSAGE_FIELDS, fields)}, {_FAULTY_TEXT} string"
 
-    def unwrapped(message: Column) -> Column:
-        texts = {name: unwrap_fractions(message[name]) for name in fields if MESSAGE_FIELDS[name] == "string"}
-        return F.struct(*(texts.get(name, message[name]).alias(name) for name in (*fields, _FAULTY_TEXT)))
+    def respelled(message: Column) -> Column:
+        texts = {name: as_spelled(message[name], text, name) for name in fields if MESSAGE_FIELDS[name] == "string"}
+        return F.struct(*(texts.get(name, message[name]).alias(name) for name in fields))
 
-    def parsed(wrapped: Column) -> Column:
-        message = F.from_json(F.coalesce(wrapped, text), schema, {"columnNameOfCorruptRecord": _FAULTY_TEXT})
-        return let(message, lambda found: F.when(wrapped.isNull(), found).otherwise(unwrapped(found)))
-
-    messages = F.transform(F.array(F.when(may_hold_fraction(text), wrap_fractions(text))), parsed)
+    parsed = F.array(F.from_json(text, schema, {"columnNameOfCorruptRecord": _FAULTY_TEXT}))
     # A generator keeps the optimizer from copying the parser into later filters.
-    return records.select("*", F.inline(F.transform(messages, _unless_broken))).drop(_FAULTY_TEXT)
+    return records.select("*", F.inline(F.transform(parsed, lambda found: F.when(_is_whole(found), respelled(found)))))
 
 
 def may_mention(word: str) -> Column:
@@ -57,7 +52,7 @@ def may_mention(word: str) -> Column:
     return reduce(operator.or_, (F.col("payload").cast("string").contains(sign) for sign in (word, *escapes)))
 
 
-def _unless_broken(message: Column) -> Column:
+def _is_whole(message: Column) -> Column:
     """The parser reads on after a fault, even one of syntax, so the few faulty payloads get a strict second look."""
     faulty_text = message[_FAULTY_TEXT]
-    return F.when(faulty_text.isNull() | parse_object(faulty_text).isNotNull(), message)
+    return faulty_text.isNull() | parse_object(faulty_text).isNotNull()
