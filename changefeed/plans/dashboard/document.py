@@ -14,6 +14,7 @@ from changefeed.model import ALL_SERIES, BY_FAMILY, BY_WIKI, HISTORY_TIME_COLUMN
 from changefeed.plans.dashboard import snapshots
 from changefeed.plans.dashboard.headlines import headline_columns
 from changefeed.plans.series import OVERALL_NAME
+from changefeed.session import usual_partitions
 from changefeed.sources.snapshots import FALLBACK_SUFFIX, SNAPSHOT_SUFFIX
 
 WHOLE_VIEW = "dashboard"
@@ -35,12 +36,13 @@ def documents(
     The throughput list has every row, oldest window first. The other two have the rows of their file's last write,
     busiest first. Times are compared as text, and ties keep the order of the file.
 
-    Each list is parsed, filtered and sorted within its file's row, so the one shuffle brings together three finished
-    lists per export. The samples are parsed once; they are one row, no larger than a document.
+    The one shuffle brings each export's files together as text. Each list is then parsed, filtered and sorted within
+    its file's row. The samples are parsed once; they are one row, no larger than a document.
     """
+    by_export = snapshot_files.repartition(usual_partitions(snapshot_files.sparkSession), "export_id")
     samples = _lists(fallback_files, [], FALLBACK_SUFFIX, quoted).select(F.struct("*")).scalar()
     assembled = (
-        _lists(snapshot_files, ["export_id"], SNAPSHOT_SUFFIX, quoted)
+        _lists(by_export, ["export_id"], SNAPSHOT_SUFFIX, quoted)
         .withColumn("samples", once(samples))
         .withColumn("sources", F.struct(*(_source(series, exports_folder) for series in ALL_SERIES)))
         .withColumns({series.name: _entries(series) for series in ALL_SERIES})

@@ -37,6 +37,12 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def usual_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but on a single machine no more than it has cores."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else partitions
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a short block, one thread at a time, and then put the earlier ones back."""

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from changefeed.model import ALL_SERIES, Histories, Series, schema_text
+from changefeed.session import side_by_side
 from changefeed.sources import storage
 from changefeed.sources.batch_table import PARTITION_SCHEMA, BatchTable
 from changefeed.sources.scratch import on_release, scratch_path
@@ -124,7 +125,7 @@ class Warehouse:
 
     def newest_parts(self, rows: Mapping[Series, int]) -> Histories:
         """Scan as little of each table as holds its most recently written ``rows``. The catalog isn't needed."""
-        return {series: self.table(series).read_newest(count) for series, count in rows.items()}
+        return dict(zip(rows, side_by_side(self.spark, lambda one: self.table(one).read_newest(rows[one]), rows)))
 
     def progress_folder(self) -> str:
         """Where the counting job saves its progress."""

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from changefeed.functions.times import DAY, LATENESS, WINDOW, interval_text, shifted, utc_now
 from changefeed.plans.messages.validation import valid_events
-from changefeed.session import is_single_machine, session_settings
+from changefeed.session import session_settings, usual_partitions
 from changefeed.sources import storage
 from changefeed.sources.message_log import START_POSITIONS, MessageLog
 
@@ -183,18 +183,11 @@ class StreamJob(ABC):
 
     def _sql_settings(self) -> dict[str, str]:
         settings = _SQL_SETTINGS | (_LARGE_STATE_SETTINGS if self.has_large_state else {})
-        settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions or self._usual_partitions())
+        settings["spark.sql.shuffle.partitions"] = str(self.settings.state_partitions or usual_partitions(self.spark))
         if storage.qualified(self.spark, self.progress).startswith("file:"):
             settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
         return settings
 
-    def _usual_partitions(self) -> int:
-        """Every state partition writes files in every batch, so a single machine gets no more than it has cores."""
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if is_single_machine(self.spark):
-            return min(partitions, self.spark.sparkContext.defaultParallelism)
-        return partitions
-
     def _start(self, writer: DataStreamWriter, name: str, progress: str) -> StreamingQuery:
         if self.settings.trigger is None:
             writer = writer.trigger(availableNow=True)

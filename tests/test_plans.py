@@ -77,7 +77,7 @@ def test_splitting_and_salting_keys_changes_no_result(spark, as_if_large, awkwar
     assert_same(QUERIES[name](spark, awkward_data).toArrow(), sql_result(name, awkward_data))
 
 
-def test_the_report_reads_each_file_once_and_shuffles_only_finished_lists(plan_of):
+def test_the_report_reads_and_shuffles_each_file_once(plan_of):
     plan = plan_of("report_lists")
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["export_id"]
     assert len(re.findall(r"FileScan parquet \[[^\]]*export_id", plan)) == 1
