@@ -69,6 +69,7 @@ class _Element(NamedTuple):
     hint: str = "none"
     block_tag: str = "body"
     container: int = 0
+    outer_container: int = 0
     article: int = 0
     furniture: int = 0
     is_unseen: bool = False
@@ -87,12 +88,15 @@ def page_blocks(html: str) -> list[Block]:
     if wrapper := _mistaken_furniture(leaves):
         leaves = _LeafReader(unhinted=wrapper).read(html)
 
-    # Outside anything hinted to be page furniture, find the leading article and the container with the most text.
+    # Outside anything hinted to be page furniture, find the leading article and two landmarks: the container with the
+    # most text, and the fullest one with a headline.
     plain = [leaf for leaf in leaves if "furniture" not in leaf.element.marks]
     in_articles = [leaf for leaf in plain if leaf.element.article]
     article = _fullest([leaf for leaf in in_articles if leaf.element.block_tag == "h1"] or in_articles, "article")
-    core = _fullest([leaf for leaf in in_articles if leaf.element.article == article] or plain, "container")
-    in_core = [number for number, leaf in enumerate(leaves) if leaf.element.container == core] or [len(leaves)]
+    likely = [leaf for leaf in in_articles if leaf.element.article == article] or plain
+    titled = {leaf.element.container for leaf in likely if leaf.element.block_tag == "h1"}
+    by_core = _places(leaves, _fullest(likely, "container"))
+    by_title = _places(leaves, _fullest([leaf for leaf in likely if leaf.element.container in titled], "container"))
     names_content = any("under:content" in leaf.element.marks for leaf in plain)
 
     blocks = []
@@ -103,7 +107,9 @@ def page_blocks(html: str) -> list[Block]:
             f"tag:{element.block_tag}",
             f"hint:{element.hint}",
             f"zone:{zone}",
-            f"place:{'core' if element.container == core else _place(number, in_core)}/{zone}",
+            f"core:{by_core[number]}/{zone}",
+            f"title:{by_title[number]}/{zone}",
+            f"place:{by_core[number]}/{by_title[number]}",
             f"headline:{element.block_tag == 'h1'}/{element.hint}/{'under:content' in element.marks}",
             f"words:{min(text.count(' ').bit_length(), 7)}",
             f"links:{min(-(-3 * linked_chars // len(text)), 3)}",
@@ -148,10 +154,16 @@ def _zone(element: _Element, article: int | None, names_content: bool) -> str:
     return "unmarked"
 
 
-def _place(number: int, in_core: list[int]) -> str:
-    if number < in_core[0]:
-        return "just_before" if number == in_core[0] - 1 else "before"
-    return "after" if number > in_core[-1] else "amid"
+def _places(leaves: list[_Leaf], container: int | None) -> list[str]:
+    """Where each leaf lies in relation to a container."""
+    own = [number for number, leaf in enumerate(leaves) if leaf.element.container == container]
+
+    def place(number: int, element: _Element) -> str:
+        if container in (element.container, element.outer_container):
+            return "in" if element.container == container else "nested"
+        return "before" if number < own[0] else "after" if number > own[-1] else "amid"
+
+    return [place(number, leaf.element) if own else "none" for number, leaf in enumerate(leaves)]
 
 
 class _LeafReader(HTMLParser):
@@ -208,18 +220,22 @@ class _LeafReader(HTMLParser):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
         marks, hint = (parent.marks, None) if number == self._unhinted else _marks(parent.marks, tag, names)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        containers = parent.container, parent.outer_container
         # A table cell is a container only for the blocks within it, as on pages that are laid out by a table.
-        container = parent.number if parent.tag == "td" and tag in _BLOCKS else parent.container
+        if parent.tag == "td" and tag in _BLOCKS:
+            containers = parent.number, containers[0]
+        if tag in _CONTAINERS:
+            containers = number, containers[0]
         return _Element(
             tag,
             number,
             marks,
             hint or parent.hint,
             tag if tag in _BLOCKS else parent.block_tag,
-            number if tag in _CONTAINERS else container,
-            parent.article or number * (tag == "article"),
-            (parent.furniture or number) * ("furniture" in marks),
-            parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
+            *containers,
+            article=parent.article or number * (tag == "article"),
+            furniture=(parent.furniture or number) * ("furniture" in marks),
+            is_unseen=parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
         )
 
     def _close(self, tags: set[str], scopes: frozenset[str] = frozenset()) -> None:

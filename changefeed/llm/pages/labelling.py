@@ -99,7 +99,11 @@ class _Layout:
     def _paragraph(self, text: str) -> str:
         pick = self._rng.choice
         paragraph = self._main(pick(_PARAGRAPHS), text)
-        kind = pick(["plain"] * 8 + ["section", "heading", "list", "table"])
+        kind = pick(["plain"] * 8 + ["section", "heading", "list", "table", "credit"])
+        if kind == "credit":
+            credit = pick(["", "© "]) + self._phrase(1, 8)
+            self.main_blocks.append(credit)
+            return paragraph + _tag("p", _tag(pick(["a", "em"]), escape(credit)))
         if kind in ("section", "heading"):
             titled = self._main(pick(_HEADINGS), self._phrase(1, 7)) + paragraph
             return f"<section>{titled}</section>" if kind == "section" else titled
