@@ -78,16 +78,11 @@ class _Spells(FolderJob):
 
     def _spells(self, events: DataFrame, *counts: Column) -> DataFrame:
         # A session window excludes its end, whereas an event exactly one gap later still belongs to the spell.
-        reach = self.gap + MICROSECOND
-        session = F.col("session_window")
-        times = {"first_event_ts": session["start"], "last_event_ts": shifted(session["end"], -reach)}
-        return (
-            events.groupBy(F.session_window("event_ts", interval_text(reach)), *self.keys)
-            .agg(*counts)
-            .where(F.col("edit_count") >= self.min_events)
-            .withColumns(times)
-            .select(*self.keys, *times, *_COUNTS)
-        )
+        session = F.session_window("event_ts", interval_text(self.gap + MICROSECOND))
+        # Were the times taken from the window, a filter on them would be applied before its events are united.
+        times = F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("last_event_ts")
+        spells = events.groupBy(session, *self.keys).agg(*times, *counts)
+        return spells.where(F.col("edit_count") >= self.min_events).drop("session_window")
 
 
 @dataclass

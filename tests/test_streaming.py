@@ -392,6 +392,15 @@ def test_bursts_unite_across_batches_and_leave_the_state_when_closed(saved_state
     assert saved_state(job, "spells").count() == 1
 
 
+def test_an_open_burst_is_whole_even_if_it_began_before_a_closed_one_ended(new_job, deliver):
+    job = new_job(PageBursts)
+    deliver(job, *[message("10:25", title="Closed")] * 5, *(message(f"10:{tens}0", title="Open") for tens in range(6)))
+    assert rows_of(job.spells(), "title", "first_event_ts", "edit_count", "is_closed") == [
+        ("Closed", at("10:25"), 5, True),
+        ("Open", at("10:00"), 6, False),
+    ]
+
+
 def test_a_silence_is_reported_before_the_wiki_comes_back(new_job, deliver):
     job = new_job(WikiSilences)
     deliver(job, message("10:00", "quiet"), message("10:10", "lively"), message("10:40", "lively"))
