@@ -21,7 +21,9 @@ def row_key() -> Column:
 
 def fetch_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Give each row of ``wanted`` the document with its ``key``, as the struct column ``row``."""
-    distinct = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # A stored key is nullable. Were the join to add this cast itself, it would shuffle the texts a second time.
+    key = row_key().cast(wanted.schema["key"].dataType).alias("key")
+    distinct = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     return wanted.join(distinct, "key")
 
 
