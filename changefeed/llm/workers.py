@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
@@ -16,13 +17,24 @@ from pyspark.sql import SparkSession
 
 import changefeed
 from changefeed.sources.scratch import shared_folder
-from changefeed.sources.storage import OwnFolder, qualified, write_bytes
+from changefeed.sources.storage import qualified, write_bytes
+
+# With texts, batches fill up to Spark's default of 64 MB, and both sides hold several copies outside the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 
 _served_applications: set[str] = set()
 _shipping_lock = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks. A limit on Arrow batches is set only if the session has none of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, so that it needn't be installed on the executors.
 
     The archive stays in the shared folder, since an executor that replaces a lost one fetches it again.
@@ -36,7 +48,7 @@ def prepare_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = qualified(spark, f"{OwnFolder(spark, shared_folder(spark), 'library').path}/changefeed-tasks.zip")
+        path = qualified(spark, f"{shared_folder(spark)}/changefeed-{uuid.uuid4().hex}.zip")
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _served_applications.add(context.applicationId)
