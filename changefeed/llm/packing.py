@@ -24,7 +24,7 @@ from changefeed.sources.scratch import materialize
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
 
-_RANKED_GROUPS_PER_TASK = 4
+_RANKED_GROUPS_PER_TASK = 16
 
 
 class SlotRun(NamedTuple):
@@ -134,11 +134,12 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:
 
 
 def _with_rank(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is salted in proportion to its count."""
+    """Number the pieces of each length from 0. A length is salted by its share of the pieces or of the tokens."""
     spark = stored.sparkSession
     groups = _RANKED_GROUPS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = sum(histogram.values())
-    salts = [(length, 1 + count * groups // total) for length, count in histogram.items()]
+    pieces, tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    shares = {length: max(count / pieces, length * count / tokens) for length, count in histogram.items()}
+    salts = [(length, 1 + int(share * groups)) for length, share in shares.items()]
     identity = ["piece.doc_id", "piece.piece", "piece.ids_crc32"]
     salted = stored.join(_small_table(spark, salts, ("length", "salts")), "length").withColumn(
         "salt", F.pmod(F.xxhash64(*identity), F.col("salts"))
