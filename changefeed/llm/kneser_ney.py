@@ -3,8 +3,8 @@
 Bytes need no word segmentation and leave nothing out of the vocabulary, in any language. An n-gram is stored exactly as
 one integer with its last byte lowest, so its context and its suffixes are a shift and a mask away.
 
-A context has at most 255 continuations and a suffix at most 256 extensions. No key of the model's joins and groups is
-therefore hot, however frequent it is in the texts.
+Only distinct n-grams are joined to the model, so no key is hot, however frequent it is in the texts. The two lowest
+orders have at most 256 contexts and are broadcast. A context has at most 255 continuations, which form one row.
 """
 
 from __future__ import annotations
@@ -51,19 +51,15 @@ class KneserNey:
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
         """Give each distinct ``gram`` the ``probability`` of its last byte, by joining in the counts order by order."""
-        lower: DataFrame | None = None
+        found = grams.select("gram", F.lit(1 / SYMBOLS).alias("probability"))
+        kept = F.coalesce(F.try_element_at("kept", _suffix(1)), F.lit(0.0))
+        interpolated = F.coalesce((kept + F.col("freed") * F.col("probability")) / F.col("total"), "probability")
         for order in range(1, self.order + 1):
-            asked = grams.select(_suffix(order).alias("gram")).distinct()
-            if lower is None:
-                asked = asked.withColumn("lower", F.lit(1 / SYMBOLS))
-            else:
-                asked = asked.withColumn("suffix", _suffix(order - 1)).join(lower.toDF("suffix", "lower"), "suffix")
             known = self.contexts.where(F.col("order") == order)
-            kept = F.coalesce(F.try_element_at("kept", _suffix(1)), F.lit(0.0))
-            probability = F.coalesce((kept + F.col("freed") * F.col("lower")) / F.col("total"), "lower")
-            joined = asked.withColumn("context", _context()).join(known, "context", "left")
-            lower = joined.select("gram", probability.alias("probability"))
-        return lower
+            asked = found.withColumn("context", F.shiftright(_suffix(order), 8))
+            joined = asked.join(F.broadcast(known) if order <= 2 else known, "context", "left")
+            found = joined.select("gram", interpolated.alias("probability"))
+        return found
 
 
 def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNey:
@@ -85,7 +81,7 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNey:
     counts = materialize(stack([level.withColumn("order", F.lit(number)) for number, level in levels.items()]))
 
     discount = _discount(counts, order)
-    contexts = counts.groupBy("order", _context().alias("context")).agg(
+    contexts = counts.groupBy("order", F.shiftright("gram", 8).alias("context")).agg(
         F.sum("count").alias("total"),
         F.sum(discount).alias("freed"),
         F.map_from_entries(F.collect_list(F.struct(_suffix(1), F.col("count") - discount))).alias("kept"),
@@ -119,7 +115,3 @@ def _discount(counts: DataFrame, order: int) -> Column:
 
 def _suffix(length: int) -> Column:
     return F.col("gram").bitwiseAND(256**length - 1)
-
-
-def _context() -> Column:
-    return F.shiftright("gram", 8)

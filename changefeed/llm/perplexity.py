@@ -18,7 +18,7 @@ from changefeed.llm.expressions import valid_text
 from changefeed.llm.kneser_ney import KneserNey, ngrams
 from changefeed.llm.workers import offsets_of, prepare_workers, text_slices
 from changefeed.operators.quantiles import distribution, percentile
-from changefeed.operators.skew import join_groups, join_lookup
+from changefeed.operators.skew import join_lookup, join_shuffled
 from changefeed.sources.scratch import materialize
 
 HOT_GRAMS = 2**17
@@ -36,7 +36,7 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
     """
     prepare_workers(docs.sparkSession)
     order = model.order
-    frequent = materialize(model.counts.orderBy(F.desc("count"), "gram").limit(hot_grams))
+    frequent = model.counts.orderBy(F.desc("count"), "gram").limit(hot_grams)
     hot = _costs(model, frequent).toArrow().to_pandas().set_index("gram")["cost"]
 
     @F.arrow_udf(_TALLY_SCHEMA)
@@ -46,9 +46,9 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
     serial = F.monotonically_increasing_id().alias("serial")
     tallied = materialize(docs.select("doc_id", "lang", tally(valid_text()).alias("tally")).select(serial, "*"))
     rare = tallied.select("serial", F.inline("tally.rare"))
-    rare_costs = materialize(_costs(model, materialize(rare.select("gram").distinct())))
+    rare_costs = _costs(model, rare.select("gram").distinct())
     rare_cost = F.sum(F.col("cost") * F.col("copies")).alias("rare_cost")
-    sums = join_groups(rare, rare_costs, ["gram"]).groupBy("serial").agg(rare_cost)
+    sums = join_shuffled(rare, rare_costs, ["gram"]).groupBy("serial").agg(rare_cost)
     cost = F.col("tally.hot_cost") + F.coalesce("rare_cost", F.lit(0))
     perplexity = F.exp(F.try_divide(cost, "tally.n_grams") / _COST_UNITS).alias("perplexity")
     return tallied.join(sums, "serial", "left").select("doc_id", "lang", perplexity)
