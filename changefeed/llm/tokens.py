@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from changefeed.llm.workers import text_slices
 
 _ID_LISTS = pa.list_(pa.int32())
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**21
 _BYTES_PER_CALL = 2**16
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 2**25
 _SPACING_PROBE = " It's a  test,\tof 12 kinds\r\n\nof   spacing. "
 
 
@@ -58,6 +58,8 @@ class Encoder:
                 offsets = ids.offsets.to_numpy()
                 closed = np.insert(ids.values.to_numpy(), offsets[1:], self.end_id)
                 yield rows, pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), closed)
+                # Left alone, Arrow's allocator would keep every outgrown copy of the remembered words.
+                pa.default_memory_pool().release_unused()
 
 
 def checksums(ids: pa.Array) -> pa.Array:
@@ -67,7 +69,7 @@ def checksums(ids: pa.Array) -> pa.Array:
 
 
 class _Coder:
-    """A loaded tokenizer, with the ids of a bounded number of words that it has seen."""
+    """A loaded tokenizer, with a bounded memory of the words that it has seen and their ids."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -90,9 +92,10 @@ class _Coder:
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met first are mostly the frequent ones.
-            self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         wanted_as = pc.index_in(self._words, value_set=distinct)
         places = np.full(len(distinct), -1)
         places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())

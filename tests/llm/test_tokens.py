@@ -36,7 +36,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(plain_ids, texts)
 
 def test_small_slices_and_forgetting_words_change_no_id(plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 500)
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 1000)
     texts = [prose(seed, 40) for seed in range(30)]
     assert encoded(ENCODER, texts) == [plain_ids(text, 2) for text in texts]
 
