@@ -28,7 +28,7 @@ from changefeed.llm.expressions import utf8
 from changefeed.llm.rows import fetch_rows, row_key
 from changefeed.llm.workers import prepare_workers
 from changefeed.operators.contraction import connected_components
-from changefeed.operators.skew import join_groups
+from changefeed.operators.skew import join_shuffled
 from changefeed.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -50,7 +50,7 @@ def near_duplicate_groups(
     other. Rows with null or repeated ids each get their own result; a group has a null id only if all its members do.
     """
     members, leaders = _grouped(docs, shingle_words, max_distance)
-    return join_groups(members, leaders, ["group"]).select(
+    return join_shuffled(members, leaders, ["group"]).select(
         "key.doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), _BITS // 4, "0")).alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),
@@ -97,8 +97,10 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             owners, spelled = _spelled_out(rows["fingerprint"].to_numpy(), rows["change"].to_numpy(), masks)
             yield pa.record_batch(list(_collisions(owners, spelled, max_distance)), names=["one", "other"])
 
+    # The fingerprints are small until they are multiplied, so their size mustn't decide how many tasks do that.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        distinct.repartition("fingerprint")
+        distinct.repartition(tasks, "fingerprint")
         .withColumn("change", F.explode(F.lit(list(masks))))
         .withColumn("fold", _fold(F.col("fingerprint"), width).bitwiseXOR(F.col("change")))
         .repartition("fold")
@@ -119,10 +121,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
 
     hashed = materialize(docs.select(row_key(), simhash(utf8(F.col("text"))).alias("fingerprint")))
     components = connected_components(hamming_links(hashed, max_distance))
-    linked = join_groups(hashed, materialize(components.toDF("fingerprint", "group")), ["fingerprint"], "left")
+    linked = join_shuffled(hashed, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
     members = materialize(linked.withColumn("group", F.coalesce("group", "fingerprint")))
     leader = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    return members, materialize(members.groupBy("group").agg(leader.alias("leader")))
+    return members, members.groupBy("group").agg(leader.alias("leader"))
 
 
 def _fold(value: Column, width: int) -> Column:
