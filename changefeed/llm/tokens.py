@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from changefeed.llm.workers import text_slices
+from changefeed.llm.workers import offsets_of, text_slices
 
 _ID_LISTS = pa.list_(pa.int32())
-_BYTES_AT_ONCE = 2**21
-_BYTES_PER_CALL = 2**16
-_REMEMBERED_BYTES = 2**25
+_BYTES_AT_ONCE = 5 * 2**20
+_BYTES_PER_CALL = 2**12
+_REMEMBERED_BYTES = 48 * 2**20
 _SPACING_PROBE = " It's a  test,\tof 12 kinds\r\n\nof   spacing. "
 
 
@@ -102,9 +103,17 @@ class _Coder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = distinct.take(unknown)
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self.whole(new)])
+        learned = (self._together(new[run]) for run in text_slices(new, _BYTES_PER_CALL))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text, which costs far less than one call each, and divide the ids by their offsets."""
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        firsts = np.searchsorted(token_starts, offsets_of(pc.utf8_length(words).to_numpy() + 1))
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), np.array(encoding.ids, np.int32))
+
 
 @lru_cache(maxsize=1)
 def _coder(definition: str) -> _Coder:
