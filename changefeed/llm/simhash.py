@@ -124,7 +124,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     linked = join_shuffled(hashed, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
     members = materialize(linked.withColumn("group", F.coalesce("group", "fingerprint")))
     leader = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    return members, members.groupBy("group").agg(leader.alias("leader"))
+    # Spark can split a skewed partition of a join only if neither side is aggregated in the same stage.
+    return members, materialize(members.groupBy("group").agg(leader.alias("leader")))
 
 
 def _fold(value: Column, width: int) -> Column:
