@@ -7,33 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.sources.scratch import materialize
+
 # Session settings: the number of rows from which a key is split over several tasks, and the most stored bytes that are
 # broadcast.
 HOT_KEY_ROWS_SETTING = "spark.changefeed.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.changefeed.broadcastBytes"
 _DEFAULTS = {HOT_KEY_ROWS_SETTING: 20_000, BROADCAST_BYTES_SETTING: 10 * 2**20}
 
-# Any key outside this many largest ones holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# Up to this many hot keys are fetched and broadcast. More of them stay in a stored table.
+_MOST_FETCHED_KEYS = 1000
 
 # How many rows of a key that is just hot are expected in the sample.
 _SAMPLED_ROWS = 100
 
-_MOST_SALTS = 1024
 _LOOKUP_SALTS = 32
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The largest hot keys with the number of ``parts`` that each should be split into; None if no key is hot.
+    """All hot keys with the number of ``parts`` that each should be split into; None if no key is hot.
 
-    A sample decides which keys are treated as hot, which affects speed only. The result is a fixed list of at most a
-    thousand keys, marked for broadcasting.
+    A sample decides which keys are treated as hot, which affects speed only. The result is a fixed list, marked for
+    broadcasting if it is small enough. A join to a longer list is shuffled, and Spark splits its skewed partitions.
     """
     hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING)
     fraction = min(_SAMPLED_ROWS / hot_rows, 1.0)
     parts = F.ceil(F.count("*") / (fraction * hot_rows)).alias("parts")
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(parts)
-    found = sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).limit(_MOST_HOT_KEYS).toArrow()
+    hot = sizes.where(F.col("parts") > 1)
+    found = hot.limit(_MOST_FETCHED_KEYS + 1).toArrow()
+    if found.num_rows > _MOST_FETCHED_KEYS:
+        stored = materialize(hot)
+        return F.broadcast(stored) if is_small(stored) else stored
     return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
@@ -69,8 +74,7 @@ def join_shuffled(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     if hot is None:
         return rows.join(groups, list(keys), how)
     sides = (side.join(hot, list(keys), "left") for side in (rows, groups))
-    salts = F.least(F.coalesce("parts", F.lit(1)), F.lit(_MOST_SALTS))
-    return _salted_join(*sides, keys, salts, how).drop("parts")
+    return _salted_join(*sides, keys, F.coalesce("parts", F.lit(1)), how).drop("parts")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column, how: str) -> DataFrame:

@@ -86,6 +86,15 @@ def test_a_sample_finds_the_hot_key(spark):
     assert skew.hot_keys(rows.where("key >= 0"), ["key"]) is None
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large):
+    rows = spark.range(1500 * 12).select("id", (F.col("id") % 1500).alias("key"))
+    assert rows_of(skew.hot_keys(rows, ["key"])) == [(key, 3) for key in range(1500)]
+    groups = spark.range(1400).select(F.col("id").alias("key"), (-F.col("id")).alias("negated"))
+    joined = skew.join_shuffled(rows, groups, ["key"], "left")
+    expected = [(number, -(number % 1500) if number % 1500 < 1400 else None) for number in range(1500 * 12)]
+    assert rows_of(joined, "id", "negated") == expected
+
+
 def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(spark, as_if_large):
     rows = skewed_rows()
     groups = frame(spark, "key string, name string", {(row[0], row[0].upper()) for row in rows})
