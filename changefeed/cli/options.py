@@ -61,7 +61,8 @@ def feed(options: Namespace) -> FeedCapture:
 def add_log(parser: ArgumentParser) -> None:
     """Where the message log is."""
     parser.add_argument("--log", required=True, help="the message log: a folder, or kafka://BROKERS/TOPIC")
-    parser.add_argument("--max-batch", type=int, help="a live batch's limit: a folder's bytes or a topic's records")
+    batch_limit = "a batch's limit, for jobs that drop nothing as late: a folder's bytes or a topic's records"
+    parser.add_argument("--max-batch", type=int, help=batch_limit)
     parser.add_argument("--read-tasks", type=int, help="the least number of tasks that share a topic's partitions")
 
 

@@ -156,10 +156,11 @@ class StreamJob(ABC):
 
         Validation comes first, so a rejected record closes no window. Pass results through :meth:`lowered`.
         """
-        if self.log.limits_batches and (self.settings.trigger is None or self.settings.start == "earliest"):
+        # Even a live stream that starts at the end of the log meets a backlog, after a restart or a burst.
+        if self.log.limits_batches:
             raise ValueError(
-                "a limit on the batch size would cut the backlog into pieces that make each other's events late; "
-                "work off the backlog without the limit first"
+                "a limit on the batch size would cut a backlog into pieces that make each other's events late; "
+                "run this job without the limit"
             )
         events = valid_events(self.records(), *fields).withColumn("event_ts", shifted("event_ts", self.lift))
         return events.withWatermark("event_ts", interval_text(self.settings.lateness))

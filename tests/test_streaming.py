@@ -163,9 +163,11 @@ def test_a_start_at_the_end_of_a_published_log_reads_none_of_its_files(spark, tm
     assert ("Published 499 messages" in reported, "Published 500 messages" in reported) == (False, True)
 
 
-@pytest.mark.parametrize("pace", [{"start": "latest"}, {"trigger": timedelta(seconds=1)}])
-def test_a_backlog_is_never_cut_into_batches_that_make_each_other_late(spark, growing, tmp_path, pace):
-    log, settings = dataclasses.replace(growing.log, max_batch_bytes=1), dataclasses.replace(SETTINGS, **pace)
+@pytest.mark.parametrize("start", ["earliest", "latest"])
+@pytest.mark.parametrize("trigger", [None, timedelta(seconds=1)])
+def test_a_backlog_is_never_cut_into_batches_that_make_each_other_late(spark, growing, tmp_path, start, trigger):
+    log = dataclasses.replace(growing.log, max_batch_bytes=1)
+    settings = dataclasses.replace(SETTINGS, start=start, trigger=trigger)
     with pytest.raises(ValueError, match="without the limit"):
         SeriesCounts(spark, log, str(tmp_path / "job"), THROUGHPUT, settings=settings).run()
 
