@@ -29,5 +29,12 @@ def as_spelled(parsed: Column, document: Column, member: str) -> Column:
     """Correct the text that a parser has given for a ``member``. Cheap tests spare nearly all rows the second parse."""
     starts_like_json = F.lit('-0123456789[{"').contains(F.substring(parsed, 1, 1))
     ends_like_json = F.lit('0123456789]}"').contains(F.substring(parsed, -1, 1))
-    may_be_no_string = starts_like_json & ends_like_json & document.rlike(rf'"{member}"\s*+:\s*+[^"]')
+    may_be_no_string = starts_like_json & ends_like_json & _has_unquoted_value(document, member)
     return F.when(may_be_no_string, json_text_at(document, f"$.{member}")).otherwise(parsed)
+
+
+def _has_unquoted_value(document: Column, member: str) -> Column:
+    """The plain name is found much sooner, so its other spellings are tried only if there is an escape at all."""
+    any_spelling = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in member)
+    plain, escaped = (document.rlike(rf'"{name}"\s*+:\s*+[^"]') for name in (member, any_spelling))
+    return plain | (document.contains(r"\u00") & escaped)

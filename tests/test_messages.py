@@ -29,6 +29,12 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert [row[1:] for row in found] == [(value, '\\":1.0,', None) for value in values]
 
 
+def test_a_number_keeps_its_spelling_under_a_name_with_escapes(spark):
+    names = [r"\u0074itle", r"tit\u006ce", r"tit\u006C\u0065"]
+    decoded = codec.decode(records(spark, [f'{{"{name}":1.50}}'.encode() for name in names]))
+    assert rows_of(decoded, "title") == [("1.50",)] * len(names)
+
+
 def test_only_the_number_that_is_spelled_like_the_version_passes_for_it(spark):
     verdicts = {"1.0": "valid", "01.0": "malformed", "1.": "malformed"}
     verdicts |= dict.fromkeys(["1.00", "1e0", "1.00000000000000000001"], "bad_version")
