@@ -1,8 +1,8 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
 The network is fitted on a bounded sample. It then reads every byte of every text, window by window, and gives each
-position a probability per language. A document's probabilities are the means over all its positions. Prediction is one
-pass without a shuffle.
+position a probability per language. A document's probabilities are the means over all its positions, and the means over
+nearby positions cut a mixed text into spans. Prediction is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.llm.adam import descend
-from changefeed.llm.expressions import utf8
+from changefeed.llm.expressions import utf8, valid_text
 from changefeed.llm.gru import PADDING, Network
 from changefeed.llm.rows import with_fields
-from changefeed.llm.workers import places_in_runs, prepare_workers, text_slices
+from changefeed.llm.workers import offsets_of, places_in_runs, prepare_workers, text_slices
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
@@ -28,6 +29,7 @@ WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 768
 _BYTES_AT_ONCE = 2**22
 _LOTS = 2**40
+_SPAN_FIELDS = {"start": "long", "stop": "long", "lang_pred": "string", "score": "double"}
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,28 @@ class LanguageModel:
             np.add.at(sums, owners[chosen], self.network.label(windows[:, chosen].astype(np.intp, "C")).sum(axis=0).T)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
 
+    def label_characters(self, texts: Sequence[bytes], reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the texts' characters in a row: the likeliest class within ``reach`` bytes, and its probability there."""
+        windows, owners = _windows(texts)
+        margin = -(-reach // WINDOW_BYTES)
+        labels, chances = [np.empty(0, np.int16)], [np.empty(0, np.float32)]
+        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
+            seen = slice(max(first - margin, 0), first + _WINDOWS_AT_ONCE + margin)
+            symbols, owner = windows[:, seen].T.ravel(), np.repeat(owners[seen], WINDOW_BYTES)
+            found = self.network.label(windows[:, seen].astype(np.intp, "C"))
+            found = found.transpose(2, 0, 1).reshape(len(symbols), -1)
+            sums = np.pad(found, ((1, 0), (0, 0))).cumsum(axis=0, dtype=np.float64)
+
+            # A character is labelled at its first byte. The margins only lend their probabilities.
+            places = np.flatnonzero((symbols != PADDING) & (symbols & 0xC0 != 0x80))
+            window = seen.start + places // WINDOW_BYTES - first
+            places = places[(window >= 0) & (window < _WINDOWS_AT_ONCE)]
+            low = np.maximum(places - reach, np.searchsorted(owner, owner[places]))
+            high = np.minimum(places + reach + 1, np.searchsorted(owner, owner[places], "right"))
+            labels.append((sums[high] - sums[low]).argmax(axis=1).astype(np.int16))
+            chances.append(found[places, labels[-1]])
+        return np.concatenate(labels), np.concatenate(chances)
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or without a letter are left out; reruns agree."""
@@ -114,6 +138,37 @@ def keep_identified(
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
 
 
+def language_spans(docs: DataFrame, model: LanguageModel, reach: int = 128) -> DataFrame:
+    """One row per stretch of a text in one language: ``doc_id``, ``start``, ``stop``, ``lang_pred`` and its ``score``.
+
+    Positions count code points from 0, and a text's spans cover it without gaps. A character takes the language that is
+    likeliest within ``reach`` bytes on either side, so a much shorter quotation stays in the span around it. A row that
+    :func:`identify_language` calls ``und`` has no spans. Rows with null or repeated ids each get their own.
+    """
+    if reach < 0:
+        raise ValueError("the reach can't be negative")
+    prepare_workers(docs.sparkSession)
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in _SPAN_FIELDS.items())
+
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_spans(texts[run], model, reach) for run in text_slices(texts, _BYTES_AT_ONCE)])
+
+    return docs.where(_has_letter() & bool(model.languages)).select("doc_id", F.inline(spans(valid_text())))
+
+
+def _spans(texts: pa.Array, model: LanguageModel, reach: int) -> pa.ListArray:
+    labels, chances = model.label_characters(texts.cast(pa.large_binary()).to_pylist(), reach)
+    bounds = offsets_of(pc.utf8_length(texts).to_numpy())
+    cuts = np.union1d(bounds, np.flatnonzero(np.diff(labels)) + 1)
+    starts, stops = cuts[:-1], cuts[1:]
+    origins = bounds[np.searchsorted(bounds, starts, "right") - 1]
+    scores = np.add.reduceat(chances, starts, dtype=np.float64) / (stops - starts)
+    columns = [starts - origins, stops - origins, pa.array(model.languages).take(labels[starts]), scores]
+    found = pa.StructArray.from_arrays(columns, list(_SPAN_FIELDS))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), found)
+
+
 def _prediction(model: LanguageModel) -> Column:
     names = pa.array([UNDETERMINED, *model.languages])
 

@@ -73,10 +73,47 @@ def test_only_texts_without_a_letter_are_undetermined(odd_docs, model):
     assert language.keep_identified(odd_docs.where("n_chars > 99"), model, languages=["greek"]).isEmpty()
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
+    parts = [prose(1, 9000), " " + prose(2, 100).translate(TO_GREEK), " " + prose(3, 50) + " λο " + prose(4, 50)]
+    spans = language.language_spans(from_texts(spark, ["".join(parts)]), model).collect()
+    assert [span.lang_pred for span in spans] == ["latin", "greek", "latin"]
+    assert [span.start for span in spans] == [0, *(span.stop for span in spans[:-1])]
+    assert [span.stop for span in spans] == pytest.approx(np.cumsum([len(part) for part in parts]), abs=32)
+    assert min(span.score for span in spans) > 0.8
+
+
+@pytest.mark.parametrize("reach", [0, 100])
+def test_labelling_in_pieces_equals_labelling_each_text_whole(monkeypatch, reach):
+    monkeypatch.setattr(language, "_WINDOWS_AT_ONCE", 3)
+    network = Network(*(weights.astype(np.float64) for weights in Network.random(4, 3, np.random.default_rng(0))))
+    texts = [prose(1, 150), "", "é😀", prose(2, 60).translate(TO_GREEK)]
+    expected = []
+    for text in texts:
+        content, width = text.encode(), language.WINDOW_BYTES
+        windows = (np.array([list(content[start : start + width])]).T for start in range(0, len(content), width))
+        found = [chances for window in windows for chances in network.label(window)[:, :, 0]]
+        places = (len(text[:number].encode()) for number in range(len(text)))
+        expected += [sum(found[max(place - reach, 0) : place + reach + 1]).argmax() for place in places]
+    untrained = language.LanguageModel(("a", "b", "c"), network)
+    labels, _ = untrained.label_characters([text.encode() for text in texts], reach)
+    assert labels.tolist() == expected
+
+
+def test_spans_cover_exactly_the_texts_that_have_a_letter(odd_docs, model):
+    covered, expected = Counter(), Counter()
+    for span in language.language_spans(odd_docs, model).collect():
+        covered[span.doc_id] += span.stop - span.start
+    for doc_id, text, *_ in odd_documents():
+        expected[doc_id] += len(text) if any(map(str.isalpha, text or "")) else 0
+    assert covered == expected
+    assert language.language_spans(odd_docs.limit(0), model).isEmpty()
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     docs = from_texts(spark, ["some text"], lang=None)
-    found = language.identify_language(docs, language.train_language_model(docs, QUICK))
-    assert found.select("lang_pred", "score").collect() == [("und", 0.0)]
+    untaught = language.train_language_model(docs, QUICK)
+    assert language.identify_language(docs, untaught).select("lang_pred", "score").collect() == [("und", 0.0)]
+    assert language.language_spans(docs, untaught).isEmpty()
 
 
 def test_withheld_documents_are_identified(spark, sample_data):
