@@ -30,7 +30,7 @@ _TALLY_SCHEMA = "n_grams long, hot_cost long, rare array<struct<gram long, copie
 
 
 def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang`` and the ``perplexity`` per byte of its whole text.
+    """One row per document: ``doc_id``, ``lang``, and the ``n_grams`` and ``perplexity`` per byte of its whole text.
 
     A null or empty text has a null perplexity. Rows with null or repeated ids each get their own result.
     """
@@ -51,25 +51,30 @@ def perplexities(docs: DataFrame, model: KneserNey, hot_grams: int = HOT_GRAMS)
     sums = join_shuffled(rare, rare_costs, ["gram"]).groupBy("serial").agg(rare_cost)
     cost = F.col("tally.hot_cost") + F.coalesce("rare_cost", F.lit(0))
     perplexity = F.exp(F.try_divide(cost, "tally.n_grams") / _COST_UNITS).alias("perplexity")
-    return tallied.join(sums, "serial", "left").select("doc_id", "lang", perplexity)
+    return tallied.join(sums, "serial", "left").select("doc_id", "lang", "tally.n_grams", perplexity)
 
 
-def classify(scores: DataFrame, kept_percent: int = 75, median_ratio: float = 2.0) -> DataFrame:
+def classify(scores: DataFrame, kept_percent: int = 75, median_ratio: float = 1.25, leeway: float = 4.0) -> DataFrame:
     """Add each language's ``threshold`` to the :func:`perplexities`, and whether a document is ``kept``.
 
     The threshold is the language's ``kept_percent`` quantile, or ``median_ratio`` times its median if that is higher.
-    So a language never loses more than its tail, and loses nothing if the tail reads like the rest. A ratio of 0 gives
-    a plain quantile cut. The quantiles are exact and cover all documents.
+    So a language never loses more than its tail, and loses nothing if the tail reads like the rest. The quantiles are
+    exact and cover all documents.
+
+    A log perplexity is a mean of n costs, and strays by chance in proportion to 1 / sqrt(n). It may therefore exceed
+    that of the threshold by ``leeway`` / sqrt(n), which spares short texts without letting long junk through. A ratio
+    and a leeway of 0 give a plain quantile cut.
 
     A document at the threshold is kept, and one with a null perplexity is not. A null language is one of its own.
     """
-    stored = materialize(scores.select("doc_id", F.struct("lang").alias("language"), "perplexity"))
+    stored = materialize(scores.select("doc_id", F.struct("lang").alias("language"), "n_grams", "perplexity"))
     quantile, median = percentile("perplexity", kept_percent), percentile("perplexity", 50)
     values = distribution(stored.dropna(subset="perplexity"), ["language"], "perplexity")
     thresholds = values.groupBy("language").agg(F.greatest(quantile, median * median_ratio).alias("threshold"))
-    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept")
+    allowed = F.col("threshold") * F.exp(F.try_divide(F.lit(leeway), F.sqrt("n_grams")))
+    kept = F.coalesce(F.col("perplexity") <= allowed, F.lit(False)).alias("kept")
     judged = join_lookup(stored, materialize(thresholds), ["language"], "left")
-    return judged.select("doc_id", "language.lang", "perplexity", "threshold", kept)
+    return judged.select("doc_id", "language.lang", "n_grams", "perplexity", "threshold", kept)
 
 
 def _costs(model: KneserNey, grams: DataFrame) -> DataFrame:

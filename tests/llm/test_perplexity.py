@@ -15,6 +15,7 @@ from tests.building import frame
 from tests.llm.corpora import SCHEMAS, documents, from_texts, odd_documents, prose, stored_rows
 
 ORDER = 4
+SCORE_SCHEMA = "doc_id bigint, lang string, n_grams bigint, perplexity double"
 TRUSTED = [None, "", "é", *(prose(seed, 25) for seed in range(100, 115))]
 
 
@@ -74,17 +75,19 @@ def test_perplexities_match_the_plain_model_however_the_join_is_split(odd_docs,
     assert plain.discounts[ORDER][1] != 0.5
 
     def in_order(rows):
-        return sorted(map(tuple, rows), key=lambda row: (str(row[0]), row[2] or 0))
+        return sorted(map(tuple, rows), key=lambda row: (str(row[0]), row[-1] or 0))
 
-    expected = in_order((doc_id, lang, plain.perplexity(text)) for doc_id, text, lang, *_ in odd_documents())
+    expected = in_order(
+        (doc_id, lang, len(grams_of(text)), plain.perplexity(text)) for doc_id, text, lang, *_ in odd_documents()
+    )
     found = in_order(perplexity.perplexities(odd_docs, model, hot_grams).collect())
     assert found == [(*key, value and pytest.approx(value, rel=1e-5)) for *key, value in expected]
 
 
-def test_each_language_is_cut_at_its_own_quantile_but_not_below_twice_its_median(spark, as_if_large):
+def test_each_language_is_cut_at_its_own_quantile_but_not_below_a_multiple_of_its_median(spark, as_if_large):
     values = {"even": [4, 4, 5, 8, 9], "spread": [1, 1, 1, 1, 7, 7, 7, 8], None: [50, None], "blank": [None]}
-    rows = [(1, lang, value) for lang, own in values.items() for value in own]
-    found = perplexity.classify(frame(spark, "doc_id bigint, lang string, perplexity double", rows)).collect()
+    rows = [(1, lang, 10_000 if value else 0, value) for lang, own in values.items() for value in own]
+    found = perplexity.classify(frame(spark, SCORE_SCHEMA, rows), median_ratio=2).collect()
     assert len(found) == len(rows)
     assert {row.lang: row.threshold for row in found} == {"even": 10, "spread": 7, None: 100, "blank": None}
     assert {
@@ -92,6 +95,15 @@ def test_each_language_is_cut_at_its_own_quantile_but_not_below_twice_its_median
     } == {("spread", 8), (None, None), ("blank", None)}
 
 
+def test_a_short_text_may_stray_further_above_the_threshold_than_a_long_one(spark):
+    ordinary = [(0, "en", 1000, 4.0)] * 20
+    # The threshold is 5. It stretches to 5 * e ** 1 = 13.59 for 16 n-grams, and to 5 * e ** 0.1 = 5.53 for 1,600.
+    unusual = [(1, "en", 16, 13.5), (2, "en", 16, 13.7), (3, "en", 1600, 5.5), (4, "en", 1600, 5.6)]
+    scores = frame(spark, SCORE_SCHEMA, ordinary + unusual)
+    assert {row.doc_id for row in perplexity.classify(scores).where("kept").collect()} == {0, 1, 3}
+    assert {row.doc_id for row in perplexity.classify(scores, leeway=0).where("kept").collect()} == {0}
+
+
 def test_a_text_is_trusted_only_if_all_its_labels_are_good(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, 0), (1, 0, 0), (2, None, 0), (None, 1, 0), (9, 1, None)]
     docs = documents(spark, [(doc_id, "text", None, None, None) for doc_id in (0, 1, 2, 3, None)])
