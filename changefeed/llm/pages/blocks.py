@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import count
@@ -49,6 +50,9 @@ _MOST_DEPTH = 512
 # A header with less text than this is a header, even if the page has nothing else.
 _LEAST_WRAPPED_CHARS = 200
 
+# How many misleading hints around an article are seen through. Each one costs another reading of the page.
+_MOST_WRAPPERS = 4
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, with its white space collapsed."""
@@ -60,7 +64,8 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     """An open element, with what it inherits from its ancestors.
 
-    ``container`` is the number of the innermost such element, and ``article`` and ``furniture`` of the outermost.
+    ``containers`` are the numbers of all such elements from the outside in, and ``look`` is the depth and class of the
+    innermost if it has a class. ``article`` and ``furniture`` are the numbers of the outermost such elements.
     """
 
     tag: str = ""
@@ -68,12 +73,16 @@ class _Element(NamedTuple):
     marks: frozenset[str] = frozenset()
     hint: str = "none"
     block_tag: str = "body"
-    container: int = 0
-    outer_container: int = 0
+    containers: tuple[int, ...] = (0,)
+    look: tuple[int, str] | None = None
     article: int = 0
     furniture: int = 0
     is_unseen: bool = False
 
+    @property
+    def container(self) -> int:
+        return self.containers[-1]
+
 
 class _Leaf(NamedTuple):
     text: str
@@ -84,9 +93,10 @@ class _Leaf(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """All visible text of a page in order, with character references decoded. Broken markup is read leniently."""
     html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    leaves = _LeafReader().read(html)
-    if wrapper := _mistaken_furniture(leaves):
-        leaves = _LeafReader(unhinted=wrapper).read(html)
+    leaves, wrappers = _LeafReader().read(html), set()
+    while len(wrappers) < _MOST_WRAPPERS and (wrapper := _mistaken_furniture(leaves)):
+        wrappers.add(wrapper)
+        leaves = _LeafReader(unhinted=wrappers).read(html)
 
     # Outside anything hinted to be page furniture, find the leading article and two landmarks: the container with the
     # most text, and the fullest one with a headline.
@@ -95,13 +105,16 @@ def page_blocks(html: str) -> list[Block]:
     article = _fullest([leaf for leaf in in_articles if leaf.element.block_tag == "h1"] or in_articles, "article")
     likely = [leaf for leaf in in_articles if leaf.element.article == article] or plain
     titled = {leaf.element.container for leaf in likely if leaf.element.block_tag == "h1"}
-    by_core = _places(leaves, _fullest(likely, "container"))
+    core = _fullest(likely, "container")
+    core_look = next((leaf.element.look for leaf in likely if leaf.element.container == core), None)
+    by_core = _places(leaves, core)
     by_title = _places(leaves, _fullest([leaf for leaf in likely if leaf.element.container in titled], "container"))
     names_content = any("under:content" in leaf.element.marks for leaf in plain)
 
     blocks = []
     for number, (text, linked_chars, element) in enumerate(leaves):
-        zone = _zone(element, article, names_content)
+        zone, is_headline = _zone(element, article, names_content), element.block_tag == "h1"
+        is_like_core = element.container != core and element.look is not None and element.look == core_look
         features = (
             "any",
             f"tag:{element.block_tag}",
@@ -110,11 +123,15 @@ def page_blocks(html: str) -> list[Block]:
             f"core:{by_core[number]}/{zone}",
             f"title:{by_title[number]}/{zone}",
             f"place:{by_core[number]}/{by_title[number]}",
-            f"headline:{element.block_tag == 'h1'}/{element.hint}/{'under:content' in element.marks}",
+            f"like_core:{is_like_core}/{by_title[number]}",
+            f"headline:{is_headline}/{element.hint}/{'under:content' in element.marks}",
+            f"outer_headline:{is_headline and not titled and by_core[number] == 'before'}/{zone}",
             f"words:{min(text.count(' ').bit_length(), 7)}",
             f"links:{min(-(-3 * linked_chars // len(text)), 3)}",
             f"ends_sentence:{text[-1] in '.!?。'}",
-            f"copyright:{'©' in text}",
+            f"copyright:{'©' in text}/{element.block_tag == 'p'}",
+            f"beyond_title:{by_title[number] == 'after'}/{'©' in text}",
+            f"last:{number == len(leaves) - 1}/{by_title[number]}",
         )
         blocks.append(Block(text, element.marks.union(features)))
     return blocks
@@ -122,13 +139,17 @@ def page_blocks(html: str) -> list[Block]:
 
 def _mistaken_furniture(leaves: list[_Leaf]) -> int | None:
     """The element, if any, that is hinted to be furniture but wraps the article, as a form or an unclosed menu can."""
-    signs = (element for _, _, element in leaves if element.article or element.block_tag == "h1")
-    around_article = {element.furniture for element in signs if "under:comment" not in element.marks}
+    around_article = {
+        element.furniture
+        for _, _, element in leaves
+        if element.block_tag == "h1" or (element.article and "under:comment" not in element.marks)
+    }
     if not around_article or 0 in around_article:
         return None
     prose = _prose(leaves, "furniture")
     wrapper = max(sorted(around_article), key=prose.get)
-    return wrapper if prose[0] < _LEAST_WRAPPED_CHARS <= prose[wrapper] else None
+    outweighs_rest = prose[0] < max(_LEAST_WRAPPED_CHARS, prose[wrapper] / 2)
+    return wrapper if outweighs_rest and prose[wrapper] >= _LEAST_WRAPPED_CHARS else None
 
 
 def _prose(leaves: list[_Leaf], holder: str) -> Counter[int]:
@@ -159,8 +180,10 @@ def _places(leaves: list[_Leaf], container: int | None) -> list[str]:
     own = [number for number, leaf in enumerate(leaves) if leaf.element.container == container]
 
     def place(number: int, element: _Element) -> str:
-        if container in (element.container, element.outer_container):
-            return "in" if element.container == container else "nested"
+        if container == element.container:
+            return "in"
+        if container in element.containers:
+            return "nested" if container == element.containers[-2] else "deep"
         return "before" if number < own[0] else "after" if number > own[-1] else "amid"
 
     return [place(number, leaf.element) if own else "none" for number, leaf in enumerate(leaves)]
@@ -169,7 +192,7 @@ def _places(leaves: list[_Leaf], container: int | None) -> list[str]:
 class _LeafReader(HTMLParser):
     """Follows the open elements, and starts a new leaf at every block-level tag."""
 
-    def __init__(self, unhinted: int | None = None) -> None:
+    def __init__(self, unhinted: Collection[int] = ()) -> None:
         super().__init__()
         self._unhinted = unhinted
         self._leaves: list[_Leaf] = []
@@ -218,21 +241,23 @@ class _LeafReader(HTMLParser):
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent, number = self._open[-1], next(self._numbers)
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        marks, hint = (parent.marks, None) if number == self._unhinted else _marks(parent.marks, tag, names)
+        marks, hint = (parent.marks, None) if number in self._unhinted else _marks(parent.marks, tag, names)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        containers = parent.container, parent.outer_container
+        containers, look = parent.containers, parent.look
         # A table cell is a container only for the blocks within it, as on pages that are laid out by a table.
         if parent.tag == "td" and tag in _BLOCKS:
-            containers = parent.number, containers[0]
+            containers, look = (*containers, parent.number), None
         if tag in _CONTAINERS:
-            containers = number, containers[0]
+            containers = (*containers, number)
+            look = (len(containers), attributes["class"]) if attributes.get("class") else None
         return _Element(
             tag,
             number,
             marks,
             hint or parent.hint,
             tag if tag in _BLOCKS else parent.block_tag,
-            *containers,
+            containers,
+            look,
             article=parent.article or number * (tag == "article"),
             furniture=(parent.furniture or number) * ("furniture" in marks),
             is_unseen=parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),

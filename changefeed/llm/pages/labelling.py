@@ -32,9 +32,12 @@ _PARTS = {
     "footer": ("footer", ["footer", "legal"]),
     "article": ("article", ["post", "entry-content", "story"]),
 }
-_HEADLINE_IN_HEADER = {"in:article", "hint:header", "tag:h1"}
+# A block that has all features of one of these sets belongs to the article of a page that labels itself.
+_ARTICLE_SIGNS = ({"zone:article"}, {"in:article", "hint:header", "tag:h1"}, {"outer_headline:True/beside_article"})
 _HEADINGS = ["h2", "h3", "h4"]
 _PARAGRAPHS = ["p"] * 7 + ["div", "div", "blockquote", "pre"]
+# Page builders put every paragraph into boxes of its own.
+_CELLS = ["{}"] * 6 + ['<div class="unit">{}</div>', '<div class="grid"><div class="cell">{}</div></div>']
 _LABELLED_SCHEMA = pa.schema({"html": pa.string(), "main_text": pa.string()})
 
 
@@ -54,7 +57,7 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 3
 
 def _examples(html: str, layouts: int) -> Iterator[tuple[str, list[str]]]:
     blocks = page_blocks(html)
-    article = [text for text, features in blocks if "zone:article" in features or features >= _HEADLINE_IN_HEADER]
+    article = [text for text, features in blocks if any(features >= signs for signs in _ARTICLE_SIGNS)]
     if article:
         yield html, article
     paragraphs = article or [text for text, features in blocks if "furniture" not in features]
@@ -71,13 +74,18 @@ class _Layout:
         self._rng = rng
         self._paragraphs = rng.sample(paragraphs, min(len(paragraphs), rng.randint(0, 12)))
         self._words = " ".join(paragraphs).split()
-        self._style = rng.choice(["semantic", "semantic", "named", "named", "bare"])
-        self._frame = rng.choice(["div"] * 5 + ["section", "td"])
+        self._style = rng.choice(["semantic", "named", "bare"])
+        self._frame = rng.choice(["div"] * 5 + ["section"] + ["td"] * (3 if self._style == "bare" else 1))
+        self._plain_name = rng.choice(["", "box"])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        above = self._some(["notice", "header", "menu", "advert", "sidebar"], 0.55)
-        article, below = self._article(), self._some(["byline", "comments", "sidebar", "form", "advert"], 0.45)
+        # On a sparse page, a lone block of furniture has no neighbours that would give it away.
+        density = self._rng.choice([0.1, 0.5, 0.6])
+        above = self._some(["notice", "header", "menu", "advert", "sidebar"], density)
+        article, below = self._article(), self._some(["byline", "comments", "sidebar", "form", "advert"], density)
+        if article and self._style == "semantic" and self._rng.random() < 0.25:
+            below = _tag("div", _tag("article", self._furniture("sidebar"))) + below
         wrappers = {"semantic": ["main", "div"], "named": ["div", 'div id="content"'], "bare": ["div"]}[self._style]
         middle = _tag(self._rng.choice(wrappers), article + below)
         return _tag("body", above + middle + self._some(["footer", "notice"], 0.6))
@@ -89,12 +97,19 @@ class _Layout:
         is_hinted = self._style != "bare"
         headline = self._main("h1", self._phrase(2, 12)) if self._rng.random() < 0.85 else ""
         lead = headline + self._some(["byline"], 0.3 * is_hinted, hinted=True)
-        if self._style == "semantic":
-            lead = pick([lead, f"<header>{lead}</header>"])
+        if is_hinted:
+            lead = pick([lead, _tag("header" if self._style == "semantic" else 'div class="post-header"', lead)])
         inserts = ["advert", "sidebar", "form", "notice", "menu"]
-        body = "".join(self._paragraph(text) + self._some(inserts, 0.03 * is_hinted, True) for text in self._paragraphs)
+        cell, insert_chance = pick(_CELLS), pick([0.02, 0.02, 0.15]) * is_hinted
+        body = "".join(
+            cell.format(self._paragraph(text)) + self._some(inserts, insert_chance, hinted=True)
+            for text in self._paragraphs
+        )
         tail = self._some(["byline", "footer", "comments"], 0.2 * is_hinted, hinted=True)
-        return self._box("article", lead + pick([body, body, f"<div>{body}</div>"]) + tail)
+        rest = pick([body, body, f"<div>{body}</div>"]) + tail
+        if lead == headline and self._style == "semantic" and self._rng.random() < 0.3:
+            return lead + self._box("article", rest)
+        return self._box("article", lead + rest)
 
     def _paragraph(self, text: str) -> str:
         pick = self._rng.choice
@@ -133,33 +148,35 @@ class _Layout:
     def _furniture(self, part: str) -> str:
         pick, count = self._rng.choice, self._rng.randint
 
-        def text(tag: str, most_words: int) -> str:
-            return self._styled(tag, self._phrase(1 + most_words // 8, most_words))
+        def text(tag: str, most_words: int, end: str = "") -> str:
+            return self._styled(tag, self._phrase(1 + most_words // 8, most_words) + end)
 
         anchors = [text("a", pick([1, 2, 8])) for _ in range(count(2, 6))]
         links = pick([" | ".join(anchors), _tag(pick(["ul", "ol"]), "".join(_tag("li", anchor) for anchor in anchors))])
         heading = pick(["", text(pick(_HEADINGS), 4)])
-        prose = text(pick(_PARAGRAPHS), pick([10, 30, 60]))
+        # Furniture is mostly written in sentences too. Without full stops here, the model would take them for a sign.
+        sentence = self._phrase(2, pick([10, 30, 60])) + pick([".", ".", ""])
+        prose = self._styled(pick(_PARAGRAPHS), sentence)
         if part == "comments":
             item = pick(["div", "li", "article" if self._style == "semantic" else "div"])
-            replies = (pick(["", text("div", 2)]) + text(pick(_PARAGRAPHS), 90) for _ in range(count(1, 5)))
+            replies = (pick(["", text("div", 2)]) + text(pick(_PARAGRAPHS), 90, ".") for _ in range(count(1, 5)))
             return heading + _tag("ol" if item == "li" else "div", "".join(_tag(item, reply) for reply in replies))
         return {
             "header": pick([_tag("h1", text("a", 3)), text("h1", 3), text("div", 3)]) + pick(["", links, text("p", 8)]),
             "menu": links,
             "notice": prose + pick(["", text("button", 2), text("a", 3)]),
-            "advert": pick([prose, _tag("a", prose)]),
+            "advert": pick([prose, _tag("a", prose), escape(sentence)]),
             "sidebar": heading + pick([links, prose, prose + links]),
             "form": heading + pick(["", prose]) + text("label", 8) + "<input>" + text("button", 2),
             "byline": pick([links, text("span", 5)]),
-            "footer": pick(["", links]) + pick([prose, f"© {escape(self._phrase(1, 20))}"]),
+            "footer": pick(["", links]) + pick([prose, f"© {escape(sentence)}"]),
         }[part]
 
     def _box(self, part: str, content: str, hinted: bool = False) -> str:
         tag, names = _PARTS[part]
         # Even well-named pages have furniture whose name tells nothing.
         if self._style == "bare" or (part != "article" and not hinted and self._rng.random() < 0.15):
-            return self._framed("", content)
+            return self._framed(self._plain_name, content)
         if self._style == "semantic" and tag:
             return _tag(tag, content)
         return self._framed(self._rng.choice(names), content)

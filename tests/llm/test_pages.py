@@ -32,6 +32,14 @@ LAYOUTS = {
     "wrapped in a form": f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div><footer>{OTHER}.</footer></form>",
     "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article><footer>{OTHER}.</footer>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{OTHER}.</p>{LINKS}<tr><td>© Site</table>",
+    "table with a long footer": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>© {prose(9, 12)}.</table>",
+    "misleading class names": f"""<nav>{LINKS}</nav><div class="layout sidebar-left"><div class="post comments-open">
+        {STORY}</div><div class=sidebar><p>{OTHER}.</div></div><footer>{OTHER}.</footer>""",
+    "headline above the article": f"<nav>{LINKS}</nav>{STORY.replace('</h1>', '</h1><article>')}</article><p>{OTHER}.",
+    "advert between paragraphs": f"<div>{STORY.replace('<h2>', f'<div class=ad-slot>{prose(9, 12)}.</div><h2>')}</div>",
+    "page builder": f"""<div>{LINKS}</div><div><h1>{HEADLINE}</h1><div class=r><div class=c><p>{FIRST}.</div></div>
+        <div class=r><div class=c><p>Yes.</div></div><div class=r><div class=c><h2>More</h2><p>{SECOND}.</div></div>
+        </div><div><p>{OTHER}.</div>""",
 }
 
 
