@@ -1,86 +1,177 @@
-"""Communities of sets that share members, found on the membership table itself.
+"""Communities of sets that share members, found by the Louvain method on the membership table itself.
 
-A member of n sets ties each two of them with the weight 1 / (n - 1). Those ties are never spelled out. Every set has
-one of a fixed number of labels, and its tie to a label follows from how often each of its members meets that label. A
-pass therefore takes time in proportion to the memberships, however many sets a member has.
+A member of n sets ties each two of them with the weight 1 / (n - 1). Those ties are never stored: a set's tie to a
+label follows from how often each of its members meets that label. A pass takes one step for each membership and label
+that its member meets. That is n * n for a member at first, and falls as labels join.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from changefeed.operators.ranking import first_rows
-from changefeed.operators.skew import join_groups
+from changefeed.operators.contraction import connected_components, first_node
+from changefeed.operators.skew import is_small, join_groups
 from changefeed.sources.scratch import materialize
 
+# Weights are whole multiples of 1 / _UNIT. Gains are then exact, so reruns agree and no move is repeated for ever.
+_UNIT = 10**12
+_WHOLE = "decimal(38, 0)"
+
+# Some nodes rest in each pass, since neighbours that always move at once would swap for ever.
+_MOVING_SHARE = 0.75
+
 
-def communities(memberships: DataFrame, labels: int = 32, passes: int = 6) -> DataFrame:
-    """Give every ``set_name`` that shares a ``member`` with another the number of its ``community``.
+def communities(memberships: DataFrame, local_steps: int = 500_000) -> DataFrame:
+    """Give every ``set_name`` that shares a ``member`` with another its ``community``, named after one of the sets.
 
-    ``memberships`` is a stored table with one row per set and member. In each pass, sets move to the label that raises
-    modularity most. Labels are then merged until no two are tied more strongly than their sizes would suggest.
+    ``memberships`` is a stored table with one row per set and member. Every set starts as a node with its own label,
+    and nodes change labels until no move raises modularity. Each connected part of a label then becomes one node, and
+    the search repeats until nothing moves. So every community is connected, and no two gain from merging.
 
     Args:
-        labels: how many communities there can be, like the k of k-means.
+        local_steps: a small table whose first pass takes at most so many steps is searched in memory, which saves
+            starting many tiny jobs. Nodes then move one by one, so the search may end in another local optimum.
     """
-    degrees = materialize(memberships.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1))
-    # Sums of decimals don't depend on their order, so reruns agree.
-    weight = (1 / (F.col("sets") - 1)).cast("decimal(13, 12)").alias("weight")
+    sets = F.col("sets")
+    degrees = materialize(memberships.groupBy("member").agg(F.count("*").alias("sets")).where(sets > 1))
+    weight = F.floor(_UNIT / (sets - 1)).alias("weight")
     shared = materialize(join_groups(memberships, degrees, ["member"]).select("member", "set_name", weight))
-
-    # The strongest sets start with labels of their own, and the others with any.
-    sets = shared.groupBy("set_name").agg(F.count("*").alias("strength"))
-    seeds = F.broadcast(first_rows(sets, [F.desc("strength"), "set_name"], labels).drop("strength"))
-    label = F.pmod(F.coalesce("position", F.hash("set_name")), F.lit(labels)).alias("label")
-    labelled = materialize(sets.join(seeds, "set_name", "left").select("set_name", "strength", label))
-    for number in range(passes):
-        labelled = materialize(_moved(shared, labelled, number))
-
-    ties = np.zeros((labels, labels))
-    for one, other, tie in _pulls(shared, labelled).groupBy("label", "to").agg(F.sum("pull")).collect():
-        ties[one, other] = tie
-    return labelled.select("set_name", F.get(F.lit(_merged_labels(ties)), "label").alias("community"))
-
-
-def _pulls(shared: DataFrame, labelled: DataFrame) -> DataFrame:
-    """For each membership and each label that its member meets: the set's ``pull`` ``to`` that label."""
-    members = join_groups(shared, labelled, ["set_name"])
-    met = members.groupBy("member", F.col("label").alias("to")).agg(F.count("*").alias("times"))
-    others = F.col("times") - (F.col("to") == F.col("label")).cast("int")
-    return members.join(met, "member").withColumn("pull", F.col("weight") * others)
-
-
-def _moved(shared: DataFrame, labelled: DataFrame, number: int) -> DataFrame:
-    """One pass. A changing quarter of the sets rests, since neighbours that always move at once would swap for ever."""
-    strength, is_own = F.col("strength"), F.col("to") == F.col("label")
-    volumes = F.broadcast(labelled.groupBy(F.col("label").alias("to")).agg(F.sum("strength").alias("volume")))
-    total = labelled.select(F.sum("strength")).scalar()
-    gain = F.col("pull") - strength / total * (F.col("volume") - strength * is_own.cast("int"))
-    rests = F.pmod(F.hash(F.lit(number), "set_name"), F.lit(4)) == 0
-    return (
-        _pulls(shared, labelled)
-        .groupBy("set_name", "strength", "label", "to")
-        .agg(F.sum("pull").alias("pull"))
+    if not is_small(shared) or (degrees.agg(F.sum(sets * sets)).first()[0] or 0) > local_steps:
+        return _search(shared)
+    groups = _search_locally(shared.collect())
+    schema = shared.select("set_name", F.col("set_name").alias("community")).schema
+    return shared.sparkSession.createDataFrame(pa.table([list(groups), list(groups.values())], schema.names), schema)
+
+
+def _search(shared: DataFrame) -> DataFrame:
+    """Search level by level. ``links`` counts how many ``times`` a member is in the sets of a ``node``."""
+    groups = materialize(shared.select("set_name", F.col("set_name").alias("node")).distinct())
+    while True:
+        grouped = join_groups(shared, groups, ["set_name"])
+        links = materialize(grouped.groupBy("member", "node", "weight").agg(F.count("*").alias("times")))
+        parts = materialize(_connected_parts(links, _settled_labels(links)))
+        if parts.isEmpty():
+            return groups.withColumnRenamed("node", "community")
+        merged = join_groups(groups, parts, ["node"], "left")
+        groups = materialize(merged.select("set_name", F.coalesce("group", "node").alias("node")))
+
+
+def _settled_labels(links: DataFrame) -> DataFrame:
+    """The ``label`` of each ``node`` once no move gains.
+
+    Moves that gain alone may lose together. Such a pass is tried again with half as many, down to the best move alone.
+    """
+    nodes = materialize(links.groupBy("node").agg(F.sum("times").alias("strength")))
+    total = nodes.agg(F.sum("strength")).first()[0] or 0
+    offers = _offers(links, nodes.withColumn("label", F.col("node")), total)
+    reached, share, numbers = _standing(offers), _MOVING_SHARE, count()
+    while reached.keenest is not None:
+        lot = F.pmod(F.xxhash64(F.lit(next(numbers)), "node"), F.lit(_UNIT))
+        moves = (lot < int(share * _UNIT)) | (F.col("node") == reached.keenest)
+        label = F.when(moves, F.col("to")).otherwise(F.col("label")).alias("label")
+        tried = _offers(links, offers.select("node", "strength", label), total)
+        if (standing := _standing(tried)).modularity > reached.modularity:
+            offers, reached, share = tried, standing, min(2 * share, _MOVING_SHARE)
+        else:
+            share /= 2
+    return offers.select("node", "label")
+
+
+def _offers(links: DataFrame, labelled: DataFrame, total: int) -> DataFrame:
+    """For each node: the ``worth`` of its label to it, the label it would move ``to``, and the ``gain`` of that."""
+    members = join_groups(links, labelled, ["node"])
+    met = members.groupBy("member", F.col("label").alias("to")).agg(F.sum("times").alias("met"))
+    volumes = labelled.groupBy(F.col("label").alias("to")).agg(
+        F.sum("strength").alias("volume"), (F.count("*") == 1).alias("is_lone")
+    )
+    times, strength, is_own = F.col("times"), F.col("strength"), F.col("to") == F.col("label")
+    pull = F.col("weight").cast(_WHOLE) * times * (F.col("met") - times * is_own.cast("int"))
+    worth = F.col("pull") * total - strength.cast(_WHOLE) * _UNIT * (F.col("volume") - strength * is_own.cast("int"))
+    offer = F.struct(worth.alias("worth"), is_own, F.xxhash64("to").alias("lot"), "to", "is_lone")
+    own, best = F.col("own"), F.col("best")
+    # Of two lone nodes only one may join the other, or they would merely swap.
+    waits = own["is_lone"] & best["is_lone"] & (own["lot"] > best["lot"])
+    to = F.when(waits, F.col("label")).otherwise(best["to"]).alias("to")
+    return materialize(
+        members.join(met, "member")
+        .groupBy("node", "strength", "label", "to")
+        .agg(F.sum(pull).alias("pull"))
         .join(volumes, "to")
-        .withColumn("offer", F.struct(gain, is_own, "to"))
-        .groupBy("set_name", "strength", "label")
-        .agg(F.max("offer")["to"].alias("best"))
-        .select("set_name", "strength", F.when(rests, F.col("label")).otherwise(F.col("best")).alias("label"))
+        .groupBy("node", "strength", "label")
+        .agg(F.max(F.when(is_own, offer)).alias("own"), F.max(offer).alias("best"))
+        .select("node", "strength", "label", to, "own.worth", (best["worth"] - own["worth"]).alias("gain"))
     )
 
 
-def _merged_labels(ties: np.ndarray) -> list[int]:
-    """Merge the two labels that gain most for as long as any two gain, and return what each label has become."""
-    groups = np.arange(len(ties))
-    while ties.any():
-        members = np.eye(len(ties))[groups]
-        between = members.T @ ties @ members
-        volumes = between.sum(axis=1)
-        gains = np.triu(between - np.outer(volumes, volumes) / volumes.sum(), 1)
-        if gains.max() <= 0:
-            break
-        one, other = np.unravel_index(gains.argmax(), gains.shape)
-        groups[groups == other] = one
-    return groups.tolist()
+def _standing(offers: DataFrame) -> Row:
+    """The ``modularity``, up to a fixed factor and offset, and the ``keenest`` node to move if there is any."""
+    keenest = F.max(F.when(F.col("to") != F.col("label"), F.struct("gain", "node")))["node"]
+    return offers.agg(F.sum("worth").alias("modularity"), keenest.alias("keenest")).first()
+
+
+def _connected_parts(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``group`` of each ``node`` that shares a member with another node of its label."""
+    members = materialize(join_groups(links, labels, ["node"]))
+    hubs = materialize(members.groupBy("member", "label").agg(first_node("node").alias("other")))
+    edges = join_groups(members, hubs, ["member", "label"]).select(F.col("node").alias("one"), "other")
+    return connected_components(edges)
+
+
+def _search_locally(shared: Sequence[Row]) -> dict:
+    """:func:`_search` in memory."""
+    weights = {member: weight for member, _, weight in shared}
+    groups = {name: name for _, name, _ in shared}
+    while True:
+        links = {node: Counter() for node in sorted(groups.values())}
+        for member, name, _ in shared:
+            links[groups[name]][member] += 1
+        parts = _local_parts(links, _local_labels(links, weights))
+        if all(node == part for node, part in parts.items()):
+            return groups
+        groups = {name: parts[node] for name, node in groups.items()}
+
+
+def _local_labels(links: Mapping, weights: Mapping) -> dict:
+    """Move one node after another to its best label, until all stay."""
+    labels, volumes, met = {}, Counter(), defaultdict(Counter)
+    for node, members in links.items():
+        labels[node], volumes[node] = node, members.total()
+        for member, times in members.items():
+            met[member][node] = times
+    total, earlier = volumes.total(), None
+    while labels != earlier:
+        earlier = dict(labels)
+        for node, members in links.items():
+            own, strength, pulls = labels[node], members.total(), Counter()
+            volumes[own] -= strength
+            for member, times in members.items():
+                met[member] -= {own: times}
+                for label, others in met[member].items():
+                    pulls[label] += weights[member] * times * others
+            *_, best = max((pulls[to] * total - strength * _UNIT * volumes[to], to == own, to) for to in (own, *pulls))
+            labels[node] = best
+            volumes[best] += strength
+            for member, times in members.items():
+                met[member][best] += times
+    return labels
+
+
+def _local_parts(links: Mapping, labels: Mapping) -> dict:
+    """Map each node to the first one that it can reach within its label."""
+    peers, parts = defaultdict(list), {}
+    for node, members in links.items():
+        for member in members:
+            peers[member, labels[node]].append(node)
+    for first in links:
+        waiting = [first]
+        while waiting:
+            if (node := waiting.pop()) not in parts:
+                parts[node] = first
+                waiting += [peer for member in links[node] for peer in peers.pop((member, labels[node]), ())]
+    return parts

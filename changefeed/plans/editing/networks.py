@@ -31,18 +31,17 @@ def editor_overlap(events: DataFrame) -> DataFrame:
     )
 
 
-def wiki_communities(events: DataFrame, most: int = 32) -> DataFrame:
+def wiki_communities(events: DataFrame) -> DataFrame:
     """Divide the wikis into communities that share more editors than their sizes would lead one to expect.
 
-    Each community is named after its wiki with the most editors. A wiki that shares nobody stands alone, and the others
-    form up to ``most`` communities.
+    Each community is named after its wiki with the most editors, and a wiki that shares nobody stands alone.
     """
     memberships = _memberships(events)
     wikis = memberships.groupBy(F.col("set_name").alias("wiki")).agg(F.count("*").alias("editor_count"))
-    members = materialize(wikis.join(communities(memberships, most).toDF("wiki", "community"), "wiki", "left"))
+    members = materialize(wikis.join(communities(memberships).toDF("wiki", "community"), "wiki", "left"))
     largest = F.min(F.struct(-F.col("editor_count"), "wiki"))["wiki"].alias("largest")
-    described = F.broadcast(members.groupBy("community").agg(largest, F.count("*").alias("size")))
-    return members.join(described, "community", "left").select(
+    described = materialize(members.groupBy("community").agg(largest, F.count("*").alias("size")))
+    return join_groups(members, described, ["community"], "left").select(
         "wiki",
         F.coalesce("largest", "wiki").alias("community_id"),
         F.coalesce("size", F.lit(1)).alias("community_size"),

@@ -67,6 +67,12 @@ def test_bots_and_nameless_events_tie_no_wikis_together(spark):
     assert rows_of(found) == [("a", "b", 2, 2), ("b", "b", 2, 3), ("x", "x", 2, 2), ("y", "x", 2, 2), ("z", "z", 1, 1)]
 
 
+def test_hundreds_of_unrelated_pairs_of_wikis_are_a_community_each(spark):
+    payloads = [message(wiki=f"{side}{pair}", user=f"editor{pair}") for pair in range(300) for side in "ab"]
+    found = networks.wiki_communities(events(spark, payloads))
+    assert rows_of(found) == sorted((f"{side}{pair}", f"a{pair}", 2, 1) for pair in range(300) for side in "ab")
+
+
 def test_communities_beat_the_families_and_gain_nothing_from_merging(spark, sample_data):
     memberships = set(rows_of(sql_result("human_events", sample_data), "wiki", "editor"))
     ties = brute_force.affinities(memberships)

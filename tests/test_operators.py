@@ -15,6 +15,7 @@ from changefeed.operators.communities import communities
 from changefeed.operators.contraction import connected_components
 from changefeed.operators.overlap import shared_members
 from changefeed.operators.pagerank import page_rank
+from changefeed.sources.scratch import materialize
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import rows_of
@@ -137,6 +138,31 @@ def test_communities_recover_loosely_linked_cliques(spark):
     assert brute_force.groups_of(rows_of(found)) == set(map(frozenset, cliques))
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_communities_recover_hundreds_of_disjoint_and_loosely_linked_groups(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    groups = [range(10 * number, 10 * number + 2 + number % 4) for number in range(300)]
+    bridges = [(10 * number, 10 * number + 11) for number in range(150)]
+    # No single set gains from leaving its half of this group, but the halves gain from merging.
+    halves = [(5000, 5001), (5002, 5003)] * 3 + [(5001, 5002)]
+    sets_by_member = groups * 12 + bridges + halves + [range(0, 2000, 10)]
+    memberships = [(name, member) for member, names in enumerate(sets_by_member) for name in names]
+    found = communities(materialize(frame(spark, "set_name int, member int", memberships)))
+    labels = dict(rows_of(found))
+
+    assert all(len({labels[name] for name in group}) == 1 for group in groups)
+    assert brute_force.groups_of(labels.items()) >= set(map(frozenset, [*groups[200:], range(5000, 5004)]))
+    ties, between, volumes = brute_force.affinities(memberships), Counter(), Counter()
+    for pair, tie in ties.items():
+        between[frozenset(labels[name] for name in pair)] += tie
+    volumes.update(labels[name] for name, _ in memberships)
+    for one, other in combinations(volumes, 2):
+        assert between[frozenset((one, other))] <= volumes[one] * volumes[other] / len(memberships) + 1e-9
+    inner_ties = [(one, other) for one, other in ties if labels[one] == labels[other]]
+    assert brute_force.components(inner_ties) == brute_force.groups_of(labels.items())
+
+
 @pytest.mark.parametrize("tile_size", [3, 256])
 def test_overlap_counts_members_of_any_number_of_sets(spark, as_if_large, tile_size):
     random = Random(7)
