@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
 from functools import lru_cache
+from heapq import heappop, heappush
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -44,15 +45,14 @@ _SIDE_REMARK = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
-# Browsers flatten deeper nesting too. The text of deeper elements is kept.
-_MOST_DEPTH = 512
+# Unclosed text such as <ann@example.org> invents tags without end. From so many marks on, the names of unknown tags are
+# no longer features. Their elements still count for hints and hiding.
+_MOST_NAME_MARKS = 512
+_KNOWN_TAGS = _BLOCKS | {"a"}
 
 # A header with less text than this is a header, even if the page has nothing else.
 _LEAST_WRAPPED_CHARS = 200
 
-# How many misleading hints around an article are seen through. Each one costs another reading of the page.
-_MOST_WRAPPERS = 4
-
 
 class Block(NamedTuple):
     """A run of text between block-level tags, with its white space collapsed."""
@@ -64,8 +64,8 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     """An open element, with what it inherits from its ancestors.
 
-    ``containers`` are the numbers of all such elements from the outside in, and ``look`` is the depth and class of the
-    innermost if it has a class. ``article`` and ``furniture`` are the numbers of the outermost such elements.
+    ``container`` is the number of the innermost such element, ``nesting`` its depth, and ``look`` its depth and class
+    if it has a class. ``article`` is the number of the outermost such element, and ``furniture`` that of the innermost.
     """
 
     tag: str = ""
@@ -73,16 +73,13 @@ class _Element(NamedTuple):
     marks: frozenset[str] = frozenset()
     hint: str = "none"
     block_tag: str = "body"
-    containers: tuple[int, ...] = (0,)
+    container: int = 0
+    nesting: int = 1
     look: tuple[int, str] | None = None
     article: int = 0
     furniture: int = 0
     is_unseen: bool = False
 
-    @property
-    def container(self) -> int:
-        return self.containers[-1]
-
 
 class _Leaf(NamedTuple):
     text: str
@@ -93,10 +90,12 @@ class _Leaf(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """All visible text of a page in order, with character references decoded. Broken markup is read leniently."""
     html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    leaves, wrappers = _LeafReader().read(html), set()
-    while len(wrappers) < _MOST_WRAPPERS and (wrapper := _mistaken_furniture(leaves)):
-        wrappers.add(wrapper)
-        leaves = _LeafReader(unhinted=wrappers).read(html)
+    reader, wrappers = _LeafReader(), set()
+    leaves = reader.read(html)
+    while mistaken := _mistaken_furniture(leaves, reader.furniture):
+        wrappers |= mistaken
+        reader = _LeafReader(unhinted=wrappers)
+        leaves = reader.read(html)
 
     # Outside anything hinted to be page furniture, find the leading article and two landmarks: the container with the
     # most text, and the fullest one with a headline.
@@ -107,8 +106,8 @@ def page_blocks(html: str) -> list[Block]:
     titled = {leaf.element.container for leaf in likely if leaf.element.block_tag == "h1"}
     core = _fullest(likely, "container")
     core_look = next((leaf.element.look for leaf in likely if leaf.element.container == core), None)
-    by_core = _places(leaves, core)
-    by_title = _places(leaves, _fullest([leaf for leaf in likely if leaf.element.container in titled], "container"))
+    title = _fullest([leaf for leaf in likely if leaf.element.container in titled], "container")
+    by_core, by_title = (_places(leaves, landmark, reader.outer_containers) for landmark in (core, title))
     names_content = any("under:content" in leaf.element.marks for leaf in plain)
 
     blocks = []
@@ -137,19 +136,37 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _mistaken_furniture(leaves: list[_Leaf]) -> int | None:
-    """The element, if any, that is hinted to be furniture but wraps the article, as a form or an unclosed menu can."""
-    around_article = {
-        element.furniture
-        for _, _, element in leaves
-        if element.block_tag == "h1" or (element.article and "under:comment" not in element.marks)
-    }
-    if not around_article or 0 in around_article:
-        return None
-    prose = _prose(leaves, "furniture")
-    wrapper = max(sorted(around_article), key=prose.get)
-    outweighs_rest = prose[0] < max(_LEAST_WRAPPED_CHARS, prose[wrapper] / 2)
-    return wrapper if outweighs_rest and prose[wrapper] >= _LEAST_WRAPPED_CHARS else None
+def _mistaken_furniture(leaves: list[_Leaf], furniture: Mapping[int, tuple[int, str]]) -> set[int]:
+    """The elements that are hinted to be furniture but wrap the article, as a form or an unclosed menu can.
+
+    They are peeled off from the outside in, the fullest first. That takes one walk of the tree however many there are.
+    """
+    titled = {element.furniture for _, _, element in leaves if element.block_tag == "h1"}
+    in_article = {element.furniture for _, _, element in leaves if element.article}
+    holders = titled | in_article
+    if not holders or 0 in holders:
+        return set()
+
+    own_prose = _prose(leaves, "furniture")
+    prose, around_article = own_prose.copy(), defaultdict(list)
+    for number, (outer, hint) in reversed(furniture.items()):
+        prose[outer] += prose[number]
+        if number in titled or (number in in_article and hint != "comment"):
+            (titled if number in titled else in_article).add(outer)
+            around_article[outer].append(number)
+
+    wrappers, candidates, wrapper, rest = set(), [], 0, own_prose[0]
+    while wrapper not in holders:
+        for number in around_article[wrapper]:
+            heappush(candidates, (-prose[number], number))
+        if not candidates:
+            break
+        _, wrapper = heappop(candidates)
+        if prose[wrapper] < _LEAST_WRAPPED_CHARS or rest >= max(_LEAST_WRAPPED_CHARS, prose[wrapper] / 2):
+            break
+        wrappers.add(wrapper)
+        rest += own_prose[wrapper]
+    return wrappers
 
 
 def _prose(leaves: list[_Leaf], holder: str) -> Counter[int]:
@@ -175,28 +192,39 @@ def _zone(element: _Element, article: int | None, names_content: bool) -> str:
     return "unmarked"
 
 
-def _places(leaves: list[_Leaf], container: int | None) -> list[str]:
+def _places(leaves: list[_Leaf], container: int | None, outer_containers: Mapping[int, int]) -> list[str]:
     """Where each leaf lies in relation to a container."""
     own = [number for number, leaf in enumerate(leaves) if leaf.element.container == container]
+    within = {container}
+    for inner, outer in outer_containers.items():
+        if outer in within:
+            within.add(inner)
 
     def place(number: int, element: _Element) -> str:
         if container == element.container:
             return "in"
-        if container in element.containers:
-            return "nested" if container == element.containers[-2] else "deep"
+        if element.container in within:
+            return "nested" if container == outer_containers[element.container] else "deep"
         return "before" if number < own[0] else "after" if number > own[-1] else "amid"
 
     return [place(number, leaf.element) if own else "none" for number, leaf in enumerate(leaves)]
 
 
 class _LeafReader(HTMLParser):
-    """Follows the open elements, and starts a new leaf at every block-level tag."""
+    """Follows the open elements, and starts a new leaf at every block-level tag.
+
+    In the order of the page, ``outer_containers`` maps each container to the one around it, and ``furniture`` maps each
+    such element to the one around it and to its own hint.
+    """
 
     def __init__(self, unhinted: Collection[int] = ()) -> None:
         super().__init__()
+        self.outer_containers: dict[int, int] = {}
+        self.furniture: dict[int, tuple[int, str]] = {}
         self._unhinted = unhinted
         self._leaves: list[_Leaf] = []
         self._open = [_Element()]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._numbers = count(1)
         self._pieces: list[str] = []
         self._linked_chars = 0
@@ -215,7 +243,8 @@ class _LeafReader(HTMLParser):
                 self._close({"p"})
             if tag in _IMPLIED_ENDS:
                 self._close(_IMPLIED_ENDS[tag], _SCOPES)
-        if tag not in _VOID and (len(self._open) < _MOST_DEPTH or tag in self.CDATA_CONTENT_ELEMENTS):
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(self._child(tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
@@ -243,33 +272,46 @@ class _LeafReader(HTMLParser):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
         marks, hint = (parent.marks, None) if number in self._unhinted else _marks(parent.marks, tag, names)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        containers, look = parent.containers, parent.look
+        furniture = parent.furniture * ("furniture" in marks)
+        if hint not in (None, "content"):
+            self.furniture[number] = (furniture, hint)
+            furniture = number
+        container, nesting, look = parent.container, parent.nesting, parent.look
         # A table cell is a container only for the blocks within it, as on pages that are laid out by a table.
         if parent.tag == "td" and tag in _BLOCKS:
-            containers, look = (*containers, parent.number), None
+            self.outer_containers[parent.number] = container
+            container, nesting, look = parent.number, nesting + 1, None
         if tag in _CONTAINERS:
-            containers = (*containers, number)
-            look = (len(containers), attributes["class"]) if attributes.get("class") else None
+            self.outer_containers[number] = container
+            container, nesting = number, nesting + 1
+            look = (nesting, attributes["class"]) if attributes.get("class") else None
         return _Element(
             tag,
             number,
             marks,
             hint or parent.hint,
             tag if tag in _BLOCKS else parent.block_tag,
-            containers,
+            container,
+            nesting,
             look,
             article=parent.article or number * (tag == "article"),
-            furniture=(parent.furniture or number) * ("furniture" in marks),
+            furniture=furniture,
             is_unseen=parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
         )
 
     def _close(self, tags: set[str], scopes: frozenset[str] = frozenset()) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                del self._open[depth:]
-                return
-            if self._open[depth].tag in scopes:
-                return
+        depth = self._innermost(tags)
+        if depth > self._innermost(scopes):
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        innermost = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                innermost = max(innermost, depths[-1])
+        return innermost
 
     def _end_leaf(self) -> None:
         if self._owner is not None and (text := " ".join("".join(self._pieces).split())):
@@ -287,7 +329,9 @@ def _marks(inherited: frozenset[str], tag: str, names: str) -> tuple[frozenset[s
         return frozenset({"in:main", "under:content"}), "content"
     words = [tag, *map(str.lower, _NAME_WORD.findall(_SIDE_REMARK.sub("", names)))]
     hints = sorted({_HINTS[word] for word in words if word in _HINTS}, key=lambda kind: (kind == "content", kind))
-    marks = inherited | {f"in:{tag}", *(f"under:{kind}" for kind in hints[:1])}
+    name = [f"in:{tag}"] if tag in _KNOWN_TAGS or len(inherited) < _MOST_NAME_MARKS else []
+    own = {*name, *(f"under:{kind}" for kind in hints[:1])}
+    marks = inherited if own <= inherited else inherited | own
     if not hints:
         return marks, None
     return (marks if hints[0] == "content" else marks | {"furniture"}), hints[0]

@@ -87,6 +87,20 @@ def test_the_article_is_found_in_layouts_that_the_sample_lacks(model, layout):
     assert main_text_of(LAYOUTS[layout], model).split("\n") == [HEADLINE, f"{FIRST}.", "Yes.", "More", f"{SECOND}."]
 
 
+@pytest.mark.parametrize("boxes", [4, 40, 5000])
+def test_the_article_is_found_under_any_number_of_misleading_wrappers(model, boxes):
+    page = f"<form><nav>{LINKS}</nav>{'<div class=widget>' * boxes}{STORY}{'</div>' * boxes}<footer>{OTHER}.</footer>"
+    story = [HEADLINE, f"{FIRST}.", "Yes.", "More", f"{SECOND}."]
+    assert [block.text for block in page_blocks(page) if "zone:furniture" not in block.features] == story
+    assert main_text_of(page, model).split("\n") == story
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<x-{}>"])
+def test_hints_and_hiding_count_at_any_depth(model, opening):
+    page = "".join(map(opening.format, range(5000))) + LAYOUTS["semantic"].replace("<h2>", "<p hidden>Unseen.</p><h2>")
+    assert main_text_of(page, model).split("\n") == [HEADLINE, f"{FIRST}.", "Yes.", "More", f"{SECOND}."]
+
+
 def test_unseen_sample_pages_give_exactly_their_articles(spark, data_root, model):
     for page in extract_main_text(read_corpus_table(spark, str(data_root / "sf0.1"), "pages"), model).collect():
         pieces = re.split("</?(?:p|h1|br)>", re.sub("(?s).*<article>|</article>.*|</?b>", "", page.html))
