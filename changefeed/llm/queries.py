@@ -46,11 +46,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of near equal bytes, clustered by language, source and length.
 
+    The shards are written to the shared folder, and ``size`` and ``text_crc32`` are those of the texts read back.
     ``grown_shard`` is null: the curve is cut anew for another number of shards, so an id alone decides nothing.
     """
     law = "bytes"
-    return sharding.plan_shards(read_corpus_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, SHARDS, law).select(
-        "key.doc_id",
+    docs, path = read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "shards")
+    plan = sharding.plan_shards(docs, SHARD_DIMENSIONS, SHARDS, law)
+    sharding.write_shards(docs, plan, path)
+    written = spark.read.schema(f"{docs.schema.toDDL()}, slot long, shard int").parquet(path)
+    measured = written.select("doc_id", *sharding.text_measures(), "shard", "slot")
+    return measured.join(plan.select("shard", "slot", "curve_index"), ["shard", "slot"]).select(
+        "doc_id",
         "size",
         "text_crc32",
         F.lit(law).alias("law"),

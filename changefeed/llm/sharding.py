@@ -47,11 +47,10 @@ def plan_shards(
         raise ValueError(f"need at least one shard, a balance out of {BALANCES}, and 1 to 63 bits for all dimensions")
     spark = docs.sparkSession
     prepare_workers(spark)
-    content = utf8(F.col("text"))
-    measures = [(F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")]
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     values = [F.col(name).alias(axis) for name, axis in zip(dimensions, axes)]
-    narrow = materialize(docs.select(row_key(), *measures, *values, F.monotonically_increasing_id().alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    narrow = materialize(docs.select(row_key(), *text_measures(), *values, serial))
 
     @F.arrow_udf("long")
     def curve_index(*cells: pa.Array) -> pa.Array:
@@ -80,6 +79,12 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def text_measures() -> list[Column]:
+    """The columns ``size`` and ``text_crc32`` of a document's text."""
+    content = utf8(F.col("text"))
+    return [(F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")]
+
+
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     """The position on the curve of points given as one row per dimension.
 

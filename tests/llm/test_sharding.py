@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet
 import pytest
 
-from changefeed.llm import sharding
+from changefeed.llm import queries, sharding
 from changefeed.llm.queries import SHARD_DIMENSIONS
 from tests.llm.corpora import documents, odd_documents
 
@@ -55,3 +55,19 @@ def test_a_filter_on_either_dimension_can_skip_most_shards(spark, tmp_path):
     assert all(shard["slot"] == list(range(16)) for shard in shards)
     for column, wanted in (("source", "s05"), ("n_chars", 512)):
         assert sum(min(shard[column]) <= wanted <= max(shard[column]) for shard in shards) == 4
+
+
+@pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
+def test_the_query_reports_the_shards_that_it_wrote(spark, tmp_path, monkeypatch, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "scratch_path", lambda _, label: str(tmp_path / label))
+    found = queries.hilbert_shards(spark, str(tmp_path)).collect()
+
+    written = [
+        (int(file.parent.name.removeprefix("shard=")), row["slot"], row["doc_id"], (row["text"] or "").encode())
+        for file in tmp_path.glob("shards/shard=*/*.parquet")
+        for row in pyarrow.parquet.ParquetFile(file).read().to_pylist()
+    ]
+    assert Counter(row[2:] for row in written) == Counter((row[0], (row[1] or "").encode()) for row in rows)
+    expected = Counter((*place, len(content) + 1, zlib.crc32(content)) for *place, content in written)
+    assert Counter((row.shard, row.slot, row.doc_id, row.size, row.text_crc32) for row in found) == expected
