@@ -7,19 +7,22 @@ any of the columns can skip most files by their statistics.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefeed.llm.expressions import count_at_most, utf8
-from changefeed.llm.rows import fetch_rows, row_key
+from changefeed.llm.rows import row_key
 from changefeed.llm.workers import prepare_workers
 from changefeed.operators.quantiles import distribution
 from changefeed.operators.sequences import with_running
-from changefeed.operators.skew import join_lookup
+from changefeed.operators.skew import hot_keys, join_lookup
+from changefeed.operators.stacking import stack
 from changefeed.session import side_by_side
 from changefeed.sources.scratch import materialize
 
@@ -27,6 +30,9 @@ from changefeed.sources.scratch import materialize
 BALANCES = ("bytes", "rows")
 CELL_BITS = 8
 
+# The order along the curve. Only exactly repeated rows are equal in it.
+_POSITION = ("curve_index", "text_crc32", "key")
+
 
 def plan_shards(
     docs: DataFrame, dimensions: Sequence[str], shards: int, balance: str = "bytes", cell_bits: int = CELL_BITS
@@ -36,6 +42,7 @@ def plan_shards(
     A document's size is its text's bytes plus one; a null text has no bytes. Null values take the lowest cell of their
     column. Within a cell, equal texts lie side by side in the order of their ids. A cell that is too full for one shard
     is cut like any other run. Repeated rows get slots of their own, and with few documents some shards stay empty.
+    The metadata of ``curve_index`` describes the grid of cells, which :func:`write_shards` needs.
 
     Args:
         dimensions: the columns to cluster by, of any sortable atomic type.
@@ -51,20 +58,17 @@ def plan_shards(
     values = [F.col(name).alias(axis) for name, axis in zip(dimensions, axes)]
     serial = F.monotonically_increasing_id().alias("serial")
     narrow = materialize(docs.select(row_key(), *text_measures(), *values, serial))
-
-    @F.arrow_udf("long")
-    def curve_index(*cells: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(np.stack([axis.to_numpy() for axis in cells]), cell_bits))
-
-    index = curve_index(*side_by_side(spark, lambda axis: _cell(narrow, axis, cell_bits), axes)).alias("curve_index")
+    bounds = side_by_side(spark, lambda axis: _cell_bounds(narrow, axis, cell_bits), axes)
+    index = _curve_index(axes, bounds, cell_bits)
     located = materialize(narrow.select("key", "size", "text_crc32", "serial", index, F.lit(1).alias("one")))
-    ordered = with_running(located, [], ["curve_index", "text_crc32", "key", "serial"], F.sum, "size", "one")
+    ordered = with_running(located, [], [*_POSITION, "serial"], F.sum, "size", "one")
     described = ["key", "size", "text_crc32", "curve_index"]
     shard = _part_at_middle("size" if balance == "bytes" else "one", shards).alias("shard")
     cut = materialize(ordered.select(*described, shard, F.coalesce("one_before", F.lit(0)).alias("rank")))
     starts = materialize(cut.groupBy("shard").agg(F.min("rank").alias("first_rank")))
     slot = (F.col("rank") - F.col("first_rank")).alias("slot")
-    return join_lookup(cut, starts, ["shard"]).select(*described, "shard", slot)
+    grid = {"dimensions": list(dimensions), "bounds": bounds, "bits": cell_bits}
+    return join_lookup(cut, starts, ["shard"]).select(*described, "shard", slot).withMetadata("curve_index", grid)
 
 
 def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
@@ -72,10 +76,22 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
 
     A large shard is written by many tasks, and each file is again a run of the curve. The rows keep their columns and
     gain ``slot``; columns of their own named ``shard`` or ``slot`` are replaced. The path must not exist yet.
+    The plan may have been stored or filtered, but needs its columns, their metadata and the session time zone that it
+    was made in. Documents that it lacks are left out.
+
+    The texts are shuffled only once: each finds its position on the curve from the plan's grid, and meets its rows of
+    the plan in the task that writes that run.
     """
+    prepare_workers(docs.sparkSession)
+    index = _curve_index(**plan.schema["curve_index"].metadata)
+    located = docs.select(index, *text_measures(), row_key(), F.struct("*").alias("row")).select(*_POSITION, "row")
+    both, position = _with_places(located, plan.select(*_POSITION, "shard", "slot"))
+    # A document has no slot yet, so it comes before its places.
+    so_far = Window.partitionBy(*position).orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = both.repartitionByRange(*position).withColumn("row", F.first("row").over(so_far))
+    placed = placed.where(F.col("slot").isNotNull() & F.col("row").isNotNull())
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    placed = fetch_rows(docs, plan.select("key", "shard", "slot")).select(row.alias("row")).select("row.*")
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order = placed.select(row.alias("row")).select("row.*").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 
@@ -106,12 +122,50 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _cell(rows: DataFrame, axis: str, bits: int) -> Column:
-    """Quantise a column by its exact quantiles. Only the least value of each cell is collected."""
+def _with_places(located: DataFrame, places: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+    """The documents and their places in one table, and the columns by which to cut it into runs of the curve.
+
+    The places of a row that is repeated very often get that row beforehand, so that they needn't meet in one task.
+    """
+    both = stack([located, places])
+    hot = hot_keys(places, ["key"])
+    if hot is None:
+        return both, _POSITION
+    repeated = materialize(located.select("key", "row").join(hot, "key", "left_semi").dropDuplicates(["key"]))
+    filled = join_lookup(places, repeated, ["key"]).withColumn("copy", F.struct("shard", "slot"))
+    return stack([both.join(hot, "key", "left_anti"), filled]), [*_POSITION, "copy"]
+
+
+def _curve_index(dimensions: Sequence[str], bounds: Sequence[str], bits: int) -> Column:
+    """The column ``curve_index``, given the :func:`_cell_bounds` of each dimension."""
+
+    @F.arrow_udf("long")
+    def curve_index(*cells: pa.Array) -> pa.Array:
+        return pa.array(hilbert_index(np.stack([axis.to_numpy() for axis in cells]), bits))
+
+    return curve_index(*map(_cell, dimensions, bounds)).alias("curve_index")
+
+
+def _cell_bounds(rows: DataFrame, axis: str, bits: int) -> str:
+    """Quantise a column by its exact quantiles. Only the number and the least value of each cell are collected.
+
+    They are returned as an Arrow stream in Base64, since column metadata can't hold dates, decimals or bytes.
+    """
     values = distribution(rows, [], axis).where(F.col(axis).isNotNull())
     cells = sorted(values.groupBy(_part_at_middle("copies", 2**bits)).agg(F.min(axis)).collect())
-    numbers = F.lit([0, *(number for number, _ in cells)])
-    return F.get(numbers, count_at_most([least for _, least in cells], F.col(axis)))
+    # Times are collected in this machine's zone, and another machine may read the plan.
+    least = [value.astimezone(timezone.utc) if isinstance(value, datetime) else value for _, value in cells]
+    table = pa.table({"number": [number for number, _ in cells], "least": least})
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, table.schema) as writer:
+        writer.write_table(table)
+    return base64.b64encode(stream.getvalue()).decode()
+
+
+def _cell(dimension: str, bounds: str) -> Column:
+    """The number of the cell that holds a column's value."""
+    cells = pa.ipc.open_stream(base64.b64decode(bounds)).read_all().to_pydict()
+    return F.get(F.lit([0, *cells["number"]]), count_at_most(cells["least"], F.col(dimension)))
 
 
 def _part_at_middle(amount: str, parts: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import time
 import zlib
 from collections import Counter
 from itertools import product
@@ -9,10 +11,27 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from changefeed.llm import queries, sharding
 from changefeed.llm.queries import SHARD_DIMENSIONS
-from tests.llm.corpora import documents, odd_documents
+from changefeed.sources.scratch import materialize
+from tests.llm.corpora import documents, from_texts, odd_documents
+
+
+def files_as_planned(docs, plan, folder):
+    """Write the shards, check that each file is a run of the plan and that all are complete, and give their rows."""
+    sharding.write_shards(docs, plan, str(folder))
+    files = {file: pyarrow.parquet.ParquetFile(file) for file in folder.glob("shard=*/*.parquet")}
+    contents = {file: opened.read(["doc_id", "text", "slot"]).to_pylist() for file, opened in files.items()}
+    written = Counter()
+    for file, rows in contents.items():
+        assert [row["slot"] - rows[0]["slot"] for row in rows] == list(range(len(rows)))
+        shard = int(file.parent.name.removeprefix("shard="))
+        written.update((shard, row["slot"], row["doc_id"], zlib.crc32((row["text"] or "").encode())) for row in rows)
+    assert written == Counter((row.shard, row.slot, row.key.doc_id, row.text_crc32) for row in plan.collect())
+    return list(contents.values())
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -57,6 +76,57 @@ def test_a_filter_on_either_dimension_can_skip_most_shards(spark, tmp_path):
         assert sum(min(shard[column]) <= wanted <= max(shard[column]) for shard in shards) == 4
 
 
+def test_writing_shuffles_the_texts_only_once(spark, as_if_large, tmp_path, monkeypatch, capsys):
+    docs = from_texts(spark, [f"text {number}" for number in range(100)])
+    plan = materialize(sharding.plan_shards(docs, SHARD_DIMENSIONS, 4))
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    files_as_planned(docs, plan, tmp_path / "shards")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    wide = [columns for columns in shuffled if set(re.findall(r"(\w+)#", columns)) - set(plan.columns)]
+    assert len(wide) == 1
+
+
+@pytest.mark.parametrize("ids", [range(400), [None] * 400], ids=["equal texts", "equal rows"])
+def test_many_copies_in_one_shard_are_written_by_many_tasks(spark, as_if_large, tmp_path, ids):
+    docs = documents(spark, odd_documents() + [(doc_id, "same", "en", "hot", 4) for doc_id in ids])
+    files = files_as_planned(docs, sharding.plan_shards(docs, SHARD_DIMENSIONS, 1), tmp_path / "shards")
+    assert max(map(len, files)) < 120
+
+
+def test_part_of_a_stored_plan_can_be_written_later(spark, odd_docs, tmp_path):
+    sharding.plan_shards(odd_docs, SHARD_DIMENSIONS, 4, "rows", cell_bits=3).write.parquet(str(tmp_path / "plan"))
+    plan = spark.read.parquet(str(tmp_path / "plan")).where("shard in (1, 3)")
+    assert files_as_planned(odd_docs.repartition(5), plan, tmp_path / "shards")
+
+
+def test_dimensions_of_any_atomic_type_are_written_as_planned_in_any_local_zone(spark, tmp_path, monkeypatch):
+    values = {
+        "real": "float(if(doc_id = 1, 'NaN', string(doc_id / 7)))",
+        "exact": "cast(doc_id / 7 as decimal(30, 12))",
+        "day": "date_from_unix_date(doc_id)",
+        "time": "timestamp_micros(1762050600000000 + doc_id * 300000001)",
+        "span": "make_dt_interval(0, 0, 0, doc_id)",
+        "bytes": "unhex(hex(doc_id * 4))",
+        "flag": "doc_id % 2 = 0",
+    }
+    columns = {name: F.when(F.col("doc_id") % 9 > 0, F.expr(value)) for name, value in values.items()}
+    docs = from_texts(spark, ["text"] * 60).withColumns(columns)
+    plan = sharding.plan_shards(docs, list(values), 4)
+    monkeypatch.setenv("TZ", "JST-9")
+    time.tzset()
+    try:
+        assert files_as_planned(docs, plan, tmp_path / "shards")
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_the_query_reports_the_shards_that_it_wrote(spark, tmp_path, monkeypatch, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
