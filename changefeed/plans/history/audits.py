history_version_audit: shuffle the histories once

Symptom: The audit wrote and read 51 MB of shuffle for 4 MB of histories.
Evidence: Grouping by key and write time shuffled 23 MB and merged only 0.4% of 1,077,040 rows; comparing versions then shuffled the rest again by key, 27 MB.
Fix: Versions, steps and totals now share one shuffle and sort by key, and sound keys are dropped before the totals. Hot keys are still spread over many tasks.
Effect: at 1 GB of input CPU 235 -> 213 s, shuffle 0.55 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 629 -> 483 s, shuffle 3.26 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 505 MB; with hot keys, at 1 GB of input CPU 224 -> 196 s, shuffle 0.50 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -14,7 +14,9 @@ from changefeed.operators.skew import hot_keys
 from changefeed.operators.stacking import stack
 from changefeed.plans.history.current import all_current_rows
 from changefeed.plans.series import stack_series
+from changefeed.sources.scratch import materialize
 
+_KEY = ("series", "window_start", "name")
 _RECONCILED_COLUMNS = {THROUGHPUT: "throughput_count", BY_WIKI: "wiki_total", BY_FAMILY: "family_total"}
 
 
@@ -93,26 +95,18 @@ def reconcile(histories: Histories) -> DataFrame:
 
 
 def suspicious_versions(histories: Histories) -> DataFrame:
-    """The keys with doubled rows, or with a count that stood still (a replay) or fell (lost state) between writes."""
-    key = ["series", "window_start", "name"]
-    count, previous = F.col("edit_count"), F.col("previous_count")
+    """The keys with doubled rows, or with a count that stood still (a replay) or fell (lost state) between writes.
+
+    The rows of an ordinary key are shuffled once. Those of a hot key are spread over many tasks by their write time.
+    """
     stored = stack_series(histories)
-    versions = stored.groupBy(*key, "batch_written_at").agg(
-        F.max(count).alias("edit_count"), F.count("*").alias("stored_rows")
-    )
-    return (
-        with_previous(versions, key, ["batch_written_at"], "edit_count", ["previous_count"], hot_keys(stored, key))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("versions"),
-            F.sum(F.col("stored_rows") - 1).alias("extra_rows"),
-            F.count_if(count == previous).alias("unchanged_steps"),
-            F.count_if(count < previous).alias("falling_steps"),
-            F.max(count).alias("peak_count"),
-            F.max_by(count, "batch_written_at").alias("current_count"),
-        )
-        .where(F.greatest("extra_rows", "unchanged_steps", "falling_steps") > 0)
-    )
+    hot = hot_keys(stored, _KEY)
+    if hot is None:
+        return _suspicious_keys(_versions_by_key(stored), None)
+    is_hot = [stored[name].eqNullSafe(hot[name]) for name in _KEY]
+    ordinary = _versions_by_key(stored.join(hot, is_hot, "left_anti"))
+    spread = materialize(_versions_by_write(stored.join(hot, is_hot, "left_semi")))
+    return stack([_suspicious_keys(ordinary, None), _suspicious_keys(spread, hot)])
 
 
 def stalls(histories: Histories, longer_than: timedelta = 2 * MINUTE) -> DataFrame:
@@ -149,3 +143,48 @@ def settling_times(wiki_history: DataFrame, window: timedelta = WINDOW) -> DataF
             F.max(delay).alias("max_delay_ms"),
         )
     )
+
+
+def _versions_by_write(stored: DataFrame) -> DataFrame:
+    """One row per key and write time, with the highest ``edit_count`` and the number of ``stored_rows``."""
+    return stored.groupBy(*_KEY, "batch_written_at").agg(
+        F.max("edit_count").alias("edit_count"), F.count("*").alias("stored_rows")
+    )
+
+
+def _versions_by_key(stored: DataFrame) -> DataFrame:
+    """The rows of :func:`_versions_by_write`, with each key's in one task and in order, ready to be compared.
+
+    Grouping would need a shuffle of its own, or after a shuffle by key, hash tables of all the task's versions.
+    """
+    in_order = Window.partitionBy(*_KEY).orderBy("batch_written_at")
+    same_write = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    version = {
+        "edit_count": F.max("edit_count").over(same_write),
+        "stored_rows": F.count("*").over(same_write),
+        "opens_write": F.row_number().over(in_order) == F.rank().over(in_order),
+    }
+    versions = stored.withColumns(version).where("opens_write")
+    return versions.select(*_KEY, "batch_written_at", "edit_count", "stored_rows")
+
+
+def _suspicious_keys(versions: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Compare each version with the one before, and sum up the keys in which something is amiss."""
+    count, previous = F.col("edit_count"), F.col("previous_count")
+    steps = with_previous(versions, _KEY, ["batch_written_at"], "edit_count", ["previous_count"], hot)
+    if hot is None:
+        # Each key lies in one task, so the sound ones can go before they take up room in the hash tables.
+        amiss = F.bool_or((F.col("stored_rows") > 1) | (count <= previous)).over(Window.partitionBy(*_KEY))
+        steps = steps.withColumn("amiss", amiss).where("amiss")
+    return (
+        steps.groupBy(*_KEY)
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum(F.col("stored_rows") - 1).alias("extra_rows"),
+            F.count_if(count == previous).alias("unchanged_steps"),
+            F.count_if(count < previous).alias("falling_steps"),
+            F.max(count).alias("peak_count"),
+            F.max_by(count, "batch_written_at").alias("current_count"),
+        )
+        .where(F.greatest("extra_rows", "unchanged_steps", "falling_steps") > 0)
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
+
 from tests.building import at
 
 
@@ -50,6 +52,21 @@ def test_doubled_replayed_and_fallen_versions_are_told_apart(answer):
     ]
 
 
+@pytest.mark.parametrize("hot", [False, True], ids=["ordinary keys", "hot keys"])
+def test_null_keys_and_write_times_are_audited_like_others_and_null_counts_make_no_step(request, answer, hot):
+    if hot:
+        request.getfixturevalue("as_if_large")
+    writes = [(3, None), (3, None), (3, "10:01"), (None, "10:02"), (None, "10:03"), (2, "10:03"), (1, "10:04")]
+    keys = [(None, "a"), (at("10:00"), None), (at("10:00"), "a")]
+    history = [(window, None, name, count, time and at(time)) for window, name in keys for count, time in writes]
+    history += [named("10:00", "doubled", 7, "10:01")] * 9 + [named("10:00", "single", 1, "10:01")]
+    assert answer("history_version_audit", wiki_history=history, throughput_history=[(None,) * 5] * 2) == [
+        *[("by_wiki", *key, 5, 2, 1, 1, 3, 1) for key in keys],
+        ("by_wiki", at("10:00"), "doubled", 1, 8, 0, 0, 7, 7),
+        ("throughput", None, "all", 1, 1, 0, 0, None, None),
+    ]
+
+
 def test_exactly_two_minutes_without_a_write_is_no_stall(answer):
     throughput = [overall("10:00", 1, written) for written in ("10:00", "10:02", "10:04:00.0019", "10:04:00.0019")]
     found = answer("writer_stalls", throughput_history=throughput, wiki_history=[named("10:00", "a", 1, "10:03")])

@@ -77,6 +77,18 @@ def test_splitting_and_salting_keys_changes_no_result(spark, as_if_large, awkwar
     assert_same(QUERIES[name](spark, awkward_data).toArrow(), sql_result(name, awkward_data))
 
 
+def test_the_version_audit_shuffles_and_sorts_the_histories_once(plan_of):
+    plan = plan_of("history_version_audit")
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*batch_written_at", plan)
+
+
+def test_the_version_audit_slices_hot_keys_and_still_shuffles_the_others_once(plan_of, as_if_large):
+    ordinary, _, hot = plan_of("history_version_audit").partition("Union\n")[2].partition("\n      +- ")
+    assert ordinary.count("Exchange hashpartitioning") == 1
+    assert "Exchange rangepartitioning" in hot
+
+
 def test_the_report_reads_and_shuffles_each_file_once(plan_of):
     plan = plan_of("report_lists")
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["export_id"]
