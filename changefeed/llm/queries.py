@@ -52,13 +52,11 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     law = "bytes"
     docs, path = read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "shards")
     plan = sharding.plan_shards(docs, SHARD_DIMENSIONS, SHARDS, law)
-    sharding.write_shards(docs, plan, path)
-    written = spark.read.schema(f"{docs.schema.toDDL()}, slot long, shard int").parquet(path)
-    measured = written.select("doc_id", *sharding.text_measures(), "shard", "slot")
-    return measured.join(plan.select("shard", "slot", "curve_index"), ["shard", "slot"]).select(
+    sharding.write_shards(docs, plan, path, keep_index=True)
+    written = spark.read.schema(f"{docs.schema.toDDL()}, slot long, curve_index long, shard int").parquet(path)
+    return written.withMetadata("curve_index", plan.schema["curve_index"].metadata).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        *sharding.text_measures(),
         F.lit(law).alias("law"),
         "shard",
         "slot",

@@ -71,7 +71,7 @@ def plan_shards(
     return join_lookup(cut, starts, ["shard"]).select(*described, "shard", slot).withMetadata("curve_index", grid)
 
 
-def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
+def write_shards(docs: DataFrame, plan: DataFrame, path: str, keep_index: bool = False) -> None:
     """Write the documents in curve order, as the folders ``path/shard=N``, by their :func:`plan_shards`.
 
     A large shard is written by many tasks, and each file is again a run of the curve. The rows keep their columns and
@@ -81,6 +81,9 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
 
     The texts are shuffled only once: each finds its position on the curve from the plan's grid, and meets its rows of
     the plan in the task that writes that run.
+
+    Args:
+        keep_index: the rows gain ``curve_index`` in the same way, so that a reader needn't join the plan for it.
     """
     prepare_workers(docs.sparkSession)
     index = _curve_index(**plan.schema["curve_index"].metadata)
@@ -91,6 +94,8 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
     placed = both.repartitionByRange(*position).withColumn("row", F.first("row").over(so_far))
     placed = placed.where(F.col("slot").isNotNull() & F.col("row").isNotNull())
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    if keep_index:
+        row = row.withField("curve_index", F.col("curve_index"))
     in_order = placed.select(row.alias("row")).select("row.*").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 

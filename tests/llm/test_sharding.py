@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from changefeed.llm import queries, sharding
 from changefeed.llm.queries import SHARD_DIMENSIONS
+from changefeed.llm.tables import read_corpus_table
 from changefeed.sources.scratch import materialize
-from tests.llm.corpora import documents, from_texts, odd_documents
+from tests.llm.corpora import documents, from_texts, odd_documents, write_corpus
 
 
 def files_as_planned(docs, plan, folder):
@@ -141,3 +142,21 @@ def test_the_query_reports_the_shards_that_it_wrote(spark, tmp_path, monkeypatch
     assert Counter(row[2:] for row in written) == Counter((row[0], (row[1] or "").encode()) for row in rows)
     expected = Counter((*place, len(content) + 1, zlib.crc32(content)) for *place, content in written)
     assert Counter((row.shard, row.slot, row.doc_id, row.size, row.text_crc32) for row in found) == expected
+
+
+@pytest.mark.parametrize("copies", [0, 20], ids=["odd", "often repeated"])
+def test_the_query_reads_back_the_planned_places_without_a_shuffle(spark, as_if_large, tmp_path, capsys, copies):
+    data_dir = write_corpus(tmp_path, documents=odd_documents() + [(None, "same", "en", "hot", 4)] * copies)
+    found = queries.hilbert_shards(spark, data_dir)
+    plan = sharding.plan_shards(read_corpus_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, queries.SHARDS)
+
+    columns = ["size", "text_crc32", "shard", "slot", "curve_index"]
+    assert Counter(found.select("doc_id", *columns).collect()) == Counter(plan.select("key.doc_id", *columns).collect())
+    assert found.schema["curve_index"] == plan.schema["curve_index"]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_curve_index_is_written_only_on_request(spark, odd_docs, tmp_path):
+    sharding.write_shards(odd_docs, sharding.plan_shards(odd_docs, SHARD_DIMENSIONS, 2), str(tmp_path / "shards"))
+    assert "curve_index" not in spark.read.parquet(str(tmp_path / "shards")).columns
